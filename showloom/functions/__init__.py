@@ -1,4 +1,4 @@
-"""Column expressions for text, lists, dates, numbers, keys and CSV records.
+"""Column expressions for missing values, text, lists, dates, numbers, keys and CSV records.
 
 They work on one row at a time and never fail on bad input, so they serve batch and streaming
 jobs alike, with ANSI mode on or off.

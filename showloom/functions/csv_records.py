@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from showloom.functions.literals import constant
+
 # The words that stand for an unknown value in the source's CSV files.
 NULL_WORDS = (
     "NA",
@@ -35,16 +37,19 @@ NULL_WORDS = (
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether all quotes open and close whole fields and all line breaks stand inside them."""
-    return record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-
-
 def split_record(record: Column) -> Column:
-    """The fields of a well-formed record as an array, still in their quotes."""
+    """The fields of a record as an array, still in their quotes, up to the first damaged one."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
+def is_well_formed(record: Column, fields: Column) -> Column:
+    """Whether ``split_record`` got through the whole record.
+
+    It does if all quotes open and close whole fields and all line breaks stand inside them.
+    """
+    return F.array_join(fields, ",") == record
+
+
 def unquote(field: Column) -> Column:
     """The text of a field: without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -53,4 +58,4 @@ def unquote(field: Column) -> Column:
 
 def null_if_unknown(text: Column) -> Column:
     """Null for an empty field or a null word; any other text unchanged."""
-    return F.when(~text.isin("", *NULL_WORDS), text)
+    return F.when(~F.array_contains(constant(["", *NULL_WORDS], "array<string>"), text), text)

@@ -1,4 +1,4 @@
-"""Missing values, white space and comparison forms of text."""
+"""White space, words and comparison forms of text."""
 
 from __future__ import annotations
 
@@ -8,24 +8,6 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a document store's not-a-number shows up in a text column: extended JSON, in two spellings.
-NAN_MARKERS = ('{"$numberDouble": "NaN"}', '{"$numberDouble":"NaN"}')
-
-
-def is_marker(value: Column) -> Column:
-    """Whether the value, of any type, is exactly a not-a-number marker. Null for null."""
-    return value.cast("string").isin(*NAN_MARKERS)
-
-
-def is_missing(value: Column) -> Column:
-    """Whether the value is null or a marker. Empty text is not missing."""
-    return value.isNull() | is_marker(value)
-
-
-def null_if_marker(value: Column) -> Column:
-    """The value, with a marker turned into a real null."""
-    return F.when(~is_marker(value), value)
-
 
 def single_line(text: Column) -> Column:
     """The text with each run of CR and LF replaced by one space."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.text import fold_case_and_spacing, strip_accents
-from showloom.operators.edit_distance import one_edit_pairs
+from showloom.operators.edit_distance import one_edit_links, one_edit_pairs
 from showloom.operators.graphs import with_components
 from showloom.operators.joins import not_matching, with_group_totals
 from showloom.sources.scratch import materialize
@@ -36,7 +36,7 @@ def spelling_clusters(mentions: DataFrame) -> DataFrame:
     """
     spellings = materialize(mentions.withColumn("lowered", F.lower("spelling")), "spellings")
     lowered = spellings.select("lowered").distinct()
-    clustered = with_components(spellings, "lowered", one_edit_pairs(lowered, lowered))
+    clustered = with_components(spellings, "lowered", one_edit_links(lowered))
     return with_group_totals(
         materialize(clustered.drop("lowered"), "clusters"),
         "component",

@@ -111,6 +111,10 @@ COUNTRIES = Dimension(
 )
 DIMENSIONS = (DIRECTORS, CASTING, GENRES, COUNTRIES)
 
+LIST_FIELDS = tuple(dim.list_field for dim in DIMENSIONS)
+DIMENSION_TABLES = tuple(dim.table for dim in DIMENSIONS)
+BRIDGE_TABLES = tuple(dim.bridge for dim in DIMENSIONS)
+
 # In load order: every bridge follows the two tables it refers to.
 WAREHOUSE_TABLES = ("shows", *(name for dim in DIMENSIONS for name in (dim.table, dim.bridge)))
 

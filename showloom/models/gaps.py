@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
+from showloom.functions.literals import constant
 from showloom.functions.numbers import captured_int
 from showloom.functions.text import words
 from showloom.model import MOVIE
@@ -26,7 +27,7 @@ from showloom.staging.titles import people
 # These bound the size of a model, which every task holds: labels times tokens for a classifier,
 # and tokens squared while a regression is fitted.
 MAX_LABELS = 256
-CLASSIFIER_TOKENS = 16_384
+CLASSIFIER_TOKENS = 8192
 REGRESSION_TOKENS = 512
 
 # How many titles' worth of the overall mix of countries is blended into each person's own record.
@@ -38,23 +39,20 @@ def _genre_tokens() -> dict[str, Column]:
     return {"genre": genres, "main_genre": F.slice(genres, 1, 1)}
 
 
-def _likeliest_labels(examples: DataFrame, training_size: int, labels: Column, places: int) -> DataFrame:
-    """Add ``likeliest``, the best labels by naive Bayes. ``labels`` is an example's array of them."""
+def _likeliest_labels(
+    examples: DataFrame, training_size: int, labels: Column, places: int
+) -> DataFrame:
+    """Add ``likeliest``, the best labels by naive Bayes. ``labels`` is an example's own array."""
     if not training_size:
         return examples.withColumn("likeliest", F.array().cast("array<string>"))
     featured = with_features(examples, training_size, CLASSIFIER_TOKENS)
     training = featured.where(is_training()).select(F.explode(labels).alias("name"), "features")
     commonest = training.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LABELS)
-    names = F.lit([row.name for row in commonest])
-    indexed = training.select((F.array_position(names, F.col("name")) - 1).alias("class"), "features")
-    model = NaiveBayes(labelCol="class").fit(indexed.where(F.col("class") >= 0))
-    ranked = F.array_sort(
-        F.zip_with(
-            vector_to_array(F.col("rawPrediction")),
-            names,
-            lambda score, name: F.struct((-score).alias("cost"), name.alias("name")),
-        )
-    )
+    names = constant([row.name for row in commonest], "array<string>")
+    indexed = training.withColumn("class", F.array_position(names, F.col("name")) - 1)
+    model = NaiveBayes(labelCol="class").fit(indexed.where("class >= 0"))
+    scores = vector_to_array(F.col("rawPrediction"))
+    ranked = F.sort_array(F.arrays_zip(scores.alias("score"), names.alias("name")), asc=False)
     return model.transform(featured).withColumn("likeliest", F.slice(ranked, 1, places)["name"])
 
 
@@ -95,9 +93,8 @@ def predict_minutes(titles: DataFrame) -> DataFrame:
         featured = with_features(examples, training_size, REGRESSION_TOKENS)
         model = LinearRegression(solver="normal", regParam=0.1).fit(featured.where(is_training()))
         examples, predicted = model.transform(featured), F.greatest("prediction", F.lit(0.0))
-    return examples.select(
-        "show_id", F.col("label").alias("minutes"), "split_name", predicted.alias("predicted_minutes")
-    )
+    result = examples.select("show_id", "label", "split_name", predicted)
+    return result.toDF("show_id", "minutes", "split_name", "predicted_minutes")
 
 
 def predict_countries(titles: DataFrame) -> DataFrame:
@@ -107,7 +104,8 @@ def predict_countries(titles: DataFrame) -> DataFrame:
     evidence that each person gives for each country they have worked in. For any other country
     they give none, and of those only the commonest can win.
     """
-    examples, training_size = split_examples(titles, F.get(list_items(F.col("country")), 0), people())
+    main_country = F.get(list_items(F.col("country")), 0)
+    examples, training_size = split_examples(titles, main_country, people())
     result = examples.select("show_id", F.col("label").alias("main_country"), "split_name")
     if not training_size:
         return result.withColumn("predicted_country", F.lit(None).cast("string"))

@@ -12,7 +12,9 @@ from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from showloom.functions.literals import constant
 from showloom.functions.text import words
+from showloom.models.examples import common_tokens
 from showloom.operators.frames import union_all
 from showloom.operators.ranking import top_per_group
 from showloom.sources.scratch import materialize, materialize_counting
@@ -25,19 +27,12 @@ MAX_WORD_SHARE = 0.1
 VOCABULARY_SIZE = 1024
 DIRECTIONS = 12
 WORDS_PER_NAME = 4
-
-
-def _telling_words(texts: DataFrame, count: int) -> list[str]:
-    titles = F.col("count")
-    telling = titles.between(max(2, count * MIN_WORD_SHARE), max(2, count * MAX_WORD_SHARE))
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = frequencies.where(telling).orderBy(titles.desc(), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in commonest]
+NO_THEME = {"theme_id": -1, "theme": "(undescribed)"}
 
 
 def _theme_names(themed: DataFrame) -> DataFrame:
     """Per theme, the words that are both common in it and peculiar to it."""
-    uses = themed.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count()
+    uses = themed.withColumn("word", F.explode("tokens")).groupBy("theme_id", "word").count()
     weight = F.col("count") / F.sum("count").over(Window.partitionBy("word")) * F.col("count")
     best = top_per_group(
         uses.withColumn("weight", weight), ["theme_id"], [F.desc("weight"), "word"], WORDS_PER_NAME
@@ -46,34 +41,38 @@ def _theme_names(themed: DataFrame) -> DataFrame:
     return best.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme"))
 
 
+def _embedding(vocabulary: list[str]) -> Pipeline:
+    """From ``tokens`` to ``features``, a unit vector in the main directions of variation."""
+    return Pipeline(
+        stages=[
+            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts"),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="profile"),
+            PCA(k=min(DIRECTIONS, len(vocabulary)), inputCol="profile", outputCol="position"),
+            Normalizer(inputCol="position", outputCol="features"),
+        ]
+    )
+
+
 def find_themes(titles: DataFrame, themes: int = 16, seed: int = 1) -> DataFrame:
     """Each title's ``theme_id``, and a ``theme`` name made of that group's typical words.
 
-    Both are null for a title whose description has no telling word.
+    Titles whose description has no telling word form a group of their own, ``NO_THEME``.
     """
-    texts, count = materialize_counting(
-        titles.select("show_id", F.coalesce(words(F.col("description")), F.array()).alias("words")),
-        "descriptions",
-    )
-    no_theme = [F.lit(None).cast("int").alias("theme_id"), F.lit(None).cast("string").alias("theme")]
-    vocabulary = _telling_words(texts, count)
+    tokens = F.coalesce(words(F.col("description")), F.array()).alias("tokens")
+    texts, count = materialize_counting(titles.select("show_id", tokens), "descriptions")
+    no_theme = [F.lit(value).alias(name) for name, value in NO_THEME.items()]
+    fewest, most = (max(2, count * share) for share in (MIN_WORD_SHARE, MAX_WORD_SHARE))
+    vocabulary = common_tokens(texts, fewest, most, VOCABULARY_SIZE)
     if len(vocabulary) < 2:
         return texts.select("show_id", *no_theme)
 
-    texts = texts.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
-    described = texts.where(F.size("words") > 0)
-    embedding = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="profile"),
-            PCA(k=min(DIRECTIONS, len(vocabulary)), inputCol="profile", outputCol="position"),
-            Normalizer(inputCol="position", outputCol="features"),
-        ]
-    ).fit(described)
-    points = materialize(embedding.transform(described).select("show_id", "words", "features"), "points")
-    clusters = KMeans(k=themes, seed=seed, predictionCol="theme_id").fit(points)
-    themed = clusters.transform(points)
+    telling = F.array_intersect(constant(vocabulary, "array<string>"), "tokens")
+    texts = texts.withColumn("tokens", telling)
+    described = texts.where(F.size("tokens") > 0)
+    embedded = _embedding(vocabulary).fit(described).transform(described)
+    points = materialize(embedded.select("show_id", "tokens", "features"), "points")
+    themed = KMeans(k=themes, seed=seed, predictionCol="theme_id").fit(points).transform(points)
     named = themed.join(F.broadcast(_theme_names(themed)), "theme_id")
-    undescribed = texts.where(F.size("words") == 0).select("show_id", *no_theme)
+    undescribed = texts.where(F.size("tokens") == 0).select("show_id", *no_theme)
     return union_all([named.select("show_id", "theme_id", "theme"), undescribed])

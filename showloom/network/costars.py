@@ -1,18 +1,11 @@
-"""Who appears with whom: repeated pairs, related shows, connected groups, distance and influence."""
+"""Who appears with whom: pairs of actors, and shows that share their cast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.operators.frames import union_all
-from showloom.operators.graphs import with_components
-from showloom.operators.joins import matching, skew_join, with_group_totals
 from showloom.operators.overlap import best_partners, repeated_pairs
-from showloom.sources.scratch import materialize, materialize_counting
-
-# How many passes of the influence score run between two saves.
-PASSES_PER_SAVE = 4
 
 
 def credits_of(bridge: DataFrame) -> DataFrame:
@@ -33,79 +26,3 @@ def closest_shows(credits: DataFrame, places: int = 5) -> DataFrame:
     best = best_partners(credits.toDF("member", "group"), places)
     ranked = best.select("member", "place", "partner", "shared")
     return ranked.toDF("show_id", "place", "related_show_id", "shared_actors")
-
-
-def label_by_first_actor(actors: DataFrame, label: str) -> DataFrame:
-    """Replace an arbitrary group label by the group's smallest actor id, and add its size."""
-    totals = {f"{label}_id": F.min("actor_id"), f"{label}_size": F.count("*")}
-    return with_group_totals(materialize(actors, label), label, **totals).drop(label)
-
-
-def connected_groups(credits: DataFrame) -> DataFrame:
-    """Each actor's group of everyone that a chain of shared shows leads to.
-
-    Linking a cast to one of its members connects it just as well as linking all its pairs.
-    """
-    linked = materialize(with_group_totals(credits, "show_id", lead=F.min("actor_id")), "casts")
-    edges = linked.select("actor_id", "lead").toDF("a", "b")
-    actors = with_components(linked.select("actor_id").distinct(), "actor_id", edges)
-    return label_by_first_actor(actors, "component")
-
-
-def degrees_of_separation(credits: DataFrame) -> DataFrame:
-    """Each actor's fewest steps from the most credited one; null if there is no path.
-
-    This is a breadth-first search with one pass per step. Whenever half of the actors in play have
-    been reached their credits are set aside, so the passes along a long, thin chain stay cheap.
-    """
-    credits = materialize(credits, "credits")
-    shows_per_actor = credits.groupBy("actor_id").agg(F.count("*").alias("shows"))
-    actors, in_play = materialize_counting(shows_per_actor, "actors")
-    source = actors.orderBy(F.desc("shows"), "actor_id").limit(1).select("actor_id")
-    frontier, found = materialize_counting(source, "frontier")
-    levels, reached = [frontier], found
-    while found:
-        costars = matching(credits, skew_join(credits, frontier, "actor_id", "left_semi"), "show_id")
-        # A co-star of the frontier is new, or else at most one step nearer to the source.
-        unseen = skew_join(
-            costars.select("actor_id").distinct(), union_all(levels[-2:]), "actor_id", "left_anti"
-        )
-        frontier, found = materialize_counting(unseen, "frontier")
-        if found and 2 * reached >= in_play:
-            ahead = skew_join(credits, union_all(levels), "actor_id", "left_anti")
-            credits, in_play, reached = materialize(ahead, "credits"), in_play - reached, 0
-        levels.append(frontier)
-        reached += found
-    distances = union_all(
-        level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)
-    )
-    return actors.select("actor_id").join(distances, "actor_id", "left")
-
-
-def influence(credits: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each actor's PageRank ``score`` in the network of actors and shows. Scores sum to 1.
-
-    In a pass, actors split their score evenly among their shows, and shows split what they got
-    evenly among their cast. Several passes run as one query, in which Spark shuffles the credits
-    once by actor and once by show and reuses both.
-    """
-    sized = with_group_totals(materialize(credits, "credits"), "actor_id", shows=F.count("*"))
-    credits = materialize(with_group_totals(sized, "show_id", cast=F.count("*")), "credits")
-    actors, count = materialize_counting(credits.select("actor_id").distinct(), "actors")
-    even_share = 1 / max(count, 1)
-    scores = actors.withColumn("score", F.lit(even_share))
-    for done in range(1, passes + 1):
-        pots = (
-            skew_join(credits, scores, "actor_id")
-            .groupBy("show_id")
-            .agg(F.sum(F.col("score") / F.col("shows")).alias("pot"))
-        )
-        received = F.sum(F.col("pot") / F.col("cast"))
-        scores = (
-            skew_join(credits, pots, "show_id")
-            .groupBy("actor_id")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-        if done % PASSES_PER_SAVE == 0:
-            scores = materialize(scores, "scores")
-    return scores

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.network import circles, costars
+from showloom.network import circles, costars, reach
 from showloom.sources.folder import TableFolder
 
 
@@ -24,24 +24,24 @@ def related_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of actors that chains of shared shows connect, named by their smallest id."""
-    return costars.connected_groups(_credits(spark, data_dir))
+    return reach.connected_groups(_credits(spark, data_dir))
 
 
 def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's degrees of separation from the actor with the most shows."""
-    return costars.degrees_of_separation(_credits(spark, data_dir))
+    return reach.degrees_of_separation(_credits(spark, data_dir))
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each actor is in the network of casts, which credits alone do not show."""
-    return costars.influence(_credits(spark, data_dir))
+    return reach.influence(_credits(spark, data_dir))
 
 
 def costar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's circle of usual co-stars, named by its smallest actor id, and its size."""
     _, actors = circles.find_circles(_credits(spark, data_dir))
     members = actors.select("actor_id", "circle").toDF("actor_id", "community")
-    return costars.label_by_first_actor(members, "community")
+    return reach.label_by_first_actor(members, "community")
 
 
 def suggest_actors_for_directors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from showloom.functions.text import NAN_MARKERS, single_line, strip_blanks
+from showloom.functions.literals import quoted
+from showloom.functions.missing import NAN_MARKERS
+from showloom.functions.text import single_line, strip_blanks
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """The names of the frame's text columns, of any collation."""
+    return [column.name for column in df.schema if isinstance(column.dataType, StringType)]
 
 
 def map_text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     """Apply an expression to each text column, in one projection that keeps the column order."""
-    texts = [column.name for column in df.schema if isinstance(column.dataType, StringType)]
-    return df.withColumns({name: change(F.col(f"`{name.replace('`', '``')}`")) for name in texts})
+    return df.withColumns({name: change(df[quoted(name)]) for name in text_columns(df)})
 
 
 def markers_to_null(df: DataFrame, markers: Sequence[str] = NAN_MARKERS) -> DataFrame:
     """Turn text that is exactly one of the placeholders into real nulls."""
-    return map_text_columns(df, lambda text: F.when(~text.isin(*markers), text))
+    return df.replace(list(markers), None)
 
 
 def trim_text(df: DataFrame) -> DataFrame:

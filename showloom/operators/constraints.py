@@ -1,4 +1,4 @@
-"""Checks that a database would enforce: the schema, primary keys and foreign keys."""
+"""Checks that a database would enforce: a table's schema and its primary key."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showloom.operators.joins import not_matching
+from showloom.operators.frames import count_copies
 
 
 class SchemaMismatch(ValueError):
@@ -33,19 +33,11 @@ def expect_schema(df: DataFrame, expected: StructType) -> DataFrame:
 
 
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that repeat or hold a null, with their ``row_count`` and ``distinct_rows``."""
-    copies = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
-    per_key = copies.groupBy(*key).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
+    """The keys that repeat or hold a null, with their ``row_count`` and ``distinct_rows``."""
+    per_key = (
+        count_copies(df, "_copies")
+        .groupBy(*key)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
     )
-    holds_null = reduce(or_, (F.col(column).isNull() for column in key))
+    holds_null = reduce(or_, map(F.isnull, key))
     return per_key.where((F.col("row_count") > 1) | holds_null)
-
-
-def orphans(references: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct references whose key the parent lacks, with their ``row_count``.
-
-    As in SQL, a key that holds a null refers to nothing and is no orphan.
-    """
-    counted = references.dropna(subset=list(key)).groupBy(references.columns)
-    return not_matching(counted.agg(F.count("*").alias("row_count")), parent, key)

@@ -1,44 +1,68 @@
-"""Joining texts that are one edit apart."""
+"""Joining texts that are one inserted, deleted or replaced code point apart.
+
+Such texts become equal when a code point is cut from one of them, or from both at the same
+position. So they are found by an equi-join on those *variants*, and no common prefix or first name
+can form a large block. The true distance is checked at the end.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.operators.joins import skew_join
+from showloom.session import shuffle_partitions
+
+# Two hashes of a variant. With 128 bits, no table is large enough for two variants to share them.
+_VARIANT = ("variant_high", "variant_low")
 
 
 def _variants(texts: DataFrame, side: str) -> DataFrame:
-    """A hash of each text, as ``cut`` 0, and of the text without its code point at each ``cut``.
+    """A hash of each text, as cut 0, and of the text without its code point at each other cut.
 
-    Rows name their text by hash as well, so that their size does not grow with its length.
+    Rows name their text by hash as well, so that their size does not grow with its length. The
+    texts are spread out first, since a small file of names gives many times as many variants.
     """
-    text, cut = F.col(side), F.col("cut")
-    variant = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
-    cuts = texts.select(text, F.xxhash64(text).alias(f"{side}_hash")).withColumn(
+    text, cut = F.col("text"), F.col("cut")
+    spread = texts.toDF("text").repartition(shuffle_partitions(texts.sparkSession), text)
+    cuts = spread.withColumn("hash", F.xxhash64(text)).withColumn(
         "cut", F.explode(F.sequence(F.lit(0), F.length(text)))
     )
-    return cuts.select(F.xxhash64(variant).alias("variant"), f"{side}_hash", cut.alias(f"{side}_cut"))
+    variant = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
+    variants = cuts.withColumn("variant", variant).select(
+        F.xxhash64("variant"), F.xxhash64(F.lit(1), "variant"), "hash", "cut"
+    )
+    return variants.toDF(*_VARIANT, f"{side}_hash", f"{side}_cut")
 
 
-def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` that differ by one inserted, deleted or replaced code point.
+def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The texts ``a`` and ``b`` behind the candidates' hashes, if they are one edit apart."""
+    pairs = candidates.select("a_hash", "b_hash").distinct()
+    for side, texts in (("a", left), ("b", right)):
+        hashed = texts.toDF(side).withColumn(f"{side}_hash", F.xxhash64(side))
+        pairs = skew_join(pairs, hashed, f"{side}_hash")
+    return pairs.where(F.levenshtein("a", "b", 1) == 1).select("a", "b")
 
-    Each side is one column of distinct texts, and is read twice. Texts one edit apart become equal
-    when a code point is cut from one of them, or from both at the same position. So this is an
-    equi-join on those variants, and no common prefix or first name can form a large block. The
-    true distance is checked at the end, which makes hash collisions harmless.
-    """
-    left, right = left.toDF("a"), right.toDF("b")
+
+def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` one edit apart. Each side is one column of distinct texts."""
     a_cut, b_cut = F.col("a_cut"), F.col("b_cut")
     replaced = (a_cut == b_cut) & (a_cut > 0)
     inserted = (a_cut == 0) != (b_cut == 0)
-    candidates = (
-        skew_join(_variants(left, "a"), _variants(right, "b"), "variant")
-        .where(replaced | inserted)
-        .select("a_hash", "b_hash")
-        .distinct()
-    )
-    pairs = skew_join(candidates, left.withColumn("a_hash", F.xxhash64("a")), "a_hash")
-    pairs = skew_join(pairs, right.withColumn("b_hash", F.xxhash64("b")), "b_hash")
-    return pairs.where(F.levenshtein("a", "b", 1) == 1).select("a", "b")
+    # Spark estimates the variants to be no larger than their texts, and might broadcast them.
+    met = skew_join(_variants(left, "a").hint("merge"), _variants(right, "b"), _VARIANT)
+    return _verified(met.where(replaced | inserted), left, right)
+
+
+def one_edit_links(texts: DataFrame) -> DataFrame:
+    """Enough pairs ``a``, ``b`` to connect all distinct texts that chains of single edits do.
+
+    The texts that share a variant are not paired up. Each is tied to the variant itself if that is
+    among the texts, and else to one of those cut at the same position. They differ from the
+    variant in one code point, so the alphabet limits their number, not the size of the table.
+    """
+    itself = F.min(F.when(F.col("a_cut") == 0, F.col("a_hash"))).over(Window.partitionBy(*_VARIANT))
+    same_cut = F.min("a_hash").over(Window.partitionBy(*_VARIANT, "a_cut"))
+    tied = _variants(texts, "a").withColumn("b_hash", itself)
+    tied = tied.withColumn("b_hash", F.coalesce("b_hash", same_cut))
+    return _verified(tied.where("a_hash != b_hash"), texts, texts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
-from showloom.functions.text import null_if_marker
+from showloom.functions.missing import null_if_marker
 
 
 def flatten_list(
@@ -24,7 +24,7 @@ def flatten_list(
     if item_column.lower() in (name.lower() for name in df.columns):
         raise ValueError(f"the item column {item_column!r} would hide a column that is kept")
     explode = F.explode_outer if keep_empty else F.explode
-    items = list_items(null_if_marker(F.col(list_column)), separator)
+    items = list_items(null_if_marker(list_column), separator)
     return df.distinct().select("*", explode(items).alias(item_column))
 
 
@@ -32,5 +32,5 @@ def distinct_items(
     df: DataFrame, list_column: str, item_column: str, separator: str = ","
 ) -> DataFrame:
     """The distinct items of all lists in a column, and nothing else."""
-    items = list_items(null_if_marker(F.col(list_column)), separator)
+    items = list_items(null_if_marker(list_column), separator)
     return df.select(F.explode(items).alias(item_column)).distinct()

@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showloom.functions.literals import constant
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """The distinct rows, each with the number of times that it occurs."""
+    return df.groupBy(df.columns).agg(F.count("*").alias(name))
+
+
+def constant_rows(
+    spark: SparkSession, columns: str, rows: Iterable[Mapping[str, object]]
+) -> DataFrame:
     """A few fixed rows, such as the lines that a report shows even when it has nothing to count."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    structs = constant(list(rows), f"array<struct<{columns}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

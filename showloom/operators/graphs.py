@@ -6,13 +6,21 @@ executor costs no more than the pass in progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.operators.frames import union_all
 from showloom.operators.joins import skew_join
 from showloom.sources.scratch import materialize_counting
 
+# How many Arrow batches of edges a task holds at once: a million edges at Spark's batch size.
+BATCHES_PER_BLOCK = 100
+
 
 def follow_pointers(steps: DataFrame) -> DataFrame:
     """For each ``node``, the ``end`` of the path along its ``target`` and the ``hops`` to it.
@@ -21,21 +29,21 @@ def follow_pointers(steps: DataFrame) -> DataFrame:
     replaces a target by that target's own, which doubles the length covered, so the number of
     passes is logarithmic in the longest path. Once a pass ends no path, those left are endless.
     """
-    start = steps.select("node", "target", F.lit(1).cast("long").alias("hops"))
-    under_way, remaining = materialize_counting(start.withColumn("ended", F.lit(False)), "paths")
+    start = steps.selectExpr("node", "target", "1L AS hops", "false AS ended")
+    under_way, remaining = materialize_counting(start, "paths")
     ended: list[DataFrame] = []
     while remaining:
         onward = union_all([under_way, *ended]).toDF("target", "next", "next_hops", "next_ended")
-        jumped = skew_join(under_way, onward, "target", "left").select(
+        jumped = skew_join(under_way, onward, "target", "left").selectExpr(
             "node",
-            F.coalesce("next", "target").alias("target"),
-            (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-            F.coalesce("next_ended", F.lit(True)).alias("ended"),
+            "coalesce(next, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_ended, true) AS ended",
         )
-        paths, still_open = materialize_counting(jumped, "paths", ~F.col("ended"))
+        paths, newly_ended = materialize_counting(jumped, "paths", F.col("ended"))
         ended.append(paths.where("ended"))
-        under_way = paths.where(~F.col("ended"))
-        remaining = still_open if still_open < remaining else 0
+        under_way = paths.where("NOT ended")
+        remaining = remaining - newly_ended if newly_ended else 0
     return union_all([under_way, *ended]).select(
         "node",
         F.when(F.col("ended"), F.col("target")).alias("end"),
@@ -43,28 +51,53 @@ def follow_pointers(steps: DataFrame) -> DataFrame:
     )
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, and no loops."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in the column by its label, if it has one."""
+    labelled = skew_join(df, labels.toDF(column, "_label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(df.columns)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one among itself and its neighbours that hashes lowest."""
+def _draw(node: str, seed: int) -> Column:
+    """A node's lot in one pass. Nodes merge into the neighbour with the lowest."""
+    return F.xxhash64(F.lit(seed), node)
 
-    def draw(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges that connect the same nodes, without repeats, loops or detours within a task.
 
+    Each task takes its edges a bounded block at a time, and ties every node directly to the one
+    with the lowest draw that the block connects it to. The function is nested in order to be
+    shipped by value: executors do not need this package installed.
+    """
 
-def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in the column by its label, if it has one."""
-    labelled = skew_join(df, labels.toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(df.columns)
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, BATCHES_PER_BLOCK)):
+            ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in block])
+            draws = [batch[side].to_numpy() for side in ("a_draw", "b_draw") for batch in block]
+            by_draw = np.argsort(np.concatenate(draws))
+            encoded = ends.take(by_draw).dictionary_encode()
+            codes = np.empty(len(ends), dtype=np.int64)
+            codes[by_draw] = encoded.indices.to_numpy()
+            (a, b), nodes = np.split(codes, 2), encoded.dictionary
+
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["a", "b"])
+
+    simple = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    drawn = simple.distinct().withColumns({"a_draw": _draw("a", seed), "b_draw": _draw("b", seed)})
+    return drawn.mapInArrow(connect, simple.schema)
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one among itself and its neighbours with the lowest draw."""
+    a, b = (F.struct(_draw(end, seed).alias("draw"), F.col(end).alias("node")) for end in "ab")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def with_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
@@ -73,14 +106,15 @@ def with_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFram
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a
     pseudo-randomly chosen neighbour, which shrinks the graph by a constant factor per pass in
     expectation. The passes are therefore logarithmic in the number of nodes, even on long chains.
+    Which node of a component becomes its label is arbitrary.
     """
-    contractions = []
-    edges, remaining = materialize_counting(_simplified(edges), "edges")
+    contractions: list[DataFrame] = []
+    edges, remaining = materialize_counting(_as_stars(edges, seed=0), "edges")
     while remaining:
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
         contracted = relabel(relabel(edges, "a", leaders), "b", leaders)
-        edges, remaining = materialize_counting(_simplified(contracted), "edges")
+        edges, remaining = materialize_counting(_as_stars(contracted, len(contractions)), "edges")
 
     # Composed from the smallest graph outwards, so that each one is joined only once.
     levels = [nodes.withColumn("component", F.col(column)), *contractions]

@@ -4,20 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showloom.functions.literals import quoted
+from showloom.session import shuffle_partitions
+
+# A key with no more rows than this is never worth splitting over several tasks.
+MIN_HOT_ROWS = 10_000
+
 # How many rows of one group meet the other side of a ``fan_out_join`` in the same lane.
 ROWS_PER_LANE = 256
 
 
+def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
+    """Whether one key has so many of a table's rows that its task would hold up a shuffle."""
+    return key_rows > max(MIN_HOT_ROWS, all_rows / shuffle_partitions(spark))
+
+
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
 def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with the keys restated so that the planner sees new columns."""
-    return df.withColumns({key: F.expr(f"coalesce(`{key}`, `{key}`)") for key in keys})
+    return df.withColumns({key: F.expr(f"coalesce({quoted(key)}, {quoted(key)})") for key in keys})
 
 
 def skew_join(
@@ -71,7 +82,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, size: str) -> DataF
     billions of rows. Both sides carry the key's row count in the column ``size``. The left rows
     of a large key are dealt into lanes, and its right rows are copied to each of them.
     """
-    most_lanes = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = shuffle_partitions(left.sparkSession)
     lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(most_lanes))
     dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(size)

@@ -1,64 +1,119 @@
-"""``row_number``, ``lag`` and ``lead`` over groups that are too large for one task.
+"""Numbering, ``lag`` and ``lead`` over more rows than one task should sort.
 
 A plain window sorts each group in a single task. Here the rows are range-partitioned by group and
-order together, which cuts a large group into *slices* of even size. Windows run inside a slice,
-and what has to cross the *seam* between two slices of a group is broadcast. There are fewer seams
-than shuffle partitions, whatever the size of the data.
+order together, which cuts a large group into *slices* of even size. Work is done inside a slice,
+and only what has to cross the *seam* between two slices of a group is passed around. There are
+fewer seams than shuffle partitions, whatever the size of the data.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from showloom.sources.scratch import materialize
+from showloom.functions.literals import constant
+from showloom.operators.frames import count_copies, union_all
+from showloom.operators.joins import MIN_HOT_ROWS
+from showloom.session import shuffle_partitions
+from showloom.sources.scratch import materialize, materialize_counting
+
+
+def _in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with their ``_slice`` and a ``_serial`` that rises in order, by 1 within a slice.
+
+    They are saved, because the bounds of the slices come from a sample and would differ if they
+    were computed again. No result depends on where the bounds fall.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tags = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(tags), "ordered")
+
+
+def dense_numbers(df: DataFrame, series: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each of a few long series from 0, without gaps, with a single shuffle.
+
+    ``series`` is a text column with a fixed set of values, and ``order`` is unique within each.
+    Only the size of each slice is collected, to tell the tasks where their numbers start.
+    """
+    sliced = _in_slices(df, [series, *order])
+    pieces = sliced.groupBy("_slice", series).agg(F.min("_serial"), F.count("*")).collect()
+    slices = 1 + max((piece[0] for piece in pieces), default=0)
+    shifts: dict[str, list[int]] = defaultdict(lambda: [0] * slices)
+    numbered: Counter[str] = Counter()
+    for index, key, first_serial, rows in sorted(pieces):
+        shifts[key][index] = numbered[key] - first_serial
+        numbered[key] += rows
+    shift = constant(shifts, "map<string,array<bigint>>")[F.col(series)][F.col("_slice")]
+    return sliced.select(*df.columns, (F.col("_serial") + shift).alias(name))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in a fixed order within their groups. Make one with ``OrderedGroups.of``."""
+    """Rows in a fixed order within their groups, each group small enough for a plain window."""
 
-    sliced: DataFrame
+    frame: DataFrame
     group: tuple[str, ...]
-
-    @classmethod
-    def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Order the rows. The order columns must be unique within a group.
-
-        The slices are saved, because their bounds come from a sample and would differ if they
-        were computed again. Results do not depend on where the bounds fall.
-        """
-        ranged = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-        tags = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        return cls(materialize(ranged.withColumns(tags), "ordered"), tuple(group))
+    order: tuple[str, ...]
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice", "_serial")
+        return self.frame
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter rows or add columns, keeping the order."""
-        return OrderedGroups(step(self.sliced), self.group)
+        return replace(self, frame=step(self.frame))
 
     def row_number(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 1, as a 64-bit number."""
+        return self._with(name, F.row_number().over(self._window()).cast("long"))
+
+    def lag(self, value: Column, name: str) -> OrderedGroups:
+        """Add the value that the previous row of the group has."""
+        return self._with(name, F.lag(value).over(self._window()))
+
+    def lead(self, value: Column, name: str) -> OrderedGroups:
+        """Add the value that the next row of the group has."""
+        return self._with(name, F.lead(value).over(self._window()))
+
+    def _with(self, name: str, column: Column) -> OrderedGroups:
+        return replace(self, frame=self.frame.withColumn(name, column))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy(*self.order)
+
+
+class SlicedGroups(OrderedGroups):
+    """The same operations on groups of any size. Make one with ``SlicedGroups.of``."""
+
+    @classmethod
+    def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> SlicedGroups:
+        """Cut the groups into slices. The order columns must be unique within a group."""
+        return cls(_in_slices(df, [*group, *order]), tuple(group), ("_serial",))
+
+    def rows(self) -> DataFrame:
+        return self.frame.drop("_slice", "_serial")
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        # Later steps read the rows once for the seams and once for the windows.
+        return replace(self, frame=materialize(step(self.frame), "ordered"))
+
+    def row_number(self, name: str) -> OrderedGroups:
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         seams = self._pieces().select(
             F.col("_first").alias("_serial"), F.sum("_rows").over(earlier).alias("_carried")
         )
-        within = self._within_slice()
-        rows_before = F.coalesce(F.first("_carried").over(within), F.lit(0))
-        return self._add(name, rows_before + F.row_number().over(within), seams.dropna())
+        rows_before = F.zeroifnull(F.first("_carried").over(self._window()))
+        position = rows_before + F.row_number().over(self._window())
+        return self._carrying(seams.dropna(), name, position)
 
     def lag(self, value: Column, name: str) -> OrderedGroups:
-        """Add the value that the previous row of the group has."""
         return self._neighbour(value, name, F.lag, giver="_last", taker="_first")
 
     def lead(self, value: Column, name: str) -> OrderedGroups:
-        """Add the value that the next row of the group has."""
         return self._neighbour(value, name, F.lead, giver="_first", taker="_last")
 
     def _neighbour(
@@ -66,33 +121,60 @@ class OrderedGroups:
     ) -> OrderedGroups:
         giving_row = shift(giver).over(self._across_slices()).alias("_serial")
         seams = self._pieces().select(taker, giving_row).dropna()
-        carried = self.sliced.join(F.broadcast(seams), "_serial").select(
+        carried = self.frame.join(F.broadcast(seams), "_serial").select(
             F.col(taker).alias("_serial"), value.alias("_carried")
         )
-        within = shift(value).over(self._within_slice())
-        return self._add(name, F.coalesce(within, F.col("_carried")), carried)
+        neighbour = F.coalesce(shift(value).over(self._window()), "_carried")
+        return self._carrying(carried, name, neighbour)
 
-    def _add(self, name: str, column: Column, carried: DataFrame) -> OrderedGroups:
-        joined = self.sliced.join(F.broadcast(carried), "_serial", "left")
-        return OrderedGroups(joined.withColumn(name, column).drop("_carried"), self.group)
+    def _carrying(self, carried: DataFrame, name: str, column: Column) -> OrderedGroups:
+        """Add a column that uses ``_carried``, which has at most one value per seam."""
+        joined = self.frame.join(F.broadcast(carried), "_serial", "left")
+        return replace(self, frame=joined.withColumn(name, column).drop("_carried"))
 
     def _pieces(self) -> DataFrame:
         """One row per group and slice that it reaches into."""
-        return self.sliced.groupBy("_slice", *self.group).agg(
+        return self.frame.groupBy("_slice", *self.group).agg(
             F.count("*").alias("_rows"),
             F.min("_serial").alias("_first"),
             F.max("_serial").alias("_last"),
         )
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy("_slice", *self.group).orderBy("_serial")
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy("_slice", *self.group).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy("_slice")
 
 
 def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group, or all rows, from 1 without gaps, alike on every run."""
-    if not group:
-        return number_rows(df.withColumn("_all", F.lit(True)), ["_all"], order, name).drop("_all")
-    return OrderedGroups.of(df, group, order).row_number(name).rows()
+    """Number the rows of each group from 1 without gaps, alike on every run."""
+    return SlicedGroups.of(df, group, order).row_number(name).rows()
+
+
+def along_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    steps: Callable[[OrderedGroups], OrderedGroups],
+    min_hot_rows: int = MIN_HOT_ROWS,
+) -> DataFrame:
+    """Apply window steps to all groups, paying for slices only where a group needs them.
+
+    A group is hot if it holds more than an average task's share of the rows, so there are fewer
+    hot groups than shuffle partitions. All other groups get plain windows, in one shuffle.
+    """
+    key, size = F.struct(*group), F.col("copies")
+    sizes = count_copies(df.select(key.alias("_hot")))
+    task_share = sizes.agg(F.sum(size)).scalar() / shuffle_partitions(df.sparkSession)
+    hot, any_hot = materialize_counting(
+        sizes.where((size > min_hot_rows) & (size > task_share)).select("_hot"), "hot-groups"
+    )
+
+    def rows_of(how: str) -> DataFrame:
+        return df.join(F.broadcast(hot), key == F.col("_hot"), how)
+
+    parts = [OrderedGroups(rows_of("left_anti") if any_hot else df, tuple(group), tuple(order))]
+    if any_hot:
+        parts.append(SlicedGroups.of(rows_of("left_semi"), group, order))
+    return union_all(steps(part).rows() for part in parts)

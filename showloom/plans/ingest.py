@@ -18,7 +18,7 @@ from showloom.functions.csv_records import is_well_formed, null_if_unknown, spli
 from showloom.functions.numbers import whole_number
 from showloom.model import SOURCE_NAMES, TITLE_FIELDS, TITLE_SCHEMA
 from showloom.operators.ordered import number_rows
-from showloom.sources.csv_files import DIALECT
+from showloom.sources.csv_files import DIALECT, line_end_of
 from showloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -55,28 +55,28 @@ def _judge(records: DataFrame, skipped: Column, damage: Column) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Parse a batch or stream of ``csv_records`` rows. Header lines and empty records are skipped."""
+    """Parse a batch or stream of ``csv_records``. Header lines and empty records are skipped."""
     text = F.col("record_text")
     # Exploding an array of one makes Spark split a record once, not once per use of a field.
-    split = F.explode(F.array(F.when(is_well_formed(text), split_record(text))))
+    split = F.explode(F.array(split_record(text)))
     fields = {name: unquote(F.get("fields", index)) for index, name in enumerate(TITLE_FIELDS)}
-    damage = F.when(F.col("fields").isNull(), "bad_quote_or_line_break").when(
+    damage = F.when(~is_well_formed(text, F.col("fields")), "bad_quote_or_line_break").when(
         F.size("fields") != len(TITLE_FIELDS), "wrong_field_count"
     )
     skipped = text.isin("", ",".join(HEADER_NAMES))
     return _judge(records.withColumn("fields", split).withColumns(fields), skipped, damage)
 
 
-def read_source_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse a folder of CSV files with headers. Records are numbered by file name and position.
 
     A file whose header is not the source's stops the job. Spark's CSV reader finds where records
     end, and keeps the ``record_text`` only of those that it cannot split into twelve fields.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*HEADER_NAMES, "record_text")])
-    reader = spark.read.schema(schema).options(
+    columns = [StructField(name, StringType()) for name in (*HEADER_NAMES, "record_text")]
+    reader = spark.read.schema(StructType(columns)).options(
         **DIALECT,
-        lineSep=line_end,
+        lineSep=line_end_of(spark, folder),
         multiLine=True,
         enforceSchema=False,
         columnNameOfCorruptRecord="record_text",
@@ -84,7 +84,7 @@ def read_source_files(spark: SparkSession, folder: str, line_end: str = "\n") ->
     records = reader.csv(folder).select(
         *(F.col(name).alias(field) for name, field in zip(HEADER_NAMES, TITLE_FIELDS)),
         "record_text",
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("position"),
     )
     numbered = number_rows(records, [], ["file_name", "position"], "record_id")
@@ -103,7 +103,7 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
     return damaged.select("record_id", "file_name", "record_text", "reason")
 
 
-def ingest(source: DataFrame | str, target: Store, line_end: str = "\n") -> bool:
+def ingest(source: DataFrame | str, target: Store) -> bool:
     """Stage a frame of ``csv_records`` or a folder of CSV files; say whether anything was written.
 
     A staging table that already holds rows is left alone, so the load can be repeated safely.
@@ -115,7 +115,7 @@ def ingest(source: DataFrame | str, target: Store, line_end: str = "\n") -> bool
     if isinstance(source, DataFrame):
         parsed = parse_records(source)
     else:
-        parsed = read_source_files(target.spark, source, line_end)
+        parsed = read_source_files(target.spark, source)
     if parsed.where(F.col("verdict") != SKIPPED).isEmpty():
         warnings.warn("the source holds no records; nothing is staged", NothingToLoad, stacklevel=2)
         return False

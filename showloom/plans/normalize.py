@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from showloom.concurrency import run_side_by_side
 from showloom.model import DIMENSIONS, SCHEMAS, SHOW_COLUMNS, TITLE_FIELDS, WAREHOUSE_TABLES, Tables
@@ -13,47 +13,45 @@ from showloom.sources.documents import Source
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft, Release, Store
 from showloom.staging.titles import current_titles
-from showloom.warehouse.dimensions import bridge_of, new_members, title_items
+from showloom.warehouse.dimensions import bridge_of, members_in
+from showloom.warehouse.stacked import members_of
 
 LOADED_TITLES = "loaded_titles"
 
-# Tables of one chain are written in order, and the chains side by side.
-_CHAINS = (("shows",), *((dim.table, dim.bridge) for dim in DIMENSIONS))
 
+def _write_missing(
+    titles: DataFrame, draft: Draft, missing: Collection[str], after_each: Callable[[], None]
+) -> None:
+    """Write the named tables. A bridge follows its dimension and takes the keys saved there."""
+    unkeyed = [dim for dim in DIMENSIONS if dim.table in missing]
+    members = members_in(titles, unkeyed) if unkeyed else None
 
-def _build(name: str, titles: DataFrame, saved: Tables) -> DataFrame:
-    """One warehouse table. A bridge takes its keys from the dimension as it was saved."""
-    for dim in DIMENSIONS:
-        if name == dim.table:
-            return new_members(title_items(titles, dim), dim)
-        if name == dim.bridge:
-            return bridge_of(titles, saved[dim.table], dim)
-    return titles.select(*SHOW_COLUMNS)
-
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        if name in missing:
+            draft.write(name, build())
+            after_each()
 
-def _write_tables(
-    titles: DataFrame, draft: Draft, names: Collection[str], after_each: Callable[[], None]
-) -> None:
-    def write_chain(chain: tuple[str, ...]) -> None:
-        for name in chain:
-            if name in names:
-                draft.write(name, _build(name, titles, draft))
-                after_each()
+    def write_branch(dim: Dimension | None) -> None:
+        if dim is None:
+            write("shows", lambda: titles.select(*SHOW_COLUMNS))
+        else:
+            write(dim.table, lambda: members_of(members, dim))
+            write(dim.bridge, lambda: bridge_of(titles, draft[dim.table], dim))
 
-    run_side_by_side(draft.spark, write_chain, _CHAINS)
+    run_side_by_side(draft.spark, write_branch, [None, *DIMENSIONS])
 
 
-def read_current_titles(source: Source, target: Store) -> DataFrame:
-    """The source's current titles, saved for reading several times. Its schema is checked first."""
-    documents = expect_schema(source.read(target.spark), SCHEMAS["raw_titles"])
-    return materialize(current_titles(documents).select(*TITLE_FIELDS), "titles")
+def read_current_titles(spark: SparkSession, source: Source) -> DataFrame:
+    """The current titles of a source of documents. An absent or mistyped column is an error."""
+    documents = expect_schema(source.read(spark), SCHEMAS["raw_titles"])
+    return current_titles(documents).select(*TITLE_FIELDS)
 
 
 def normalize(source: Source, target: Store) -> Release:
     """Build all nine tables from the source's current titles, and replace the target's at once."""
-    titles = read_current_titles(source, target)
+    titles = materialize(read_current_titles(target.spark, source), "titles")
     with target.transaction() as draft:
-        _write_tables(titles, draft, WAREHOUSE_TABLES, after_each=lambda: None)
+        _write_missing(titles, draft, WAREHOUSE_TABLES, after_each=lambda: None)
     return draft
 
 
@@ -70,5 +68,5 @@ def load_resumably(titles: DataFrame, target: Store, up_to: str = WAREHOUSE_TABL
         draft.publish()
     wanted = WAREHOUSE_TABLES[: WAREHOUSE_TABLES.index(up_to) + 1]
     missing = [name for name in wanted if name not in draft]
-    _write_tables(draft[LOADED_TITLES], draft, missing, after_each=draft.publish)
+    _write_missing(draft[LOADED_TITLES], draft, missing, after_each=draft.publish)
     return draft

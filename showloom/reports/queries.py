@@ -48,6 +48,11 @@ def movie_duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return trends.duration_spread(TableFolder(spark, data_dir)["shows"])
 
 
+def series_seasons_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seasons the series of each rating run to, which the movie reports leave out."""
+    return trends.series_lengths(TableFolder(spark, data_dir)["shows"])
+
+
 def monthly_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows added per month and type, with running and trailing twelve-month totals."""
     return trends.monthly_growth(TableFolder(spark, data_dir)["shows"])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from showloom.functions.dates import month_number
 from showloom.functions.lists import list_items
-from showloom.model import Tables
+from showloom.functions.numbers import leading_number, mean_to_hundredths
+from showloom.model import SERIES, Tables
 from showloom.operators.measures import histogram_with_quantiles
 from showloom.reports.business import movie_minutes, shows_per_genre_and_year
-from showloom.staging.profiling import EARLIEST_RELEASE_YEAR
+from showloom.staging.profiling import EARLIEST_RELEASE_YEAR, IN_SEASONS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 AGE_PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -65,6 +66,26 @@ def duration_spread(shows: DataFrame) -> DataFrame:
     )
 
 
+def series_lengths(shows: DataFrame) -> DataFrame:
+    """Per rating, the seasons that series run to and the share that get past their first.
+
+    A series that is stored several times counts once, with the most seasons that a row gives it.
+    """
+    duration, seasons = F.col("duration"), F.col("seasons")
+    return (
+        shows.where((F.col("show_type") == SERIES) & duration.rlike(IN_SEASONS))
+        .groupBy("show_id", "rating")
+        .agg(F.max(leading_number(duration)).alias("seasons"))
+        .groupBy("rating")
+        .agg(
+            F.count("*").alias("series"),
+            mean_to_hundredths(seasons).alias("avg_seasons"),
+            F.max(seasons).alias("max_seasons"),
+            F.avg((seasons > 1).cast("int")).alias("renewed_share"),
+        )
+    )
+
+
 def age_when_added(titles: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """Per country, percentiles of the days from the start of the release year to the added date.
 

@@ -29,13 +29,19 @@ def write_csv(df: DataFrame, folder: str, line_end: str = "\n") -> None:
     ).csv(folder)
 
 
+def line_end_of(spark: SparkSession, folder: str) -> str:
+    """How the lines of a folder's files end, CRLF or LF, going by the first header."""
+    header = spark.read.text(folder, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def read_csv(
     spark: SparkSession, folder: str | list[str], schema: StructType, line_end: str = "\n"
 ) -> DataFrame:
     """Read CSV files against a schema. A header or a record that does not fit it stops the job.
 
-    The line end is stated rather than detected, because detection rewrites line breaks inside
-    quoted fields.
+    The line end is stated, because Spark's own detection rewrites line breaks inside quoted
+    fields. For files from elsewhere, ``line_end_of`` finds it.
     """
     # Spark hands unquoted empty fields over as ``nullValue``; quoted ones stay empty text as long
     # as that is something else. A random token cannot be mistaken for a value.

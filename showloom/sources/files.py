@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _matches(spark: SparkSession, pattern: str):
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files match a glob pattern."""
+    return len(_matches(spark, pattern))
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the files that match a glob pattern, the one that sorts last; None if there is none."""
-    file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
+    matches = _matches(spark, pattern)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
@@ -43,10 +54,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def _create_folder(spark: SparkSession, parent: str):
+    file_system, path = _resolve(spark, f"{parent.rstrip('/')}/showloom-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
+    return file_system, path
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new, unique name that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/showloom-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    file_system, path = _create_folder(spark, parent)
     file_system.deleteOnExit(path)
-    return folder
+    return path.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, unique name that is removed when the block ends."""
+    file_system, path = _create_folder(spark, parent)
+    try:
+        yield path.toString()
+    finally:
+        file_system.delete(path, True)

@@ -10,14 +10,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from showloom.sources.files import create_session_folder
+from showloom.session import is_local
+from showloom.sources import files
 
 _session_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,34 +31,58 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="showloom-"))
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
+def _session_folder(spark: SparkSession) -> str:
     with _lock:
         parent = shared_folder(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _session_folders:
-            _session_folders[key] = create_session_folder(spark, parent)
-        return f"{_session_folders[key]}/{label}-{uuid.uuid4().hex}"
+            _session_folders[key] = files.create_session_folder(spark, parent)
+        return _session_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which is cleared when the application ends."""
+    return f"{_scoped_folder.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the scratch tables of a block when it ends, for applications that run for long."""
+    with files.temporary_folder(spark, _session_folder(spark)) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute the frame once, into a scratch table, and return that table."""
+def materialize(df: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
+    """Compute the frame once, into a scratch table, and return that table.
+
+    ``split_by`` names a column of a few plain names whose rows will be read separately.
+    """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=split_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_measuring(df: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and compute aggregates over all rows on the way."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(df.observe(observation, *named), label), observation.get
+
+
 def materialize_counting(
     df: DataFrame, label: str, where: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows, or those that meet a condition, on the way."""
-    observation = Observation()
     rows = F.count("*") if where is None else F.count_if(where)
-    table = materialize(df.observe(observation, rows.alias("rows")), label)
-    return table, observation.get["rows"]
+    table, figures = materialize_measuring(df, label, rows=rows)
+    return table, figures["rows"]

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from showloom.functions.dates import parse_added_date
 from showloom.functions.lists import names_where
-from showloom.functions.text import is_marker, is_missing, null_if_marker
+from showloom.functions.missing import is_marker, is_missing, null_if_marker
 from showloom.model import MOVIE, SERIES, TITLE_FIELDS, VERSION_ORDER
 from showloom.operators.cleaning import markers_to_null, trim_text
-from showloom.operators.frames import constant_rows, union_all
+from showloom.operators.frames import constant_rows, count_copies, union_all
 from showloom.staging.titles import identified, is_complete, items_of
 
 EARLIEST_RELEASE_YEAR = 1900
 
-_IN_MINUTES = r"^[0-9]{1,9} min\z"
-_IN_SEASONS = r"^[0-9]{1,9} Seasons?\z"
+IN_MINUTES = r"^[0-9]{1,9} min\z"
+IN_SEASONS = r"^[0-9]{1,9} Seasons?\z"
 
 
-def preview(documents: DataFrame, rows: int = 5, report: Callable[[str], None] = print) -> DataFrame:
+def preview(
+    documents: DataFrame, rows: int = 5, report: Callable[[str], None] = print
+) -> DataFrame:
     """Report the column names and types, and return the first documents as they are stored."""
     report(documents.schema.treeString())
     return documents.select("raw_id", *TITLE_FIELDS).orderBy("raw_id").limit(rows)
@@ -32,14 +34,16 @@ def profile_fields(documents: DataFrame) -> DataFrame:
 
     All figures come from one table of value counts, so the documents are scanned once.
     """
-    as_text = documents.select(*(F.col(field).cast("string") for field in TITLE_FIELDS))
+    as_text = documents.withColumn("release_year", F.col("release_year").cast("string"))
     cells = as_text.unpivot([], list(TITLE_FIELDS), "field_name", "value")
-    counts = cells.groupBy("field_name", "value").agg(F.count("*").alias("rows"))
+    counts = count_copies(cells, "rows")
     every_field = constant_rows(
-        documents.sparkSession, ({"field_name": field, "rows": 0} for field in TITLE_FIELDS)
+        documents.sparkSession,
+        "field_name string, rows bigint",
+        ({"field_name": field, "rows": 0} for field in TITLE_FIELDS),
     )
     value, rows = F.col("value"), F.col("rows")
-    present = ~is_missing(value)
+    present = ~is_missing("value")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
@@ -49,7 +53,7 @@ def profile_fields(documents: DataFrame) -> DataFrame:
         .groupBy("field_name")
         .agg(
             rows_where(value.isNull()).alias("null_rows"),
-            rows_where(is_marker(value)).alias("marker_rows"),
+            rows_where(is_marker("value")).alias("marker_rows"),
             rows_where(F.trim(value) == "").alias("blank_rows"),
             F.count_if(present).alias("distinct_values"),
             F.max(F.when(present, F.length(value))).alias("max_length"),
@@ -65,13 +69,13 @@ def broken_rules(documents: DataFrame) -> DataFrame:
     A rule that needs a missing field comes out null, and so is not counted as broken.
     """
     kind, year = F.col("show_type"), F.col("release_year")
-    in_minutes = F.col("duration").rlike(_IN_MINUTES)
-    in_seasons = F.col("duration").rlike(_IN_SEASONS)
+    in_minutes = F.col("duration").rlike(IN_MINUTES)
+    in_seasons = F.col("duration").rlike(IN_SEASONS)
     rules = {
         "unknown_type": ~kind.isin(MOVIE, SERIES),
         "bad_duration": ~(in_minutes | in_seasons),
         "wrong_unit": ((kind == MOVIE) & in_seasons) | ((kind == SERIES) & in_minutes),
-        "duration_in_rating": F.col("rating").rlike(f"{_IN_MINUTES}|{_IN_SEASONS}"),
+        "duration_in_rating": F.col("rating").rlike(f"{IN_MINUTES}|{IN_SEASONS}"),
         "implausible_year": ~year.between(EARLIEST_RELEASE_YEAR, F.year("exported_at")),
         "added_before_release": F.year(parse_added_date(F.col("date_added"))) < year,
     }
@@ -81,7 +85,7 @@ def broken_rules(documents: DataFrame) -> DataFrame:
 
 def cleaning_loss(documents: DataFrame) -> DataFrame:
     """Per type and release year, the share of titles that have no complete document at all."""
-    group = F.struct(F.trim(null_if_marker(F.col("show_type"))).alias("show_type"), "release_year")
+    group = F.struct(F.trim(null_if_marker("show_type")).alias("show_type"), "release_year")
     titles = (
         identified(documents.withColumn("complete", is_complete()))
         .groupBy("show_id")

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.functions.keys import padded_key
-from showloom.functions.text import null_if_marker
+from showloom.functions.missing import null_if_marker
 from showloom.model import DIRECTORS, SHOW_COLUMNS, TITLE_FIELDS
 from showloom.operators.cleaning import TextTrimmer, clean_text
 from showloom.operators.flatten import distinct_items, flatten_list
 from showloom.operators.ordered import number_rows
 from showloom.sources.folder import TableFolder
 from showloom.sources.store import Store
-from showloom.staging import profiling, titles, versions
+from showloom.staging import mending, profiling, titles, versions
 
 DOMINANT_SHARE = 0.002
 
@@ -24,7 +24,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the schema that the staged files really have, and return their first five documents."""
+    """Print the schema that the staged files have, and return their first five documents."""
     return profiling.preview(spark.read.parquet(TableFolder(spark, data_dir).path("raw_titles")))
 
 
@@ -52,7 +52,7 @@ def quarantine_incomplete_titles(spark: SparkSession, data_dir: str) -> DataFram
     """Save the documents that cleaning would drop apart from the rest, and list their reasons."""
     target = Store.scratch(spark, "sorted-titles")
     quarantine = titles.quarantine_incomplete(_documents(spark, data_dir), target)["quarantine"]
-    show_id = null_if_marker(F.col("show_id")).alias("show_id")
+    show_id = null_if_marker("show_id").alias("show_id")
     return quarantine.select("raw_id", show_id, "missing_fields", "bad_date")
 
 
@@ -79,7 +79,7 @@ def distinct_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_within_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the documents that have the same director text, in the order of their ids."""
-    director = null_if_marker(F.col("director")).alias("director")
+    director = null_if_marker("director").alias("director")
     rows = _documents(spark, data_dir).select("raw_id", director)
     numbered = number_rows(rows, ["director"], ["raw_id"], "ordinal")
     return numbered.withColumn("ordinal_key", padded_key(F.col("ordinal"), DIRECTORS.key_digits))
@@ -107,6 +107,11 @@ def validate_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.broken_rules(_documents(spark, data_dir))
 
 
+def mend_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistyped types, dates, ratings and durations that can be put right, before and after."""
+    return mending.mended_values(_documents(spark, data_dir))
+
+
 def cleaning_loss_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where dropping incomplete documents loses titles, which would bias the reports."""
     return profiling.cleaning_loss(_documents(spark, data_dir))

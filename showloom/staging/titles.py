@@ -8,15 +8,14 @@ newest complete document.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.dates import parse_added_date
 from showloom.functions.lists import list_items, names_where
-from showloom.functions.text import is_missing, null_if_marker, single_line
+from showloom.functions.missing import is_missing, null_if_marker
+from showloom.functions.text import single_line
 from showloom.model import DIMENSIONS, TITLE_FIELDS, VERSION_ORDER, Dimension
 from showloom.operators.cleaning import markers_to_null, trim_text
 from showloom.operators.ranking import latest_per_key
@@ -25,24 +24,22 @@ from showloom.sources.store import Release, Store
 
 def is_complete() -> Column:
     """Whether a staged document has all twelve fields and a valid added date. Never null."""
-    present = reduce(and_, (~is_missing(F.col(field)) for field in TITLE_FIELDS))
-    return present & parse_added_date(F.col("date_added")).isNotNull()
+    return ~is_missing(*TITLE_FIELDS) & parse_added_date(F.col("date_added")).isNotNull()
 
 
 def items_of(field: str) -> Column:
     """The items of a staged list field; null if the field is missing."""
-    return list_items(null_if_marker(F.col(field)))
+    return list_items(null_if_marker(field))
 
 
 def people() -> Column:
     """The distinct directors and actors of a staged document."""
-    lists = (null_if_marker(F.col(field)) for field in ("director", "cast_list"))
-    return list_items(F.concat_ws(",", *lists))
+    return list_items(F.concat_ws(",", null_if_marker("director"), null_if_marker("cast_list")))
 
 
 def identified(documents: DataFrame) -> DataFrame:
     """The documents that say which title they describe, with that id trimmed."""
-    return documents.where(~is_missing(F.col("show_id"))).withColumn("show_id", F.trim("show_id"))
+    return documents.where(~is_missing("show_id")).withColumn("show_id", F.trim("show_id"))
 
 
 def tidy(documents: DataFrame) -> DataFrame:
@@ -75,36 +72,30 @@ def listed_names(
     titles: DataFrame, keep: Sequence[str] = (), dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """One row per title, ``dimension`` and ``name`` in its list for it, from a single scan."""
-    lists = F.array(
-        *(
-            F.struct(F.lit(dim.table).alias("dimension"), F.col(dim.list_field).alias("_list"))
-            for dim in dimensions
-        )
-    )
-    names = F.explode(list_items(F.col("_list"))).alias("name")
-    return titles.select(*keep, F.inline(lists)).select(*keep, "dimension", names)
+    lists = ", ".join(f"'{dim.table}', {dim.list_field}" for dim in dimensions)
+    stacked = titles.selectExpr(*keep, f"stack({len(dimensions)}, {lists}) AS (dimension, names)")
+    return stacked.select(*keep, "dimension", F.explode(list_items(F.col("names"))).alias("name"))
 
 
 def read_added_dates(documents: DataFrame) -> DataFrame:
     """Each document's added date, and whether it was ``parsed``, ``missing`` or ``invalid``."""
-    text = F.col("date_added")
-    date = parse_added_date(text)
-    status = F.when(is_missing(text), "missing").when(date.isNull(), "invalid").otherwise("parsed")
-    return documents.select("raw_id", date.alias("date_added"), status.alias("status"))
+    status = F.when(is_missing("date_added"), "missing").when(F.isnull("date"), "invalid")
+    return documents.withColumn("date", parse_added_date(F.col("date_added"))).select(
+        "raw_id", F.col("date").alias("date_added"), status.otherwise("parsed").alias("status")
+    )
 
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents that are not complete, whole, with ``missing_fields`` and ``bad_date``."""
-    text = F.col("date_added")
     reasons = {
-        "missing_fields": names_where({field: is_missing(F.col(field)) for field in TITLE_FIELDS}),
-        "bad_date": ~is_missing(text) & parse_added_date(text).isNull(),
+        "missing_fields": names_where({field: is_missing(field) for field in TITLE_FIELDS}),
+        "bad_date": ~is_missing("date_added") & parse_added_date(F.col("date_added")).isNull(),
     }
     return documents.where(~is_complete()).withColumns(reasons)
 
 
 def quarantine_incomplete(documents: DataFrame, target: Store) -> Release:
-    """Sort the documents into ``complete_titles`` and ``quarantine``, so that none just vanishes."""
+    """Sort the documents into ``complete_titles`` and ``quarantine``, so that none vanishes."""
     return target.publish(
         {
             "complete_titles": documents.where(is_complete()),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import names_where
-from showloom.functions.text import null_if_marker
 from showloom.model import TITLE_FIELDS, VERSION_ORDER
-from showloom.operators.cleaning import trim_text
-from showloom.operators.ordered import OrderedGroups
+from showloom.operators.cleaning import markers_to_null, trim_text
+from showloom.operators.joins import MIN_HOT_ROWS
+from showloom.operators.ordered import OrderedGroups, along_groups
 from showloom.operators.ranking import latest_per_key
 from showloom.sources.scratch import materialize
 from showloom.staging.titles import identified, is_complete
@@ -30,14 +30,11 @@ def backfill(documents: DataFrame) -> DataFrame:
 
     ``filled_fields`` counts the fields that the newest document lacks and an older one supplied.
     """
-    rows = identified(documents).withColumns(
-        {field: null_if_marker(F.col(field)) for field in VALUE_FIELDS}
-    )
+    rows = identified(documents).transform(markers_to_null)
     version = F.struct(*VERSION_ORDER)
-    fields_present = sum(F.col(field).isNotNull().cast("int") for field in VALUE_FIELDS)
+    fields_present = F.expr(" + ".join(f"INT({field} IS NOT NULL)" for field in VALUE_FIELDS))
     newest_values = [
-        F.max_by(field, F.when(F.col(field).isNotNull(), version)).alias(field)
-        for field in VALUE_FIELDS
+        F.max_by(field, F.when(F.isnotnull(field), version)).alias(field) for field in VALUE_FIELDS
     ]
     merged = rows.groupBy("show_id").agg(
         *newest_values, F.max_by(fields_present, version).alias("_present_in_newest")
@@ -46,7 +43,7 @@ def backfill(documents: DataFrame) -> DataFrame:
     return merged.select(*TITLE_FIELDS, filled.alias("filled_fields"))
 
 
-def version_history(documents: DataFrame) -> DataFrame:
+def version_history(documents: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """One row per version of a title, with its field values and the period in which it held.
 
     A complete document starts a version if any trimmed field differs from the document exported
@@ -59,16 +56,17 @@ def version_history(documents: DataFrame) -> DataFrame:
     def starts_only(lagged: DataFrame) -> DataFrame:
         changed = names_where({field: F.col(field) != before[field] for field in VALUE_FIELDS})
         starts = lagged.where(~before.eqNullSafe(F.struct(*VALUE_FIELDS)))
-        return materialize(starts.withColumn("changed_fields", changed).drop(before), "versions")
-
-    versions = (
-        OrderedGroups.of(rows, ["show_id"], VERSION_ORDER)
-        .lag(F.struct(*VALUE_FIELDS), "_before")
-        .transform(starts_only)
-        .row_number("version")
-        .lead(F.col("exported_at"), "valid_to")
-    )
-    return versions.rows().select(
+        return starts.withColumn("changed_fields", changed).drop("_before")
+
+    def versions(deliveries: OrderedGroups) -> OrderedGroups:
+        return (
+            deliveries.lag(F.struct(*VALUE_FIELDS), "_before")
+            .transform(starts_only)
+            .row_number("version")
+            .lead(F.col("exported_at"), "valid_to")
+        )
+
+    return along_groups(rows, ["show_id"], VERSION_ORDER, versions, min_hot_rows).select(
         "show_id",
         F.col("version").cast("int"),
         "raw_id",
@@ -113,9 +111,8 @@ def month_end_ratings(documents: DataFrame) -> DataFrame:
             "months": moves.agg(F.collect_set("month")).scalar(),
         }
     )
-    holds_in = F.filter(
-        "months", lambda month: (month >= F.col("month")) & ~(month >= F.col("until")).eqNullSafe(True)
-    )
+    since, until = F.col("month"), F.col("until")
+    holds_in = F.filter("months", lambda day: (day >= since) & (until.isNull() | (day < until)))
     return totals.where(F.col("num_shows") > 0).select(
         F.explode(holds_in).alias("snapshot_month"), "rating", "num_shows"
     )

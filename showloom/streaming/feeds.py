@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showloom.sources.files import count_matches
 from showloom.sources.scratch import scratch_path
 
 
@@ -17,15 +18,16 @@ def follow_folder(
     return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
-def replay(table: DataFrame, id_column: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a job or try it out.
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of several batches, to backfill a job or try it out.
 
-    Every task deals its rows, unchanged, into one file per batch. Nothing is shuffled, and each
-    batch is read by as many tasks as the table is.
+    A table of enough files is streamed where it lies. Otherwise each task first deals its rows,
+    unchanged, into one file per batch.
     """
-    spark = table.sparkSession
-    folder = scratch_path(spark, "replay")
-    dealt = table.withColumn("deal", F.pmod(F.xxhash64(id_column), F.lit(batches)))
-    dealt.write.partitionBy("deal").parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return follow_folder(spark, folder, table.schema, max(1, -(-files // batches)))
+    files = count_matches(spark, f"{path}/*.parquet")
+    if files < batches:
+        table, path = spark.read.schema(schema).parquet(path), scratch_path(spark, "replay")
+        deal = F.pmod(F.xxhash64(schema.names[0]), F.lit(batches))
+        table.withColumn("deal", deal).write.partitionBy("deal").parquet(path)
+        files = count_matches(spark, f"{path}/*/*.parquet")
+    return follow_folder(spark, path, schema, max(1, -(-files // batches)))

@@ -29,13 +29,18 @@ class StageRecords(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
-        draft.append_all(
-            {
-                ingest.STAGING: ingest.accepted_records(batch),
-                ingest.QUARANTINE: ingest.quarantined_records(batch),
-                "file_audit": batch.groupBy("file_name").agg(*counts),
-            }
-        )
+        # Without this, each of the three tables would have the records parsed again.
+        batch.persist()
+        try:
+            draft.append_all(
+                {
+                    ingest.STAGING: ingest.accepted_records(batch),
+                    ingest.QUARANTINE: ingest.quarantined_records(batch),
+                    "file_audit": batch.groupBy("file_name").agg(*counts),
+                }
+            )
+        finally:
+            batch.unpersist()
 
 
 class CleanTitles(StreamJob):
@@ -63,16 +68,15 @@ class DropRedeliveries(StreamJob):
     appended = {"deliveries": as_is}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        as_text = F.array(*(F.col(column).cast("string") for column in DELIVERY_COLUMNS))
-        fingerprint = F.unhex(F.sha2(F.to_json(as_text), 256))
-        return stream.select(*DELIVERY_COLUMNS, fingerprint.alias("fingerprint"))
+        return stream.select(*DELIVERY_COLUMNS)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = batch.distinct()
+        as_text = ", ".join(f"STRING({column})" for column in DELIVERY_COLUMNS)
+        fingerprint = F.expr(f"unhex(sha2(to_json(array({as_text})), 256))")
+        arrivals = batch.distinct().withColumn("fingerprint", fingerprint)
         if "deliveries" in draft:
-            exported = F.col("exported_at")
-            span = batch.agg(F.min(exported).cast("string"), F.max(exported).cast("string")).first()
-            in_span = exported.between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-            seen = draft["deliveries"].where(in_span).select("fingerprint")
-            arrivals = arrivals.join(seen, "fingerprint", "left_anti").select(batch.columns)
+            span = batch.selectExpr("STRING(min(exported_at))", "STRING(max(exported_at))").first()
+            earliest, latest = (F.lit(end).cast("timestamp_ntz") for end in span)
+            seen = draft["deliveries"].where(F.col("exported_at").between(earliest, latest))
+            arrivals = arrivals.join(seen, "fingerprint", "left_anti").select(arrivals.columns)
         draft.append("deliveries", arrivals)

@@ -8,6 +8,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from showloom.model import Tables
+from showloom.operators.frames import empty_frame
+from showloom.sources.scratch import scratch_scope
 from showloom.sources.store import Draft, Store
 
 # So many appends of the same generation are merged into one of the next.
@@ -26,7 +29,7 @@ class StreamJob(ABC):
     a failure has thus either left no trace or is recognised and skipped.
 
     Large tables are not rewritten per batch. A job appends what the batch contributes, and lists
-    in ``appended`` how such contributions merge; ``table`` merges them on reading. Older appends
+    in ``appended`` how such contributions merge; ``tables`` merges them on reading. Older appends
     are merged for good in generations, so a row is rewritten a logarithmic number of times.
     """
 
@@ -45,7 +48,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        """Write one batch of the prepared stream, appending once to each table in ``appended``."""
+        """Write one batch of the prepared stream, with one append per table in ``appended``."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish a batch, unless that has been done before."""
@@ -54,7 +57,8 @@ class StreamJob(ABC):
             # Stateful operators only commit their state once their output has been consumed.
             batch.write.format("noop").mode("append").save()
             return
-        self.apply(batch, draft)
+        with scratch_scope(self.store.spark):
+            self.apply(batch, draft)
         generation = batch_id + 1
         while generation % self.appends_per_merge == 0:
             for name, merge in self.appended.items():
@@ -73,10 +77,16 @@ class StreamJob(ABC):
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
+    def catch_up(self, stream: DataFrame) -> Tables:
+        """Process everything that has arrived so far, then stop and return the job's tables."""
         self.start(stream, availableNow=True).awaitTermination()
-
-    def table(self, name: str) -> DataFrame:
-        """One of the job's tables as of its last published batch."""
-        return self.appended.get(name, as_is)(self.store.current()[name])
+        if not self.store.current():
+            # Nothing has arrived yet, and readers should still find the tables.
+            with self.store.transaction() as draft:
+                self.apply(self.prepare(empty_frame(self.store.spark, stream.schema)), draft)
+        return self.tables()
+
+    def tables(self) -> Tables:
+        """The job's tables, all as of its last published batch."""
+        release = self.store.current()
+        return {name: self.appended.get(name, as_is)(rows) for name, rows in release.items()}

@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model import DIMENSIONS, Tables
+from showloom.model import Tables
 from showloom.operators.cleaning import markers_to_null
-from showloom.operators.frames import union_all
 from showloom.operators.joins import not_matching
 from showloom.sources.store import Draft, Store
 from showloom.staging.titles import is_complete, listed_names
 from showloom.streaming.job import APPENDS_PER_MERGE, StreamJob
+from showloom.warehouse.stacked import all_members
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -54,10 +54,7 @@ class UnknownNames(StreamJob):
 
     def __init__(self, store: Store, warehouse: Tables, appends_per_merge: int = APPENDS_PER_MERGE):
         super().__init__(store, appends_per_merge)
-        self.known = union_all(
-            warehouse[dim.table].select(F.lit(dim.table), dim.name_column).toDF("dimension", "name")
-            for dim in DIMENSIONS
-        )
+        self.known = all_members(warehouse)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         names = listed_names(markers_to_null(stream), keep=["exported_at"])

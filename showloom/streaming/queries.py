@@ -2,69 +2,64 @@
 
 from __future__ import annotations
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
+from showloom.model import SCHEMAS
 from showloom.sources.folder import TableFolder
 from showloom.sources.store import Store
 from showloom.streaming.feeds import replay
 from showloom.streaming.intake import CleanTitles, DropRedeliveries, StageRecords
-from showloom.streaming.job import StreamJob
 from showloom.streaming.monitors import DailyQuality, UnknownNames
-from showloom.streaming.upkeep import CountGenreYears, MaintainCasting, UpsertShows
-
-Job = TypeVar("Job", bound=StreamJob)
+from showloom.streaming.upkeep import CountGenreYears, MaintainCasting, UpsertShows, named_casts
 
 
-def _after_all_documents(job: Job, data_dir: str) -> Job:
-    job.catch_up(replay(TableFolder(job.store.spark, data_dir)["raw_titles"], "raw_id"))
-    return job
+def _feed(spark: SparkSession, data_dir: str, table: str = "raw_titles") -> DataFrame:
+    return replay(spark, TableFolder(spark, data_dir).path(table), SCHEMAS[table])
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the CSV records as they arrive, and list per file what became of its records."""
     job = StageRecords(Store.scratch(spark, "staging"))
-    job.catch_up(replay(TableFolder(spark, data_dir)["csv_records"], "record_id"))
-    return job.table("file_audit")
+    return job.catch_up(_feed(spark, data_dir, "csv_records"))["file_audit"]
 
 
 def stream_clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort arriving documents into clean and quarantined ones, and return the clean table."""
     job = CleanTitles(Store.scratch(spark, "clean-titles"))
-    return _after_all_documents(job, data_dir).table("clean_titles")
+    return job.catch_up(_feed(spark, data_dir))["clean_titles"]
 
 
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered document once, however often and however late the source repeats it."""
     job = DropRedeliveries(Store.scratch(spark, "deliveries"))
-    return _after_all_documents(job, data_dir).table("deliveries").drop("fingerprint")
+    return job.catch_up(_feed(spark, data_dir))["deliveries"].drop("fingerprint")
 
 
 def stream_upsert_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows table that results from versions arriving in any order."""
     job = UpsertShows(Store.scratch(spark, "shows"))
-    return _after_all_documents(job, data_dir).table("shows").drop("exported_at")
+    return job.catch_up(_feed(spark, data_dir))["shows"].drop("exported_at")
 
 
 def stream_maintain_casting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current title's actors, with the keys that they got when they first arrived."""
-    return _after_all_documents(MaintainCasting(Store.scratch(spark, "casting")), data_dir).casts()
+    job = MaintainCasting(Store.scratch(spark, "casting"))
+    return named_casts(job.catch_up(_feed(spark, data_dir)))
 
 
 def stream_genre_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current titles per genre and release year, kept up as titles arrive and are revised."""
     job = CountGenreYears(Store.scratch(spark, "genre-years"))
-    return _after_all_documents(job, data_dir).table("genre_year_counts")
+    return job.catch_up(_feed(spark, data_dir))["genre_year_counts"]
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, completeness and lateness per export day."""
     job = DailyQuality(Store.scratch(spark, "quality"))
-    return _after_all_documents(job, data_dir).table("daily_quality")
+    return job.catch_up(_feed(spark, data_dir))["daily_quality"]
 
 
 def stream_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in arriving documents that the warehouse's dimensions do not hold."""
     job = UnknownNames(Store.scratch(spark, "unknown-names"), TableFolder(spark, data_dir))
-    return _after_all_documents(job, data_dir).table("unknown_names")
+    return job.catch_up(_feed(spark, data_dir))["unknown_names"]

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
-from showloom.model import CASTING, SHOW_COLUMNS, VERSION_ORDER
+from showloom.model import CASTING, SHOW_COLUMNS, VERSION_ORDER, Tables
 from showloom.operators.frames import union_all
-from showloom.operators.joins import skew_join
+from showloom.operators.joins import matching, skew_join
 from showloom.operators.ranking import latest_per_key
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft
 from showloom.staging.titles import current_titles
 from showloom.streaming.job import StreamJob, as_is
-from showloom.warehouse.dimensions import new_members, next_key_number, title_items
+from showloom.warehouse.dimensions import new_members, next_key_numbers
+from showloom.warehouse.stacked import members_of
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -49,24 +50,24 @@ class MaintainCasting(StreamJob):
     appended = {CASTING.table: as_is, CASTING.bridge: _links_of_newest_versions}
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        titles = current_titles(batch).select("show_id", *VERSION_ORDER, "cast_list")
-        titles = materialize(titles, "casts")
-        names, first_number = title_items(titles, CASTING).select("actor"), 0
+        actor = F.explode_outer(list_items(F.col("cast_list"))).alias("actor")
+        roles = materialize(current_titles(batch).select("show_id", *VERSION_ORDER, actor), "roles")
+        unknown, keyed, first_numbers = roles.select("actor").dropna().distinct(), [], {}
         if CASTING.table in draft:
-            names = names.distinct().join(draft[CASTING.table], "actor", "left_anti")
-            first_number = next_key_number(CASTING, draft[CASTING.table])
-        draft.append(CASTING.table, new_members(names, CASTING, first_number))
-
-        roles = titles.withColumn("actor", F.explode_outer(list_items(F.col("cast_list"))))
-        links = skew_join(roles, draft[CASTING.table], "actor", "left")
-        draft.append(CASTING.bridge, links.select("show_id", "actor_id", *VERSION_ORDER))
-
-    def casts(self) -> DataFrame:
-        """The current links with their actors' names, both from the same release."""
-        release = self.store.current()
-        links = _links_of_newest_versions(release[CASTING.bridge])
-        named = skew_join(links, release[CASTING.table], "actor_id")
-        return named.select("show_id", "actor", "actor_id")
+            # The dimension is cut down to the batch's names, so a small batch does not shuffle it.
+            keyed = [matching(draft[CASTING.table], unknown, "actor")]
+            unknown = unknown.join(keyed[0], "actor", "left_anti")
+            first_numbers = next_key_numbers(draft, [CASTING.table])
+        names = unknown.select(F.lit(CASTING.table), "actor").toDF("dimension", "name")
+        added = members_of(new_members(names, first_numbers), CASTING)
+        links = skew_join(roles, union_all([*keyed, added]), "actor", "left").drop("actor")
+        draft.append_all({CASTING.table: added, CASTING.bridge: links})
+
+
+def named_casts(tables: Tables) -> DataFrame:
+    """The links that ``MaintainCasting`` keeps, with their actors' names."""
+    named = skew_join(tables[CASTING.bridge], tables[CASTING.table], "actor_id")
+    return named.select("show_id", "actor", "actor_id")
 
 
 class CountGenreYears(StreamJob):

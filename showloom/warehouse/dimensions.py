@@ -2,56 +2,59 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.keys import key_number, padded_key
 from showloom.functions.lists import list_items
-from showloom.model import Dimension
-from showloom.operators.bridges import build_bridge
-from showloom.operators.frames import union_all
-from showloom.operators.ordered import number_rows
+from showloom.functions.literals import constant
+from showloom.model import DIMENSIONS, Dimension, Tables
+from showloom.operators.joins import skew_join
+from showloom.operators.ordered import dense_numbers
+from showloom.staging.titles import listed_names
+from showloom.warehouse.stacked import all_keys, dimension_of_table
 
 
-def title_items(titles: DataFrame, dim: Dimension) -> DataFrame:
-    """One (show_id, name) row per clean title and distinct item of its list for the dimension."""
-    names = F.explode(list_items(F.col(dim.list_field))).alias(dim.name_column)
-    return titles.select("show_id", names)
+def new_members(names: DataFrame, first_numbers: Mapping[str, int] | None = None) -> DataFrame:
+    """Give distinct (``dimension``, ``name``) rows a ``key_number`` and a ``member_id``.
 
-
-def number_names(names: DataFrame, column: str) -> DataFrame:
-    """Each distinct name with its ``key_number``: how many names sort before it.
-
-    The numbers depend on the set of names alone, not on row order or partitioning, and no task
-    sorts more than its share of the names.
+    The number says how many of the dimension's names sort before this one, so it depends on the
+    set of names alone, not on row order or partitioning. Ids count on from ``first_numbers``.
     """
-    numbered = number_rows(names.select(column).distinct(), [], [column], "_ordinal")
-    return numbered.select(column, (F.col("_ordinal") - 1).alias("key_number"))
+    numbering = {
+        dim.table: {"first": (first_numbers or {}).get(dim.table, 0), "digits": dim.key_digits}
+        for dim in DIMENSIONS
+    }
+    schemes = constant(numbering, "map<string,struct<first:decimal(37,0),digits:int>>")
+    scheme = schemes[F.col("dimension")]
+    member_id = padded_key(scheme["first"] + F.col("key_number"), scheme["digits"])
+    numbered = dense_numbers(names.select("dimension", "name"), "dimension", ["name"], "key_number")
+    return numbered.withColumn("member_id", member_id)
 
 
-def new_members(names: DataFrame, dim: Dimension, first_number: int = 0) -> DataFrame:
-    """Dimension rows for the distinct names, keyed in name order from ``first_number`` on."""
-    number = F.col("key_number") + F.lit(Decimal(first_number))
-    return number_names(names, dim.name_column).select(
-        padded_key(number, dim.key_digits).alias(dim.id_column), dim.name_column
-    )
+def members_in(titles: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Stacked, freshly keyed dimensions for all the names that clean titles list."""
+    return new_members(listed_names(titles, dimensions=dimensions).distinct())
 
 
-def next_key_number(dim: Dimension, *tables: DataFrame) -> int:
-    """The number after the highest that any of the tables uses as a key of the dimension.
+def next_key_numbers(tables: Tables, names: Iterable[str]) -> dict[str, int]:
+    """Per dimension, the number after the highest that a key in the named tables has.
 
-    Pass the bridge along with the dimension: a new member that took the id of an orphaned link
+    Name a bridge along with its dimension: a new member that took the id of an orphaned link
     would inherit that link.
     """
-    keys = union_all(table.select(dim.id_column) for table in tables)
-    highest = keys.agg(F.max(key_number(F.col(dim.id_column)))).first()[0]
-    return 0 if highest is None else int(highest) + 1
+    per_dimension = all_keys(tables, names).groupBy(dimension_of_table())
+    highest = per_dimension.agg(F.max(key_number(F.col("member_id")))).collect()
+    return {dimension: int(number) + 1 for dimension, number in highest if number is not None}
 
 
 def bridge_of(titles: DataFrame, members: DataFrame, dim: Dimension) -> DataFrame:
-    """The bridge from clean titles to the members that their lists name."""
-    return build_bridge(
-        title_items(titles, dim), members, "show_id", dim.id_column, dim.name_column
-    )
+    """The bridge from current titles to a dimension that holds each of their names once.
+
+    Titles, their items and the names are all distinct, so the links need no shuffle to be.
+    """
+    name = F.explode(list_items(F.col(dim.list_field))).alias(dim.name_column)
+    linked = skew_join(titles.select("show_id", name), members, dim.name_column, "left")
+    return linked.select("show_id", dim.id_column)

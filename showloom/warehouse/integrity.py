@@ -1,26 +1,26 @@
-"""The warehouse's nine primary and eight foreign keys: checking them and making them hold."""
+"""Checking the warehouse's nine primary and eight foreign keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showloom.functions.literals import constant
 from showloom.model import (
-    DIMENSIONS,
+    BRIDGE_TABLES,
     FOREIGN_KEYS,
     PARENT_KEYS,
     PRIMARY_KEYS,
     WAREHOUSE_TABLES,
-    Dimension,
     Tables,
 )
-from showloom.operators.constraints import key_violations, orphans
-from showloom.operators.frames import constant_rows, union_all
-from showloom.operators.joins import flag_matching, with_group_totals
-from showloom.sources.store import Release, Store
+from showloom.operators.constraints import key_violations
+from showloom.operators.frames import constant_rows, count_copies, union_all
+from showloom.sources.store import Store
+from showloom.warehouse.stacked import all_keys, all_members, dimension_of_table, has_null_key
 
 
 class ConstraintsViolated(RuntimeError):
@@ -38,13 +38,14 @@ class ConstraintReport:
         """Whether every constraint holds."""
         return not any(self.violations.values())
 
-    def rows(self) -> list[dict[str, object]]:
-        """One record per constraint."""
-        columns = ("table_name", "kind", "key_columns", "violations", "accepted")
-        return [
-            dict(zip(columns, (*constraint, count, self.accepted)))
-            for constraint, count in self.violations.items()
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per constraint, each with the verdict on the whole warehouse."""
+        rows = [
+            {"table_name": table, "kind": kind, "key_columns": columns, "violations": count}
+            for (table, kind, columns), count in self.violations.items()
         ]
+        schema = "table_name string, kind string, key_columns string, violations bigint"
+        return constant_rows(spark, schema, rows).withColumn("accepted", F.lit(self.accepted))
 
     def enforce(self) -> None:
         """Raise unless every constraint holds."""
@@ -57,70 +58,90 @@ class ConstraintReport:
             raise ConstraintsViolated("; ".join(broken))
 
 
-def _common_key(table: str) -> list[Column]:
-    """A table's key in columns that suit all nine: ``table_name``, ``show_id``, ``member_id``."""
-    parts = {"show_id": F.lit(None).cast("string"), "member_id": F.lit(None).cast("string")}
-    for column in PRIMARY_KEYS[table]:
-        parts[column if column == "show_id" else "member_id"] = F.col(column)
-    return [F.lit(table).alias("table_name"), *(part.alias(name) for name, part in parts.items())]
-
-
-def key_census(tables: Tables, names: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
+def key_census(tables: Tables) -> DataFrame:
     """One row per table and distinct key, with its ``row_count``."""
-    keys = union_all(tables[name].select(_common_key(name)) for name in names)
-    return keys.groupBy(keys.columns).agg(F.count("*").alias("row_count"))
+    return count_copies(all_keys(tables), "row_count")
 
 
-def parent_ids(tables: Tables) -> DataFrame:
-    """The (``parent``, ``id``) of every row of shows and the dimensions."""
-    return union_all(
-        tables[table].select(F.lit(table).alias("parent"), F.col(column).alias("id"))
-        for table, column in PARENT_KEYS.items()
+def _key_usage(tables: Tables) -> DataFrame:
+    """Per table and key, its ``row_count`` there and, in a column per bridge, the links to it.
+
+    A link is counted under its own key and under the two that it refers to. So one aggregation
+    answers all 17 checks without a join, and a hot id is summed before it is shuffled.
+    """
+    nothing = "STRING(NULL)"
+    mentions = (
+        all_keys(tables)
+        .withColumn("dimension", dimension_of_table())
+        .selectExpr(
+            f"""stack(3, table_name, show_id, member_id, {nothing},
+                         'shows', show_id, {nothing}, table_name,
+                         dimension, {nothing}, member_id, table_name)
+                AS (table_name, show_id, member_id, referrer)"""
+        )
+    )
+    referrer = F.col("referrer")
+    is_reference = referrer.isin(*BRIDGE_TABLES) & F.coalesce("show_id", "member_id").isNotNull()
+    return (
+        mentions.where(referrer.isNull() | is_reference)
+        .groupBy("table_name", "show_id", "member_id")
+        .agg(
+            F.count_if(referrer.isNull()).alias("row_count"),
+            *(F.count_if(referrer == bridge).alias(bridge) for bridge in BRIDGE_TABLES),
+        )
     )
 
 
-def broken_primary_keys(tables: Tables) -> DataFrame:
+def broken_primary_keys(tables: Tables, bridges: Sequence[str] = BRIDGE_TABLES) -> DataFrame:
     """The keys that repeat or hold a null. ``distinct_rows`` is 1 where rows are plain repeats."""
-    return union_all(
-        key_violations(tables[name], key).select(*_common_key(name), "row_count", "distinct_rows")
-        for name, key in PRIMARY_KEYS.items()
-    )
+    shows = tables["shows"].withColumn("table_name", F.lit("shows"))
+    members = all_members(tables).withColumnRenamed("dimension", "table_name")
+    checks = [(shows, ["show_id"]), (members, ["member_id"])]
+    if bridges:
+        checks.append((all_keys(tables, bridges), ["show_id", "member_id"]))
+    broken = union_all(key_violations(rows, ["table_name", *key]) for rows, key in checks)
+    return broken.select("table_name", "show_id", "member_id", "row_count", "distinct_rows")
 
 
 def broken_foreign_keys(tables: Tables) -> DataFrame:
-    """Per bridge and column, the ids that the parent table lacks and how many rows use them."""
-    references = union_all(
-        tables[key.table].select(
-            F.lit(key.table).alias("table_name"),
-            F.lit(key.column).alias("column_name"),
-            F.lit(key.parent).alias("parent"),
-            F.col(key.column).alias("id"),
-        )
-        for key in FOREIGN_KEYS
+    """Per bridge and column, the ids that its ``parent`` table lacks and the rows that use them."""
+    missing = (
+        _key_usage(tables)
+        .where(F.col("table_name").isin(*PARENT_KEYS) & (F.col("row_count") == 0))
+        .selectExpr("table_name AS parent", "coalesce(show_id, member_id) AS id", *BRIDGE_TABLES)
     )
-    return orphans(references, parent_ids(tables), ["parent", "id"]).select(
-        "table_name", "column_name", F.col("id").alias("missing_id"), "row_count"
+    used = missing.unpivot(["parent", "id"], list(BRIDGE_TABLES), "table_name", "row_count")
+    return used.where("row_count > 0").select(
+        "table_name",
+        constant(PARENT_KEYS, "map<string,string>")[F.col("parent")].alias("column_name"),
+        "parent",
+        F.col("id").alias("missing_id"),
+        "row_count",
     )
 
 
 def check_constraints(tables: Tables) -> ConstraintReport:
     """Run all 17 checks in one query. A failed check is reported and stops no other."""
-    table = F.col("table_name")
-    lacks_show = F.col("show_id").isNull() & ~table.isin([dim.table for dim in DIMENSIONS])
-    lacks_member = F.col("member_id").isNull() & (table != "shows")
-    repeated = key_census(tables).where((F.col("row_count") > 1) | lacks_show | lacks_member)
+    rows = F.col("row_count")
     totals = (
-        union_all([repeated, broken_foreign_keys(tables)])
-        .groupBy("table_name", "column_name")
-        .agg(F.sum("row_count"))
+        _key_usage(tables)
+        .groupBy("table_name")
+        .agg(
+            F.sum(F.when((rows > 1) | has_null_key(), rows)).alias("primary"),
+            *(F.sum(F.when(rows == 0, F.col(bridge))).alias(bridge) for bridge in BRIDGE_TABLES),
+        )
     )
-    found = {(name, column): count for name, column, count in totals.collect()}
+    found = {row.table_name: row.asDict() for row in totals.collect()}
+
+    def violations(parent: str, check: str) -> int:
+        return found.get(parent, {}).get(check) or 0
+
     primary = {
-        (name, "primary", ",".join(key)): found.get((name, None), 0)
+        (name, "primary", ",".join(key)): violations(name, "primary")
         for name, key in PRIMARY_KEYS.items()
     }
     foreign = {
-        (key.table, "foreign", key.column): found.get((key.table, key.column), 0)
+        (key.table, "foreign", key.column): violations(key.parent, key.table)
         for key in FOREIGN_KEYS
     }
     return ConstraintReport(primary | foreign)
@@ -132,72 +153,3 @@ def publish_if_sound(tables: Tables, target: Store) -> ConstraintReport:
     if report.accepted:
         target.publish({name: tables[name] for name in WAREHOUSE_TABLES})
     return report
-
-
-def _judge_parent(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of shows or a dimension, with a ``reason`` on those that must go."""
-    counted = with_group_totals(rows.distinct(), key, _variants=F.count("*"))
-    reason = F.when(F.col("_variants") > 1, "conflicting_key")
-    keyless = rows.where(F.col(key).isNull()).distinct().withColumn("reason", F.lit("null_key"))
-    return union_all([counted.select(*rows.columns, reason.alias("reason")), keyless])
-
-
-def _judge_bridge(rows: DataFrame, dim: Dimension, parents: Tables) -> DataFrame:
-    """The distinct rows of a bridge, with a ``reason`` on those that must go."""
-    flagged = flag_matching(rows.distinct(), parents["shows"], "show_id", "_has_show")
-    flagged = flag_matching(flagged, parents[dim.table], dim.id_column, "_has_member")
-    reason = (
-        F.when(F.col(dim.id_column).isNull(), "null_key")
-        .when(~F.col("_has_show"), "unknown_show")
-        .when(~F.col("_has_member"), "unknown_member")
-    )
-    return flagged.select(*rows.columns, reason.alias("reason"))
-
-
-def repair(tables: Tables, target: Store) -> Release:
-    """Publish a version of the warehouse in which all constraints hold.
-
-    Plain repeats become one row. Rows that disagree about one key cannot be told apart, so all of
-    them go to the table ``quarantine``, as do the links that then refer to nothing.
-    """
-
-    def sound(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("reason").isNull()).drop("reason")
-
-    with target.transaction() as draft:
-        parents = {name: _judge_parent(tables[name], key) for name, key in PARENT_KEYS.items()}
-        draft.write_all({name: sound(rows) for name, rows in parents.items()})
-        bridges = {dim.bridge: _judge_bridge(tables[dim.bridge], dim, draft) for dim in DIMENSIONS}
-        quarantine = union_all(
-            rows.dropna(subset="reason").select(F.lit(name).alias("table_name"), "*")
-            for name, rows in (parents | bridges).items()
-        )
-        draft.write_all(
-            {name: sound(rows) for name, rows in bridges.items()} | {"quarantine": quarantine}
-        )
-        check_constraints(draft).enforce()
-    return draft
-
-
-def repair_summary(before: Tables, repaired: Tables) -> DataFrame:
-    """Per table, how many rows went in, were repeats, were quarantined and came out."""
-    rows = [
-        tables[name].select(F.lit(name).alias("table_name"), F.lit(place).alias("place"))
-        for place, tables in (("rows_in", before), ("rows_out", repaired))
-        for name in WAREHOUSE_TABLES
-    ]
-    quarantined = repaired["quarantine"].select("table_name", F.lit("quarantined").alias("place"))
-    every_table = constant_rows(
-        quarantined.sparkSession, ({"table_name": name} for name in WAREHOUSE_TABLES)
-    )
-    counts = [
-        F.count_if(F.col("place") == place).alias(place)
-        for place in ("rows_in", "quarantined", "rows_out")
-    ]
-    repeats = F.col("rows_in") - F.col("quarantined") - F.col("rows_out")
-    return (
-        union_all([*rows, quarantined, every_table])
-        .groupBy("table_name")
-        .agg(*counts)
-        .select("table_name", "rows_in", repeats.alias("repeats_removed"), "quarantined", "rows_out")
-    )

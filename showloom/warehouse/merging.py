@@ -1,6 +1,6 @@
 """Bringing an existing warehouse up to date with newly staged titles, keeping all its keys.
 
-The jobs take ``titles`` as ``current_titles`` returns them, and read them more than once.
+The jobs take ``titles`` as ``current_titles`` returns them: clean, and one per id.
 """
 
 from __future__ import annotations
@@ -8,15 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.concurrency import run_side_by_side
 from showloom.functions.lists import names_where
-from showloom.model import DIMENSIONS, SHOW_COLUMNS, Dimension, Tables
+from showloom.model import (
+    BRIDGE_TABLES,
+    DIMENSION_TABLES,
+    DIMENSIONS,
+    LIST_FIELDS,
+    SHOW_COLUMNS,
+    TITLE_FIELDS,
+    Dimension,
+    Tables,
+)
 from showloom.operators.frames import union_all
-from showloom.operators.joins import not_matching, skew_join
+from showloom.operators.joins import not_matching, skew_join, with_group_totals
+from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft, Release, Store
 from showloom.staging.titles import listed_names
-from showloom.warehouse.dimensions import new_members, next_key_number, title_items
-from showloom.warehouse.links import names_by_dimension
+from showloom.warehouse.dimensions import new_members, next_key_numbers
+from showloom.warehouse.stacked import all_members, members_of
 
 COMPARED_COLUMNS = tuple(column for column in SHOW_COLUMNS if column != "show_id")
 
@@ -27,28 +36,24 @@ def _against_stored(titles: DataFrame, shows: DataFrame, how: str) -> DataFrame:
     The stored rows of an id are first reduced to the values that all of them agree on, so the
     join is one to one however often an id is stored.
     """
-    agreed = [
-        F.when(
-            (F.min(column) == F.max(column)) & (F.count(column) == F.count("*")), F.min(column)
-        ).alias(column)
-        for column in COMPARED_COLUMNS
-    ]
+    agreed = "IF(min({0}) = max({0}) AND count({0}) = count(*), min({0}), NULL) AS stored_{0}"
     stored = shows.groupBy("show_id").agg(
-        F.count("*").alias("stored_rows"), F.struct(*agreed).alias("stored")
+        F.count("*").alias("stored_rows"),
+        *(F.expr(agreed.format(column)) for column in COMPARED_COLUMNS),
+    )
+    differing = names_where(
+        {column: ~F.equal_null(column, f"stored_{column}") for column in COMPARED_COLUMNS}
     )
-    differing = {
-        column: ~F.col(column).eqNullSafe(F.col("stored")[column]) for column in COMPARED_COLUMNS
-    }
     staged = titles.select(*SHOW_COLUMNS, F.lit(True).alias("staged"))
-    return staged.join(stored, "show_id", how).withColumn("differing_columns", names_where(differing))
+    return staged.join(stored, "show_id", how).withColumn("differing_columns", differing)
 
 
 def reconcile(titles: DataFrame, shows: DataFrame) -> DataFrame:
     """Per show id on either side, whether and in which columns the warehouse is out of date."""
     differing = F.col("differing_columns")
     status = (
-        F.when(F.col("stored_rows").isNull(), "only_staged")
-        .when(F.col("staged").isNull(), "only_stored")
+        F.when(F.isnull("stored_rows"), "only_staged")
+        .when(F.isnull("staged"), "only_stored")
         .when(F.size(differing) > 0, "different")
         .otherwise("equal")
     )
@@ -60,125 +65,137 @@ def reconcile(titles: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
-def merged_shows(titles: DataFrame, shows: DataFrame) -> DataFrame:
-    """The shows table with each title in place of all rows of its id, and each row's ``outcome``."""
+def _of_other_shows(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    return skew_join(rows, titles.select("show_id"), "show_id", "left_anti")
+
+
+def _write_shows(titles: DataFrame, shows: DataFrame, draft: Draft) -> None:
     outcome = (
-        F.when(F.col("stored_rows").isNull(), "inserted")
+        F.when(F.isnull("stored_rows"), "inserted")
         .when((F.col("stored_rows") == 1) & (F.size("differing_columns") == 0), "unchanged")
         .otherwise("updated")
     )
-    upserts = _against_stored(titles, shows, "left").select(*SHOW_COLUMNS, outcome.alias("outcome"))
-    kept = not_matching(shows, titles, "show_id").withColumn("outcome", F.lit("kept"))
-    return union_all([upserts, kept])
-
+    compared = _against_stored(titles, shows, "left")
+    draft.write("upserts", compared.select(*SHOW_COLUMNS, outcome.alias("outcome")))
+    upserts = draft["upserts"].drop("outcome")
+    draft.write("shows", union_all([upserts, _of_other_shows(shows, upserts)]))
 
-def _with_new_members(
-    titles: DataFrame, tables: Tables, dim: Dimension, known: DataFrame
-) -> DataFrame:
-    """The stored dimension, and a freshly keyed row for each listed name that is not ``known``."""
-    names = title_items(titles, dim).select(dim.name_column).distinct()
-    first_number = next_key_number(dim, tables[dim.table], tables[dim.bridge])
-    added = new_members(not_matching(names, known, dim.name_column), dim, first_number)
-    return union_all([tables[dim.table], added])
 
+def upsert(titles: DataFrame, shows: DataFrame, target: Store) -> Release:
+    """Publish ``shows`` with each title in place of all rows of its id.
 
-def add_new_names(titles: DataFrame, tables: Tables, target: Store) -> Release:
-    """Publish the four dimensions with the names they lack added. No stored row changes."""
+    The table ``upserts`` says of each title whether it was inserted, updated or unchanged.
+    """
     with target.transaction() as draft:
+        _write_shows(titles, shows, draft)
+    return draft
 
-        def extend(dim: Dimension) -> None:
-            draft.write(dim.table, _with_new_members(titles, tables, dim, tables[dim.table]))
 
-        run_side_by_side(target.spark, extend, DIMENSIONS)
-    return draft
+def shows_with_outcomes(merged: Tables) -> DataFrame:
+    """The shows after an upsert, each with its ``outcome``; ``kept`` if no title had its id."""
+    outcomes = merged["upserts"].select("show_id", "outcome")
+    return skew_join(merged["shows"], outcomes, "show_id", "left").fillna({"outcome": "kept"})
 
 
-def key_assignments(before: Tables, after: Tables) -> DataFrame:
-    """Per dimension and name, the smallest id it had (``kept_id``) and the id to link it by."""
-    members = union_all(
-        tables[dim.table].select(
-            F.lit(dim.table).alias("dimension"),
-            F.col(dim.name_column).alias("name"),
-            F.col(dim.id_column).alias(id_column),
-        )
-        for id_column, tables in (("kept_id", before), ("member_id", after))
-        for dim in DIMENSIONS
-    )
-    return members.groupBy("dimension", "name").agg(
-        F.min("kept_id").alias("kept_id"), F.min("member_id").alias("member_id")
-    )
+def _key_unknown_names(names: DataFrame, known: DataFrame, tables: Tables) -> DataFrame:
+    """Stacked members for the names that are not ``known``, with ids that no table uses yet."""
+    name = ["dimension", "name"]
+    first_numbers = next_key_numbers(tables, [*DIMENSION_TABLES, *BRIDGE_TABLES])
+    return new_members(not_matching(names.select(name).distinct(), known, name), first_numbers)
 
 
-def link_changes(titles: DataFrame, tables: Tables) -> DataFrame:
-    """The links to ``add`` and to ``remove`` so that each title reaches just the names it lists."""
-    link = ["dimension", "show_id", "name"]
-    listed = listed_names(titles, keep=["show_id"]).withColumn("listed", F.lit(True))
-    stored = skew_join(
-        names_by_dimension(tables, DIMENSIONS), titles.select("show_id"), "show_id", "left_semi"
-    )
-    sides = (
-        union_all([listed, stored.withColumn("listed", F.lit(False))])
-        .groupBy(link)
-        .agg(F.bool_and("listed").alias("only_listed"), F.bool_or("listed").alias("listed"))
-    )
-    change = F.when(F.col("only_listed"), "add").when(~F.col("listed"), "remove")
-    return sides.select(*link, change.alias("change")).dropna(subset="change")
+def _extended_dimensions(tables: Tables, added: DataFrame) -> dict[str, DataFrame]:
+    return {dim.table: union_all([tables[dim.table], members_of(added, dim)]) for dim in DIMENSIONS}
+
+
+def add_new_names(titles: DataFrame, tables: Tables, target: Store) -> Release:
+    """Publish the four dimensions with the names they lack added. No stored row changes."""
+    added = _key_unknown_names(listed_names(titles), all_members(tables), tables)
+    return target.publish(_extended_dimensions(tables, added))
 
 
-def _linkable(members: DataFrame, dim: Dimension) -> DataFrame:
-    """The members whose id has one name. A link to any other id would reach unwanted names too."""
+def key_assignments(before: Tables, after: Tables) -> DataFrame:
+    """Per dimension and name, the smallest id it had (``kept_id``) and the id to link it by."""
+    kept = all_members(before).withColumnRenamed("member_id", "kept_id")
     return (
-        members.groupBy(dim.id_column)
-        .agg(F.min(dim.name_column).alias(dim.name_column), F.max(dim.name_column).alias("_last"))
-        .where(F.col(dim.name_column) == F.col("_last"))
-        .drop("_last")
+        union_all([kept, all_members(after)])
+        .groupBy("dimension", "name")
+        .agg(F.min("kept_id").alias("kept_id"), F.min("member_id").alias("member_id"))
     )
 
 
-def _sync_dimension(titles: DataFrame, tables: Tables, dim: Dimension, draft: Draft) -> None:
-    """Write the dimension with its new members, then the bridge with the titles' links renewed."""
-    stored_members, bridge = _linkable(tables[dim.table], dim), tables[dim.bridge]
-    draft.write(dim.table, _with_new_members(titles, tables, dim, stored_members))
+def _in_dimension(stacked: DataFrame, dim: Dimension) -> DataFrame:
+    return stacked.where(F.col("dimension") == dim.table)
 
-    link = ["show_id", dim.name_column]
-    linked_by = (
-        skew_join(bridge, stored_members, dim.id_column)
-        .groupBy(link)
-        .agg(F.min(dim.id_column).alias("stored_id"))
-    )
-    usual_ids = (
-        _linkable(draft[dim.table], dim)
-        .groupBy(dim.name_column)
-        .agg(F.min(dim.id_column).alias("usual_id"))
+
+def _compared_links(titles: DataFrame, tables: Tables, members: DataFrame) -> DataFrame:
+    """Per title and name: whether it is ``listed`` and ``stored``, and any ``member_id`` to keep.
+
+    Bridges are joined one by one, so that Spark can broadcast the dimensions that are small.
+    """
+    resolved = union_all(
+        skew_join(
+            tables[dim.bridge].withColumnRenamed(dim.id_column, "member_id"),
+            _in_dimension(members, dim),
+            "member_id",
+        )
+        for dim in DIMENSIONS
     )
-    items = skew_join(title_items(titles, dim), usual_ids, dim.name_column)
-    renewed = items.join(linked_by, link, "left").select(
-        "show_id", F.coalesce("stored_id", "usual_id").alias(dim.id_column)
+    stored = skew_join(resolved, titles.select("show_id"), "show_id", "left_semi")
+    return (
+        union_all([listed_names(titles, keep=["show_id"]), stored])
+        .groupBy("dimension", "show_id", "name")
+        .agg(
+            F.bool_or(F.isnull("member_id")).alias("listed"),
+            F.bool_or(F.isnotnull("member_id")).alias("stored"),
+            F.min(F.when(F.col("names") == 1, F.col("member_id"))).alias("member_id"),
+        )
     )
-    draft.write(dim.bridge, union_all([renewed, not_matching(bridge, titles, "show_id")]))
 
 
-def _sync_all(titles: DataFrame, tables: Tables, draft: Draft) -> None:
-    run_side_by_side(
-        draft.spark, lambda dim: _sync_dimension(titles, tables, dim, draft), DIMENSIONS
+def _write_links(titles: DataFrame, tables: Tables, draft: Draft) -> None:
+    # A link to an id with several ``names`` would reach all of them, so no such id is used.
+    counted = with_group_totals(
+        all_members(tables).distinct(), ["dimension", "member_id"], names=F.count("*")
+    )
+    members = materialize(counted, "members", split_by="dimension")
+    links = materialize(_compared_links(titles, tables, members), "links", split_by="dimension")
+
+    linkable = members.where("names = 1")
+    unlinked = links.where("listed AND member_id IS NULL").drop("member_id")
+    added = _key_unknown_names(unlinked, linkable, tables)
+
+    def renewed_bridge(dim: Dimension) -> DataFrame:
+        candidates = _in_dimension(union_all([linkable, added]), dim)
+        usual_ids = candidates.groupBy("name").agg(F.min("member_id").alias("member_id"))
+        made = skew_join(_in_dimension(unlinked, dim), usual_ids, "name", "left")
+        kept = _in_dimension(links, dim).where("listed AND member_id IS NOT NULL")
+        renewed = union_all([kept, made]).selectExpr("show_id", f"member_id AS {dim.id_column}")
+        return union_all([renewed, _of_other_shows(tables[dim.bridge], titles)])
+
+    changes = links.where("listed != stored").selectExpr(
+        "dimension", "show_id", "name", "IF(listed, 'add', 'remove') AS change"
     )
+    bridges = {dim.bridge: renewed_bridge(dim) for dim in DIMENSIONS}
+    draft.write_all({**bridges, **_extended_dimensions(tables, added), "link_changes": changes})
 
 
 def sync_links(titles: DataFrame, tables: Tables, target: Store) -> Release:
     """Publish dimensions and bridges in which each title reaches just the names that it lists.
 
-    A link that is still right keeps its id. Links of shows that are not among the titles stay as
-    they are.
+    A link that is still right keeps its id, and links of other shows stay as they are. The table
+    ``link_changes`` records each name that a title gained or lost.
     """
+    lists = materialize(titles.select("show_id", *LIST_FIELDS), "titles")
     with target.transaction() as draft:
-        _sync_all(titles, tables, draft)
+        _write_links(lists, tables, draft)
     return draft
 
 
 def merge_titles(titles: DataFrame, tables: Tables, target: Store) -> Release:
-    """Merge the titles into all nine tables, in one release."""
-    kept = not_matching(tables["shows"], titles, "show_id")
+    """Do ``upsert`` and ``sync_links`` in one release: an incremental load of all nine tables."""
+    titles = materialize(titles.select(*TITLE_FIELDS), "titles")
     with target.transaction() as draft:
-        draft.write("shows", union_all([titles.select(*SHOW_COLUMNS), kept]))
-        _sync_all(titles, tables, draft)
+        _write_shows(titles, tables["shows"], draft)
+        _write_links(titles, tables, draft)
     return draft

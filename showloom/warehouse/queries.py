@@ -5,24 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showloom.concurrency import run_side_by_side
-from showloom.functions.keys import hash_key, padded_key
+from showloom.functions.keys import hash_key
 from showloom.functions.lists import names_where
-from showloom.model import CASTING, DIMENSIONS, DIRECTORS, SHOW_COLUMNS, Dimension, Tables
+from showloom.model import CASTING, DIMENSIONS, DIRECTORS, Dimension, Tables
 from showloom.operators.bridges import KeyLookup, build_bridge
 from showloom.operators.flatten import distinct_items
-from showloom.operators.frames import constant_rows, union_all
 from showloom.sources.folder import TableFolder
-from showloom.sources.scratch import materialize
 from showloom.sources.store import Store
 from showloom.staging.titles import current_titles, identified, items_of, people
-from showloom.warehouse import cascades, corrections, dimensions, integrity, merging
-
-
-def _current_lists(tables: Tables) -> DataFrame:
-    """The id and the four lists of each current title, saved for reading several times."""
-    lists = [dim.list_field for dim in DIMENSIONS]
-    return materialize(current_titles(tables["raw_titles"]).select("show_id", *lists), "titles")
+from showloom.warehouse import cascades, corrections, dimensions, integrity, merging, repair
+from showloom.warehouse.links import with_name_lists
 
 
 def _staged_items(tables: Tables, dim: Dimension) -> DataFrame:
@@ -32,22 +24,16 @@ def _staged_items(tables: Tables, dim: Dimension) -> DataFrame:
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every name in the current titles' four lists. The same names always get the same keys."""
-    titles = _current_lists(TableFolder(spark, data_dir))
-
-    def build(dim: Dimension) -> DataFrame:
-        members = dimensions.new_members(dimensions.title_items(titles, dim), dim)
-        listed = members.select(F.lit(dim.table), dim.name_column, dim.id_column)
-        return listed.toDF("dimension", "name", "member_id")
-
-    return union_all(run_side_by_side(spark, build, DIMENSIONS))
+    """Key every name in the current titles' lists. The same names always get the same keys."""
+    titles = current_titles(TableFolder(spark, data_dir)["raw_titles"])
+    return dimensions.members_in(titles).drop("key_number")
 
 
 def dense_actor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every actor ever staged from 0, in name order and without gaps."""
-    actors = distinct_items(TableFolder(spark, data_dir)["raw_titles"], "cast_list", "actor")
-    numbered = dimensions.number_names(actors, "actor")
-    return numbered.withColumn("actor_id", padded_key(F.col("key_number"), CASTING.key_digits))
+    actors = distinct_items(TableFolder(spark, data_dir)["raw_titles"], "cast_list", "name")
+    members = dimensions.new_members(actors.withColumn("dimension", F.lit(CASTING.table)))
+    return members.selectExpr("name AS actor", "key_number", "member_id AS actor_id")
 
 
 def hash_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +56,8 @@ def bridge_by_join_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     The full bridge contains the other three, so it is built once and its rows are dealt out.
     """
     tables = TableFolder(spark, data_dir)
-    items = _staged_items(tables, DIRECTORS)
-    full = build_bridge(items, tables["directors"], "show_id", "director_id", "director", how="full")
+    items, directors = _staged_items(tables, DIRECTORS), tables["directors"]
+    full = build_bridge(items, directors, "show_id", "director_id", "director", how="full")
     has_show, has_director = F.col("show_id").isNotNull(), F.col("director_id").isNotNull()
     belongs_to = {
         "inner": has_show & has_director,
@@ -85,9 +71,7 @@ def bridge_by_join_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of all 17 key constraints, and publish the tables only without any."""
     target = Store.scratch(spark, "checked")
-    report = integrity.publish_if_sound(TableFolder(spark, data_dir), target)
-    rows = constant_rows(spark, report.rows())
-    return rows.withColumn("violations", F.col("violations").cast("long"))
+    return integrity.publish_if_sound(TableFolder(spark, data_dir), target).to_frame(spark)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +81,19 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The show and member ids that bridges use and their parent tables lack."""
-    return integrity.broken_foreign_keys(TableFolder(spark, data_dir))
+    return integrity.broken_foreign_keys(TableFolder(spark, data_dir)).drop("parent")
 
 
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeats and quarantine conflicts and orphans; account for the rows of each table."""
-    tables = TableFolder(spark, data_dir)
-    repaired = integrity.repair(tables, Store.scratch(spark, "repaired"))
-    return integrity.repair_summary(tables, repaired)
+    target = Store.scratch(spark, "repaired")
+    return repair.repair(TableFolder(spark, data_dir), target)["repair_summary"]
+
+
+def prune_unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the dimension members that no bridge refers to, and list them."""
+    target = Store.scratch(spark, "pruned")
+    return repair.prune_members(TableFolder(spark, data_dir), target)["pruned_members"]
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +118,9 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_manual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the latest logged edit per show and field, and list the shows afterwards."""
-    tables = TableFolder(spark, data_dir)
-    shows, edits = tables["shows"], tables["corrections"]
-    corrections.apply_corrections(shows, edits, Store.scratch(spark, "warehouse"))
-    return corrections.corrected_shows(shows, edits)
+    tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
+    corrected = corrections.apply_corrections(tables["shows"], tables["corrections"], target)
+    return corrections.shows_with_edit_counts(corrected)
 
 
 def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,24 +136,26 @@ def reconcile_staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
 
 def upsert_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current titles into shows, and list the merged rows with what happened to each."""
-    tables = TableFolder(spark, data_dir)
-    titles = current_titles(tables["raw_titles"])
-    merged = materialize(merging.merged_shows(titles, tables["shows"]), "merged-shows")
-    Store.scratch(spark, "warehouse").publish({"shows": merged.select(*SHOW_COLUMNS)})
-    return merged
+    tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
+    merged = merging.upsert(current_titles(tables["raw_titles"]), tables["shows"], target)
+    return merging.shows_with_outcomes(merged)
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly seen names to the dimensions, and list each name's id before and after."""
-    tables = TableFolder(spark, data_dir)
-    target = Store.scratch(spark, "warehouse")
-    extended = merging.add_new_names(_current_lists(tables), tables, target)
+    tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
+    extended = merging.add_new_names(current_titles(tables["raw_titles"]), tables, target)
     return merging.key_assignments(tables, extended)
 
 
 def sync_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renew the links of the current titles, and list those that were added or removed."""
-    tables = TableFolder(spark, data_dir)
-    titles = _current_lists(tables)
-    merging.sync_links(titles, tables, Store.scratch(spark, "warehouse"))
-    return merging.link_changes(titles, tables)
+    tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
+    return merging.sync_links(current_titles(tables["raw_titles"]), tables, target)["link_changes"]
+
+
+def merge_staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current titles into all nine existing tables; read each show back with its names."""
+    tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
+    merged = merging.merge_titles(current_titles(tables["raw_titles"]), tables, target)
+    return with_name_lists(merged["shows"].distinct(), merged, DIMENSIONS)
