@@ -7,28 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from showloom.functions.literals import constant
-
-MONTHS = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-)
-_MONTH_NUMBERS = {
-    spelling: str(number) for number, name in enumerate(MONTHS, 1) for spelling in (name, name[:3])
-}
-
 # The source writes dates like "March 4, 2019" or "Mar 04, 2019". The calendar has no year 0.
-_ADDED_DATE = r"^[A-Za-z]+ (?<day>[0-9]{1,2}), (?!0000)(?<year>[0-9]{4})\z"
+ADDED_DATE_FORMAT = "MMMM d, yyyy"
+SHORT_DATE_FORMAT = "MMM d, yyyy"
+_ADDED_DATE_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}\z"
 
 
 def parse_date(text: Column, formats: Sequence[str]) -> Column:
@@ -39,14 +21,15 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
 def parse_added_date(text: Column) -> Column:
     """The day that a ``date_added`` text names; null if it has another form or does not exist.
 
-    The text is rewritten in ISO order and cast. That decides which titles are loaded, and unlike
-    a date pattern it does not depend on the session's parser policy or time zone.
+    The shape is checked first because the formats alone would let signed years and overlong days
+    through, and under Spark's legacy parser policy trailing words too.
     """
     written = F.trim(text)
-    month_name = F.lower(F.substring_index(written, " ", 1))
-    month = F.try_element_at(constant(_MONTH_NUMBERS, "map<string,string>"), month_name)
-    iso_order = F.concat(F.lit("${year}-"), month, F.lit("-${day}"))
-    return F.regexp_replace(written, _ADDED_DATE, iso_order).try_cast("date")
+    is_short = F.substring(written, 4, 1) == " "
+    day = F.when(is_short, F.try_to_date(written, SHORT_DATE_FORMAT)).otherwise(
+        F.try_to_date(written, ADDED_DATE_FORMAT)
+    )
+    return F.when(written.rlike(_ADDED_DATE_SHAPE), day)
 
 
 def month_number(date: Column) -> Column:

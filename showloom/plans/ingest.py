@@ -37,18 +37,23 @@ class NothingToLoad(UserWarning):
     """The input holds no records."""
 
 
-def _judge(records: DataFrame, skipped: Column, damage: Column) -> DataFrame:
-    """Type the twelve text fields as declared, and give each record its verdict and reason."""
-    records = records.withColumns({field: null_if_unknown(F.col(field)) for field in TITLE_FIELDS})
-    year = F.col("release_year")
+def _with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain one into every filter that depends on it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def _judge(records: DataFrame, texts: Column, skipped: Column, damage: Column) -> DataFrame:
+    """Type an array of twelve texts as declared, and give each record its verdict and reason."""
+    records = _with_computed_once(records, "values", F.transform(texts, null_if_unknown))
+    values = {name: F.get("values", index) for index, name in enumerate(TITLE_FIELDS)}
+    year = values["release_year"]
     bad_year = F.when(year.isNotNull() & whole_number(year).isNull(), "bad_release_year")
-    reason = F.col("reason")
-    verdict = F.when(skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(QUARANTINED)
+    verdict = F.when(skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
     return records.withColumn("reason", F.when(~skipped, F.coalesce(damage, bad_year))).select(
         "record_id",
         "file_name",
         "record_text",
-        *(F.col(field.name).try_cast(field.dataType) for field in TITLE_SCHEMA),
+        *(values[field.name].try_cast(field.dataType).alias(field.name) for field in TITLE_SCHEMA),
         verdict.alias("verdict"),
         "reason",
     )
@@ -56,15 +61,13 @@ def _judge(records: DataFrame, skipped: Column, damage: Column) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse a batch or stream of ``csv_records``. Header lines and empty records are skipped."""
-    text = F.col("record_text")
-    # Exploding an array of one makes Spark split a record once, not once per use of a field.
-    split = F.explode(F.array(split_record(text)))
-    fields = {name: unquote(F.get("fields", index)) for index, name in enumerate(TITLE_FIELDS)}
-    damage = F.when(~is_well_formed(text, F.col("fields")), "bad_quote_or_line_break").when(
-        F.size("fields") != len(TITLE_FIELDS), "wrong_field_count"
+    text, fields = F.col("record_text"), F.col("fields")
+    damage = F.when(~is_well_formed(text, fields), "bad_quote_or_line_break").when(
+        F.size(fields) != len(TITLE_FIELDS), "wrong_field_count"
     )
     skipped = text.isin("", ",".join(HEADER_NAMES))
-    return _judge(records.withColumn("fields", split).withColumns(fields), skipped, damage)
+    split = _with_computed_once(records, "fields", split_record(text))
+    return _judge(split, F.transform(fields, unquote), skipped, damage)
 
 
 def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +85,14 @@ def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
         columnNameOfCorruptRecord="record_text",
     )
     records = reader.csv(folder).select(
-        *(F.col(name).alias(field) for name, field in zip(HEADER_NAMES, TITLE_FIELDS)),
+        F.array(*HEADER_NAMES).alias("fields"),
         "record_text",
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("position"),
     )
     numbered = number_rows(records, [], ["file_name", "position"], "record_id")
     damage = F.when(F.col("record_text").isNotNull(), "wrong_field_count")
-    return _judge(numbered, F.lit(False), damage)
+    return _judge(numbered, F.col("fields"), F.lit(False), damage)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

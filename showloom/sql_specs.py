@@ -11,10 +11,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def with_shared_terms(statement: str) -> str:
+    """The statement, preceded by the common table expressions that it may use."""
+    terms = Path(__file__).with_name("shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def sql_spec(query: Callable) -> str | None:
     """A self-contained statement for the query's result; None if SQL cannot state it."""
-    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not statement.exists():
-        return None
-    terms = Path(__file__).with_name("shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return with_shared_terms(path.read_text(encoding="utf-8")) if path.exists() else None

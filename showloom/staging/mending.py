@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions.dates import parse_added_date, parse_date
+from showloom.functions.dates import ADDED_DATE_FORMAT, parse_added_date, parse_date
 from showloom.functions.missing import is_missing
 from showloom.model import MOVIE, SERIES
 from showloom.staging.profiling import IN_MINUTES, IN_SEASONS
@@ -29,7 +29,7 @@ def _date_added() -> Column:
     text = F.col("date_added")
     before_words = parse_added_date(F.regexp_extract(F.trim(text), _DATE_BEFORE_WORDS, 1))
     meant = F.coalesce(before_words, parse_date(text, OTHER_DATE_FORMATS))
-    rewritten = F.when(parse_added_date(text).isNull(), F.date_format(meant, "MMMM d, yyyy"))
+    rewritten = F.when(parse_added_date(text).isNull(), F.date_format(meant, ADDED_DATE_FORMAT))
     return F.coalesce(rewritten, text)
 
 

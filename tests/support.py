@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from showloom.model import SCHEMAS
-from showloom.sql_specs import sql_spec
+from showloom.session import local_session
+from showloom.sql_specs import sql_spec, with_shared_terms
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -24,8 +34,150 @@ SPARK_TYPES = {
 }
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A session for short queries on few rows, which never repay the optimising compiler."""
+    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    settings = {
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": jvm,
+    }
+    session = local_session(settings=settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def many_tasks(spark: SparkSession, partitions: int = 5):
+    """Make a few rows behave like a large table: no merged partitions and no chosen broadcasts."""
+    changes = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    return settings(spark, changes)
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A frame of tuples or dictionaries. ``schema`` is a table's name or a list of columns."""
+    columns = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(columns, rows), columns)
+
+
+def write_table(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
+    """Write rows of one of the catalogue's tables as a Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
+
+
+def write_tables(folder: Path, **rows: Iterable[Sequence | Mapping]) -> str:
+    """A folder with all of the catalogue's tables. Those not given have no rows."""
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, rows.get(name, ()))
+    return str(folder)
+
+
+def document(raw_id: int, **changes: object) -> dict[str, object]:
+    """A complete staged document, made up for the tests, with some fields changed."""
+    return {
+        "raw_id": raw_id,
+        "show_id": f"s{raw_id}",
+        "show_type": "Movie",
+        "title": "Tide",
+        "director": "Dee",
+        "cast_list": "Ann, Bo",
+        "country": "Norland",
+        "date_added": "March 4, 2019",
+        "release_year": 2018,
+        "rating": "12+",
+        "duration": "95 min",
+        "listed_in": "Drama",
+        "description": "A diver returns.",
+        "exported_at": datetime(2022, 3, 1),
+        "loaded_at": datetime(2022, 3, 1, 1),
+    } | changes
+
+
+def show(show_id: str, **changes: object) -> dict[str, object]:
+    """The shows row that ``document`` becomes, with some columns changed."""
+    fields = document(0, show_id=show_id, date_added=date(2019, 3, 4)) | changes
+    return {column: fields[column] for column in SCHEMAS["shows"].names}
+
+
+def sound_warehouse() -> dict[str, list]:
+    """Rows for the nine tables that satisfy all key constraints."""
+    return {
+        "shows": [show("s1"), show("s2", title="Reef")],
+        "directors": [("dt00000", "Dee")],
+        "casting": [("dt000000", "Ann"), ("dt000001", "Bo")],
+        "genres": [("dt000", "Drama")],
+        "countries": [("dt000", "Norland")],
+        "rt_show_directors": [("s1", "dt00000"), ("s2", "dt00000")],
+        "rt_show_casting": [("s1", "dt000000"), ("s1", "dt000001"), ("s2", "dt000000")],
+        "rt_show_genres": [("s1", "dt000"), ("s2", "dt000")],
+        "rt_show_countries": [("s1", "dt000"), ("s2", "dt000")],
+    }
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same frame, but any task that reads a row of it fails."""
+    return df.where(F.assert_true(F.spark_partition_id() < 0, "planted failure").isNull())
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as it was finally run if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def grouped(pairs: Iterable[Sequence]) -> dict[Hashable, set]:
+    """The set of second values for each first value."""
+    groups = defaultdict(set)
+    for key, value in pairs:
+        groups[key].add(value)
+    return dict(groups)
+
+
+def steps_from(start: Hashable, neighbours: Callable[[Hashable], Iterable]) -> dict[Hashable, int]:
+    """The fewest steps to everything that can be reached from a node."""
+    steps, frontier, depth = {}, {start}, 0
+    while frontier:
+        steps |= dict.fromkeys(frontier, depth)
+        frontier = {other for node in frontier for other in neighbours(node)} - steps.keys()
+        depth += 1
+    return steps
+
+
+def components_of(nodes: Iterable, neighbours: Callable[[Hashable], Iterable]) -> list[set]:
+    """The connected groups of the nodes."""
+    left, found = set(nodes), []
+    while left:
+        found.append(set(steps_from(left.pop(), neighbours)))
+        left -= found[-1]
+    return found
+
+
 def in_any_order(records: Iterable[tuple]) -> list[tuple]:
-    """The records as plain tuples, in an order that does not depend on rounding errors."""
+    """The records as plain tuples, in an order that does not depend on floating-point error."""
     return sorted(
         map(tuple, records),
         key=lambda record: repr([value for value in record if not isinstance(value, float)]),
@@ -48,7 +200,7 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     assert_same_rows(df.collect(), expected)
 
 
-def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -56,9 +208,15 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, folder: Path | str) -> None:
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables and the shared terms."""
+    with connect(folder) as connection:
+        return connection.sql(with_shared_terms(statement)).fetchall()
+
+
+def assert_matches_sql(spark: SparkSession, query: Callable, folder: str) -> None:
     """Check a query's column names, types and rows against its SQL statement."""
-    result = query(spark, str(folder))
+    result = query(spark, folder)
     with connect(folder) as connection:
         expected = connection.sql(sql_spec(query))
         types = [SPARK_TYPES[str(column_type)] for column_type in expected.types]
