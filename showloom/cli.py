@@ -1,7 +1,7 @@
 """The command line: one command per job, for running by hand or from a scheduler.
 
 A *store* argument is a folder that jobs publish tables to, on any file system that Spark reaches.
-The session is taken as ``spark-submit`` or Spark's own configuration files set it up.
+The session is as ``spark-submit`` and ``--conf`` set it up; its web page is off by default.
 """
 
 from __future__ import annotations
@@ -148,6 +148,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="showloom", description=__doc__)
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -189,5 +192,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("showloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("showloom").getOrCreate()
+    config = {"spark.ui.enabled": "false", **dict(args.conf)}
+    spark = SparkSession.builder.appName("showloom").config(map=config).getOrCreate()
     return args.action(spark, args) or 0

@@ -39,6 +39,6 @@ def repeated_listings(titles: DataFrame) -> DataFrame:
 
 def similar_casts(titles: DataFrame, threshold: Fraction = SIMILAR_CAST) -> DataFrame:
     """All pairs of titles in which at least that share of the actors of either is in both."""
-    casts = titles.select(F.col("show_id").alias("id"), list_items(F.col("cast_list")).alias("items"))
+    casts = titles.select("show_id", list_items(F.col("cast_list"))).toDF("id", "items")
     pairs = similar_sets(casts.where(F.size("items") >= MIN_CAST), threshold)
     return pairs.toDF("show_a", "show_b", "similarity")

@@ -35,5 +35,5 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of current titles with nearly the same cast, such as sequels and second listings."""
+    """Pairs of current titles with nearly the same cast, such as sequels and second listings."""
     return listings.similar_casts(current_titles(TableFolder(spark, data_dir)["raw_titles"]))

@@ -1,8 +1,9 @@
-"""Circles of actors who mostly work with each other, and casting suggestions drawn from them.
+"""Circles of actors who mostly work with each other.
 
-Every show starts as a circle of its own. Label propagation then lets shows and actors adopt the
-circle that prevails around them. That alone stops at small fragments, so circles that are tightly
-tied for their size are merged afterwards. All ties are broken by hash: runs are repeatable.
+Every show starts as a circle of its own, and two steps alternate. In a *vote* (label propagation),
+actors and then shows adopt the circle that prevails around them. That alone stops at small
+fragments, so in a *merge* whole circles join the neighbour to which they are most tightly tied.
+Draws are settled by hash, so runs are repeatable.
 """
 
 from __future__ import annotations
@@ -15,32 +16,32 @@ from pyspark.sql import functions as F
 from showloom.operators.frames import union_all
 from showloom.operators.graphs import relabel
 from showloom.operators.joins import skew_join, with_group_totals
-from showloom.operators.ordered import number_rows
 from showloom.operators.ranking import top_per_group
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize, materialize_measuring
 
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
-_FULL_VOTE = 1_000_000
+_FULL_VOTE = 100_000
 
 
 @dataclass(frozen=True)
 class CircleSettings:
     """How circles are found.
 
-    An actor with more than ``regular_shows`` shows has no more say in all than one with that many,
-    or stars would pull everyone into one circle. Two circles merge if the votes between them
-    exceed ``min_tie`` times the geometric mean of all votes of each.
+    Each of the ``passes`` is a vote and a merge. An actor with more than ``regular_shows`` shows
+    has no more say in all than one with that many, or stars would pull everyone into one circle.
+    Two circles merge if the votes between them exceed both what chance would give them and
+    ``min_tie`` times the geometric mean of all votes of each. The first bar is the gain in
+    modularity, which sinks as the catalogue grows; the second holds at any size.
     """
 
-    voting_passes: int = 2
-    merging_passes: int = 2
+    passes: int = 3
     regular_shows: int = 4
     min_tie: float = 0.025
 
 
-def _prevailing(credits: DataFrame, voter: str, vote: Column) -> DataFrame:
-    """For each show or actor, the ``circle`` with the most ``votes`` among its credits."""
-    tally = credits.groupBy(voter, "circle").agg(F.sum(vote).alias("votes"))
+def _prevailing(ballots: DataFrame, voter: str, vote: Column) -> DataFrame:
+    """For each show or actor, the ``circle`` with the most ``votes``."""
+    tally = ballots.groupBy(voter, "circle").agg(F.sum(vote).alias("votes"))
     return top_per_group(tally, [voter], [F.desc("votes"), "circle"], 1).drop("place")
 
 
@@ -48,97 +49,53 @@ def _actor_circles(credits: DataFrame, shows: DataFrame) -> DataFrame:
     return _prevailing(skew_join(credits, shows, "show_id"), "actor_id", F.lit(1))
 
 
-def _merges(credits: DataFrame, shows: DataFrame, min_tie: float) -> DataFrame:
-    """For each circle that should merge, the larger circle to which it is most tightly tied."""
-    homes = _actor_circles(credits, shows).select("actor_id", F.col("circle").alias("other"))
+def _vote(credits: DataFrame, shows: DataFrame) -> DataFrame:
+    """Each show's circle after a vote of its cast. Without any ballot, it stays where it is."""
+    # An actor with a single show would only echo that show's circle back to it.
+    voting = credits.where("shows > 1")
+    ballots = skew_join(voting, _actor_circles(voting, shows), "actor_id")
+    elected = _prevailing(union_all([ballots, shows]), "show_id", F.zeroifnull("vote"))
+    return elected.drop("votes")
+
+
+def _ties(credits: DataFrame, shows: DataFrame) -> DataFrame:
+    """The ``votes`` between the shows of a ``circle`` and the actors of an ``other``, both ways."""
+    homes = _actor_circles(credits, shows).selectExpr("actor_id", "circle AS other")
     placed = skew_join(skew_join(credits, shows, "show_id"), homes, "actor_id")
     mirrored = F.struct(F.col("other").alias("circle"), F.col("circle").alias("other"))
-    ties = materialize(
+    return (
         placed.select(F.inline(F.array(F.struct("circle", "other"), mirrored)), "vote")
         .groupBy("circle", "other")
-        .agg(F.sum("vote").alias("votes")),
-        "ties",
+        .agg(F.sum("vote").alias("votes"))
     )
+
+
+def _merge(credits: DataFrame, shows: DataFrame, all_votes: int, min_tie: float) -> DataFrame:
+    """Each show's circle once every circle has joined the larger one that it is closest to."""
+    ties = materialize(_ties(credits, shows), "ties")
     volumes = ties.groupBy("circle").agg(F.sum("votes").alias("volume"))
     sized = skew_join(skew_join(ties, volumes, "circle"), volumes.toDF("other", "larger"), "other")
-    tightness = F.col("votes") / F.sqrt("volume") / F.sqrt("larger")
+    mean_volume = F.sqrt("volume") * F.sqrt("larger")
+    tightness = F.col("votes") / mean_volume
+    by_chance = mean_volume / (2 * all_votes)
     upwards = F.array("volume", "circle") < F.array("larger", "other")
-    offers = sized.where(upwards & (tightness > min_tie))
-    chosen = top_per_group(offers, ["circle"], [tightness.desc(), "other"], 1).select("circle", "other")
-    return relabel(chosen, "other", chosen)
+    offers = sized.where(upwards & (tightness > min_tie) & (tightness > by_chance))
+    chosen = top_per_group(offers, ["circle"], [tightness.desc(), "other"], 1)
+    moves = chosen.select("circle", "other")
+    return relabel(shows, "circle", relabel(moves, "other", moves))
 
 
 def find_circles(
     credits: DataFrame, settings: CircleSettings = CircleSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``circle`` of each show, and that of each actor with the number of their shows in it."""
+    """The ``circle`` of each show, and that of each actor with their number of ``shows`` in it."""
     counted = with_group_totals(credits, "actor_id", shows=F.count("*"))
     say = F.least(F.lit(1.0), settings.regular_shows / F.col("shows"))
-    credits = materialize(
-        counted.select("show_id", "actor_id", "shows", F.ceil(say * _FULL_VOTE).alias("vote")), "credits"
+    credits, totals = materialize_measuring(
+        counted.withColumn("vote", F.ceil(say * _FULL_VOTE)), "credits", votes=F.sum("vote")
     )
-    shows = credits.select("show_id", F.xxhash64("show_id").alias("circle")).distinct()
-
-    # An actor with a single show would only echo that show's circle back to it.
-    voting = credits.where(F.col("shows") > 1)
-    for _ in range(settings.voting_passes):
-        ballots = skew_join(voting, _actor_circles(voting, shows), "actor_id")
-        elected = _prevailing(ballots, "show_id", F.col("vote")).toDF("show_id", "elected", "votes")
-        moved = shows.join(elected, "show_id", "left")
-        shows = materialize(moved.select("show_id", F.coalesce("elected", "circle").alias("circle")), "circles")
-    for _ in range(settings.merging_passes):
-        merges = _merges(credits, shows, settings.min_tie)
-        shows = materialize(relabel(shows, "circle", merges), "circles")
+    shows = credits.select("show_id").distinct().withColumn("circle", F.xxhash64("show_id"))
+    for _ in range(settings.passes if totals["votes"] else 0):
+        shows = materialize(_vote(credits, shows), "circles")
+        shows = materialize(_merge(credits, shows, totals["votes"], settings.min_tie), "circles")
     return shows, _actor_circles(credits, shows).withColumnRenamed("votes", "shows")
-
-
-def suggest_actors(
-    credits: DataFrame, directing: DataFrame, places: int = 10, loyalty: float = 0.7
-) -> DataFrame:
-    """For each director, the actors new to them who are likeliest to be in their next show.
-
-    With probability ``loyalty`` a director casts from the circle of one of their earlier shows,
-    and otherwise from the whole catalogue; in either pool, an actor is as likely as their share of
-    its shows. An actor's ``score`` is the better of the two ways. A pool's actors rank the same for
-    all directors, so only its best few, plus as many as the director already knows, can make the
-    list: no director is scored against everyone.
-    """
-    shows, actors = find_circles(credits)
-    everyone = F.lit(0).alias("circle")
-    pool_shows = union_all([shows, shows.select("show_id", everyone)])
-    pool_actors = union_all([actors, credits.groupBy("actor_id").agg(everyone, F.count("*").alias("shows"))])
-    ranked = number_rows(
-        pool_actors.withColumn("fewer", -F.col("shows")), ["circle"], ["fewer", "actor_id"], "rank"
-    )
-    pool_sizes = pool_shows.groupBy("circle").agg(F.count("*").alias("pool_shows"))
-    ranked = materialize(
-        skew_join(ranked, pool_sizes, "circle").select(
-            "circle", "rank", "actor_id", (F.col("shows") / F.col("pool_shows")).alias("share")
-        ),
-        "pools",
-    )
-
-    directed = directing.select("show_id", "director_id").dropna().distinct()
-    known = skew_join(directed, credits, "show_id").select("director_id", "actor_id").distinct()
-    earlier = skew_join(with_group_totals(directed, "director_id", made=F.count("*")), shows, "show_id")
-    leanings = union_all(
-        [
-            earlier.select("director_id", "circle", (loyalty / F.col("made")).alias("leaning")),
-            directed.select("director_id", everyone, F.lit(1 - loyalty).alias("leaning")).distinct(),
-            skew_join(known, ranked, "actor_id").select("director_id", "circle", "rank"),
-        ]
-    )
-    wanted = (
-        leanings.groupBy("director_id", "circle")
-        .agg(F.sum("leaning").alias("leaning"), (F.count("rank") + places).alias("depth"))
-        .dropna(subset="leaning")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    )
-    scores = (
-        skew_join(wanted, ranked, ["circle", "rank"])
-        .groupBy("director_id", "actor_id")
-        .agg(F.round(F.max(F.col("leaning") * F.col("share")), 12).alias("score"))
-        .join(known, ["director_id", "actor_id"], "left_anti")
-    )
-    best = top_per_group(scores, ["director_id"], [F.desc("score"), "actor_id"], places)
-    return best.select("director_id", "place", "actor_id", "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.network import circles, costars, reach
+from showloom.network import circles, costars, reach, suggestions
 from showloom.sources.folder import TableFolder
 
 
@@ -47,4 +47,4 @@ def costar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_actors_for_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each director, ten actors whom they have not cast yet, the likeliest first."""
     directing = TableFolder(spark, data_dir)["rt_show_directors"]
-    return circles.suggest_actors(_credits(spark, data_dir), directing)
+    return suggestions.suggest_actors(_credits(spark, data_dir), directing)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from showloom.functions.lists import list_items
 from showloom.functions.missing import null_if_marker
 
+# The most rows that ``count_up_to`` makes from one row without a shuffle in between.
+NUMBERS_PER_BLOCK = 10_000
+
 
 def flatten_list(
     df: DataFrame,
@@ -34,3 +37,15 @@ def distinct_items(
     """The distinct items of all lists in a column, and nothing else."""
     items = list_items(null_if_marker(list_column), separator)
     return df.select(F.explode(items).alias(item_column)).distinct()
+
+
+def count_up_to(df: DataFrame, limit: str, name: str) -> DataFrame:
+    """One row per input row and number from 1 to its positive ``limit``.
+
+    Long ranges are cut into blocks and dealt out first, so no task has to expand one alone.
+    """
+    first, last = F.col("_first"), F.col(limit)
+    starts = F.sequence(F.lit(1), last, F.lit(NUMBERS_PER_BLOCK))
+    blocks = df.withColumn("_first", F.explode(starts))
+    numbers = F.sequence(first, F.least(last, first + NUMBERS_PER_BLOCK - 1))
+    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop("_first")

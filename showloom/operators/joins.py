@@ -28,7 +28,7 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with the keys restated so that the planner sees new columns."""
-    return df.withColumns({key: F.expr(f"coalesce({quoted(key)}, {quoted(key)})") for key in keys})
+    return df.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in keys})
 
 
 def skew_join(

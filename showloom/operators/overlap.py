@@ -25,7 +25,8 @@ MAX_HUBS = 64
 
 def _sized(memberships: DataFrame) -> DataFrame:
     """The distinct memberships, saved, each with the ``size`` of its group."""
-    return materialize(with_group_totals(memberships.distinct(), "group", size=F.count("*")), "sized")
+    sized = with_group_totals(memberships.distinct(), "group", size=F.count("*"))
+    return materialize(sized, "sized")
 
 
 def _hub_bit(hubs: Sequence) -> Column:

@@ -7,7 +7,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.concurrency import run_side_by_side
-from showloom.model import DIMENSIONS, SCHEMAS, SHOW_COLUMNS, TITLE_FIELDS, WAREHOUSE_TABLES, Tables
+from showloom.model import (
+    DIMENSIONS,
+    SCHEMAS,
+    SHOW_COLUMNS,
+    TITLE_FIELDS,
+    WAREHOUSE_TABLES,
+    Dimension,
+)
 from showloom.operators.constraints import expect_schema
 from showloom.sources.documents import Source
 from showloom.sources.scratch import materialize

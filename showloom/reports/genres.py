@@ -14,7 +14,7 @@ SKETCH_BITS = 14
 
 
 def _extend_subsets(subsets: DataFrame) -> DataFrame:
-    """Each row as it is, and once more with each of its ``later`` genres added to its ``subset``."""
+    """Each row as it is, and once more for each ``later`` genre, added to its ``subset``."""
     subset, later = F.col("subset"), F.col("later")
 
     def with_genre(genre: Column, index: Column) -> Column:
@@ -24,7 +24,8 @@ def _extend_subsets(subsets: DataFrame) -> DataFrame:
         )
 
     finished = F.struct(subset, F.slice(later, 1, 0).alias("later"))
-    return subsets.select("titles", F.inline(F.array_append(F.transform(later, with_genre), finished)))
+    extended = F.transform(later, with_genre)
+    return subsets.select("titles", F.inline(F.array_append(extended, finished)))
 
 
 def association_rules(titles: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -45,10 +46,11 @@ def association_rules(titles: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(F.sum("titles").alias("titles"))
         .where(frequent)
     )
+    frequent_genres = genres.agg(F.collect_list("then_genre")).scalar()
     subsets = baskets.select(
         "titles",
         F.slice("genres", 1, 0).alias("subset"),
-        F.array_intersect("genres", genres.agg(F.collect_list("then_genre")).scalar()).alias("later"),
+        F.array_intersect("genres", frequent_genres).alias("later"),
     )
     for _ in range(3):
         subsets = _extend_subsets(subsets)

@@ -18,11 +18,14 @@ DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuot
 MAX_RECORDS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Write the frame to a new folder of CSV files, each with a header."""
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write the frame to a new folder of CSV files, each with a header.
+
+    Lines end in LF: with any other line end, Spark would also rewrite the LF inside fields.
+    """
     df.write.options(
         **DIALECT,
-        lineSep=line_end,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,

@@ -77,7 +77,7 @@ class Release(Mapping[str, DataFrame]):
 
 
 class Draft(Release):
-    """The next release. Its writer can read what it has written; others cannot until it publishes."""
+    """The next release. Only its writer can read what it has written, until it publishes."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model import SHOW_COLUMNS, TITLE_FIELDS
+from showloom.model import SHOW_COLUMNS, TITLE_FIELDS, Tables
 from showloom.plans import ingest
 from showloom.sources.store import Draft
 from showloom.staging.titles import clean_titles, rejected_documents
@@ -22,7 +22,7 @@ def _sum_per_file(audits: DataFrame) -> DataFrame:
 class StageRecords(StreamJob):
     """CSV records into ``staging`` or ``quarantine``, with a ``file_audit`` of the verdicts."""
 
-    appended = {ingest.STAGING: as_is, ingest.QUARANTINE: as_is, "file_audit": _sum_per_file}
+    appended = {ingest.STAGING: as_is, ingest.QUARANTINE: as_is, "batch_audits": _sum_per_file}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ingest.parse_records(stream)
@@ -36,12 +36,15 @@ class StageRecords(StreamJob):
                 {
                     ingest.STAGING: ingest.accepted_records(batch),
                     ingest.QUARANTINE: ingest.quarantined_records(batch),
-                    "file_audit": batch.groupBy("file_name").agg(*counts),
+                    "batch_audits": batch.groupBy("file_name").agg(*counts),
                 }
             )
         finally:
             batch.unpersist()
 
+    def views(self, stored: Tables) -> Tables:
+        return {"file_audit": _sum_per_file(stored["batch_audits"])}
+
 
 class CleanTitles(StreamJob):
     """Complete documents into ``clean_titles``, and the others, whole, into ``quarantine``."""

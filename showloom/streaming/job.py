@@ -29,8 +29,8 @@ class StreamJob(ABC):
     a failure has thus either left no trace or is recognised and skipped.
 
     Large tables are not rewritten per batch. A job appends what the batch contributes, and lists
-    in ``appended`` how such contributions merge; ``tables`` merges them on reading. Older appends
-    are merged for good in generations, so a row is rewritten a logarithmic number of times.
+    in ``appended`` how such contributions merge. Older appends are merged for good in generations,
+    so a row is rewritten a logarithmic number of times; ``views`` merges the rest on reading.
     """
 
     appended: Mapping[str, Callable[[DataFrame], DataFrame]] = {}
@@ -50,6 +50,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         """Write one batch of the prepared stream, with one append per table in ``appended``."""
 
+    def views(self, stored: Tables) -> Tables:
+        """The tables that readers get by merging the contributions of all batches."""
+        return {}
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish a batch, unless that has been done before."""
         draft = self.store.draft()
@@ -87,6 +91,6 @@ class StreamJob(ABC):
         return self.tables()
 
     def tables(self) -> Tables:
-        """The job's tables, all as of its last published batch."""
+        """The job's stored tables and its views, all as of its last published batch."""
         release = self.store.current()
-        return {name: self.appended.get(name, as_is)(rows) for name, rows in release.items()}
+        return {**release, **self.views(release)}

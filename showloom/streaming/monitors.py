@@ -50,7 +50,7 @@ class UnknownNames(StreamJob):
     A batch's names are counted before they are looked up, so a very common one costs one row.
     """
 
-    appended = {"unknown_names": _sum_mentions}
+    appended = {"batch_mentions": _sum_mentions}
 
     def __init__(self, store: Store, warehouse: Tables, appends_per_merge: int = APPENDS_PER_MERGE):
         super().__init__(store, appends_per_merge)
@@ -62,4 +62,7 @@ class UnknownNames(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         mentions = _sum_mentions(batch.withColumn("mentions", F.lit(1)))
-        draft.append("unknown_names", not_matching(mentions, self.known, ["dimension", "name"]))
+        draft.append("batch_mentions", not_matching(mentions, self.known, ["dimension", "name"]))
+
+    def views(self, stored: Tables) -> Tables:
+        return {"unknown_names": _sum_mentions(stored["batch_mentions"])}

@@ -38,7 +38,7 @@ def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows table that results from versions arriving in any order."""
     job = UpsertShows(Store.scratch(spark, "shows"))
-    return job.catch_up(_feed(spark, data_dir))["shows"].drop("exported_at")
+    return job.catch_up(_feed(spark, data_dir))["shows"]
 
 
 def stream_maintain_casting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,13 @@ class UpsertShows(StreamJob):
     Versions are ordered by export time, not by arrival, so a late old one replaces nothing.
     """
 
-    appended = {"shows": _newest_versions}
+    appended = {"show_versions": _newest_versions}
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.append("shows", current_titles(batch).select(*SHOW_COLUMNS, *VERSION_ORDER))
+        draft.append("show_versions", current_titles(batch).select(*SHOW_COLUMNS, *VERSION_ORDER))
+
+    def views(self, stored: Tables) -> Tables:
+        return {"shows": _newest_versions(stored["show_versions"]).drop("exported_at")}
 
 
 def _links_of_newest_versions(links: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ class MaintainCasting(StreamJob):
     version without a cast leaves one link without an actor, to supersede the older links.
     """
 
-    appended = {CASTING.table: as_is, CASTING.bridge: _links_of_newest_versions}
+    appended = {CASTING.table: as_is, "link_versions": _links_of_newest_versions}
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         actor = F.explode_outer(list_items(F.col("cast_list"))).alias("actor")
@@ -61,7 +64,11 @@ class MaintainCasting(StreamJob):
         names = unknown.select(F.lit(CASTING.table), "actor").toDF("dimension", "name")
         added = members_of(new_members(names, first_numbers), CASTING)
         links = skew_join(roles, union_all([*keyed, added]), "actor", "left").drop("actor")
-        draft.append_all({CASTING.table: added, CASTING.bridge: links})
+        draft.append_all({CASTING.table: added, "link_versions": links})
+
+    def views(self, stored: Tables) -> Tables:
+        links = _links_of_newest_versions(stored["link_versions"])
+        return {CASTING.bridge: links.select("show_id", "actor_id").dropna()}
 
 
 def named_casts(tables: Tables) -> DataFrame:
