@@ -19,7 +19,7 @@ MEMBER_IDS = [*(f"dt{number:03d}" for number in range(14)), "dt7", "dt" + "9" *
 # The last two sort differently by code point than by UTF-16 unit.
 PEOPLE = [
     *("Ann Lee", "ann lee", "Ann  Lee", "Ann\xa0Lee", "Anne Lee", "Ann Le", "nAn Lee"),
-    *("Zoë", "Zoë", "Zoe", "Bo", "B", "C", "\tCy", 'Al "Ace"', "NA", "李明", "～", "😀"),
+    *("Zoë", "Zoe\u0308", "Zoe", "Bo", "B", "C", "\tCy", 'Al "Ace"', "NA", "李明", "～", "😀"),
 ]
 NAMES = {
     "director": PEOPLE,
@@ -29,7 +29,7 @@ NAMES = {
 }
 TEXTS = [
     *("Tide", " tide ", "TIDE\t", "", "  ", "NA", "\\N", "back\\", '\\"', '"', '""', "a,b"),
-    *("one\r\ntwo\n", "\rcr", "﻿mark", "\xa0é😀\xa0", "long " * 5000),
+    *("one\r\ntwo\n", "\rcr", "\ufeffmark", "\xa0é😀\xa0", "long " * 5000),
 ]
 VALUES = {
     "show_type": ["Movie", "Movie", "Movie", "TV Show", "TV Show", " Movie ", "movie", ""],
@@ -73,8 +73,8 @@ def _documents(draw: random.Random) -> list[dict[str, object]]:
     documents += [*draw.choices(documents, k=30), {"exported_at": MOMENTS[0]}]
     draw.shuffle(documents)
     return [
-        fields | {"raw_id": 7 * index - 20, "loaded_at": fields["exported_at"] + draw.choice(DELAYS)}
-        for index, fields in enumerate(documents)
+        fields | {"raw_id": 7 * n - 20, "loaded_at": fields["exported_at"] + draw.choice(DELAYS)}
+        for n, fields in enumerate(documents)
     ]
 
 
@@ -90,9 +90,7 @@ def _records(draw: random.Random) -> list[tuple]:
     damaged = [text[: draw.randrange(len(text))] for text in texts[:15]]
     damaged += [text + end for text in texts[:3] for end in (",", '"', "\n", " ")]
     special = ["", " ", "," * 11, ",".join(HEADER_NAMES), texts[0]]
-    return [
-        (index, f"part{index % 3}.csv", text) for index, text in enumerate(texts + damaged + special)
-    ]
+    return [(n, f"part{n % 3}.csv", text) for n, text in enumerate(texts + damaged + special)]
 
 
 def _corrections(draw: random.Random) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import math
 from collections import defaultdict
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showloom.model import SCHEMAS
+from showloom.model import SCHEMAS, TITLE_FIELDS
+from showloom.plans.ingest import HEADER_NAMES
 from showloom.session import local_session
 from showloom.sql_specs import sql_spec, with_shared_terms
 
+HEADER = ",".join(HEADER_NAMES)
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -116,6 +120,13 @@ def document(raw_id: int, **changes: object) -> dict[str, object]:
     } | changes
 
 
+def record(show_id: str, **changes: object) -> str:
+    """The fields of ``document`` as a CSV record, with some of them changed."""
+    fields, text = document(0, show_id=show_id) | changes, io.StringIO()
+    csv.writer(text).writerow(fields[field] for field in TITLE_FIELDS)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def show(show_id: str, **changes: object) -> dict[str, object]:
     """The shows row that ``document`` becomes, with some columns changed."""
     fields = document(0, show_id=show_id, date_added=date(2019, 3, 4)) | changes
@@ -176,6 +187,15 @@ def components_of(nodes: Iterable, neighbours: Callable[[Hashable], Iterable]) -
     return found
 
 
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether inserting, deleting or replacing one code point turns one text into the other."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    cuts = range(len(long)) if len(long) == len(short) + 1 else ()
+    return any(long[:cut] + long[cut + 1 :] == short for cut in cuts)
+
+
 def in_any_order(records: Iterable[tuple]) -> list[tuple]:
     """The records as plain tuples, in an order that does not depend on floating-point error."""
     return sorted(
