@@ -33,12 +33,16 @@ def _in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumns(tags), "ordered")
 
 
-def dense_numbers(df: DataFrame, series: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each of a few long series from 0, without gaps, with a single shuffle.
+def dense_numbers(
+    df: DataFrame, order: Sequence[str], name: str, series: str | None = None
+) -> DataFrame:
+    """Number all rows from 0 in a unique order, without gaps and with a single shuffle.
 
-    ``series`` is a text column with a fixed set of values, and ``order`` is unique within each.
+    ``series`` may name a text column with a few fixed values, each of which starts again at 0.
     Only the size of each slice is collected, to tell the tasks where their numbers start.
     """
+    if series is None:
+        return dense_numbers(df.withColumn("_all", F.lit("")), order, name, "_all").drop("_all")
     sliced = _in_slices(df, [series, *order])
     pieces = sliced.groupBy("_slice", series).agg(F.min("_serial"), F.count("*")).collect()
     slices = 1 + max((piece[0] for piece in pieces), default=0)

@@ -1,8 +1,7 @@
 """Loading the source's CSV records into the staging table, unaltered.
 
-Records come from a table with one record per row (``parse_records``) or from a folder of files
-(``read_source_files``). Both give *parsed records*: ``record_id``, ``file_name``, ``record_text``,
-the twelve fields, a ``verdict`` and, for quarantined records, a ``reason``.
+Records come from a table with one record per row, ``csv_records``, or from a folder of files,
+which ``read_source_files`` turns into such a table. ``parse_records`` holds both to the same rules.
 """
 
 from __future__ import annotations
@@ -12,13 +11,15 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from showloom.functions.csv_records import is_well_formed, null_if_unknown, split_record, unquote
 from showloom.functions.numbers import whole_number
 from showloom.model import SOURCE_NAMES, TITLE_FIELDS, TITLE_SCHEMA
-from showloom.operators.ordered import number_rows
-from showloom.sources.csv_files import DIALECT, line_end_of
+from showloom.operators.constraints import SchemaMismatch
+from showloom.operators.joins import skew_join
+from showloom.operators.ordered import dense_numbers
+from showloom.sources.csv_files import POSITIONS_PER_FILE, read_record_texts
+from showloom.sources.scratch import materialize
 from showloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,26 +31,61 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 SKIPPED = "skipped"
 
-HEADER_NAMES = tuple(SOURCE_NAMES.get(field, field) for field in TITLE_FIELDS)
+HEADER_LINE = ",".join(SOURCE_NAMES.get(field, field) for field in TITLE_FIELDS)
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class NothingToLoad(UserWarning):
     """The input holds no records."""
 
 
+def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV files as ``csv_records``, with ids that rise by file name and position.
+
+    A file that does not start with the source's header stops the job. Each file has to be read by
+    a single task, so the records are saved in a table that any number of tasks can then parse.
+    """
+    text, position = F.col("record_text"), F.col("position")
+    unmarked = F.when(text == _BYTE_ORDER_MARK + HEADER_LINE, HEADER_LINE).otherwise(text)
+    texts = read_record_texts(spark, folder).withColumn("record_text", unmarked)
+    records = materialize(texts, "records")
+
+    first_header = F.min(F.when(text == HEADER_LINE, position))
+    files = records.groupBy("file_name").agg(first_header.eqNullSafe(F.min(position)).alias("fits"))
+    files = dense_numbers(files, ["file_name"], "rank")
+    if stranger := files.where("NOT fits").first():
+        raise SchemaMismatch(f"{stranger.file_name} does not start with {HEADER_LINE}")
+    return skew_join(records, files, "file_name").selectExpr(
+        f"rank * {POSITIONS_PER_FILE} + position AS record_id", "file_name", "record_text"
+    )
+
+
 def _with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Spark would copy a plain one into every filter that depends on it."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _judge(records: DataFrame, texts: Column, skipped: Column, damage: Column) -> DataFrame:
-    """Type an array of twelve texts as declared, and give each record its verdict and reason."""
-    records = _with_computed_once(records, "values", F.transform(texts, null_if_unknown))
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the twelve fields, typed as declared, to a batch or stream of ``csv_records``.
+
+    Each record also gets a ``verdict``, and a ``reason`` if it is quarantined. Header lines and
+    empty records are skipped.
+    """
+    text, fields = F.col("record_text"), F.col("fields")
+    records = _with_computed_once(records, "fields", split_record(text))
+    unquoted = F.transform(fields, unquote)
+    records = _with_computed_once(records, "values", F.transform(unquoted, null_if_unknown))
     values = {name: F.get("values", index) for index, name in enumerate(TITLE_FIELDS)}
-    year = values["release_year"]
-    bad_year = F.when(year.isNotNull() & whole_number(year).isNull(), "bad_release_year")
+
+    skipped, year = text.isin("", HEADER_LINE), values["release_year"]
+    reason = (
+        F.when(skipped, None)
+        .when(~is_well_formed(text, fields), "bad_quote_or_line_break")
+        .when(F.size(fields) != len(TITLE_FIELDS), "wrong_field_count")
+        .when(year.isNotNull() & whole_number(year).isNull(), "bad_release_year")
+    )
     verdict = F.when(skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
-    return records.withColumn("reason", F.when(~skipped, F.coalesce(damage, bad_year))).select(
+    return records.withColumn("reason", reason).select(
         "record_id",
         "file_name",
         "record_text",
@@ -59,42 +95,6 @@ def _judge(records: DataFrame, texts: Column, skipped: Column, damage: Column) -
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse a batch or stream of ``csv_records``. Header lines and empty records are skipped."""
-    text, fields = F.col("record_text"), F.col("fields")
-    damage = F.when(~is_well_formed(text, fields), "bad_quote_or_line_break").when(
-        F.size(fields) != len(TITLE_FIELDS), "wrong_field_count"
-    )
-    skipped = text.isin("", ",".join(HEADER_NAMES))
-    split = _with_computed_once(records, "fields", split_record(text))
-    return _judge(split, F.transform(fields, unquote), skipped, damage)
-
-
-def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse a folder of CSV files with headers. Records are numbered by file name and position.
-
-    A file whose header is not the source's stops the job. Spark's CSV reader finds where records
-    end, and keeps the ``record_text`` only of those that it cannot split into twelve fields.
-    """
-    columns = [StructField(name, StringType()) for name in (*HEADER_NAMES, "record_text")]
-    reader = spark.read.schema(StructType(columns)).options(
-        **DIALECT,
-        lineSep=line_end_of(spark, folder),
-        multiLine=True,
-        enforceSchema=False,
-        columnNameOfCorruptRecord="record_text",
-    )
-    records = reader.csv(folder).select(
-        F.array(*HEADER_NAMES).alias("fields"),
-        "record_text",
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    numbered = number_rows(records, [], ["file_name", "position"], "record_id")
-    damage = F.when(F.col("record_text").isNotNull(), "wrong_field_count")
-    return _judge(numbered, F.col("fields"), F.lit(False), damage)
-
-
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The rows of the staging table: ``record_id`` and the twelve fields."""
     return parsed.where(F.col("verdict") == ACCEPTED).select("record_id", *TITLE_FIELDS)
@@ -115,10 +115,8 @@ def ingest(source: DataFrame | str, target: Store) -> bool:
     if STAGING in staged and not staged[STAGING].isEmpty():
         log.info("%s already holds staged titles; nothing is loaded", target.root)
         return False
-    if isinstance(source, DataFrame):
-        parsed = parse_records(source)
-    else:
-        parsed = read_source_files(target.spark, source)
+    records = source if isinstance(source, DataFrame) else read_source_files(target.spark, source)
+    parsed = parse_records(records)
     if parsed.where(F.col("verdict") != SKIPPED).isEmpty():
         warnings.warn("the source holds no records; nothing is staged", NothingToLoad, stacklevel=2)
         return False

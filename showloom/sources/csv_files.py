@@ -10,13 +10,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+LINE_END = "\n"
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file with line breaks inside fields cannot be split, so its size bounds a reading task.
 MAX_RECORDS_PER_FILE = 500_000
 
+# The part of Spark's increasing row ids that counts the rows of one task.
+POSITIONS_PER_FILE = 2**33
+
+_TOO_MANY_FIELDS = 251
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write the frame to a new folder of CSV files, each with a header.
@@ -25,29 +32,50 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """
     df.write.options(
         **DIALECT,
-        lineSep="\n",
+        lineSep=LINE_END,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,
     ).csv(folder)
 
 
-def line_end_of(spark: SparkSession, folder: str) -> str:
+def _line_end_of(spark: SparkSession, folder: str | list[str]) -> str:
     """How the lines of a folder's files end, CRLF or LF, going by the first header."""
     header = spark.read.text(folder, lineSep="\n").first()
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
 def read_csv(
-    spark: SparkSession, folder: str | list[str], schema: StructType, line_end: str = "\n"
+    spark: SparkSession, folder: str | list[str], schema: StructType, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files against a schema. A header or a record that does not fit it stops the job.
 
-    The line end is stated, because Spark's own detection rewrites line breaks inside quoted
-    fields. For files from elsewhere, ``line_end_of`` finds it.
+    Unless it is given, the line end is taken from the first header. Spark's own detection would
+    rewrite the line breaks inside quoted fields.
     """
+    line_end = line_end or _line_end_of(spark, folder)
     # Spark hands unquoted empty fields over as ``nullValue``; quoted ones stay empty text as long
     # as that is something else. A random token cannot be mistaken for a value.
     options = {**DIALECT, "nullValue": uuid.uuid4().hex, "lineSep": line_end}
     reader = spark.read.options(**options, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(folder)
+
+
+def read_record_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed ``record_text`` of every record in a folder of CSV files, headers included.
+
+    Each comes with its ``file_name`` and a ``position`` that rises within the file. Lines may end
+    in LF or CRLF. Spark's reader finds where records end, but only hands over the text of those
+    that do not fit its schema. So it is given a schema that is wider than any record should be.
+    """
+    columns = ", ".join(f"field{index} string" for index in range(_TOO_MANY_FIELDS))
+    options = DIALECT | {"header": False, "lineSep": LINE_END, "multiLine": True}
+    reader = spark.read.options(**options, columnNameOfCorruptRecord="unparsed")
+    records = reader.schema(f"{columns}, unparsed string").csv(folder)
+    text = F.coalesce("unparsed", "field0", F.lit(","))
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.monotonically_increasing_id() % POSITIONS_PER_FILE).alias("position"),
+        without_cr.alias("record_text"),
+    )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from showloom.concurrency import run_side_by_side
 from showloom.model import Tables
 from showloom.sources import files
-from showloom.sources.csv_files import read_csv, write_csv
+from showloom.sources.csv_files import LINE_END, read_csv, write_csv
 from showloom.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ class Release(Mapping[str, DataFrame]):
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         if self._tables[name]["format"] == "csv":
-            return read_csv(self.spark, paths, schema)
+            return read_csv(self.spark, paths, schema, LINE_END)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def __getitem__(self, name: str) -> DataFrame:

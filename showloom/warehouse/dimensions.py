@@ -30,7 +30,7 @@ def new_members(names: DataFrame, first_numbers: Mapping[str, int] | None = None
     schemes = constant(numbering, "map<string,struct<first:decimal(37,0),digits:int>>")
     scheme = schemes[F.col("dimension")]
     member_id = padded_key(scheme["first"] + F.col("key_number"), scheme["digits"])
-    numbered = dense_numbers(names.select("dimension", "name"), "dimension", ["name"], "key_number")
+    numbered = dense_numbers(names.select("dimension", "name"), ["name"], "key_number", "dimension")
     return numbered.withColumn("member_id", member_id)
 
 

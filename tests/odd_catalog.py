@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from showloom.functions.missing import NAN_MARKERS
 from showloom.model import DIMENSIONS, PARENT_KEYS, TITLE_FIELDS
-from showloom.plans.ingest import HEADER_NAMES
+from showloom.plans.ingest import HEADER_LINE
 
 SHOW_IDS = [*(f"s{number}" for number in range(40)), "S1", "", "#1"]
 MEMBER_IDS = [*(f"dt{number:03d}" for number in range(14)), "dt7", "dt" + "9" * 22, "x", ""]
@@ -89,7 +89,7 @@ def _records(draw: random.Random) -> list[tuple]:
     texts = [",".join(written(title[field]) for field in TITLE_FIELDS) for title in titles]
     damaged = [text[: draw.randrange(len(text))] for text in texts[:15]]
     damaged += [text + end for text in texts[:3] for end in (",", '"', "\n", " ")]
-    special = ["", " ", "," * 11, ",".join(HEADER_NAMES), texts[0]]
+    special = ["", " ", "," * 11, HEADER_LINE, texts[0]]
     return [(n, f"part{n % 3}.csv", text) for n, text in enumerate(texts + damaged + special)]
 
 

@@ -20,12 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showloom.model import SCHEMAS, TITLE_FIELDS
-from showloom.plans.ingest import HEADER_NAMES
 from showloom.session import local_session
 from showloom.sql_specs import sql_spec, with_shared_terms
 
-HEADER = ",".join(HEADER_NAMES)
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -62,7 +59,10 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def many_tasks(spark: SparkSession, partitions: int = 5):

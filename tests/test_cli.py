@@ -9,8 +9,9 @@ import pytest
 
 from showloom import Store
 from showloom.cli import main
+from showloom.plans.ingest import HEADER_LINE
 from showloom.sources.database import in_process_database
-from tests.support import HEADER, assert_rows, document, record, sound_warehouse, write_tables
+from tests.support import assert_rows, document, record, sound_warehouse, write_tables
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def run(spark):
 
 def test_from_csv_files_to_a_queried_report(spark, run, tmp_path):
     (tmp_path / "csv").mkdir()
-    lines = [HEADER, record("s1"), record("s2", cast_list="Ann")]
+    lines = [HEADER_LINE, record("s1"), record("s2", cast_list="Ann")]
     (tmp_path / "csv" / "titles.csv").write_text("\n".join(lines))
     assert run("run", tmp_path / "csv", tmp_path / "root") == 0
     statement = "FROM q1_top_actors_per_num_shows"

@@ -10,12 +10,12 @@ from showloom import TableFolder
 from showloom.model import WAREHOUSE_TABLES
 from showloom.operators.constraints import SchemaMismatch
 from showloom.plans import delivery, end_to_end, ingest, normalize, views
+from showloom.plans.ingest import HEADER_LINE
 from showloom.sources.database import Database, in_process_database
 from showloom.sources.documents import Source
 from showloom.staging.titles import current_titles
 from showloom.warehouse.integrity import ConstraintsViolated, check_constraints
 from tests.support import (
-    HEADER,
     assert_rows,
     document,
     failing,
@@ -40,7 +40,7 @@ def test_ingest_quarantines_each_kind_of_damage_with_its_reason(spark, store):
     # The damage is made up for the test.
     damaged = [record("s2") + '"', record("s3") + ",x", record("s4", release_year="soon")]
     accepted = record("s1", title=" NA", director="NA")
-    assert ingest.ingest(_records(spark, HEADER, "", accepted, *damaged), store)
+    assert ingest.ingest(_records(spark, HEADER_LINE, "", accepted, *damaged), store)
     staged = store.current()
     assert_rows(staged["staging"].select("record_id", "title", "director"), [(2, " NA", None)])
     reasons = ["bad_quote_or_line_break", "wrong_field_count", "bad_release_year"]
@@ -56,25 +56,35 @@ def test_ingest_fills_a_table_without_rows_and_leaves_one_with_rows(spark, store
 
 def test_ingest_of_nothing_warns_and_writes_nothing(spark, store):
     with pytest.warns(ingest.NothingToLoad):
-        assert not ingest.ingest(_records(spark, HEADER, ""), store)
+        assert not ingest.ingest(_records(spark, HEADER_LINE, ""), store)
     assert not store.current()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_ingest_takes_a_folder_of_files(store, tmp_path, line_end):
     text = ' a "b",\\\r\nc '
+    # The damage is made up for the test.
+    damaged = ["s4,cut off", record("s5", release_year="soon"), record("s6") + '"', '"s7,a"']
     files = {
-        "a.csv": [record("s1", description=text), record("s2", description="null")],
-        "b.csv": [record("s3"), "s4,cut off", record("s5", release_year="soon")],
+        "a.csv": [HEADER_LINE, record("s1", description=text), record("s2", description="null")],
+        "b.csv": ["\ufeff" + HEADER_LINE, *damaged, "", record("s3")],
     }
     (tmp_path / "csv").mkdir()
-    for name, records in files.items():
-        (tmp_path / "csv" / name).write_bytes(line_end.join([HEADER, *records, ""]).encode())
+    for name, lines in files.items():
+        (tmp_path / "csv" / name).write_bytes(line_end.join([*lines, ""]).encode())
     assert ingest.ingest(str(tmp_path / "csv"), store)
     staged = store.current()["staging"].orderBy("record_id").select("show_id", "description")
     assert staged.collect() == [("s1", text), ("s2", None), ("s3", "A diver returns.")]
-    reasons = store.current()["quarantine"].select("reason")
-    assert_rows(reasons, [("wrong_field_count",), ("bad_release_year",)])
+    assert_rows(store.current()["quarantine"].select("record_text"), zip(damaged))
+
+
+def test_a_file_with_another_header_stops_the_ingest(store, tmp_path):
+    (tmp_path / "csv").mkdir()
+    swapped = HEADER_LINE.replace("director,cast", "cast,director")
+    (tmp_path / "csv" / "swapped.csv").write_text(f"{swapped}\n{record('s1')}\n")
+    with pytest.raises(SchemaMismatch, match="swapped.csv"):
+        ingest.ingest(str(tmp_path / "csv"), store)
+    assert not store.current()
 
 
 def test_normalize_builds_a_sound_warehouse_and_a_rerun_replaces_it(store, tmp_path):
@@ -168,7 +178,7 @@ def test_the_whole_run_resumes_without_loading_anything_twice(spark, tmp_path, m
         raise InterruptedError
 
     stations = end_to_end.Stations.under(spark, str(tmp_path))
-    records = _records(spark, HEADER, record("s1", title="Old"), record(" s1"), "cut off")
+    records = _records(spark, HEADER_LINE, record("s1", title="Old"), record(" s1"), "cut off")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "export_csv", stop)
         end_to_end.build_catalog(records, stations)

@@ -165,7 +165,7 @@ def test_numbers_do_not_depend_on_partitioning(spark, skewed_rows, partitions):
         df = frame(spark, "g string, id int", skewed_rows).repartition(partitions)
         assert_rows(ordered.number_rows(df, ["g"], ["id"], "n"), expected)
         from_zero = [(group, row_id, number - 1) for group, row_id, number in expected if group]
-        assert_rows(ordered.dense_numbers(df.dropna(), "g", ["id"], "n"), from_zero)
+        assert_rows(ordered.dense_numbers(df.dropna(), ["id"], "n", "g"), from_zero)
 
 
 @pytest.mark.parametrize("min_hot_rows", [0, 1000])

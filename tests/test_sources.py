@@ -13,12 +13,12 @@ import pytest
 from showloom.concurrency import run_side_by_side
 from showloom.model import DOCUMENT_SCHEMA
 from showloom.sources import scratch
-from showloom.sources.csv_files import line_end_of, read_csv, write_csv
+from showloom.sources.csv_files import read_csv, read_record_texts, write_csv
 from showloom.sources.database import Database, in_process_database
 from showloom.sources.documents import Source, read_documents
 from showloom.sources.store import PublishConflict
 from tests.odd_catalog import TEXTS
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, settings
 
 COLUMNS = "a string, day date, n int, b string"
 ROWS = [
@@ -41,8 +41,17 @@ def test_csv_from_elsewhere_is_read_exactly(spark, tmp_path, line_end):
 
     lines = ["a,day,n,b", *(",".join(map(field, row)) for row in ROWS)]
     (tmp_path / "part.csv").write_bytes(line_end.join(lines).encode())
-    assert line_end_of(spark, str(tmp_path)) == line_end
-    assert_rows(read_csv(spark, str(tmp_path), frame(spark, COLUMNS, []).schema, line_end), ROWS)
+    assert_rows(read_csv(spark, str(tmp_path), frame(spark, COLUMNS, []).schema), ROWS)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_record_texts_are_exact_wherever_the_read_buffer_ends(spark, tmp_path, line_end):
+    records = [f'{"x" * width},"a\r\n""b"""{end}' for width in range(300) for end in ("", ", ")]
+    records.insert(0, "first,second")
+    (tmp_path / "part.csv").write_bytes(line_end.join(records).encode())
+    with settings(spark, {"spark.sql.csv.parser.inputBufferSize": "128"}):
+        found = read_record_texts(spark, str(tmp_path)).orderBy("position").collect()
+    assert [row.record_text for row in found] == records
 
 
 def test_csv_files_suit_other_readers(spark, tmp_path):
