@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
@@ -19,9 +19,10 @@ from showloom.functions.numbers import captured_int
 from showloom.functions.text import words
 from showloom.model import MOVIE
 from showloom.models.examples import is_training, split_examples, tagged_tokens, with_features
-from showloom.operators.frames import union_all
+from showloom.operators.frames import count_copies, union_all
 from showloom.operators.joins import skew_join
 from showloom.operators.ranking import top_per_group
+from showloom.sources.scratch import materialize
 from showloom.staging.titles import people
 
 # These bound the size of a model, which every task holds: labels times tokens for a classifier,
@@ -30,8 +31,8 @@ MAX_LABELS = 256
 CLASSIFIER_TOKENS = 8192
 REGRESSION_TOKENS = 512
 
-# How many titles' worth of the overall mix of countries is blended into each person's own record.
-COUNTRY_SMOOTHING = 1.0
+# A person is at home in a country if at least this share of their titles come from it.
+MIN_HOME_SHARE = 0.2
 
 
 def _genre_tokens() -> dict[str, Column]:
@@ -97,12 +98,25 @@ def predict_minutes(titles: DataFrame) -> DataFrame:
     return result.toDF("show_id", "minutes", "split_name", "predicted_minutes")
 
 
+def _home_countries(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each person's ``evidence`` for their home countries: their share above that of everyone.
+
+    The share is taken over one title more than the person has, so short records count for less.
+    """
+    records = count_copies(training.select(F.explode("tokens").alias("person"), "label"), "titles")
+    career = F.sum("titles").over(Window.partitionBy("person"))
+    homes = records.withColumn("career", career).where(f"titles / career >= {MIN_HOME_SHARE}")
+    return skew_join(homes, priors, "label").selectExpr(
+        "person", "label", "prior", "(titles - career * prior) / (career + 1) AS evidence"
+    )
+
+
 def predict_countries(titles: DataFrame) -> DataFrame:
     """Each title's main country, from where its directors and actors have worked before.
 
-    There are too many people for a model that fits in a task, so this naive Bayes is a table: the
-    evidence that each person gives for each country they have worked in. For any other country
-    they give none, and of those only the commonest can win.
+    There are too many people for a model that fits in a task, so this one is a table. A country
+    scores its share of all training titles, plus the evidence of the title's people who are at
+    home there. Of the countries where none of them is, only the commonest can win.
     """
     main_country = F.get(list_items(F.col("country")), 0)
     examples, training_size = split_examples(titles, main_country, people())
@@ -111,20 +125,17 @@ def predict_countries(titles: DataFrame) -> DataFrame:
         return result.withColumn("predicted_country", F.lit(None).cast("string"))
 
     training = examples.where(is_training())
-    priors = training.groupBy("label").agg((F.count("*") / training_size).alias("prior"))
+    shares = training.groupBy("label").agg((F.count("*") / training_size).alias("prior"))
+    priors = materialize(shares, "priors")
     commonest = priors.orderBy(F.desc("prior"), "label").first()
-    person = F.explode("tokens").alias("person")
-    records = training.select(person, "label").groupBy("person", "label").count()
-    evidence = skew_join(records, priors, "label").withColumn(
-        "evidence", F.log1p(F.col("count") / (COUNTRY_SMOOTHING * F.col("prior")))
-    )
     fallback = examples.select(
         "show_id", F.lit(commonest.label).alias("label"), F.lit(commonest.prior).alias("prior")
     )
+    credits = examples.select("show_id", F.explode("tokens").alias("person"))
     scores = (
-        union_all([skew_join(examples.select("show_id", person), evidence, "person"), fallback])
+        union_all([skew_join(credits, _home_countries(training, priors), "person"), fallback])
         .groupBy("show_id", "label")
-        .agg(F.round(F.log(F.max("prior")) + F.zeroifnull(F.sum("evidence")), 9).alias("score"))
+        .agg(F.round(F.max("prior") + F.zeroifnull(F.sum("evidence")), 9).alias("score"))
     )
     best = top_per_group(scores, ["show_id"], [F.desc("score"), "label"], 1)
     return result.join(best.select("show_id", F.col("label").alias("predicted_country")), "show_id")

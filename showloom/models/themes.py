@@ -42,10 +42,9 @@ def _theme_names(themed: DataFrame) -> DataFrame:
 
 
 def _embedding(vocabulary: list[str]) -> Pipeline:
-    """From ``tokens`` to ``features``, a unit vector in the main directions of variation."""
+    """From word ``counts`` to ``features``, a unit vector in the main directions of variation."""
     return Pipeline(
         stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="profile"),
             PCA(k=min(DIRECTIONS, len(vocabulary)), inputCol="profile", outputCol="position"),
@@ -67,8 +66,11 @@ def find_themes(titles: DataFrame, themes: int = 16, seed: int = 1) -> DataFrame
     if len(vocabulary) < 2:
         return texts.select("show_id", *no_theme)
 
-    telling = F.array_intersect(constant(vocabulary, "array<string>"), "tokens")
-    texts = texts.withColumn("tokens", telling)
+    # Words are letters and digits only, so they are safe to quote. Spark looks them up in a set.
+    listed = ", ".join(f"'{word}'" for word in vocabulary)
+    texts = texts.withColumn("tokens", F.expr(f"filter(tokens, word -> word IN ({listed}))"))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts")
+    texts = materialize(counter.transform(texts), "word-counts")
     described = texts.where(F.size("tokens") > 0)
     embedded = _embedding(vocabulary).fit(described).transform(described)
     points = materialize(embedded.select("show_id", "tokens", "features"), "points")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from showloom.operators.frames import count_copies, union_all
 from showloom.operators.graphs import with_components
-from showloom.operators.joins import is_hot, skew_join, with_group_totals
+from showloom.operators.joins import join_aggregate, key_spreads, skew_join, with_group_totals
 from showloom.sources.scratch import materialize, materialize_counting
 
 # The most credits that the last steps of a search may hand to a single task.
@@ -101,27 +101,17 @@ def influence(credits: DataFrame, passes: int = 20, damping: float = 0.85) -> Da
 
     In a pass, actors split their score evenly among their shows, and shows split what they got
     evenly among their cast. Several passes run as one query, in which Spark shuffles the credits
-    once by actor and once by show and reuses both. A sum is joined to the credits in the
-    partitions where it was added up, unless that side has a key too hot for one task.
+    once by actor and once by show and reuses both.
     """
     credits = materialize(credits.select("show_id", "actor_id"), "credits")
-    degrees = count_copies(credits.unpivot([], ["show_id", "actor_id"], "key", "id"))
-    sides = degrees.groupBy("key").agg(F.count("*"), F.max("copies"), F.sum("copies")).collect()
-    hot = {key for key, _, most, total in sides if is_hot(credits.sparkSession, most, total)}
-    even_share = 1 / next((ids for key, ids, _, _ in sides if key == "actor_id"), 1)
-
-    def along_credits(shares: DataFrame, key: str) -> DataFrame:
-        if key in hot:
-            return skew_join(credits, shares, key)
-        return credits.join(shares.hint("merge"), key)
-
-    score = F.lit(even_share)
-    received = credits
+    shows, actors = key_spreads(credits, ["show_id", "actor_id"])
+    even_share = 1 / max(actors.keys, 1)
+    received, score = credits, F.lit(even_share)
     for done in range(passes):
         given = received.groupBy("actor_id").agg((score / F.count("*")).alias("share"))
         if done and done % PASSES_PER_SAVE == 0:
             given = materialize(given, "shares")
-        pots = along_credits(given, "actor_id").groupBy("show_id")
-        received = along_credits(pots.agg(F.avg("share").alias("share")), "show_id")
+        pots = join_aggregate(credits, given, actors).groupBy("show_id")
+        received = join_aggregate(credits, pots.agg(F.avg("share").alias("share")), shows)
         score = (1 - damping) * even_share + damping * F.sum("share")
     return received.groupBy("actor_id").agg(score.alias("score"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from showloom.operators.joins import skew_join
 from showloom.session import shuffle_partitions
 
-# Two hashes of a variant. With 128 bits, no table is large enough for two variants to share them.
+# Two hashes of a variant. One will do where a collision only costs a check; both are used where it
+# could displace a true link.
 _VARIANT = ("variant_high", "variant_low")
 
 
@@ -50,7 +51,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     replaced = (a_cut == b_cut) & (a_cut > 0)
     inserted = (a_cut == 0) != (b_cut == 0)
     # Spark estimates the variants to be no larger than their texts, and might broadcast them.
-    met = skew_join(_variants(left, "a").hint("merge"), _variants(right, "b"), _VARIANT)
+    met = skew_join(_variants(left, "a").hint("merge"), _variants(right, "b"), _VARIANT[0])
     return _verified(met.where(replaced | inserted), left, right)
 
 

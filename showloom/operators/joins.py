@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.literals import quoted
+from showloom.operators.frames import count_copies
 from showloom.session import shuffle_partitions
 
 # A key with no more rows than this is never worth splitting over several tasks.
 MIN_HOT_ROWS = 10_000
 
+# The most keys that one task holds in a hash table, which cannot spill to disk.
+MAX_HASHED_KEYS = 2_000_000
+
 # How many rows of one group meet the other side of a ``fan_out_join`` in the same lane.
 ROWS_PER_LANE = 256
 
 
-def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
-    """Whether one key has so many of a table's rows that its task would hold up a shuffle."""
-    return key_rows > max(MIN_HOT_ROWS, all_rows / shuffle_partitions(spark))
-
-
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -87,3 +87,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, size: str) -> DataF
     dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(size)
     return skew_join(dealt, copied, [on, "_lane"]).drop("_lane")
+
+
+class KeySpread(NamedTuple):
+    """How a table's rows are spread over the values of one column."""
+
+    column: str
+    keys: int
+    largest: int
+    rows: int
+
+
+def key_spreads(df: DataFrame, columns: Sequence[str]) -> list[KeySpread]:
+    """Measure several columns of one type in a single pass."""
+    sizes = count_copies(df.unpivot([], list(columns), "column", "key"))
+    figures = sizes.groupBy("column").agg(F.count("*"), F.max("copies"), F.sum("copies"))
+    measured = {row[0]: KeySpread(*row) for row in figures.collect()}
+    return [measured.get(column, KeySpread(column, 0, 0, 0)) for column in columns]
+
+
+def join_aggregate(df: DataFrame, per_key: DataFrame, spread: KeySpread) -> DataFrame:
+    """Join a table whose keys have been measured to an aggregate with one row for each of them.
+
+    Unless a key has more than a task's share of the rows, the join runs in the partitions where
+    the aggregate was added up, and so saves the shuffle that ``skew_join`` pays for its safety.
+    """
+    tasks = shuffle_partitions(df.sparkSession)
+    if spread.largest > max(MIN_HOT_ROWS, spread.rows / tasks):
+        return skew_join(df, per_key, spread.column)
+    strategy = "shuffle_hash" if spread.keys / tasks <= MAX_HASHED_KEYS else "merge"
+    return df.join(per_key.hint(strategy), spread.column)
