@@ -19,6 +19,7 @@ from showloom.model import SCHEMAS, WAREHOUSE_TABLES
 from showloom.operators.constraints import expect_schema
 from showloom.plans import delivery, end_to_end, ingest, normalize, views
 from showloom.query_index import all_queries
+from showloom.sources.csv_files import write_csv
 from showloom.sources.database import Database
 from showloom.sources.documents import Source
 from showloom.sources.folder import TableFolder
@@ -35,6 +36,7 @@ STREAM_JOBS = {
     "casting": upkeep.MaintainCasting,
     "genre-years": upkeep.CountGenreYears,
     "quality": monitors.DailyQuality,
+    "unknown-names": monitors.UnknownNames,
 }
 
 
@@ -43,15 +45,20 @@ def _settings(path: str | None) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
 
 
-def _source(args: Namespace) -> Source:
-    return Source(args.format, args.source, _settings(args.options))
+def _titles(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.staging:
+        return ingest.staged_titles(Store(spark, args.staging))
+    source = Source(args.format, args.source, _settings(args.options))
+    return normalize.read_current_titles(spark, source)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if not args.output:
         result.show(truncate=60)
+    elif args.csv:
+        write_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -66,7 +73,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _normalize(spark: SparkSession, args: Namespace) -> None:
     """Build the nine tables from staged documents, replacing any that are there."""
-    normalize.normalize(_source(args), Store(spark, args.warehouse))
+    normalize.rebuild(_titles(spark, args), Store(spark, args.warehouse))
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -78,8 +85,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge staged documents into the warehouse, keeping its keys."""
     warehouse = Store(spark, args.warehouse)
-    titles = normalize.read_current_titles(spark, _source(args))
-    merging.merge_titles(titles, warehouse.current(), warehouse)
+    merging.merge_titles(_titles(spark, args), warehouse.current(), warehouse)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +133,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     schema = SCHEMAS["csv_records" if args.job == "stage" else "raw_titles"]
-    job = STREAM_JOBS[args.job](Store(spark, args.store))
+    if bool(args.warehouse) != (args.job == "unknown-names"):
+        raise SystemExit("--warehouse goes with --job unknown-names, and only with that")
+    known = [Store(spark, args.warehouse).current()] if args.warehouse else []
+    job = STREAM_JOBS[args.job](Store(spark, args.store), *known)
     feed = follow_folder(spark, args.folder, schema)
     if args.every:
         job.start(feed, processingTime=args.every).awaitTermination()
@@ -164,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "csv_folder", "staging")
     for name, action in (("normalize", _normalize), ("merge", _merge)):
         loading = command(name, action, "warehouse")
-        loading.add_argument("--source", help="path of the staged documents")
+        loading.add_argument("--staging", help="a store that ingest has filled")
+        loading.add_argument("--source", help="or else: the path of staged documents")
         loading.add_argument("--format", default="parquet", help="their Spark format")
         loading.add_argument("--options", help="JSON file with options for that format")
     command("adopt", _adopt, "data_dir", "warehouse")
@@ -178,12 +188,14 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = command("stream", _stream, "folder", "store")
     streaming.add_argument("--job", required=True, choices=STREAM_JOBS)
+    streaming.add_argument("--warehouse", help="the store whose names count as known")
     streaming.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
     named = command("query", _query, "data_dir")
     named.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     for reading in (named, command("sql", _sql, "store", "statement")):
         reading.add_argument("--output", help="new folder for the whole result, as Parquet")
+        reading.add_argument("--csv", action="store_true", help="write that folder as CSV instead")
     return parser
 
 

@@ -13,7 +13,7 @@ def single_line(text: Column) -> Column:
     """The text with each run of CR and LF replaced by one space."""
     # Most text has no line break, and looking for one is much cheaper than the replacement.
     has_break = F.contains(text, F.lit("\n")) | F.contains(text, F.lit("\r"))
-    return F.when(has_break, F.regexp_replace(text, r"[\r\n]+", " ")).otherwise(text)
+    return F.call_function("if", has_break, F.regexp_replace(text, r"[\r\n]+", " "), text)
 
 
 def strip_blanks(text: Column) -> Column:

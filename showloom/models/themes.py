@@ -12,7 +12,6 @@ from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.functions.literals import constant
 from showloom.functions.text import words
 from showloom.models.examples import common_tokens
 from showloom.operators.frames import union_all

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from showloom.functions.literals import quoted
-from showloom.functions.missing import NAN_MARKERS
+from showloom.functions.missing import NAN_MARKERS, null_if_marker
 from showloom.functions.text import single_line, strip_blanks
 
 
@@ -41,7 +41,8 @@ def clean_text(df: DataFrame) -> DataFrame:
     Line breaks go before the outer white space does; otherwise a trailing break would leave a
     trailing space behind.
     """
-    return map_text_columns(markers_to_null(df), lambda text: strip_blanks(single_line(text)))
+    cleared = df.withColumns({name: null_if_marker(name) for name in text_columns(df)})
+    return map_text_columns(cleared, lambda text: strip_blanks(single_line(text)))
 
 
 class TextTrimmer(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -27,8 +27,12 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with the keys restated so that the planner sees new columns."""
-    return df.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in keys})
+    """The same rows, with the keys restated so that the planner sees new columns.
+
+    ``greatest`` skips nulls, so this changes no value. Unlike ``coalesce`` it is never optimised
+    away, and naming the key only once keeps the filters inferred across a chain of joins short.
+    """
+    return df.withColumns({key: F.expr(f"greatest({quoted(key)}, NULL)") for key in keys})
 
 
 def skew_join(

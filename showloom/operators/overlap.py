@@ -9,6 +9,7 @@ first few. The largest groups, whose pairs would swamp the job, are then only lo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,69 +39,81 @@ def _hub_bit(hubs: Sequence) -> Column:
     return F.when(position > 0, bit).otherwise(0)
 
 
-def _pairs(
-    sized: DataFrame,
-    side: str | None = None,
-    lowest: Sequence[str] = (),
-    highest: Sequence[str] = (),
-    hubs: Sequence = (),
-) -> DataFrame:
-    """The pairs that share two or more groups, except those that share nothing but hubs."""
-    identity = ["member", side] if side else ["member"]
-    members = with_group_totals(
-        sized,
-        identity,
-        groups=F.count("*"),
-        largest=F.max(F.struct("size", "group")),
-        hubs=F.bit_or(_hub_bit(hubs)),
-    )
-    prefixes = members.where(
-        (F.col("size") > 1) & (F.col("group") != F.col("largest.group")) & (_hub_bit(hubs) == 0)
-    )
-    one = F.struct(*identity, "groups", "largest", "hubs")
-    left = prefixes.where(F.col(side)) if side else prefixes
-    right = prefixes.where(~F.col(side)) if side else prefixes
-    a, b = F.col("a.member"), F.col("b.member")
-    met = fan_out_join(
-        left.select("group", "size", one.alias("a"), *lowest, *highest),
-        right.select("group", "size", one.alias("b")),
-        "group",
-        "size",
-    ).where(a != b if side else a < b)
-
-    # The one shared group that the join can have missed is the smaller of the two members' largest.
-    in_doubt = F.when(F.col("a.largest") < F.col("b.largest"), F.col("b")).otherwise(F.col("a"))
-    candidates = met.groupBy(
-        a.alias("a"),
-        b.alias("b"),
-        F.col("a.groups").alias("a_groups"),
-        F.col("b.groups").alias("b_groups"),
-        F.bit_count(F.col("a.hubs").bitwiseAND(F.col("b.hubs"))).alias("shared_hubs"),
-        *(in_doubt[column].alias(column) for column in identity),
-        F.least("a.largest", "b.largest")["group"].alias("group"),
-    ).agg(
-        F.count("*").alias("met"),
-        *(F.min(column).alias(column) for column in lowest),
-        *(F.max(column).alias(column) for column in highest),
-    )
-    lookup = sized.where(_hub_bit(hubs) == 0).select(
-        *identity, "group", F.struct("size", *lowest, *highest).alias("missed")
-    )
-    missed = F.col("missed")
-    shared = F.col("met") + F.col("shared_hubs") + missed.isNotNull().cast("int")
-    return (
-        skew_join(candidates, lookup, [*identity, "group"], "left")
-        .where(shared >= 2)
-        .select(
+@dataclass(frozen=True)
+class _PairSearch:
+    """Finds the pairs that share two or more groups, except those that share nothing but hubs.
+
+    Members meet in all their groups but the largest. Two that share two groups meet in one at
+    least, and the only shared group that they can miss is the smaller of their two largest.
+    """
+
+    sized: DataFrame
+    side: str | None = None
+    lowest: Sequence[str] = ()
+    highest: Sequence[str] = ()
+    hubs: Sequence = ()
+
+    @property
+    def _identity(self) -> list[str]:
+        return ["member", self.side] if self.side else ["member"]
+
+    def _meetings(self) -> DataFrame:
+        """One row per pair ``a``, ``b`` and group that is no hub and the largest of neither."""
+        members = with_group_totals(
+            self.sized,
+            self._identity,
+            groups=F.count("*"),
+            largest=F.max(F.struct("size", "group")),
+            hubs=F.bit_or(_hub_bit(self.hubs)),
+        )
+        present = members.where("size > 1 AND group != largest.group")
+        left = right = present.where(_hub_bit(self.hubs) == 0)
+        if self.side:
+            left, right = left.where(F.col(self.side)), right.where(~F.col(self.side))
+        one = F.struct(*self._identity, "groups", "largest", "hubs")
+        met = fan_out_join(
+            left.select("group", "size", one.alias("a"), *self.lowest, *self.highest),
+            right.select("group", "size", one.alias("b")),
+            "group",
+            "size",
+        )
+        return met.where("a.member != b.member" if self.side else "a.member < b.member")
+
+    def _candidates(self) -> DataFrame:
+        """Each pair that met, the groups ``counted`` so far, and the membership still in doubt."""
+        in_doubt = F.expr("IF(a.largest < b.largest, b, a)")
+        pair = [
+            F.col("a.member").alias("a"),
+            F.col("b.member").alias("b"),
+            F.col("a.groups").alias("a_groups"),
+            F.col("b.groups").alias("b_groups"),
+            F.expr("bit_count(a.hubs & b.hubs)").alias("shared_hubs"),
+            *(in_doubt[column].alias(column) for column in self._identity),
+            F.least("a.largest", "b.largest")["group"].alias("group"),
+        ]
+        extremes = [
+            *(F.min(column).alias(column) for column in self.lowest),
+            *(F.max(column).alias(column) for column in self.highest),
+        ]
+        return self._meetings().groupBy(pair).agg(F.count("*").alias("counted"), *extremes)
+
+    def pairs(self) -> DataFrame:
+        """The candidates with their full count, once the group in doubt has been looked up."""
+        membership, missed = [*self._identity, "group"], F.col("missed")
+        lookup = self.sized.where(_hub_bit(self.hubs) == 0).select(
+            *membership, F.struct("size", *self.lowest, *self.highest).alias("missed")
+        )
+        shared = F.col("counted") + F.col("shared_hubs") + missed.isNotNull().cast("int")
+        completed = skew_join(self._candidates(), lookup, membership, "left").select(
             "a",
             "b",
             shared.alias("shared"),
             "a_groups",
             "b_groups",
-            *(F.least(column, missed[column]).alias(column) for column in lowest),
-            *(F.greatest(column, missed[column]).alias(column) for column in highest),
+            *(F.least(column, missed[column]).alias(column) for column in self.lowest),
+            *(F.greatest(column, missed[column]).alias(column) for column in self.highest),
         )
-    )
+        return completed.where("shared >= 2")
 
 
 def repeated_pairs(
@@ -116,7 +129,7 @@ def repeated_pairs(
     rows where it is true and ``b`` from the others. Columns that describe a group can be carried
     along, as their ``lowest`` or ``highest`` value over the shared groups.
     """
-    return _pairs(_sized(memberships), side, lowest, highest)
+    return _PairSearch(_sized(memberships), side, lowest, highest).pairs()
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -161,12 +174,13 @@ def best_partners(memberships: DataFrame, places: int, hub_size: int = ROWS_PER_
 
     Partners share at least two groups, and ties in ``place`` go to the smaller partner. Two very
     large groups can have so many members in common that listing all their pairs is hopeless. So
-    the largest groups of over ``hub_size`` members, the hubs, are counted separately.
+    the largest groups of over ``hub_size`` members, the hubs, are counted separately. Which groups
+    are hubs changes the cost, never the result.
     """
     sized = _sized(memberships)
     large = sized.where(F.col("size") > hub_size).select("size", "group").distinct()
     hubs = [row.group for row in large.orderBy(F.desc("size"), F.desc("group")).take(MAX_HUBS)]
-    partners = _both_ways(_pairs(sized, hubs=hubs))
+    partners = _both_ways(_PairSearch(sized, hubs=hubs).pairs())
     if len(hubs) >= 2:
         partners = (
             union_all([partners, _hub_partners(sized, hubs, places)])

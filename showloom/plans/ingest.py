@@ -21,6 +21,7 @@ from showloom.operators.ordered import dense_numbers
 from showloom.sources.csv_files import POSITIONS_PER_FILE, read_record_texts
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Store
+from showloom.staging.titles import current_titles
 
 log = logging.getLogger(__name__)
 
@@ -106,13 +107,23 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
     return damaged.select("record_id", "file_name", "record_text", "reason")
 
 
+def holds_records(staging: Store) -> bool:
+    """Whether the store has a staging table with at least one row."""
+    staged = staging.current()
+    return STAGING in staged and not staged[STAGING].isEmpty()
+
+
+def staged_titles(staging: Store) -> DataFrame:
+    """The current titles of a staging table. Of several records of a title, the last one counts."""
+    return current_titles(staging.current()[STAGING], version=["record_id"])
+
+
 def ingest(source: DataFrame | str, target: Store) -> bool:
     """Stage a frame of ``csv_records`` or a folder of CSV files; say whether anything was written.
 
     A staging table that already holds rows is left alone, so the load can be repeated safely.
     """
-    staged = target.current()
-    if STAGING in staged and not staged[STAGING].isEmpty():
+    if holds_records(target):
         log.info("%s already holds staged titles; nothing is loaded", target.root)
         return False
     records = source if isinstance(source, DataFrame) else read_source_files(target.spark, source)

@@ -50,13 +50,17 @@ def _write_missing(
 
 def read_current_titles(spark: SparkSession, source: Source) -> DataFrame:
     """The current titles of a source of documents. An absent or mistyped column is an error."""
-    documents = expect_schema(source.read(spark), SCHEMAS["raw_titles"])
-    return current_titles(documents).select(*TITLE_FIELDS)
+    return current_titles(expect_schema(source.read(spark), SCHEMAS["raw_titles"]))
 
 
 def normalize(source: Source, target: Store) -> Release:
-    """Build all nine tables from the source's current titles, and replace the target's at once."""
-    titles = materialize(read_current_titles(target.spark, source), "titles")
+    """Clean the source's documents, and rebuild the target warehouse from their current titles."""
+    return rebuild(read_current_titles(target.spark, source), target)
+
+
+def rebuild(titles: DataFrame, target: Store) -> Release:
+    """Build all nine tables from current titles, and replace the target's at once."""
+    titles = materialize(titles.select(*TITLE_FIELDS), "titles")
     with target.transaction() as draft:
         _write_missing(titles, draft, WAREHOUSE_TABLES, after_each=lambda: None)
     return draft

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_changing_settings = threading.RLock()
+
 
 def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -38,3 +42,20 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the whole session for the length of a short block."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in changes}
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -14,6 +14,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []
@@ -24,6 +30,11 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_matches(spark, pattern))
 
 
+def list_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    return [match.getPath().toString() for match in _matches(spark, pattern)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the files that match a glob pattern, the one that sorts last; None if there is none."""
     matches = _matches(spark, pattern)

@@ -16,6 +16,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,18 @@ class PublishConflict(RuntimeError):
     """Another job published to the store after this one had read it."""
 
 
+def _release_file(root: str, number: int) -> str:
+    return f"{root}/_releases/{number:012d}.json"
+
+
 class Release(Mapping[str, DataFrame]):
     """The tables of a store at one moment, with the ``notes`` that were published with them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int):
+        content = json.loads(files.read_text(spark, _release_file(root, number))) if number else {}
         self.spark = spark
         self.root = root
-        newest = files.last_match(spark, f"{root}/_releases/*.json")
-        content = json.loads(files.read_text(spark, newest)) if newest else {}
-        self.number: int = content.get("number", 0)
+        self.number = number
         self.notes: dict[str, Any] = content.get("notes", {})
         self._tables: dict[str, dict] = content.get("tables", {})
 
@@ -79,8 +83,8 @@ class Release(Mapping[str, DataFrame]):
 class Draft(Release):
     """The next release. Only its writer can read what it has written, until it publishes."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, number: int):
+        super().__init__(spark, root, number)
         self._lock = threading.Lock()
 
     def write(self, name: str, df: DataFrame, file_format: str = "parquet") -> None:
@@ -108,9 +112,9 @@ class Draft(Release):
         """Make all finished writes visible. The draft can go on and be published again."""
         with self._lock:
             number = self.number + 1
-            content = json.dumps({"number": number, "notes": self.notes, "tables": self._tables})
+            content = json.dumps({"notes": self.notes, "tables": self._tables})
             try:
-                files.create_text(self.spark, f"{self.root}/_releases/{number:012d}.json", content)
+                files.create_text(self.spark, _release_file(self.root, number), content)
             except FileExistsError as error:
                 raise PublishConflict(f"{self.root} already has a release {number}") from error
             self.number = number
@@ -135,6 +139,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._last_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -143,11 +148,11 @@ class Store:
 
     def current(self) -> Release:
         """The newest release; an empty one if nothing has been published."""
-        return Release(self.spark, self.root)
+        return Release(self.spark, self.root, self._newest_number())
 
     def draft(self) -> Draft:
         """A draft on top of the newest release, for a job that publishes step by step."""
-        return Draft(self.spark, self.root)
+        return Draft(self.spark, self.root, self._newest_number())
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
@@ -161,3 +166,19 @@ class Store:
         with self.transaction() as draft:
             draft.write_all(tables, file_format)
         return draft
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of older releases and failed writes, to remove while no job is running."""
+        current = self.current()
+        in_use = {path.rpartition("/")[2] for name in current for path in current.paths(name)}
+        written = files.list_matches(self.spark, f"{self.root}/[^_]*/[0-9]*-*")
+        return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+
+    def _newest_number(self) -> int:
+        """Releases are listed once and then counted on from there, as a stream makes many."""
+        if not self._last_seen:
+            newest = files.last_match(self.spark, f"{self.root}/_releases/*.json")
+            self._last_seen = int(PurePosixPath(newest).stem) if newest else 0
+        while files.exists(self.spark, _release_file(self.root, self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen

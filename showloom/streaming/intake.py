@@ -60,6 +60,10 @@ class CleanTitles(StreamJob):
         )
 
 
+def _by_export_time(deliveries: DataFrame) -> DataFrame:
+    return deliveries.sortWithinPartitions("exported_at")
+
+
 class DropRedeliveries(StreamJob):
     """Each distinct delivery once into ``deliveries``, however late it is sent again.
 
@@ -68,7 +72,7 @@ class DropRedeliveries(StreamJob):
     the export time of its original, so a batch reads only the fingerprints of the period it spans.
     """
 
-    appended = {"deliveries": as_is}
+    appended = {"deliveries": _by_export_time}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*DELIVERY_COLUMNS)

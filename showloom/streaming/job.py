@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showloom.model import Tables
 from showloom.operators.frames import empty_frame
+from showloom.session import changed_settings
 from showloom.sources.scratch import scratch_scope
 from showloom.sources.store import Draft, Store
 
@@ -35,6 +36,7 @@ class StreamJob(ABC):
 
     appended: Mapping[str, Callable[[DataFrame], DataFrame]] = {}
     output_mode = "append"
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, store: Store, appends_per_merge: int = APPENDS_PER_MERGE):
         if appends_per_merge < 2:
@@ -79,7 +81,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .foreachBatch(self.process)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream keeps a copy of the settings that its session has when it starts.
+        with changed_settings(stream.sparkSession, self.stream_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> Tables:
         """Process everything that has arrived so far, then stop and return the job's tables."""

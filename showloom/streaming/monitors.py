@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showloom.model import Tables
 from showloom.operators.cleaning import markers_to_null
-from showloom.operators.joins import not_matching
+from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft, Store
 from showloom.staging.titles import is_complete, listed_names
 from showloom.streaming.job import APPENDS_PER_MERGE, StreamJob
@@ -22,9 +22,11 @@ class DailyQuality(StreamJob):
     """``daily_quality``: per export day, the deliveries and how many were complete or late.
 
     The streaming state holds one small row per day, so it needs no watermark to stay bounded.
+    Spark commits a state store per shuffle partition in every batch, and two are plenty for it.
     """
 
     output_mode = "complete"
+    stream_settings = {"spark.sql.shuffle.partitions": "2"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(F.to_date("exported_at").alias("export_day")).agg(
@@ -47,14 +49,16 @@ def _sum_mentions(mentions: DataFrame) -> DataFrame:
 class UnknownNames(StreamJob):
     """``unknown_names``: what documents list and the dimensions lack, how often and since when.
 
-    A batch's names are counted before they are looked up, so a very common one costs one row.
+    A batch's names are counted before they are looked up, so a very common one costs one row. The
+    dimensions are read once, when the job is set up.
     """
 
     appended = {"batch_mentions": _sum_mentions}
 
     def __init__(self, store: Store, warehouse: Tables, appends_per_merge: int = APPENDS_PER_MERGE):
         super().__init__(store, appends_per_merge)
-        self.known = all_members(warehouse)
+        names = all_members(warehouse).select("dimension", "name").distinct()
+        self.known = materialize(names, "known-names")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         names = listed_names(markers_to_null(stream), keep=["exported_at"])
@@ -62,7 +66,8 @@ class UnknownNames(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         mentions = _sum_mentions(batch.withColumn("mentions", F.lit(1)))
-        draft.append("batch_mentions", not_matching(mentions, self.known, ["dimension", "name"]))
+        unknown = mentions.join(self.known, ["dimension", "name"], "left_anti")
+        draft.append("batch_mentions", unknown)
 
     def views(self, stored: Tables) -> Tables:
         return {"unknown_names": _sum_mentions(stored["batch_mentions"])}

@@ -6,8 +6,8 @@ import csv
 import io
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showloom.model import SCHEMAS, TITLE_FIELDS
-from showloom.session import local_session
+from showloom.session import changed_settings, local_session
 from showloom.sql_specs import sql_spec, with_shared_terms
 
 SPARK_TYPES = {
@@ -49,22 +49,6 @@ def start_session(folder: Path) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def many_tasks(spark: SparkSession, partitions: int = 5):
     """Make a few rows behave like a large table: no merged partitions and no chosen broadcasts."""
     changes = {
@@ -72,7 +56,7 @@ def many_tasks(spark: SparkSession, partitions: int = 5):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    return settings(spark, changes)
+    return changed_settings(spark, changes)
 
 
 def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:

@@ -29,6 +29,18 @@ def test_from_csv_files_to_a_queried_report(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [("Ann", 2), ("Bo", 1)])
 
 
+def test_the_stages_one_by_one(run, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "titles.csv").write_text(f"{HEADER_LINE}\n{record('s1')}\n")
+    run("ingest", tmp_path / "csv", tmp_path / "staging")
+    run("normalize", tmp_path / "warehouse", "--staging", tmp_path / "staging")
+    run("views", tmp_path / "warehouse", tmp_path / "views")
+    statement = "SELECT director, num_shows FROM q4_top_directors_per_num_shows"
+    run("sql", tmp_path / "views", statement, "--output", tmp_path / "out", "--csv")
+    (exported,) = (tmp_path / "out").glob("*.csv")
+    assert exported.read_text() == "director,num_shows\nDee,1\n"
+
+
 def test_keeping_an_existing_warehouse(spark, run, tmp_path, capsys):
     rows = sound_warehouse()
     rows["rt_show_genres"].append(("s9", "dt000"))

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from showloom.functions import csv_records, dates, keys, lists, missing, numbers, text
-from tests.support import frame, settings
+from showloom.session import changed_settings
+from tests.support import frame
 
 MARKER, TIGHT_MARKER = missing.NAN_MARKERS
 
@@ -47,7 +48,7 @@ def test_added_dates_read_alike_under_every_session_policy(spark, check, policy,
     invalid = ["February 29, 2019", "Sept 4, 2019", "March 4, 2019 x", "March 4, 2019\n", None]
     invalid += ["2019-03-04", "March 004, 2019", "March 4, 19", "May 4, 0000", "May  4, 2019", ""]
     policies = {"spark.sql.legacy.timeParserPolicy": policy, "spark.sql.ansi.enabled": ansi}
-    with settings(spark, policies):
+    with changed_settings(spark, policies):
         check(dates.parse_added_date, valid | dict.fromkeys(invalid))
 
 

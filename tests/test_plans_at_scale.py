@@ -11,9 +11,10 @@ from showloom import TableFolder
 from showloom.network import costars
 from showloom.operators import joins, ordered
 from showloom.reports import business, dashboard, people
+from showloom.session import changed_settings
 from showloom.staging.titles import current_titles
 from showloom.warehouse import integrity
-from tests.support import assert_rows, many_tasks, plan_of, settings
+from tests.support import assert_rows, many_tasks, plan_of
 
 # Spark's thresholds for a skewed partition, scaled down to the size of a test.
 SMALL_SKEW = {
@@ -39,7 +40,7 @@ def _largest_task_share(df) -> float:
 
 
 def test_group_totals_spread_a_hot_key_over_tasks(spark, one_hot_key):
-    with many_tasks(spark, 32), settings(spark, SMALL_SKEW):
+    with many_tasks(spark, 32), changed_settings(spark, SMALL_SKEW):
         totals = joins.with_group_totals(one_hot_key, "key", rows=F.count("*"))
         assert _largest_task_share(totals) < 0.1
         plain = one_hot_key.join(one_hot_key.groupBy("key").count(), "key")

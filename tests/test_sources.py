@@ -12,13 +12,14 @@ import pytest
 
 from showloom.concurrency import run_side_by_side
 from showloom.model import DOCUMENT_SCHEMA
+from showloom.session import changed_settings
 from showloom.sources import scratch
 from showloom.sources.csv_files import read_csv, read_record_texts, write_csv
 from showloom.sources.database import Database, in_process_database
 from showloom.sources.documents import Source, read_documents
 from showloom.sources.store import PublishConflict
 from tests.odd_catalog import TEXTS
-from tests.support import assert_rows, failing, frame, settings
+from tests.support import assert_rows, failing, frame
 
 COLUMNS = "a string, day date, n int, b string"
 ROWS = [
@@ -49,7 +50,7 @@ def test_record_texts_are_exact_wherever_the_read_buffer_ends(spark, tmp_path, l
     records = [f'{"x" * width},"a\r\n""b"""{end}' for width in range(300) for end in ("", ", ")]
     records.insert(0, "first,second")
     (tmp_path / "part.csv").write_bytes(line_end.join(records).encode())
-    with settings(spark, {"spark.sql.csv.parser.inputBufferSize": "128"}):
+    with changed_settings(spark, {"spark.sql.csv.parser.inputBufferSize": "128"}):
         found = read_record_texts(spark, str(tmp_path)).orderBy("position").collect()
     assert [row.record_text for row in found] == records
 
@@ -134,6 +135,7 @@ def test_a_table_can_be_replaced_while_it_is_read(spark, store):
     first = store.publish({"a": spark.range(2), "b": spark.range(1)})
     store.publish({"a": first["a"].selectExpr("id + 10 AS id")})
     assert_rows(first["a"], [(0,), (1,)])
+    assert [urlparse(folder).path for folder in store.superseded_folders()] == first.paths("a")
     store.current().register_views()
     assert_rows(spark.sql("FROM a UNION ALL FROM b"), [(10,), (11,), (0,)])
 
