@@ -28,7 +28,8 @@ def is_marker(column: str) -> Column:
 
 def is_missing(*columns: str) -> Column:
     """Whether any of the values is null or a marker. Empty text is not missing."""
-    return F.expr(" OR ".join(f"({_holds_marker(column)}) IS NOT FALSE" for column in columns))
+    tests = (f"{quoted(column)} IS NULL OR {_holds_marker(column)}" for column in columns)
+    return F.expr(" OR ".join(tests))
 
 
 def null_if_marker(column: str) -> Column:

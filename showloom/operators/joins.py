@@ -21,6 +21,9 @@ MAX_HASHED_KEYS = 2_000_000
 # How many rows of one group meet the other side of a ``fan_out_join`` in the same lane.
 ROWS_PER_LANE = 256
 
+# Lanes are hashed to tasks, and several small ones spread more evenly than one large one.
+LANES_PER_TASK = 8
+
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -93,6 +96,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, size: str) -> DataF
     return skew_join(dealt, copied, [on, "_lane"]).drop("_lane")
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: str, sizes: DataFrame) -> DataFrame:
+    """An inner join in which keys with more than a task's share of the output are salted.
+
+    ``sizes`` estimates each key's ``left_rows`` and ``right_rows``; a wrong estimate costs time,
+    never rows. The larger side of a hot key is dealt into lanes and the smaller is copied to each.
+    There are fewer hot keys than shuffle partitions, so their list is broadcast.
+    """
+    sizes = sizes.where(F.isnotnull(on))
+    output = F.col("left_rows").cast("double") * F.col("right_rows")
+    task_share = sizes.agg(F.sum(output)).scalar() / shuffle_partitions(left.sparkSession)
+    tasks = sizes.withColumn("_tasks", output / F.greatest(task_share, F.lit(MIN_HOT_ROWS)))
+    hot = tasks.where("_tasks > 1").selectExpr(
+        on, f"ceil(_tasks * {LANES_PER_TASK}) AS _lanes", "left_rows >= right_rows AS _deal_left"
+    )
+
+    def in_lanes(side: DataFrame, is_left: bool) -> DataFrame:
+        count = F.coalesce("_lanes", F.lit(1))
+        own_lane = F.array(F.pmod(F.xxhash64(*side.columns), count))
+        lanes = F.when(F.col("_deal_left") == is_left, own_lane)
+        lane = F.explode(lanes.otherwise(F.sequence(F.lit(0), count - 1))).alias("_lane")
+        return side.join(F.broadcast(hot), on, "left").select(*side.columns, lane)
+
+    # As a broadcast join, this would get only as many tasks as one input has file splits.
+    laned = in_lanes(left, True).hint("merge")
+    return skew_join(laned, in_lanes(right, False), [on, "_lane"]).drop("_lane")
+
+
 class KeySpread(NamedTuple):
     """How a table's rows are spread over the values of one column."""
 

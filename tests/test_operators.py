@@ -50,6 +50,12 @@ def test_flattening_keeps_other_columns(spark):
         flatten.flatten_list(df, "tags", "Tags")
 
 
+def test_counting_up_crosses_block_borders(spark):
+    limits = [1, flatten.NUMBERS_PER_BLOCK, flatten.NUMBERS_PER_BLOCK + 1]
+    counted = flatten.count_up_to(frame(spark, "last int", zip(limits)), "last", "n")
+    assert_rows(counted, [(last, n) for last in limits for n in range(1, last + 1)])
+
+
 @pytest.fixture
 def items_and_members(spark):
     items = frame(spark, "id string, name string", [("s1", "Ann"), ("s1", "Ann"), ("s2", "Cy")])

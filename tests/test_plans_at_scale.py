@@ -14,7 +14,7 @@ from showloom.reports import business, dashboard, people
 from showloom.session import changed_settings
 from showloom.staging.titles import current_titles
 from showloom.warehouse import integrity
-from tests.support import assert_rows, many_tasks, plan_of
+from tests.support import assert_rows, frame, many_tasks, plan_of
 
 # Spark's thresholds for a skewed partition, scaled down to the size of a test.
 SMALL_SKEW = {
@@ -47,6 +47,18 @@ def test_group_totals_spread_a_hot_key_over_tasks(spark, one_hot_key):
         assert _largest_task_share(plain) > 0.3
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(2000, 30), (30, 2000)])
+def test_a_key_with_a_large_output_is_spread_over_tasks(spark, left_rows, right_rows):
+    def side(rows, name):
+        return spark.range(-100, rows).selectExpr("least(id, 0) AS key", f"id AS {name}")
+
+    sizes = frame(spark, "key long, left_rows int, right_rows int", [(0, left_rows, right_rows)])
+    with many_tasks(spark, 32):
+        joined = joins.spread_join(side(left_rows, "a"), side(right_rows, "b"), "key", sizes)
+        assert _largest_task_share(joined) < 0.2
+        assert joined.count() == joined.distinct().count() == left_rows * right_rows + 100
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, one_hot_key):
     with many_tasks(spark, 32):
         assert _largest_task_share(ordered.number_rows(one_hot_key, ["key"], ["id"], "n")) < 0.15
@@ -82,6 +94,14 @@ def test_the_duration_report_reads_three_columns_of_movies(tables):
     assert "struct<show_type:string,rating:string,duration:string>" in plan
 
 
+def test_the_all_join_broadcasts_nothing_but_its_hot_shows(spark, tables):
+    with many_tasks(spark):
+        plan = plan_of(dashboard.all_join(tables))
+    broadcasts = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert broadcasts and all("_lanes" in source for source in broadcasts)
+    assert not re.search("NestedLoop|CartesianProduct|Python", plan)
+
+
 def test_all_foreign_keys_are_checked_in_one_shuffle(tables):
     plan = plan_of(integrity.broken_foreign_keys(tables))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (9, 1, 0)
@@ -91,7 +111,7 @@ def test_all_foreign_keys_are_checked_in_one_shuffle(tables):
     "report",
     [
         *business.BUSINESS_REPORTS.values(),
-        *(dashboard.all_join, dashboard.all_join_sizes, dashboard.nested, dashboard.filter_cube),
+        *(dashboard.all_join_sizes, dashboard.nested, dashboard.filter_cube),
         *(dashboard.genre_mix, people.top_actors_by_country, people.careers),
     ],
 )
