@@ -147,12 +147,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over the tables of a store."""
     Store(spark, args.store).current().register_views()
-    _deliver(spark.sql(args.statement), args.output)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of <table>.parquet tables."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _parser() -> argparse.ArgumentParser:
