@@ -10,15 +10,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Loads consist of many short queries. On small data their time goes into recording call sites and
-# compiling generated code, which the last three settings cut down.
+# plans, compiling generated code and clearing memory pages, which the last five settings cut down.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.buffer.pageSize": "2m",
 }
 
 _changing_settings = threading.RLock()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,22 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="module")
+def rows_of(request, spark: SparkSession, folders: dict[str, str]) -> Callable[..., list]:
+    """The collected result of a query on a folder that the module lists for it in ``RUNS``.
+
+    The runs are made side by side, since a query on few rows mostly waits for its own stages.
+    """
+
+    def run(query: Callable, tables: str) -> list:
+        return query(spark, folders[tables]).collect()
+
+    cases = [(query, tables) for query, own in request.module.RUNS.items() for tables in own]
+    with ThreadPoolExecutor(6) as pool:
+        results = {case: pool.submit(run, *case) for case in cases}
+    return lambda query, tables: results[query, tables].result()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

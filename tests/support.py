@@ -38,10 +38,15 @@ SPARK_TYPES = {
 def start_session(folder: Path) -> SparkSession:
     """A session for short queries on few rows, which never repay the optimising compiler."""
     jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    jvm += " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.shuffle.checksum.enabled": "false",
+        "spark.broadcast.blockSize": "256k",
         "spark.driver.extraJavaOptions": jvm,
     }
     session = local_session(settings=settings)

@@ -8,9 +8,12 @@ from itertools import product
 import pytest
 
 from showloom.matching import queries
-from tests.support import assert_rows, components_of, fetch, one_edit_apart
+from tests.support import assert_same_rows, components_of, fetch, one_edit_apart
 
-pytestmark = pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+TABLES = ["small", "odd", "empty"]
+RUNS = {queries.match_misspelled_actors: TABLES, queries.cluster_director_spellings: TABLES}
+
+pytestmark = pytest.mark.parametrize("tables", TABLES)
 
 
 def _mentions(folder: str, dimension: str) -> Counter[str]:
@@ -18,16 +21,16 @@ def _mentions(folder: str, dimension: str) -> Counter[str]:
     return Counter(name for (name,) in items)
 
 
-def test_misspelled_actors(spark, folders, tables):
+def test_misspelled_actors(rows_of, folders, tables):
     known = {name for (name,) in fetch(folders[tables], "SELECT actor FROM casting")}
     unknown = _mentions(folders[tables], "casting").keys() - known
     pairs = [pair for pair in product(unknown, known) if one_edit_apart(*pair)]
     candidates = Counter(staged for staged, _ in pairs)
     expected = [(staged, stored, candidates[staged]) for staged, stored in pairs]
-    assert_rows(queries.match_misspelled_actors(spark, folders[tables]), expected)
+    assert_same_rows(rows_of(queries.match_misspelled_actors, tables), expected)
 
 
-def test_director_spelling_clusters(spark, folders, tables):
+def test_director_spelling_clusters(rows_of, folders, tables):
     mentions = _mentions(folders[tables], "directors")
 
     def linked(name: str) -> list[str]:
@@ -38,4 +41,4 @@ def test_director_spelling_clusters(spark, folders, tables):
     for cluster in components_of(mentions, linked):
         usual = min(cluster, key=lambda name: (-mentions[name], name))
         expected += [(name, mentions[name], usual, len(cluster)) for name in cluster]
-    assert_rows(queries.cluster_director_spellings(spark, folders[tables]), expected)
+    assert_same_rows(rows_of(queries.cluster_director_spellings, tables), expected)

@@ -14,6 +14,13 @@ from showloom.models import gaps, queries, themes
 from showloom.staging.titles import newest_documents
 from tests.support import assert_rows, document, fetch, frame, grouped
 
+RUNS = {
+    queries.cluster_titles_by_theme: ["small", "odd", "empty"],
+    queries.predict_content_rating: ["large"],
+    queries.predict_country: ["large"],
+    queries.predict_movie_minutes: ["large"],
+    queries.suggest_genres: ["large"],
+}
 PREDICTORS = [
     gaps.predict_ratings,
     gaps.predict_minutes,
@@ -22,29 +29,28 @@ PREDICTORS = [
 ]
 
 
-def _train_and_test(result):
-    rows = result.collect()
+def _train_and_test(rows):
     train, test = ([row for row in rows if row.split_name == name] for name in ("train", "test"))
     assert len(test) >= 500
     return train, test
 
 
 @pytest.mark.parametrize("query", [queries.predict_content_rating, queries.predict_country])
-def test_classifiers_beat_the_commonest_label(spark, folders, query):
-    train, test = _train_and_test(query(spark, folders["large"]))
+def test_classifiers_beat_the_commonest_label(rows_of, query):
+    train, test = _train_and_test(rows_of(query, "large"))
     ((commonest, _),) = Counter(row[1] for row in train).most_common(1)
     accuracy = mean(row[1] == row[3] for row in test)
     assert accuracy >= mean(row[1] == commonest for row in test) + 0.2
 
 
-def test_minutes_beat_the_mean(spark, folders):
-    train, test = _train_and_test(queries.predict_movie_minutes(spark, folders["large"]))
+def test_minutes_beat_the_mean(rows_of):
+    train, test = _train_and_test(rows_of(queries.predict_movie_minutes, "large"))
     usual = mean(row.minutes for row in train)
     error = mean(abs(row.minutes - row.predicted_minutes) for row in test)
     assert error <= 0.85 * mean(abs(row.minutes - usual) for row in test)
 
 
-def test_genres_beat_the_three_commonest(spark, folders):
+def test_genres_beat_the_three_commonest(rows_of, folders):
     listings = fetch(
         folders["large"],
         """SELECT show_id, name FROM document_items WHERE dimension = 'genres' AND raw_id IN (
@@ -52,7 +58,7 @@ def test_genres_beat_the_three_commonest(spark, folders):
                GROUP BY trim(show_id, ' '))""",
     )
     genres = grouped(listings)
-    train, test = _train_and_test(queries.suggest_genres(spark, folders["large"]))
+    train, test = _train_and_test(rows_of(queries.suggest_genres, "large"))
     commonest = dict(Counter(name for row in train for name in genres[row.show_id]).most_common(3))
     hits = mean(not genres[row.show_id].isdisjoint(row.suggested_genres) for row in test)
     assert hits >= mean(not genres[row.show_id].isdisjoint(commonest) for row in test) + 0.2
@@ -97,8 +103,9 @@ def test_themes_follow_planted_vocabularies(spark):
     assert mean(row.theme.startswith(row.show_id[:3]) for row in found) > 0.95
 
 
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_every_title_gets_one_theme(spark, folders, tables):
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_every_title_gets_one_theme(rows_of, folders, tables):
     ids = fetch(folders[tables], "SELECT DISTINCT trim(show_id, ' ') FROM documents")
-    themed = queries.cluster_titles_by_theme(spark, folders[tables]).dropna()
-    assert_rows(themed.select("show_id"), [row for row in ids if row != (None,)])
+    themed = rows_of(queries.cluster_titles_by_theme, tables)
+    assert sorted(row[:1] for row in themed) == sorted(row for row in ids if row != (None,))
+    assert all(None not in row for row in themed)

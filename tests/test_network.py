@@ -11,6 +11,7 @@ from showloom.network import queries, reach
 from showloom.network.suggestions import suggest_actors
 from tests.support import (
     assert_rows,
+    assert_same_rows,
     components_of,
     fetch,
     frame,
@@ -20,6 +21,14 @@ from tests.support import (
     write_tables,
 )
 
+RUNS = {
+    queries.suggest_actors_for_directors: ["odd", "empty"],
+    queries.costar_communities: ["small", "empty"],
+    queries.actor_influence: ["small", "odd", "empty"],
+    queries.costar_components: ["small", "odd", "empty"],
+    queries.costar_distance: ["small", "odd", "empty"],
+}
+
 on_several_tables = pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 
 
@@ -53,17 +62,17 @@ class Network:
 
 
 @on_several_tables
-def test_components(spark, folders, tables):
+def test_components(rows_of, folders, tables):
     network = Network(fetch(folders[tables], "FROM credits"))
     groups = components_of(network.shows, network.costars)
     expected = [(actor, min(group), len(group)) for group in groups for actor in group]
-    assert_rows(queries.costar_components(spark, folders[tables]), expected)
+    assert_same_rows(rows_of(queries.costar_components, tables), expected)
 
 
 @on_several_tables
-def test_distances(spark, folders, tables):
+def test_distances(rows_of, folders, tables):
     expected = Network(fetch(folders[tables], "FROM credits")).distances()
-    assert_rows(queries.costar_distance(spark, folders[tables]), expected)
+    assert_same_rows(rows_of(queries.costar_distance, tables), expected)
 
 
 @pytest.mark.parametrize(("links", "max_tail"), [(6, 0), (8, 10), (2000, 10_000)])
@@ -74,10 +83,10 @@ def test_a_chain_is_followed_to_its_end_by_the_cluster_or_one_task(spark, links,
     assert_rows(found, Network(credits).distances())
 
 
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_influence(spark, folders, tables):
+@on_several_tables
+def test_influence(rows_of, folders, tables):
     expected = Network(fetch(folders[tables], "FROM credits")).influence(20)
-    assert_rows(queries.actor_influence(spark, folders[tables]), expected)
+    assert_same_rows(rows_of(queries.actor_influence, tables), expected)
 
 
 def test_influence_with_a_hot_actor_and_a_hot_show(spark):
@@ -121,9 +130,9 @@ def test_communities_recover_planted_troupes_however_rows_are_split(spark, tmp_p
 
 
 @pytest.mark.parametrize("tables", ["small", "empty"])
-def test_communities_place_every_actor_once_within_their_component(spark, folders, tables):
+def test_communities_place_every_actor_once_within_their_component(rows_of, folders, tables):
     network = Network(fetch(folders[tables], "FROM credits"))
-    found = queries.costar_communities(spark, folders[tables]).collect()
+    found = rows_of(queries.costar_communities, tables)
     assert sorted(row.actor_id for row in found) == sorted(network.shows)
     communities = grouped((row.community_id, row.actor_id) for row in found)
     assert all(row.community_size == len(communities[row.community_id]) for row in found)
@@ -152,10 +161,10 @@ def test_suggestions_find_the_casts_of_held_out_shows(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_every_director_gets_all_the_new_actors_that_fit_the_list(spark, folders, tables):
+def test_every_director_gets_all_the_new_actors_that_fit_the_list(rows_of, folders, tables):
     network = Network(fetch(folders[tables], "FROM credits"))
     directed = fetch(folders[tables], "SELECT director_id, show_id FROM rt_show_directors")
-    rows = queries.suggest_actors_for_directors(spark, folders[tables]).collect()
+    rows = rows_of(queries.suggest_actors_for_directors, tables)
     lists = grouped((row.director_id, (row.place, row.actor_id)) for row in rows)
     for director, shows in grouped(pair for pair in directed if pair[0] is not None).items():
         new = {actor for actor, own in network.shows.items() if not own & shows}
