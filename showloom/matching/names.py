@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showloom.functions.text import fold_case_and_spacing, strip_accents
 from showloom.operators.edit_distance import one_edit_links, one_edit_pairs
 from showloom.operators.graphs import with_components
-from showloom.operators.joins import not_matching, with_group_totals
+from showloom.operators.joins import new_keys, with_group_totals
 from showloom.sources.scratch import materialize
 
 
@@ -51,6 +51,6 @@ def likely_typos(staged: DataFrame, known: DataFrame) -> DataFrame:
     Both frames have one column, of names.
     """
     known = known.toDF("name").distinct()
-    unknown = materialize(not_matching(staged.toDF("name").distinct(), known, "name"), "unknown")
+    unknown = materialize(new_keys(staged.toDF("name"), known, "name"), "unknown")
     pairs = materialize(one_edit_pairs(unknown, known).toDF("staged_name", "known_name"), "typos")
     return with_group_totals(pairs, "staged_name", candidates=F.count("*"))

@@ -66,6 +66,14 @@ def not_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> Da
     return skew_join(df, other.select(on).distinct(), on, "left_anti").select(df.columns)
 
 
+def new_keys(df: DataFrame, known: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The distinct keys that ``known`` lacks.
+
+    Once both sides are distinct no key is hot, so this join does share their shuffles.
+    """
+    return df.select(on).distinct().join(known.select(on).distinct(), _as_list(on), "left_anti")
+
+
 def flag_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column that says whether their key occurs in ``other``."""
     known = other.select(on).distinct().withColumn(flag, F.lit(True))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from showloom.functions.lists import list_items
 from showloom.model import CASTING, SHOW_COLUMNS, VERSION_ORDER, Tables
 from showloom.operators.frames import union_all
-from showloom.operators.joins import matching, skew_join
+from showloom.operators.joins import skew_join
 from showloom.operators.ranking import latest_per_key
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft
 from showloom.staging.titles import current_titles
 from showloom.streaming.job import StreamJob, as_is
-from showloom.warehouse.dimensions import new_members, next_key_numbers
+from showloom.warehouse.dimensions import new_members
 from showloom.warehouse.stacked import members_of
 
 
@@ -45,7 +45,7 @@ def _links_of_newest_versions(links: DataFrame) -> DataFrame:
 class MaintainCasting(StreamJob):
     """The dimension ``casting`` and its bridge, with keys that never change once given.
 
-    The dimension only grows, by numbering each batch's new names after its highest key. Links
+    The dimension only grows, by numbering each batch's new names on from the last key. Links
     carry the version that they came from, and only those of a title's newest version count. A
     version without a cast leaves one link without an actor, to supersede the older links.
     """
@@ -55,14 +55,16 @@ class MaintainCasting(StreamJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         actor = F.explode_outer(list_items(F.col("cast_list"))).alias("actor")
         roles = materialize(current_titles(batch).select("show_id", *VERSION_ORDER, actor), "roles")
-        unknown, keyed, first_numbers = roles.select("actor").dropna().distinct(), [], {}
+        names, keyed = roles.select("actor").dropna().distinct(), []
         if CASTING.table in draft:
             # The dimension is cut down to the batch's names, so a small batch does not shuffle it.
-            keyed = [matching(draft[CASTING.table], unknown, "actor")]
-            unknown = unknown.join(keyed[0], "actor", "left_anti")
-            first_numbers = next_key_numbers(draft, [CASTING.table])
-        names = unknown.select(F.lit(CASTING.table), "actor").toDF("dimension", "name")
-        added = members_of(new_members(names, first_numbers), CASTING)
+            known = materialize(draft[CASTING.table].join(names, "actor", "left_semi"), "known")
+            names, keyed = names.join(known, "actor", "left_anti"), [known]
+
+        keys_given = draft.notes.get("keys_given", 0)
+        unknown = names.select(F.lit(CASTING.table), "actor").toDF("dimension", "name")
+        added = members_of(new_members(unknown, {CASTING.table: keys_given}), CASTING)
+        draft.notes["keys_given"] = keys_given + added.count()
         links = skew_join(roles, union_all([*keyed, added]), "actor", "left").drop("actor")
         draft.append_all({CASTING.table: added, "link_versions": links})
 

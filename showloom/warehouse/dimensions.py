@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from showloom.functions.keys import key_number, padded_key
 from showloom.functions.lists import list_items
 from showloom.functions.literals import constant
-from showloom.model import DIMENSIONS, Dimension, Tables
+from showloom.model import BRIDGE_TABLES, DIMENSION_TABLES, DIMENSIONS, Dimension, Tables
 from showloom.operators.joins import skew_join
 from showloom.operators.ordered import dense_numbers
 from showloom.staging.titles import listed_names
@@ -39,13 +39,13 @@ def members_in(titles: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS)
     return new_members(listed_names(titles, dimensions=dimensions).distinct())
 
 
-def next_key_numbers(tables: Tables, names: Iterable[str]) -> dict[str, int]:
-    """Per dimension, the number after the highest that a key in the named tables has.
+def next_key_numbers(tables: Tables) -> dict[str, int]:
+    """Per dimension, the number after the highest that one of its keys has.
 
-    Name a bridge along with its dimension: a new member that took the id of an orphaned link
-    would inherit that link.
+    The bridges count too: a new member that took the id of an orphaned link would inherit it.
     """
-    per_dimension = all_keys(tables, names).groupBy(dimension_of_table())
+    keys = all_keys(tables, [*DIMENSION_TABLES, *BRIDGE_TABLES])
+    per_dimension = keys.groupBy(dimension_of_table())
     highest = per_dimension.agg(F.max(key_number(F.col("member_id")))).collect()
     return {dimension: int(number) + 1 for dimension, number in highest if number is not None}
 

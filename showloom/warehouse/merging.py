@@ -9,18 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import names_where
-from showloom.model import (
-    BRIDGE_TABLES,
-    DIMENSION_TABLES,
-    DIMENSIONS,
-    LIST_FIELDS,
-    SHOW_COLUMNS,
-    TITLE_FIELDS,
-    Dimension,
-    Tables,
-)
+from showloom.model import DIMENSIONS, LIST_FIELDS, SHOW_COLUMNS, TITLE_FIELDS, Dimension, Tables
 from showloom.operators.frames import union_all
-from showloom.operators.joins import not_matching, skew_join, with_group_totals
+from showloom.operators.joins import new_keys, skew_join, with_group_totals
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft, Release, Store
 from showloom.staging.titles import listed_names
@@ -99,9 +90,8 @@ def shows_with_outcomes(merged: Tables) -> DataFrame:
 
 def _key_unknown_names(names: DataFrame, known: DataFrame, tables: Tables) -> DataFrame:
     """Stacked members for the names that are not ``known``, with ids that no table uses yet."""
-    name = ["dimension", "name"]
-    first_numbers = next_key_numbers(tables, [*DIMENSION_TABLES, *BRIDGE_TABLES])
-    return new_members(not_matching(names.select(name).distinct(), known, name), first_numbers)
+    unknown = new_keys(names, known, ["dimension", "name"])
+    return new_members(unknown, next_key_numbers(tables))
 
 
 def _extended_dimensions(tables: Tables, added: DataFrame) -> dict[str, DataFrame]:
@@ -125,7 +115,7 @@ def key_assignments(before: Tables, after: Tables) -> DataFrame:
 
 
 def _in_dimension(stacked: DataFrame, dim: Dimension) -> DataFrame:
-    return stacked.where(F.col("dimension") == dim.table)
+    return stacked.where(F.col("dimension") == dim.table).drop("dimension")
 
 
 def _compared_links(titles: DataFrame, tables: Tables, members: DataFrame) -> DataFrame:
@@ -138,7 +128,7 @@ def _compared_links(titles: DataFrame, tables: Tables, members: DataFrame) -> Da
             tables[dim.bridge].withColumnRenamed(dim.id_column, "member_id"),
             _in_dimension(members, dim),
             "member_id",
-        )
+        ).withColumn("dimension", F.lit(dim.table))
         for dim in DIMENSIONS
     )
     stored = skew_join(resolved, titles.select("show_id"), "show_id", "left_semi")
@@ -164,11 +154,11 @@ def _write_links(titles: DataFrame, tables: Tables, draft: Draft) -> None:
     linkable = members.where("names = 1")
     unlinked = links.where("listed AND member_id IS NULL").drop("member_id")
     added = _key_unknown_names(unlinked, linkable, tables)
+    smallest = linkable.groupBy("dimension", "name").agg(F.min("member_id").alias("member_id"))
+    ids = union_all([smallest, added])
 
     def renewed_bridge(dim: Dimension) -> DataFrame:
-        candidates = _in_dimension(union_all([linkable, added]), dim)
-        usual_ids = candidates.groupBy("name").agg(F.min("member_id").alias("member_id"))
-        made = skew_join(_in_dimension(unlinked, dim), usual_ids, "name", "left")
+        made = skew_join(_in_dimension(unlinked, dim), _in_dimension(ids, dim), "name", "left")
         kept = _in_dimension(links, dim).where("listed AND member_id IS NOT NULL")
         renewed = union_all([kept, made]).selectExpr("show_id", f"member_id AS {dim.id_column}")
         return union_all([renewed, _of_other_shows(tables[dim.bridge], titles)])

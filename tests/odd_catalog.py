@@ -13,7 +13,7 @@ from showloom.functions.missing import NAN_MARKERS
 from showloom.model import DIMENSIONS, PARENT_KEYS, TITLE_FIELDS
 from showloom.plans.ingest import HEADER_LINE
 
-SHOW_IDS = [*(f"s{number}" for number in range(40)), "S1", "", "#1"]
+SHOW_IDS = [*(f"s{number}" for number in range(70)), "S1", "", "#1"]
 MEMBER_IDS = [*(f"dt{number:03d}" for number in range(14)), "dt7", "dt" + "9" * 22, "x", ""]
 
 # The last two sort differently by code point than by UTF-16 unit.
@@ -65,7 +65,7 @@ def _title(draw: random.Random) -> dict[str, object]:
 
 def _documents(draw: random.Random) -> list[dict[str, object]]:
     documents = []
-    for _ in range(160):
+    for _ in range(320):
         fields = _title(draw)
         for field in draw.sample(TITLE_FIELDS, draw.choice([0, 0, 0, 1, 3])):
             fields[field] = None if field == "release_year" else draw.choice([None, *NAN_MARKERS])
@@ -112,7 +112,7 @@ def odd_catalog() -> dict[str, list]:
     shows = [
         {field: draw.choice([*values, None]) for field, values in VALUES.items()}
         | {"show_id": draw.choice(SHOW_IDS), "date_added": draw.choice([*DATES, None])}
-        for _ in range(45)
+        for _ in range(130)
     ]
     tables = {"shows": shows + shows[:5]}
     for dim in DIMENSIONS:
@@ -122,7 +122,7 @@ def odd_catalog() -> dict[str, list]:
         tables[dim.table] = members + members[3:6]
         tables[dim.bridge] = [
             (draw.choice(SHOW_IDS), draw.choice([*MEMBER_IDS, None]))
-            for _ in range(150 if dim.table == "casting" else 70)
+            for _ in range(240 if dim.table == "casting" else 130)
         ]
     return tables | {
         "raw_titles": _documents(draw),

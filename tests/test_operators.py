@@ -110,6 +110,7 @@ def test_null_keys_match_nothing(spark):
     other = frame(spark, "k string", [("a",), ("a",), (None,)])
     assert_rows(joins.matching(df, other, "k"), [(1, "a")])
     assert_rows(joins.not_matching(df, other, "k"), [(2, "b"), (3, None)])
+    assert_rows(joins.new_keys(df.union(df), other, "k"), [("b",), (None,)])
     flagged = joins.flag_matching(df, other, "k", "known")
     assert_rows(flagged, [(1, "a", True), (2, "b", False), (3, None, False)])
 

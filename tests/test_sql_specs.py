@@ -9,7 +9,7 @@ import pytest
 
 from showloom.query_index import all_queries
 from showloom.sql_specs import sql_spec
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, connect
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_spec(query)}
 
@@ -22,7 +22,8 @@ pytestmark = pytest.mark.filterwarnings(
 @pytest.fixture(scope="module")
 def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, started side by side: one query on so few rows fills no machine."""
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
@@ -37,3 +38,9 @@ def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Futur
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_the_awkward_catalogue_gives_every_query_something_to_return(folders):
+    with connect(folders["odd"]) as connection:
+        for name, query in QUERIES.items():
+            assert connection.sql(sql_spec(query)).fetchone(), name
