@@ -43,4 +43,4 @@ def test_query_matches_its_sql(comparisons, name, tables):
 def test_the_awkward_catalogue_gives_every_query_something_to_return(folders):
     with connect(folders["odd"]) as connection:
         for name, query in QUERIES.items():
-            assert connection.sql(sql_spec(query)).fetchone(), name
+            assert connection.sql(sql_spec(query)).fetchall(), name
