@@ -30,22 +30,26 @@ def _write_missing(
     titles: DataFrame, draft: Draft, missing: Collection[str], after_each: Callable[[], None]
 ) -> None:
     """Write the named tables. A bridge follows its dimension and takes the keys saved there."""
-    unkeyed = [dim for dim in DIMENSIONS if dim.table in missing]
-    members = members_in(titles, unkeyed) if unkeyed else None
 
     def write(name: str, build: Callable[[], DataFrame]) -> None:
         if name in missing:
             draft.write(name, build())
             after_each()
 
-    def write_branch(dim: Dimension | None) -> None:
-        if dim is None:
-            write("shows", lambda: titles.select(*SHOW_COLUMNS))
-        else:
+    def write_shows() -> None:
+        write("shows", lambda: titles.select(*SHOW_COLUMNS))
+
+    def write_lists() -> None:
+        unkeyed = [dim for dim in DIMENSIONS if dim.table in missing]
+        members = members_in(titles, unkeyed) if unkeyed else None
+
+        def write_list(dim: Dimension) -> None:
             write(dim.table, lambda: members_of(members, dim))
             write(dim.bridge, lambda: bridge_of(titles, draft[dim.table], dim))
 
-    run_side_by_side(draft.spark, write_branch, [None, *DIMENSIONS])
+        run_side_by_side(draft.spark, write_list, DIMENSIONS)
+
+    run_side_by_side(draft.spark, lambda step: step(), [write_shows, write_lists])
 
 
 def read_current_titles(spark: SparkSession, source: Source) -> DataFrame:
