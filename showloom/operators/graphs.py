@@ -62,6 +62,12 @@ def _draw(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """The same edges without repeats or loops."""
+    ends = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
+    return ends.toDF("a", "b").distinct()
+
+
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Edges that connect the same nodes, without repeats, loops or detours within a task.
 
@@ -88,8 +94,8 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["a", "b"])
 
-    simple = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    drawn = simple.distinct().withColumns({"a_draw": _draw("a", seed), "b_draw": _draw("b", seed)})
+    simple = _simple(edges)
+    drawn = simple.withColumns({"a_draw": _draw("a", seed), "b_draw": _draw("b", seed)})
     return drawn.mapInArrow(connect, simple.schema)
 
 
@@ -100,21 +106,28 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def with_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+def with_components(
+    nodes: DataFrame, column: str, edges: DataFrame, jvm_only: bool = False
+) -> DataFrame:
     """Add ``component``, a label shared by all nodes that the edges (``a``, ``b``) connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a
     pseudo-randomly chosen neighbour, which shrinks the graph by a constant factor per pass in
     expectation. The passes are therefore logarithmic in the number of nodes, even on long chains.
-    Which node of a component becomes its label is arbitrary.
+    Which node of a component becomes its label is arbitrary. ``jvm_only`` does without the
+    shortcuts that Python finds within each task, at the price of more passes.
     """
     contractions: list[DataFrame] = []
-    edges, remaining = materialize_counting(_as_stars(edges, seed=0), "edges")
+
+    def saved(edges: DataFrame) -> tuple[DataFrame, int]:
+        fewer = _simple(edges) if jvm_only else _as_stars(edges, seed=len(contractions))
+        return materialize_counting(fewer, "edges")
+
+    edges, remaining = saved(edges)
     while remaining:
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
-        contracted = relabel(relabel(edges, "a", leaders), "b", leaders)
-        edges, remaining = materialize_counting(_as_stars(contracted, len(contractions)), "edges")
+        edges, remaining = saved(relabel(relabel(edges, "a", leaders), "b", leaders))
 
     # Composed from the smallest graph outwards, so that each one is joined only once.
     levels = [nodes.withColumn("component", F.col(column)), *contractions]

@@ -65,6 +65,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _create_folder(spark: SparkSession, parent: str):
     file_system, path = _resolve(spark, f"{parent.rstrip('/')}/showloom-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
