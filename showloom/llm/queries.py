@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.llm import recipe
+from showloom.llm.chosen_path import Search
+from showloom.llm.class_model import score_documents
+from showloom.llm.near_duplicates import find_near_duplicates
 from showloom.llm.quality import MEASURES, judge_quality
-from showloom.llm.rows import text_of
+from showloom.llm.rows import fold_of, text_of
 from showloom.llm.sharding import assign_shards, even_topology, shard_of
 from showloom.llm.tables import read_table
 
@@ -39,6 +42,28 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a class trigram model of four fifths of the corpus."""
+    held_out = fold_of("doc_id", recipe.FOLDS).eqNullSafe(recipe.SCORING_TEST_FOLD)
+    scored = score_documents(read_table(spark, sf_dir, "documents"), training=~held_out)
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component among those that share 85% of their five-word shingles."""
+    grouped = find_near_duplicates(read_table(spark, sf_dir, "documents"), Search(threshold=0.85))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return grouped.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = recipe.toxicity_held_out().alias("held_out")
+    return recipe.with_toxicity(documents, labels).select("doc_id", held_out, "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, what it loses to repeated lines, and whether it stays."""
     judged = judge_quality(read_table(spark, sf_dir, "documents"))

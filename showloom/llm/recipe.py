@@ -5,17 +5,30 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.llm.bpe import encode_texts
 from showloom.llm.mixing import plan_mix, repeating_weights
+from showloom.llm.rows import fold_of
+from showloom.llm.toxicity import fit_toxicity, score_toxicity
 
+FOLDS, TOXICITY_TEST_FOLD, SCORING_TEST_FOLD = 5, 0, 1
 SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
 
 
+def toxicity_held_out() -> Column:
+    """Whether a document's toxicity label is kept back for testing."""
+    return fold_of("doc_id", FOLDS).eqNullSafe(TOXICITY_TEST_FOLD)
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with the scores of a model that has not seen the held-out labels."""
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~toxicity_held_out())))
+
+
 def planned_mix(docs: DataFrame) -> DataFrame:
     """The documents with their places in a mix half as large again as the corpus."""
     weights = repeating_weights(docs, SOURCE_WEIGHTS)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 COLUMNS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -15,3 +20,19 @@ COLUMNS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The known columns of one of the corpus tables."""
     return spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def sparing_extra_columns(stage: Stage) -> Stage:
+    """Make a pipeline stage return just the columns that it was given.
+
+    Columns that are not those of ``documents`` go through it under other names, so that they keep
+    their values even if they are called like an operator's results.
+    """
+    known = {declared.split()[0] for declared in COLUMNS["documents"].split(",")}
+
+    @wraps(stage)
+    def spare(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in known else f"extra_{n}" for n, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(names).toDF(*docs.columns)
+
+    return spare
