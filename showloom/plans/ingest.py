@@ -19,7 +19,6 @@ from showloom.operators.constraints import SchemaMismatch
 from showloom.operators.joins import skew_join
 from showloom.operators.ordered import dense_numbers
 from showloom.sources.csv_files import POSITIONS_PER_FILE, read_record_texts
-from showloom.sources.scratch import materialize
 from showloom.sources.store import Store
 from showloom.staging.titles import current_titles
 
@@ -33,7 +32,6 @@ QUARANTINED = "quarantined"
 SKIPPED = "skipped"
 
 HEADER_LINE = ",".join(SOURCE_NAMES.get(field, field) for field in TITLE_FIELDS)
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 class NothingToLoad(UserWarning):
@@ -43,14 +41,10 @@ class NothingToLoad(UserWarning):
 def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV files as ``csv_records``, with ids that rise by file name and position.
 
-    A file that does not start with the source's header stops the job. Each file has to be read by
-    a single task, so the records are saved in a table that any number of tasks can then parse.
+    A file that does not start with the source's header stops the job.
     """
     text, position = F.col("record_text"), F.col("position")
-    unmarked = F.when(text == _BYTE_ORDER_MARK + HEADER_LINE, HEADER_LINE).otherwise(text)
-    texts = read_record_texts(spark, folder).withColumn("record_text", unmarked)
-    records = materialize(texts, "records")
-
+    records = read_record_texts(spark, folder, len(TITLE_FIELDS))
     first_header = F.min(F.when(text == HEADER_LINE, position))
     files = records.groupBy("file_name").agg(first_header.eqNullSafe(F.min(position)).alias("fits"))
     files = dense_numbers(files, ["file_name"], "rank")

@@ -8,21 +8,28 @@ empty text a quoted one.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from showloom.operators.frames import union_all
+from showloom.operators.joins import matching, not_matching
+from showloom.sources.csv_lines import PIECES, assemble_loose, assemble_splits
+from showloom.sources.scratch import materialize_counting
+
 LINE_END = "\n"
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file with line breaks inside fields cannot be split, so its size bounds a reading task.
 MAX_RECORDS_PER_FILE = 500_000
 
-# The part of Spark's increasing row ids that counts the rows of one task.
-POSITIONS_PER_FILE = 2**33
+# A record's position is at most its offset in bytes, so this allows for files of 512 GiB.
+POSITIONS_PER_FILE = 2**39
 
-_TOO_MANY_FIELDS = 251
+_FILE = "_metadata.file_path"
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -39,10 +46,12 @@ def write_csv(df: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def _line_end_of(spark: SparkSession, folder: str | list[str]) -> str:
-    """How the lines of a folder's files end, CRLF or LF, going by the first header."""
-    header = spark.read.text(folder, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _crlf_files(spark: SparkSession, folder: str | list[str]) -> list[str]:
+    """The files whose header ends in CRLF. Only the first split of each file is read."""
+    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
+    ends = lines.select(_FILE, F.col("value").endswith("\r"), F.monotonically_increasing_id())
+    headers = ends.toDF("file", "crlf", "line").groupBy("file").agg(F.min_by("crlf", "line"))
+    return [row.file for row in headers.toDF("file", "crlf").where("crlf").collect()]
 
 
 def read_csv(
@@ -50,32 +59,46 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files against a schema. A header or a record that does not fit it stops the job.
 
-    Unless it is given, the line end is taken from the first header. Spark's own detection would
-    rewrite the line breaks inside quoted fields.
+    Unless one is given for all, each file's line end is taken from its header. Spark's own
+    detection would rewrite the line breaks inside quoted fields.
     """
-    line_end = line_end or _line_end_of(spark, folder)
-    # Spark hands unquoted empty fields over as ``nullValue``; quoted ones stay empty text as long
-    # as that is something else. A random token cannot be mistaken for a value.
-    options = {**DIALECT, "nullValue": uuid.uuid4().hex, "lineSep": line_end}
-    reader = spark.read.options(**options, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
+
+    def read(line_end: str) -> DataFrame:
+        # Spark hands unquoted empty fields over as ``nullValue``; quoted ones stay empty text as
+        # long as that is something else. A random token cannot be mistaken for a value.
+        options = {**DIALECT, "nullValue": uuid.uuid4().hex, "lineSep": line_end}
+        reader = spark.read.options(**options, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return reader.schema(schema).csv(folder)
+
+    if line_end or not (crlf_files := _crlf_files(spark, folder)):
+        return read(line_end or LINE_END)
+    is_crlf = F.col(_FILE).isin(crlf_files)
+    return read("\r\n").where(is_crlf).union(read(LINE_END).where(~is_crlf))
 
 
-def read_record_texts(spark: SparkSession, folder: str) -> DataFrame:
+def read_record_texts(spark: SparkSession, folder: str, fields: int) -> DataFrame:
     """The unparsed ``record_text`` of every record in a folder of CSV files, headers included.
 
     Each comes with its ``file_name`` and a ``position`` that rises within the file. Lines may end
-    in LF or CRLF. Spark's reader finds where records end, but only hands over the text of those
-    that do not fit its schema. So it is given a schema that is wider than any record should be.
+    in LF or CRLF, and empty ones between records are skipped. Several lines make one record only
+    if their quotes match and they hold this many ``fields``; otherwise each is a record.
     """
-    columns = ", ".join(f"field{index} string" for index in range(_TOO_MANY_FIELDS))
-    options = DIALECT | {"header": False, "lineSep": LINE_END, "multiLine": True}
-    reader = spark.read.options(**options, columnNameOfCorruptRecord="unparsed")
-    records = reader.schema(f"{columns}, unparsed string").csv(folder)
-    text = F.coalesce("unparsed", "field0", F.lit(","))
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.monotonically_increasing_id() % POSITIONS_PER_FILE).alias("position"),
-        without_cr.alias("record_text"),
+    lines = spark.read.text(folder, lineSep="\n").select(
+        _FILE, "_metadata.file_block_start", F.make_valid_utf8("value").alias("line")
     )
+    columns = from_arrow_schema(PIECES)
+    pieces = lines.mapInArrow(partial(assemble_splits, fields=fields), columns)
+    in_doubt = F.col("loose") & F.col("text").contains('"')
+    records, any_doubt = materialize_counting(pieces, "records", in_doubt)
+    if any_doubt:
+        loose, doubtful = records.where("loose"), records.where(in_doubt)
+        in_order = matching(loose, doubtful, "file_name").repartition("file_name")
+        in_order = in_order.sortWithinPartitions("file_name", "position", "text")
+        joined = in_order.mapInArrow(partial(assemble_loose, fields=fields), columns)
+        unquoted = not_matching(loose, doubtful, "file_name")
+        records = union_all([records.where("NOT loose"), joined, unquoted])
+
+    text = F.col("text")
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.select("file_name", "position", without_cr.alias("record_text"))
+    return records.where("record_text != ''")

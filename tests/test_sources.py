@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -35,24 +36,34 @@ def test_csv_reads_back_exactly(spark, tmp_path):
     assert_rows(read_csv(spark, folder, df.schema), ROWS)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_from_elsewhere_is_read_exactly(spark, tmp_path, line_end):
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n", "\n"]])
+def test_csv_from_elsewhere_is_read_exactly(spark, tmp_path, line_ends):
     def field(value):
         return "" if value is None else '"' + str(value).replace('"', '""') + '"'
 
     lines = ["a,day,n,b", *(",".join(map(field, row)) for row in ROWS)]
-    (tmp_path / "part.csv").write_bytes(line_end.join(lines).encode())
-    assert_rows(read_csv(spark, str(tmp_path), frame(spark, COLUMNS, []).schema), ROWS)
+    for part, line_end in enumerate(line_ends):
+        (tmp_path / f"part [{part}].csv").write_bytes(line_end.join(lines).encode())
+    found = read_csv(spark, str(tmp_path), frame(spark, COLUMNS, []).schema)
+    assert_rows(found, ROWS * len(line_ends))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_record_texts_are_exact_wherever_the_read_buffer_ends(spark, tmp_path, line_end):
-    records = [f'{"x" * width},"a\r\n""b"""{end}' for width in range(300) for end in ("", ", ")]
-    records.insert(0, "first,second")
-    (tmp_path / "part.csv").write_bytes(line_end.join(records).encode())
-    with changed_settings(spark, {"spark.sql.csv.parser.inputBufferSize": "128"}):
-        found = read_record_texts(spark, str(tmp_path)).orderBy("position").collect()
-    assert [row.record_text for row in found] == records
+@pytest.mark.parametrize("split_bytes", [1500, 1 << 20])
+def test_record_texts_are_exact_wherever_a_file_is_split(spark, tmp_path, line_end, split_bytes):
+    sound = ['x,"a\r\n""b"""', '"\n\n","\n"', '"p\n,q",r', '"s,t",u', "plain,row"]
+    damaged = ['a,b,"cut off', 'stray"quote,v', ",".join(["wide"] * 251)]
+    draw = random.Random(3)
+    files = {
+        "mixed": ["first,second", *draw.choices(sound * 20 + damaged, k=500), 'a,b,"cut last'],
+        "tall": ["first,second", 'x,"' + "line\n" * 1000 + '"', "last,row"],
+        "unquoted": [f"row,{number}" for number in range(600)],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(line_end.join(records).encode())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = read_record_texts(spark, str(tmp_path), fields=2)
+    assert [row.record_text for row in sorted(found.collect())] == sum(files.values(), [])
 
 
 def test_csv_files_suit_other_readers(spark, tmp_path):
