@@ -13,6 +13,9 @@ from showloom.staging.profiling import IN_MINUTES, IN_SEASONS
 # Unambiguous ways of writing a date, other than the source's own.
 OTHER_DATE_FORMATS = ("yyyy-MM-dd", "d MMMM yyyy")
 
+# The rating of a title whose own was overwritten by its length.
+UNRATED = "Unrated"
+
 _LOOSE_MINUTES = r"^([0-9]{1,4}(?:\.[0-9]{1,4})?) ?min\z"
 _DATE_BEFORE_WORDS = r"^([A-Za-z]+ [0-9]{1,2}, [0-9]{4}) "
 
@@ -41,7 +44,7 @@ def _mended_fields() -> dict[str, Column]:
     return {
         "show_type": _show_type(),
         "date_added": _date_added(),
-        "rating": F.when(~rating_is_length, F.col("rating")),
+        "rating": F.when(rating_is_length, UNRATED).otherwise(F.col("rating")),
         "duration": F.when(is_missing("duration") & rating_is_length, rating)
         .when(is_loose, F.concat(minutes.cast("string"), F.lit(" min")))
         .otherwise(F.col("duration")),
@@ -52,7 +55,8 @@ def mend(documents: DataFrame) -> DataFrame:
     """The documents with their mistyped values put right, to run before cleaning.
 
     Types get their proper case, dates the source's form, and minutes are rounded and spaced. A
-    length that stands in ``rating`` is cleared there, and fills ``duration`` if that is missing.
+    length that stands in ``rating`` gives way to ``UNRATED``, and fills ``duration`` if that is
+    missing. No field is emptied, so a complete document stays complete.
     """
     return documents.withColumns(_mended_fields())
 

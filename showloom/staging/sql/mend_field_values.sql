@@ -15,7 +15,7 @@ changes(raw_id, field_name, found, mended) AS (
     SELECT raw_id, 'date_added', date_added, strftime(meant, '%B %-d, %Y')
     FROM read WHERE added IS NULL AND year(meant) > 0
     UNION ALL
-    SELECT raw_id, 'rating', rating, NULL FROM read WHERE rating_is_length
+    SELECT raw_id, 'rating', rating, 'Unrated' FROM read WHERE rating_is_length
     UNION ALL
     SELECT raw_id, 'duration', duration, trim(rating, ' ')
     FROM read WHERE rating_is_length AND lacks_duration

@@ -50,6 +50,19 @@ def test_mending_lets_titles_survive_cleaning_and_is_done_in_one_go(spark):
     assert mending.mended_values(mended).isEmpty()
 
 
+def test_a_title_with_its_length_in_the_rating_survives_cleaning(spark):
+    rows = [document(1, rating="74 min", duration=None), document(2, rating="2 Seasons")]
+    cleaned = titles.clean_titles(mending.mend(frame(spark, "raw_titles", rows)))
+    expected = [("Unrated", "74 min"), ("Unrated", "95 min")]
+    assert_rows(cleaned.select("rating", "duration"), expected)
+
+
+def test_mending_makes_no_complete_document_incomplete(spark, folders):
+    for tables in ("odd", "medium"):
+        complete = TableFolder(spark, folders[tables])["raw_titles"].where(titles.is_complete())
+        assert mending.mend(complete).where(~titles.is_complete()).isEmpty()
+
+
 def test_history_of_a_title_that_is_cut_over_several_tasks(spark):
     def exported(raw_id):
         return datetime(2022, 1, 1) + timedelta(hours=raw_id // 2)
