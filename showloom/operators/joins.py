@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import prod
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.literals import quoted
-from showloom.operators.frames import count_copies
+from showloom.operators.frames import constant_rows, count_copies, union_all
 from showloom.session import shuffle_partitions
+from showloom.sources.scratch import materialize_measuring
 
 # A key with no more rows than this is never worth splitting over several tasks.
 MIN_HOT_ROWS = 10_000
@@ -90,6 +93,17 @@ def with_group_totals(df: DataFrame, keys: str | Sequence[str], **totals: Column
     return skew_join(df, per_group, keys)
 
 
+def _join_in_lanes(sides: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    """An inner join that shuffles each side once, and runs in all of the session's partitions.
+
+    Left to itself, Spark broadcasts small inputs or merges their partitions, however large the
+    output is. It does neither to a merge join over a stated number of partitions.
+    """
+    tasks = shuffle_partitions(sides[0].sparkSession)
+    dealt = (side.repartition(tasks, *keys).hint("merge") for side in sides)
+    return reduce(lambda joined, side: joined.join(side, keys), dealt).drop("_lane")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, on: str, size: str) -> DataFrame:
     """An inner join for keys that repeat on both sides, spread by the size of its output.
 
@@ -97,38 +111,69 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, size: str) -> DataF
     billions of rows. Both sides carry the key's row count in the column ``size``. The left rows
     of a large key are dealt into lanes, and its right rows are copied to each of them.
     """
-    most_lanes = shuffle_partitions(left.sparkSession)
+    most_lanes = LANES_PER_TASK * shuffle_partitions(left.sparkSession)
     lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(most_lanes))
     dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(size)
-    return skew_join(dealt, copied, [on, "_lane"]).drop("_lane")
+    return _join_in_lanes([dealt, copied], [on, "_lane"])
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: str, sizes: DataFrame) -> DataFrame:
-    """An inner join in which keys with more than a task's share of the output are salted.
+def _hot_grids(keys: Sequence[DataFrame], on: str) -> list[dict]:
+    """For each key with more than a task's share of the work, the ``_cuts`` of each side.
 
-    ``sizes`` estimates each key's ``left_rows`` and ``right_rows``; a wrong estimate costs time,
-    never rows. The larger side of a hot key is dealt into lanes and the smaller is copied to each.
-    There are fewer hot keys than shuffle partitions, so their list is broadcast.
+    There are fewer such keys than shuffle partitions.
     """
-    sizes = sizes.where(F.isnotnull(on))
-    output = F.col("left_rows").cast("double") * F.col("right_rows")
-    task_share = sizes.agg(F.sum(output)).scalar() / shuffle_partitions(left.sparkSession)
-    tasks = sizes.withColumn("_tasks", output / F.greatest(task_share, F.lit(MIN_HOT_ROWS)))
-    hot = tasks.where("_tasks > 1").selectExpr(
-        on, f"ceil(_tasks * {LANES_PER_TASK}) AS _lanes", "left_rows >= right_rows AS _deal_left"
+    tasks, sides = shuffle_partitions(keys[0].sparkSession), range(len(keys))
+    tagged = union_all(side.select(on, F.lit(n).alias("side")) for n, side in enumerate(keys))
+    counts = [F.count_if(F.col("side") == n).cast("double") for n in sides]
+    work = (prod(counts) + sum(counts)).alias("work")
+    sizes = tagged.where(F.isnotnull(on)).groupBy(on).agg(F.array(*counts).alias("rows"), work)
+    sizes, figures = materialize_measuring(sizes, "sizes", all=F.sum("work"), most=F.max("work"))
+    task_share = max((figures["all"] or 0) / tasks, MIN_HOT_ROWS)
+    if (figures["most"] or 0) <= task_share:
+        return []
+
+    grids = []
+    for key, rows, own_work in sizes.where(F.col("work") > task_share).collect():
+        cuts = [1] * len(rows)
+        while prod(cuts) < LANES_PER_TASK * own_work / task_share:
+            cuts[max(sides, key=lambda n: rows[n] / cuts[n])] *= 2
+        grids.append({on: key, "_cuts": cuts})
+    return grids
+
+
+def _on_grid(side: DataFrame, axis: int, on: str, grids: DataFrame) -> DataFrame:
+    """Each row in every ``_lane`` of its key's grid that lies in the row's cut of one axis."""
+
+    def cells(cuts: Column) -> Column:
+        return F.aggregate(cuts, F.lit(1), lambda product, count: product * count)
+
+    cuts, stride = F.col("_cuts")[axis], cells(F.slice("_cuts", 1, axis))
+    own_cut = F.pmod(F.hash(*side.columns), cuts)
+    lanes = F.transform(
+        F.sequence(F.lit(0), (cells(F.col("_cuts")) / cuts).cast("int") - 1),
+        lambda n: (n - n % stride) * cuts + own_cut * stride + n % stride,
     )
+    lane = F.explode(F.when(F.isnull("_cuts"), F.array(F.lit(0))).otherwise(lanes))
+    return side.join(F.broadcast(grids), on, "left").select(*side.columns, lane.alias("_lane"))
 
-    def in_lanes(side: DataFrame, is_left: bool) -> DataFrame:
-        count = F.coalesce("_lanes", F.lit(1))
-        own_lane = F.array(F.pmod(F.xxhash64(*side.columns), count))
-        lanes = F.when(F.col("_deal_left") == is_left, own_lane)
-        lane = F.explode(lanes.otherwise(F.sequence(F.lit(0), count - 1))).alias("_lane")
-        return side.join(F.broadcast(hot), on, "left").select(*side.columns, lane)
 
-    # As a broadcast join, this would get only as many tasks as one input has file splits.
-    laned = in_lanes(left, True).hint("merge")
-    return skew_join(laned, in_lanes(right, False), [on, "_lane"]).drop("_lane")
+def product_join(
+    sides: Sequence[DataFrame], on: str, estimates: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """An inner join of several tables that all repeat a key, shuffling each of them just once.
+
+    The keys are counted first, in the sides or in cheaper ``estimates`` of them; a wrong estimate
+    costs time, never rows. A hot key's product is cut into a grid with an axis for each side
+    (Afrati and Ullman, 2010), and each cell is a lane of its own. Other keys are left whole.
+    """
+    grids = _hot_grids(estimates or sides, on)
+    if not grids:
+        return _join_in_lanes(sides, [on])
+    columns = f"{quoted(on)}:{sides[0].schema[on].dataType.simpleString()},_cuts:array<int>"
+    hot = constant_rows(sides[0].sparkSession, columns, grids)
+    laned = [_on_grid(side, axis, on, hot) for axis, side in enumerate(sides)]
+    return _join_in_lanes(laned, [on, "_lane"])
 
 
 class KeySpread(NamedTuple):

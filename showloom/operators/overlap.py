@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 from showloom.operators.frames import union_all
 from showloom.operators.joins import ROWS_PER_LANE, fan_out_join, skew_join, with_group_totals
 from showloom.operators.ranking import top_per_group
-from showloom.sources.scratch import materialize
-
-# A member's hubs are held as the bits of one 64-bit number.
-MAX_HUBS = 64
+from showloom.sources.scratch import materialize, materialize_counting
 
 
 def _sized(memberships: DataFrame) -> DataFrame:
@@ -30,13 +27,9 @@ def _sized(memberships: DataFrame) -> DataFrame:
     return materialize(sized, "sized")
 
 
-def _hub_bit(hubs: Sequence) -> Column:
-    """The bit that stands for the row's group if it is a hub, else 0."""
-    if not hubs:
-        return F.lit(0)
-    position = F.array_position(F.lit(list(hubs)), F.col("group")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)
-    return F.when(position > 0, bit).otherwise(0)
+def _hubs_of(is_hub: Column) -> Column:
+    """The sorted array of a member's groups that are hubs, as an aggregate."""
+    return F.sort_array(F.collect_list(F.when(is_hub, F.col("group"))))
 
 
 @dataclass(frozen=True)
@@ -51,7 +44,11 @@ class _PairSearch:
     side: str | None = None
     lowest: Sequence[str] = ()
     highest: Sequence[str] = ()
-    hubs: Sequence = ()
+    hub_size: int | None = None
+
+    @property
+    def _is_hub(self) -> Column:
+        return F.lit(False) if self.hub_size is None else F.col("size") > self.hub_size
 
     @property
     def _identity(self) -> list[str]:
@@ -59,18 +56,14 @@ class _PairSearch:
 
     def _meetings(self) -> DataFrame:
         """One row per pair ``a``, ``b`` and group that is no hub and the largest of neither."""
-        members = with_group_totals(
-            self.sized,
-            self._identity,
-            groups=F.count("*"),
-            largest=F.max(F.struct("size", "group")),
-            hubs=F.bit_or(_hub_bit(self.hubs)),
-        )
-        present = members.where("size > 1 AND group != largest.group")
-        left = right = present.where(_hub_bit(self.hubs) == 0)
+        facts = {"groups": F.count("*"), "largest": F.max(F.struct("size", "group"))}
+        if self.hub_size is not None:
+            facts["hubs"] = _hubs_of(self._is_hub)
+        members = with_group_totals(self.sized, self._identity, **facts)
+        left = right = members.where("size > 1 AND group != largest.group").where(~self._is_hub)
         if self.side:
             left, right = left.where(F.col(self.side)), right.where(~F.col(self.side))
-        one = F.struct(*self._identity, "groups", "largest", "hubs")
+        one = F.struct(*self._identity, *facts)
         met = fan_out_join(
             left.select("group", "size", one.alias("a"), *self.lowest, *self.highest),
             right.select("group", "size", one.alias("b")),
@@ -82,12 +75,13 @@ class _PairSearch:
     def _candidates(self) -> DataFrame:
         """Each pair that met, the groups ``counted`` so far, and the membership still in doubt."""
         in_doubt = F.expr("IF(a.largest < b.largest, b, a)")
+        shared_hubs = "0" if self.hub_size is None else "size(array_intersect(a.hubs, b.hubs))"
         pair = [
             F.col("a.member").alias("a"),
             F.col("b.member").alias("b"),
             F.col("a.groups").alias("a_groups"),
             F.col("b.groups").alias("b_groups"),
-            F.expr("bit_count(a.hubs & b.hubs)").alias("shared_hubs"),
+            F.expr(shared_hubs).alias("shared_hubs"),
             *(in_doubt[column].alias(column) for column in self._identity),
             F.least("a.largest", "b.largest")["group"].alias("group"),
         ]
@@ -100,7 +94,7 @@ class _PairSearch:
     def pairs(self) -> DataFrame:
         """The candidates with their full count, once the group in doubt has been looked up."""
         membership, missed = [*self._identity, "group"], F.col("missed")
-        lookup = self.sized.where(_hub_bit(self.hubs) == 0).select(
+        lookup = self.sized.where(~self._is_hub).select(
             *membership, F.struct("size", *self.lowest, *self.highest).alias("missed")
         )
         shared = F.col("counted") + F.col("shared_hubs") + missed.isNotNull().cast("int")
@@ -139,33 +133,27 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "shared")
 
 
-def _hub_partners(sized: DataFrame, hubs: Sequence, places: int) -> DataFrame:
-    """Each member's best partners when only hubs are counted.
+def _hub_partners(members: DataFrame, places: int) -> DataFrame:
+    """The best partners of each member with its ``hubs``, when only hubs are counted.
 
     Members with the same hubs are interchangeable but for their names, so the search runs over
-    distinct sets of hubs, each represented by its first few members.
+    distinct sets of hubs. Each is a ``kind``, named after its first member.
     """
-    members = materialize(
-        sized.where(_hub_bit(hubs) != 0)
-        .groupBy("member")
-        .agg(F.bit_or(_hub_bit(hubs)).alias("hubs"))
-        .where(F.bit_count("hubs") >= 2),
-        "hub-sets",
-    )
-    hub_sets = members.select(F.col("hubs").alias("member")).distinct()
-    bits = hub_sets.withColumn("group", F.explode(F.lit(list(range(len(hubs))))))
+    members = materialize(with_group_totals(members, "hubs", kind=F.min("member")), "hub-sets")
+    kinds = members.where("member = kind")
     overlaps = union_all(
         [
-            _both_ways(repeated_pairs(bits.where(F.bit_get("member", "group") == 1))),
-            hub_sets.withColumns({"partner": F.col("member"), "shared": F.bit_count("member")}),
+            _both_ways(repeated_pairs(kinds.selectExpr("member", "explode(hubs) AS group"))),
+            kinds.selectExpr("member", "member AS partner", "size(hubs) AS shared"),
         ]
-    ).toDF("hubs", "partner_hubs", "shared")
-
-    # One place more than asked for, since a member can be among its own set's best partners.
-    first = top_per_group(members, ["hubs"], ["member"], places + 1).drop("place")
-    offers = skew_join(overlaps, first.toDF("partner", "partner_hubs"), "partner_hubs")
-    best = top_per_group(offers, ["hubs"], [F.desc("shared"), "partner"], places + 1)
-    partners = skew_join(members, best, "hubs").where(F.col("member") != F.col("partner"))
+    ).toDF("kind", "partner_kind", "shared")
+
+    # One place more than asked for, since a member can be among its own kind's best partners.
+    members = members.select("member", "kind")
+    first = top_per_group(members, ["kind"], ["member"], places + 1).drop("place")
+    offers = skew_join(overlaps, first.toDF("partner", "partner_kind"), "partner_kind")
+    best = top_per_group(offers, ["kind"], [F.desc("shared"), "partner"], places + 1)
+    partners = skew_join(members, best, "kind").where(F.col("member") != F.col("partner"))
     return partners.select("member", "partner", "shared")
 
 
@@ -174,16 +162,17 @@ def best_partners(memberships: DataFrame, places: int, hub_size: int = ROWS_PER_
 
     Partners share at least two groups, and ties in ``place`` go to the smaller partner. Two very
     large groups can have so many members in common that listing all their pairs is hopeless. So
-    the largest groups of over ``hub_size`` members, the hubs, are counted separately. Which groups
-    are hubs changes the cost, never the result.
+    all groups of over ``hub_size`` members, the hubs, are counted separately. Which groups are
+    hubs changes the cost, never the result.
     """
     sized = _sized(memberships)
-    large = sized.where(F.col("size") > hub_size).select("size", "group").distinct()
-    hubs = [row.group for row in large.orderBy(F.desc("size"), F.desc("group")).take(MAX_HUBS)]
-    partners = _both_ways(_PairSearch(sized, hubs=hubs).pairs())
-    if len(hubs) >= 2:
+    is_hub = F.col("size") > hub_size
+    hubs = sized.where(is_hub).groupBy("member").agg(_hubs_of(is_hub).alias("hubs"))
+    in_several, any_such = materialize_counting(hubs.where("size(hubs) >= 2"), "hub-sets")
+    partners = _both_ways(_PairSearch(sized, hub_size=hub_size).pairs())
+    if any_such:
         partners = (
-            union_all([partners, _hub_partners(sized, hubs, places)])
+            union_all([partners, _hub_partners(in_several, places)])
             .groupBy("member", "partner")
             .agg(F.max("shared").alias("shared"))
         )

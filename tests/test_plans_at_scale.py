@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from showloom import TableFolder
 from showloom.network import costars
-from showloom.operators import joins, ordered
+from showloom.operators import joins, ordered, overlap
 from showloom.reports import business, dashboard, people
 from showloom.session import changed_settings
 from showloom.staging.titles import current_titles
 from showloom.warehouse import integrity
-from tests.support import assert_rows, frame, many_tasks, plan_of
+from tests.support import assert_rows, many_tasks, plan_of, sound_warehouse, write_tables
 
 # Spark's thresholds for a skewed partition, scaled down to the size of a test.
 SMALL_SKEW = {
@@ -47,16 +48,27 @@ def test_group_totals_spread_a_hot_key_over_tasks(spark, one_hot_key):
         assert _largest_task_share(plain) > 0.3
 
 
-@pytest.mark.parametrize(("left_rows", "right_rows"), [(2000, 30), (30, 2000)])
-def test_a_key_with_a_large_output_is_spread_over_tasks(spark, left_rows, right_rows):
-    def side(rows, name):
-        return spark.range(-100, rows).selectExpr("least(id, 0) AS key", f"id AS {name}")
+def _rows_by_task(df) -> list[int]:
+    return [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]
 
-    sizes = frame(spark, "key long, left_rows int, right_rows int", [(0, left_rows, right_rows)])
-    with many_tasks(spark, 32):
-        joined = joins.spread_join(side(left_rows, "a"), side(right_rows, "b"), "key", sizes)
+
+@pytest.mark.parametrize("sizes", [(2000, 30), (30, 2000), (40, 50, 3, 20)])
+def test_a_key_with_a_large_product_is_spread_under_default_settings(spark, sizes):
+    sides = [
+        spark.range(-100, rows).selectExpr("least(id, 0) AS key", f"id AS side{n}")
+        for n, rows in enumerate(sizes)
+    ]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.product_join(sides, "key")
         assert _largest_task_share(joined) < 0.2
-        assert joined.count() == joined.distinct().count() == left_rows * right_rows + 100
+    assert joined.count() == joined.distinct().count() == math.prod(sizes) + 100
+
+
+def test_a_key_that_fans_out_is_spread_under_default_settings(spark):
+    left, right = (spark.range(3000).selectExpr("id DIV 3000 k", "3000 n", f"id {c}") for c in "ab")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        rows = _rows_by_task(joins.fan_out_join(left, right, "k", "n"))
+    assert sum(rows) == 3000**2 and max(rows) < sum(rows) / 4
 
 
 def test_numbering_spreads_a_hot_group_over_tasks(spark, one_hot_key):
@@ -82,6 +94,21 @@ def test_shows_that_share_two_narrators_are_not_paired_up(spark):
     assert costars.closest_shows(credits).count() == 5 * 100_000
 
 
+def test_any_number_of_busy_duos_gives_no_pairs_of_shows(spark, monkeypatch):
+    meetings = []
+
+    def counting(*arguments):
+        met = joins.fan_out_join(*arguments)
+        meetings.append(met.count())
+        return met
+
+    monkeypatch.setattr(overlap, "fan_out_join", counting)
+    duo = "explode(array('a' || id % 40, 'b' || id % 40)) AS actor_id"
+    credits = spark.range(40 * 2000).selectExpr("'s' || id AS show_id", duo)
+    assert costars.closest_shows(credits).where("shared_actors = 2").count() == 5 * 40 * 2000
+    assert sum(meetings) <= 40
+
+
 def test_versions_are_cut_down_before_they_are_shuffled(tables):
     plan = plan_of(current_titles(tables["raw_titles"]))
     assert plan.count("Exchange") == 1
@@ -94,12 +121,25 @@ def test_the_duration_report_reads_three_columns_of_movies(tables):
     assert "struct<show_type:string,rating:string,duration:string>" in plan
 
 
-def test_the_all_join_broadcasts_nothing_but_its_hot_shows(spark, tables):
+def test_the_all_join_shuffles_each_input_once_by_show_and_lets_filters_through(spark, tables):
     with many_tasks(spark):
-        plan = plan_of(dashboard.all_join(tables))
-    broadcasts = re.findall(r"BroadcastExchange.*\n(.*)", plan)
-    assert broadcasts and all("_lanes" in source for source in broadcasts)
-    assert not re.search("NestedLoop|CartesianProduct|Python", plan)
+        plan = plan_of(dashboard.all_join(tables).where("show_id = 's7'"))
+    assert plan.count("Exchange hashpartitioning(show_id") == plan.count("EqualTo(show_id,s7)") == 5
+    assert plan.count("Exchange") == 13
+    assert not re.search("Broadcast|NestedLoop|CartesianProduct|Python", plan)
+
+
+def test_a_hot_show_of_the_all_join_is_spread_under_default_settings(spark, tmp_path):
+    rows = sound_warehouse()
+    for table, extras in (("casting", 298), ("directors", 299)):
+        rows[table] += [(f"x{n}", f"Extra {n}") for n in range(extras)]
+        rows[f"rt_show_{table}"] += [("s1", f"x{n}") for n in range(extras)]
+    tables = TableFolder(spark, write_tables(tmp_path, **rows))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = dashboard.all_join(tables)
+        made = _rows_by_task(joined)
+        assert plan_of(joined.where("show_id = 's2'")).count("EqualTo(show_id,s2)") == 5
+    assert sum(made) == 300 * 300 + 1 and max(made) < sum(made) / 4
 
 
 def test_all_foreign_keys_are_checked_in_one_shuffle(tables):
