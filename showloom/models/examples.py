@@ -1,8 +1,7 @@
-"""Titles as examples for a model: which ones it may learn from, and their features."""
+"""Titles as examples for a model: which ones it may learn from, and their tokens."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +10,6 @@ from showloom.sources.scratch import materialize_counting
 # Labelled titles from this release year on are held out, to test on newer titles than were seen.
 FIRST_TEST_YEAR = 2021
 
-# A token says nothing reliable unless this many training titles, and this share, have it.
-MIN_TITLES_PER_TOKEN = 3
-MIN_TOKEN_SHARE = 0.0005
-
 
 def is_training() -> Column:
     """Whether a model may learn from the example."""
@@ -39,31 +34,10 @@ def split_examples(titles: DataFrame, label: Column, tokens: Column) -> tuple[Da
 
 
 def tagged_tokens(**arrays: Column) -> Column:
-    """One array from several, each token tagged with where it came from. Nulls give no token.
-
-    Every title also gets one constant token, so that no vocabulary is ever empty.
-    """
+    """One array from several, each token tagged with where it came from. Nulls give no token."""
 
     def tag(source: str, values: Column) -> Column:
         tagged = F.transform(values, lambda value: F.concat(F.lit(f"{source}:"), value))
         return F.coalesce(F.array_compact(tagged), F.array())
 
-    return F.concat(F.array(F.lit("any")), *(tag(*item) for item in arrays.items()))
-
-
-def common_tokens(examples: DataFrame, fewest: float, most: float, size: int) -> list[str]:
-    """A vocabulary: the commonest tokens that between ``fewest`` and ``most`` examples have.
-
-    Ties go by the token itself. Fitting a ``CountVectorizer`` would leave them to the order in
-    which tasks finish, and predictions could then differ from run to run.
-    """
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    ranked = counts.where(F.col("count").between(fewest, most)).orderBy(F.desc("count"), "token")
-    return [row.token for row in ranked.take(size)]
-
-
-def with_features(examples: DataFrame, training_size: int, vocabulary_size: int) -> DataFrame:
-    """Add ``features``: which of the commonest training tokens each example has."""
-    fewest = min(training_size, max(MIN_TITLES_PER_TOKEN, MIN_TOKEN_SHARE * training_size))
-    tokens = common_tokens(examples.where(is_training()), fewest, training_size, vocabulary_size)
-    return CountVectorizerModel.from_vocabulary(tokens, "tokens", "features").transform(examples)
+    return F.concat(*(tag(*item) for item in arrays.items()))

@@ -2,34 +2,39 @@
 
 Each function takes one row per title, with missing fields null, and predicts for all of them, so
 the held-out ``test`` titles show how far the predictions for ``unlabelled`` ones can be trusted.
-Every model is trained in a fixed number of passes over the titles, without iterating.
+All labels and tokens count: the classifiers are tables, and the regression hashes its tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
-from showloom.functions.literals import constant
 from showloom.functions.numbers import captured_int
 from showloom.functions.text import words
 from showloom.model import MOVIE
-from showloom.models.examples import is_training, split_examples, tagged_tokens, with_features
+from showloom.models.examples import is_training, split_examples, tagged_tokens
 from showloom.operators.frames import count_copies, union_all
-from showloom.operators.joins import skew_join
+from showloom.operators.joins import skew_join, with_group_totals
 from showloom.operators.ranking import top_per_group
-from showloom.sources.scratch import materialize
+from showloom.session import shuffle_partitions
+from showloom.sources.scratch import materialize, materialize_measuring
 from showloom.staging.titles import people
 
-# These bound the size of a model, which every task holds: labels times tokens for a classifier,
-# and tokens squared while a regression is fitted.
-MAX_LABELS = 256
-CLASSIFIER_TOKENS = 8192
-REGRESSION_TOKENS = 512
+# The part of a label's tokens that naive Bayes takes to be drawn from those of all labels.
+BACKGROUND_SHARE = 0.2
+
+# Log probabilities are whole numbers of this unit, so that no sum depends on its order.
+LOG_UNIT = 1e-6
+
+# While the regression is fitted, a task holds half the square of this many numbers.
+HASHED_FEATURES = 2048
+
+# The weight of a feature that this many titles have is shrunk by half.
+RIDGE_TITLES = 10
 
 # A person is at home in a country if at least this share of their titles come from it.
 MIN_HOME_SHARE = 0.2
@@ -40,21 +45,42 @@ def _genre_tokens() -> dict[str, Column]:
     return {"genre": genres, "main_genre": F.slice(genres, 1, 1)}
 
 
+def _in_log_units(value: Column) -> Column:
+    return F.round(F.log(value) / LOG_UNIT).cast("long")
+
+
 def _likeliest_labels(
     examples: DataFrame, training_size: int, labels: Column, places: int
 ) -> DataFrame:
-    """Add ``likeliest``, the best labels by naive Bayes. ``labels`` is an example's own array."""
+    """Add ``likeliest``, the best labels by naive Bayes. ``labels`` is an example's own array.
+
+    The model is a table of the tokens and labels seen together. With Jelinek-Mercer smoothing, a
+    label that shares no token with a title scores its prior, and only the commonest such can win.
+    """
     if not training_size:
         return examples.withColumn("likeliest", F.array().cast("array<string>"))
-    featured = with_features(examples, training_size, CLASSIFIER_TOKENS)
-    training = featured.where(is_training()).select(F.explode(labels).alias("name"), "features")
-    commonest = training.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LABELS)
-    names = constant([row.name for row in commonest], "array<string>")
-    indexed = training.withColumn("class", F.array_position(names, F.col("name")) - 1)
-    model = NaiveBayes(labelCol="class").fit(indexed.where("class >= 0"))
-    scores = vector_to_array(F.col("rawPrediction"))
-    ranked = F.sort_array(F.arrays_zip(scores.alias("score"), names.alias("name")), asc=False)
-    return model.transform(featured).withColumn("likeliest", F.slice(ranked, 1, places)["name"])
+    training = examples.where(is_training()).select(F.explode(labels).alias("name"), "tokens")
+    per_label = training.groupBy("name").agg(
+        _in_log_units(F.count("*")).alias("prior"), F.sum(F.size("tokens")).alias("label_uses")
+    )
+    priors, totals = materialize_measuring(per_label, "priors", uses=F.sum("label_uses"))
+    uses = count_copies(training.select("name", F.explode("tokens").alias("token")), "uses")
+    uses = with_group_totals(uses, "token", token_uses=F.sum("uses"))
+    lift = F.col("uses") / F.col("label_uses") * totals["uses"] / F.col("token_uses")
+    evidence = _in_log_units(1 + lift * (1 / BACKGROUND_SHARE - 1)).alias("evidence")
+    model = skew_join(uses, priors, "name").select("token", "name", "prior", evidence)
+
+    # Every title is given the empty token, by which the commonest labels are always in the running.
+    commonest = priors.select("name", "prior").orderBy(F.desc("prior"), "name").limit(places)
+    fallback = commonest.withColumns({"token": F.lit(""), "evidence": F.lit(0)})
+    model = materialize(union_all([model, fallback]), "model")
+    titles = examples.repartition(shuffle_partitions(examples.sparkSession), "show_id")
+    tokens = titles.select("show_id", F.explode(F.array_append("tokens", "")).alias("token"))
+    score = (F.max("prior") + F.sum("evidence")).alias("score")
+    scores = skew_join(tokens, model, "token").groupBy("show_id", "name").agg(score)
+    best = top_per_group(scores, ["show_id"], [F.desc("score"), "name"], places)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
+    return examples.join(best.groupBy("show_id").agg(in_order.alias("likeliest")), "show_id")
 
 
 def predict_ratings(titles: DataFrame) -> DataFrame:
@@ -91,8 +117,13 @@ def predict_minutes(titles: DataFrame) -> DataFrame:
     examples, training_size = split_examples(movies, minutes, tokens)
     predicted = F.lit(None).cast("double")
     if training_size:
-        featured = with_features(examples, training_size, REGRESSION_TOKENS)
-        model = LinearRegression(solver="normal", regParam=0.1).fit(featured.where(is_training()))
+        hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="tokens", outputCol="features")
+        featured = hashing.transform(examples)
+        training = featured.where(is_training())
+        # Spark divides the penalty by the labels' standard deviation.
+        penalty = RIDGE_TITLES / training_size * training.agg(F.stddev_pop("label")).first()[0]
+        regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+        model = regression.fit(training)
         examples, predicted = model.transform(featured), F.greatest("prediction", F.lit(0.0))
     result = examples.select("show_id", "label", "split_name", predicted)
     return result.toDF("show_id", "minutes", "split_name", "predicted_minutes")

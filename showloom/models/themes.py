@@ -2,28 +2,32 @@
 
 Two short descriptions of the same theme seldom share a word. So titles are not clustered on their
 words directly, but on the main directions in which words vary together (latent semantic analysis).
+Words are hashed, so every one of them counts without a vocabulary being held anywhere.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showloom.functions.literals import constant
 from showloom.functions.text import words
-from showloom.models.examples import common_tokens
 from showloom.operators.frames import union_all
 from showloom.operators.ranking import top_per_group
 from showloom.sources.scratch import materialize, materialize_counting
 
-# A word is telling if it stands in between these shares of all descriptions. Rarer ones are mostly
-# names, and commoner ones are the glue of every sentence.
-MIN_WORD_SHARE = 0.001
-MAX_WORD_SHARE = 0.1
+# While the directions are found, a task holds half the square of this many numbers.
+HASHED_FEATURES = 2048
+
+# Words in more than this share of the descriptions are the glue of every sentence, and fade out.
+GLUE_SHARE = 0.1
 
-VOCABULARY_SIZE = 1024
 DIRECTIONS = 12
 WORDS_PER_NAME = 4
 NO_THEME = {"theme_id": -1, "theme": "(undescribed)"}
@@ -40,40 +44,59 @@ def _theme_names(themed: DataFrame) -> DataFrame:
     return best.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme"))
 
 
-def _embedding(vocabulary: list[str]) -> Pipeline:
-    """From word ``counts`` to ``features``, a unit vector in the main directions of variation."""
-    return Pipeline(
-        stages=[
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="profile"),
-            PCA(k=min(DIRECTIONS, len(vocabulary)), inputCol="profile", outputCol="position"),
-            Normalizer(inputCol="position", outputCol="features"),
-        ]
-    )
+def _word_weights(counted: DataFrame) -> list[float]:
+    """For each hashed word, its inverse document frequency, faded if the word is glue."""
+    frequencies = IDF(inputCol="counts", outputCol="weights").fit(counted)
+    shares = np.array(frequencies.docFreq) / frequencies.numDocs
+    return (frequencies.idf.toArray() / (1 + (shares / GLUE_SHARE) ** 4)).tolist()
+
+
+def _main_directions(profiles: DataFrame) -> np.ndarray:
+    """For each hashed word, its part in each direction in which the profiles vary most."""
+    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(profiles.select("profile")))
+    covariance = rows.computeCovariance().toArray()
+    varying, directions = covariance.diagonal() > 0, np.zeros((HASHED_FEATURES, DIRECTIONS))
+    strongest = np.linalg.eigh(covariance[np.ix_(varying, varying)])[1][:, -DIRECTIONS:]
+    directions[varying, : strongest.shape[1]] = strongest
+    return directions
+
+
+def _position(profile: Column, directions: np.ndarray) -> Column:
+    """A sparse vector's coordinates along the directions."""
+    parts, sparse = constant(directions.tolist(), "array<array<double>>"), F.unwrap_udt(profile)
+
+    def add(total: Column, word: Column) -> Column:
+        return F.zip_with(total, parts[word["indices"]], lambda x, part: x + part * word["values"])
+
+    weighted = F.arrays_zip(sparse["indices"].alias("indices"), sparse["values"].alias("values"))
+    return array_to_vector(F.aggregate(weighted, F.array_repeat(F.lit(0.0), DIRECTIONS), add))
 
 
 def find_themes(titles: DataFrame, themes: int = 16, seed: int = 1) -> DataFrame:
     """Each title's ``theme_id``, and a ``theme`` name made of that group's typical words.
 
-    Titles whose description has no telling word form a group of their own, ``NO_THEME``.
+    Titles whose description has no word form a group of their own, ``NO_THEME``. So does a single
+    described title, which has nothing to be compared with.
     """
     tokens = F.coalesce(words(F.col("description")), F.array()).alias("tokens")
-    texts, count = materialize_counting(titles.select("show_id", tokens), "descriptions")
+    is_described = F.size("tokens") > 0
+    texts, count = materialize_counting(titles.select("show_id", tokens), "texts", is_described)
     no_theme = [F.lit(value).alias(name) for name, value in NO_THEME.items()]
-    fewest, most = (max(2, count * share) for share in (MIN_WORD_SHARE, MAX_WORD_SHARE))
-    vocabulary = common_tokens(texts, fewest, most, VOCABULARY_SIZE)
-    if len(vocabulary) < 2:
+    if count < 2:
         return texts.select("show_id", *no_theme)
 
-    # Words are letters and digits only, so they are safe to quote. Spark looks them up in a set.
-    listed = ", ".join(f"'{word}'" for word in vocabulary)
-    texts = texts.withColumn("tokens", F.expr(f"filter(tokens, word -> word IN ({listed}))"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts")
-    texts = materialize(counter.transform(texts), "word-counts")
-    described = texts.where(F.size("tokens") > 0)
-    embedded = _embedding(vocabulary).fit(described).transform(described)
-    points = materialize(embedded.select("show_id", "tokens", "features"), "points")
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="tokens", outputCol="counts")
+    counted = hashing.transform(texts.where(is_described))
+    weights = _word_weights(counted)
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weights")
+    profiles = Normalizer(inputCol="weights", outputCol="profile").transform(
+        weighing.transform(counted)
+    )
+    directions = _main_directions(profiles)
+    placed = profiles.withColumn("position", _position(F.col("profile"), directions))
+    points = Normalizer(inputCol="position", outputCol="features").transform(placed)
+    points = materialize(points.select("show_id", "tokens", "features"), "points")
     themed = KMeans(k=themes, seed=seed, predictionCol="theme_id").fit(points).transform(points)
     named = themed.join(F.broadcast(_theme_names(themed)), "theme_id")
-    undescribed = texts.where(F.size("tokens") == 0).select("show_id", *no_theme)
+    undescribed = texts.where(~is_described).select("show_id", *no_theme)
     return union_all([named.select("show_id", "theme_id", "theme"), undescribed])

@@ -89,6 +89,29 @@ def test_one_training_title_or_none(spark, predict, only_label, nothing):
         assert [row[-1] for row in predict(titles).collect()] == [expected] * 2
 
 
+def test_each_of_many_labels_is_predicted_from_a_word_rarer_than_thousands_of_others(spark):
+    def description(n: int) -> str:
+        return " ".join([f"mark{n % 300}", *(f"filler{n % 300 * 30 + w}" for w in range(30))])
+
+    rows = [document(n, rating=f"r{n % 300}", description=description(n)) for n in range(600)]
+    rows += [document(600, rating="r7", description="rarest")]
+    asked = {f"s{700 + n}": (f"mark{n}", f"r{n}") for n in range(300)} | {"last": ("rarest", "r7")}
+    rows += [document(0, show_id=key, rating=None, description=asked[key][0]) for key in asked]
+    predicted = gaps.predict_ratings(frame(spark, "raw_titles", rows)).where("rating IS NULL")
+    expected = [(key, rating) for key, (_, rating) in asked.items()]
+    assert_rows(predicted.select("show_id", "predicted_rating"), expected)
+
+
+def test_a_rare_word_among_thousands_moves_the_predicted_minutes(spark):
+    draw = random.Random(2)
+    fillers = [" ".join(f"w{w}" for w in draw.sample(range(1000), 80)) for _ in range(800)]
+    rows = [document(n, description=text) for n, text in enumerate(fillers)]
+    rows += [document(800 + n, description="saga", duration="200 min") for n in range(30)]
+    rows += [document(900, description="saga", duration=None)]
+    predicted = gaps.predict_minutes(frame(spark, "raw_titles", rows)).where("minutes IS NULL")
+    assert predicted.first().predicted_minutes > 140
+
+
 def test_themes_follow_planted_vocabularies(spark):
     draw, subjects = random.Random(9), ("sea", "sky", "war", "art")
     rows = [
