@@ -5,6 +5,8 @@ So Spark writes each table to a new folder, and a small JSON file, the *release*
 folders make up which table. Readers go by the newest release. They never see a half-written
 table or a mix of old and new ones, and a job may safely replace the tables that it is reading.
 
+A release can also hold *views*: a SQL query over one of its tables, run whenever the view is read.
+
 Nothing is overwritten or deleted. A store takes one writing job at a time.
 """
 
@@ -14,7 +16,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from typing import Any
@@ -30,6 +32,9 @@ from showloom.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+# A table that is written with this whole-number column is partitioned by it, and read without it.
+PART = "stored_part"
+
 
 class PublishConflict(RuntimeError):
     """Another job published to the store after this one had read it."""
@@ -51,8 +56,15 @@ class Release(Mapping[str, DataFrame]):
         self._tables: dict[str, dict] = content.get("tables", {})
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
+        """The folders that hold the table's files, oldest first. A view has none."""
+        return [f"{self.root}/{folder}" for folder in self._tables[name].get("folders", ())]
+
+    def parts(self, name: str, parts: Iterable[int]) -> DataFrame:
+        """The rows of a partitioned table that were written with these values of ``PART``."""
+        wanted = "{" + ",".join(map(str, parts)) + "}"
+        patterns = (f"{path}/{PART}={wanted}" for path in self.paths(name))
+        found = (files.list_matches(self.spark, pattern) for pattern in patterns)
+        return self._read(name, [path for paths in found for path in paths])
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -63,11 +75,13 @@ class Release(Mapping[str, DataFrame]):
         schema = StructType.fromJson(self._tables[name]["schema"])
         if self._tables[name]["format"] == "csv":
             return read_csv(self.spark, paths, schema, LINE_END)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name!r} has been published in {self.root}")
+        if (entry := self._tables[name])["format"] == "view":
+            return self.spark.sql(entry["query"], rows=self[entry["over"]])
         return self._read(name, self.paths(name))
 
     def __contains__(self, name: object) -> bool:
@@ -103,6 +117,11 @@ class Draft(Release):
         """Add rows to several Parquet tables, side by side."""
         run_side_by_side(self.spark, lambda item: self.append(*item), tables.items())
 
+    def define_view(self, name: str, query: str, over: str) -> None:
+        """Create or replace a view. Its query calls the table that it is ``over`` ``{rows}``."""
+        with self._lock:
+            self._tables[name] = {"format": "view", "query": query, "over": over}
+
     def compact(self, name: str, appends: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table's newest folders by one that holds ``merge`` of their rows."""
         newest = self._read(name, self.paths(name)[-appends:])
@@ -125,10 +144,12 @@ class Draft(Release):
         if file_format == "csv":
             write_csv(df, f"{self.root}/{folder}")
         elif file_format == "parquet":
-            df.write.parquet(f"{self.root}/{folder}")
+            partitioning = [PART] if PART in df.columns else None
+            df.write.parquet(f"{self.root}/{folder}", partitionBy=partitioning)
         else:
             raise ValueError(f"a store holds parquet or csv tables, not {file_format!r}")
-        entry = {"format": file_format, "folders": [*kept, folder], "schema": df.schema.jsonValue()}
+        schema = df.drop(PART).schema.jsonValue()
+        entry = {"format": file_format, "folders": [*kept, folder], "schema": schema}
         with self._lock:
             self._tables[name] = entry
 

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model import SHOW_COLUMNS, TITLE_FIELDS, Tables
+from showloom.model import SHOW_COLUMNS, TITLE_FIELDS
 from showloom.plans import ingest
 from showloom.sources.store import Draft
 from showloom.staging.titles import clean_titles, rejected_documents
-from showloom.streaming.job import StreamJob, as_is
+from showloom.streaming.job import AS_IS, StreamJob
 
 VERDICTS = (ingest.ACCEPTED, ingest.QUARANTINED, ingest.SKIPPED)
 DELIVERY_COLUMNS = (*TITLE_FIELDS, "exported_at")
 
-
-def _sum_per_file(audits: DataFrame) -> DataFrame:
-    return audits.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in VERDICTS))
+SUM_PER_FILE = """
+    SELECT file_name, sum(accepted) accepted, sum(quarantined) quarantined, sum(skipped) skipped
+    FROM {rows} GROUP BY file_name
+"""
 
 
 class StageRecords(StreamJob):
     """CSV records into ``staging`` or ``quarantine``, with a ``file_audit`` of the verdicts."""
 
-    appended = {ingest.STAGING: as_is, ingest.QUARANTINE: as_is, "batch_audits": _sum_per_file}
+    appended = {ingest.STAGING: AS_IS, ingest.QUARANTINE: AS_IS, "batch_audits": SUM_PER_FILE}
+    views = {"file_audit": (SUM_PER_FILE, "batch_audits")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ingest.parse_records(stream)
@@ -42,48 +44,41 @@ class StageRecords(StreamJob):
         finally:
             batch.unpersist()
 
-    def views(self, stored: Tables) -> Tables:
-        return {"file_audit": _sum_per_file(stored["batch_audits"])}
-
 
 class CleanTitles(StreamJob):
-    """Complete documents into ``clean_titles``, and the others, whole, into ``quarantine``."""
+    """Complete documents into ``clean_titles``, the others into ``quarantined_documents``."""
 
-    appended = {"clean_titles": as_is, "quarantine": as_is}
+    appended = {"clean_titles": AS_IS, "quarantined_documents": AS_IS}
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         draft.append_all(
             {
                 "clean_titles": clean_titles(batch).select("raw_id", *SHOW_COLUMNS),
-                "quarantine": rejected_documents(batch),
+                "quarantined_documents": rejected_documents(batch),
             }
         )
 
 
-def _by_export_time(deliveries: DataFrame) -> DataFrame:
-    return deliveries.sortWithinPartitions("exported_at")
-
-
 class DropRedeliveries(StreamJob):
     """Each distinct delivery once into ``deliveries``, however late it is sent again.
 
-    Without a watermark, ``dropDuplicates`` would hold every document in executor state for ever.
-    Here the output table is the memory instead: it keeps a ``fingerprint`` per row. A repeat has
-    the export time of its original, so a batch reads only the fingerprints of the period it spans.
+    Spark's keyed state holds a 32-byte fingerprint of every delivery. It is kept on disk, by
+    RocksDB, and only its changes are checkpointed, so a batch costs a lookup for each of its rows.
     """
 
-    appended = {"deliveries": _by_export_time}
+    appended = {"deliveries": AS_IS}
+    stream_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*DELIVERY_COLUMNS)
+        as_text = ", ".join(f"STRING({column})" for column in DELIVERY_COLUMNS)
+        fingerprint = f"unhex(sha2(to_json(array({as_text})), 256)) AS fingerprint"
+        deliveries = stream.selectExpr(*DELIVERY_COLUMNS, fingerprint)
+        return deliveries.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        as_text = ", ".join(f"STRING({column})" for column in DELIVERY_COLUMNS)
-        fingerprint = F.expr(f"unhex(sha2(to_json(array({as_text})), 256))")
-        arrivals = batch.distinct().withColumn("fingerprint", fingerprint)
-        if "deliveries" in draft:
-            span = batch.selectExpr("STRING(min(exported_at))", "STRING(max(exported_at))").first()
-            earliest, latest = (F.lit(end).cast("timestamp_ntz") for end in span)
-            seen = draft["deliveries"].where(F.col("exported_at").between(earliest, latest))
-            arrivals = arrivals.join(seen, "fingerprint", "left_anti").select(arrivals.columns)
-        draft.append("deliveries", arrivals)
+        draft.append("deliveries", batch)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,34 +14,43 @@ from showloom.operators.frames import empty_frame
 from showloom.session import changed_settings
 from showloom.sources.scratch import scratch_scope
 from showloom.sources.store import Draft, Store
+from showloom.streaming.lookups import Lookup
 
 # So many appends of the same generation are merged into one of the next.
 APPENDS_PER_MERGE = 16
 
+# The merge of a table whose appended rows are final.
+AS_IS = "SELECT * FROM {rows}"
 
-def as_is(rows: DataFrame) -> DataFrame:
-    """The merge of a table whose appended rows are final."""
-    return rows
+
+def merged(rule: str, rows: DataFrame) -> DataFrame:
+    """The result of a merge rule: a query in which ``{rows}`` stands for the rows."""
+    return rows.sparkSession.sql(rule, rows=rows)
 
 
 class StreamJob(ABC):
     """A job that applies each micro-batch of a stream to the tables of one store.
 
     A batch's writes and its number are published in one release. A batch that Spark replays after
-    a failure has thus either left no trace or is recognised and skipped.
+    a failure has thus either left no trace or is recognised and skipped. Each kind of job has its
+    own checkpoint and batch numbers, so several can take turns on a store.
 
     Large tables are not rewritten per batch. A job appends what the batch contributes, and lists
-    in ``appended`` how such contributions merge. Older appends are merged for good in generations,
-    so a row is rewritten a logarithmic number of times; ``views`` merges the rest on reading.
+    in ``appended`` the rule by which such contributions merge. Older appends are merged for good
+    in generations, so a row is rewritten a logarithmic number of times. The ``views``, each a rule
+    and the table that it is over, are published too, and merge the rest for whoever reads them.
     """
 
-    appended: Mapping[str, Callable[[DataFrame], DataFrame]] = {}
+    appended: Mapping[str, str] = {}
+    views: Mapping[str, tuple[str, str]] = {}
+    lookups: Sequence[Lookup] = ()
     output_mode = "append"
     stream_settings: Mapping[str, str] = {}
 
     def __init__(self, store: Store, appends_per_merge: int = APPENDS_PER_MERGE):
         if appends_per_merge < 2:
             raise ValueError("a merge takes at least two appends")
+        self.name = type(self).__name__
         self.store = store
         self.appends_per_merge = appends_per_merge
 
@@ -52,25 +62,32 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         """Write one batch of the prepared stream, with one append per table in ``appended``."""
 
-    def views(self, stored: Tables) -> Tables:
-        """The tables that readers get by merging the contributions of all batches."""
-        return {}
+    def _update(self, batch: DataFrame, draft: Draft, batch_id: int) -> None:
+        with scratch_scope(self.store.spark):
+            self.apply(batch, draft)
+        for name, (rule, table) in self.views.items():
+            draft.define_view(name, rule, table)
+        draft.notes[f"{self.name}.batch_id"] = batch_id
+
+    def _merged_for_good(self, draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+        rows = merged(self.appended[table], rows)
+        layouts = (lookup for lookup in self.lookups if lookup.table == table)
+        return next((lookup.laid_out(draft, rows) for lookup in layouts), rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish a batch, unless that has been done before."""
         draft = self.store.draft()
-        if batch_id <= draft.notes.get("batch_id", -1):
+        if batch_id <= draft.notes.get(f"{self.name}.batch_id", -1):
             # Stateful operators only commit their state once their output has been consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(self.store.spark):
-            self.apply(batch, draft)
+        self._update(batch, draft, batch_id)
         generation = batch_id + 1
         while generation % self.appends_per_merge == 0:
-            for name, merge in self.appended.items():
-                draft.compact(name, self.appends_per_merge, merge)
+            for table in self.appended:
+                merge = partial(self._merged_for_good, draft, table)
+                draft.compact(table, self.appends_per_merge, merge)
             generation //= self.appends_per_merge
-        draft.notes["batch_id"] = batch_id
         draft.publish()
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
@@ -78,7 +95,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_stream")
+            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .foreachBatch(self.process)
         )
         # A stream keeps a copy of the settings that its session has when it starts.
@@ -86,15 +103,10 @@ class StreamJob(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> Tables:
-        """Process everything that has arrived so far, then stop and return the job's tables."""
+        """Process everything that has arrived so far, then stop and return the store's tables."""
         self.start(stream, availableNow=True).awaitTermination()
-        if not self.store.current():
+        if f"{self.name}.batch_id" not in self.store.current().notes:
             # Nothing has arrived yet, and readers should still find the tables.
             with self.store.transaction() as draft:
-                self.apply(self.prepare(empty_frame(self.store.spark, stream.schema)), draft)
-        return self.tables()
-
-    def tables(self) -> Tables:
-        """The job's stored tables and its views, all as of its last published batch."""
-        release = self.store.current()
-        return {**release, **self.views(release)}
+                self._update(self.prepare(empty_frame(self.store.spark, stream.schema)), draft, -1)
+        return self.store.current()

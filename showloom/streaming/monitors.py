@@ -12,11 +12,18 @@ from showloom.operators.cleaning import markers_to_null
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft, Store
 from showloom.staging.titles import is_complete, listed_names
-from showloom.streaming.job import APPENDS_PER_MERGE, StreamJob
+from showloom.streaming.job import APPENDS_PER_MERGE, StreamJob, merged
+from showloom.streaming.lookups import Lookup
 from showloom.warehouse.stacked import all_members
 
 LATE_AFTER = timedelta(hours=24)
 
+KNOWN_NAMES = Lookup("known_names", ("dimension", "name"))
+SUM_MENTIONS = """
+    SELECT dimension, name, sum(mentions) mentions, min(first_exported_at) first_exported_at
+    FROM {rows} GROUP BY dimension, name
+"""
+
 
 class DailyQuality(StreamJob):
     """``daily_quality``: per export day, the deliveries and how many were complete or late.
@@ -40,12 +47,6 @@ class DailyQuality(StreamJob):
         draft.write("daily_quality", batch)
 
 
-def _sum_mentions(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("dimension", "name").agg(
-        F.sum("mentions").alias("mentions"), F.min("first_exported_at").alias("first_exported_at")
-    )
-
-
 class UnknownNames(StreamJob):
     """``unknown_names``: what documents list and the dimensions lack, how often and since when.
 
@@ -53,21 +54,21 @@ class UnknownNames(StreamJob):
     dimensions are read once, when the job is set up.
     """
 
-    appended = {"batch_mentions": _sum_mentions}
+    appended = {"batch_mentions": SUM_MENTIONS}
+    views = {"unknown_names": (SUM_MENTIONS, "batch_mentions")}
 
     def __init__(self, store: Store, warehouse: Tables, appends_per_merge: int = APPENDS_PER_MERGE):
         super().__init__(store, appends_per_merge)
         names = all_members(warehouse).select("dimension", "name").distinct()
-        self.known = materialize(names, "known-names")
+        with Store.scratch(store.spark, "known-names").transaction() as self.known:
+            self.known.write(KNOWN_NAMES.table, KNOWN_NAMES.laid_out(self.known, names))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         names = listed_names(markers_to_null(stream), keep=["exported_at"])
         return names.withColumnRenamed("exported_at", "first_exported_at")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        mentions = _sum_mentions(batch.withColumn("mentions", F.lit(1)))
-        unknown = mentions.join(self.known, ["dimension", "name"], "left_anti")
-        draft.append("batch_mentions", unknown)
-
-    def views(self, stored: Tables) -> Tables:
-        return {"unknown_names": _sum_mentions(stored["batch_mentions"])}
+        counted = merged(SUM_MENTIONS, batch.withColumn("mentions", F.lit(1)))
+        mentions = materialize(counted, "names")
+        known = KNOWN_NAMES.matching(self.known, mentions)
+        draft.append("batch_mentions", mentions.join(known, list(KNOWN_NAMES.key), "left_anti"))

@@ -32,7 +32,7 @@ def stream_clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered document once, however often and however late the source repeats it."""
     job = DropRedeliveries(Store.scratch(spark, "deliveries"))
-    return job.catch_up(_feed(spark, data_dir))["deliveries"].drop("fingerprint")
+    return job.catch_up(_feed(spark, data_dir))["deliveries"]
 
 
 def stream_upsert_shows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.lists import list_items
 from showloom.model import CASTING, SHOW_COLUMNS, VERSION_ORDER, Tables
 from showloom.operators.frames import union_all
 from showloom.operators.joins import skew_join
-from showloom.operators.ranking import latest_per_key
 from showloom.sources.scratch import materialize
 from showloom.sources.store import Draft
 from showloom.staging.titles import current_titles
-from showloom.streaming.job import StreamJob, as_is
+from showloom.streaming.job import AS_IS, StreamJob, merged
+from showloom.streaming.lookups import Lookup
 from showloom.warehouse.dimensions import new_members
 from showloom.warehouse.stacked import members_of
 
+ACTORS = Lookup(CASTING.table, ("actor",))
+COUNTED_TITLES = Lookup("counted_titles", ("show_id",))
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["show_id"], VERSION_ORDER)
+
+def _of_newest_versions(ranking: str) -> str:
+    newest_first = ", ".join(f"{column} DESC" for column in VERSION_ORDER)
+    age = f"{ranking}() OVER (PARTITION BY show_id ORDER BY {newest_first})"
+    return f"SELECT * EXCEPT (age) FROM (SELECT *, {age} AS age FROM {{rows}}) WHERE age = 1"
+
+
+# Of each title, one row of its newest version, or all rows of that version.
+NEWEST_VERSION = _of_newest_versions("row_number")
+NEWEST_LINKS = _of_newest_versions("rank")
 
 
 class UpsertShows(StreamJob):
@@ -28,19 +38,12 @@ class UpsertShows(StreamJob):
     Versions are ordered by export time, not by arrival, so a late old one replaces nothing.
     """
 
-    appended = {"show_versions": _newest_versions}
+    appended = {"show_versions": NEWEST_VERSION}
+    views = {"shows": (f"SELECT * EXCEPT (exported_at) FROM ({NEWEST_VERSION})", "show_versions")}
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         draft.append("show_versions", current_titles(batch).select(*SHOW_COLUMNS, *VERSION_ORDER))
 
-    def views(self, stored: Tables) -> Tables:
-        return {"shows": _newest_versions(stored["show_versions"]).drop("exported_at")}
-
-
-def _links_of_newest_versions(links: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("show_id").orderBy(*map(F.desc, VERSION_ORDER))
-    return links.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
-
 
 class MaintainCasting(StreamJob):
     """The dimension ``casting`` and its bridge, with keys that never change once given.
@@ -50,15 +53,21 @@ class MaintainCasting(StreamJob):
     version without a cast leaves one link without an actor, to supersede the older links.
     """
 
-    appended = {CASTING.table: as_is, "link_versions": _links_of_newest_versions}
+    appended = {CASTING.table: AS_IS, "link_versions": NEWEST_LINKS}
+    views = {
+        CASTING.bridge: (
+            f"SELECT show_id, actor_id FROM ({NEWEST_LINKS}) WHERE actor_id IS NOT NULL",
+            "link_versions",
+        )
+    }
+    lookups = [ACTORS]
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         actor = F.explode_outer(list_items(F.col("cast_list"))).alias("actor")
         roles = materialize(current_titles(batch).select("show_id", *VERSION_ORDER, actor), "roles")
         names, keyed = roles.select("actor").dropna().distinct(), []
         if CASTING.table in draft:
-            # The dimension is cut down to the batch's names, so a small batch does not shuffle it.
-            known = materialize(draft[CASTING.table].join(names, "actor", "left_semi"), "known")
+            known = materialize(ACTORS.matching(draft, roles), "known")
             names, keyed = names.join(known, "actor", "left_anti"), [known]
 
         keys_given = draft.notes.get("keys_given", 0)
@@ -66,11 +75,7 @@ class MaintainCasting(StreamJob):
         added = members_of(new_members(unknown, {CASTING.table: keys_given}), CASTING)
         draft.notes["keys_given"] = keys_given + added.count()
         links = skew_join(roles, union_all([*keyed, added]), "actor", "left").drop("actor")
-        draft.append_all({CASTING.table: added, "link_versions": links})
-
-    def views(self, stored: Tables) -> Tables:
-        links = _links_of_newest_versions(stored["link_versions"])
-        return {CASTING.bridge: links.select("show_id", "actor_id").dropna()}
+        draft.append_all({CASTING.table: ACTORS.laid_out(draft, added), "link_versions": links})
 
 
 def named_casts(tables: Tables) -> DataFrame:
@@ -86,17 +91,18 @@ class CountGenreYears(StreamJob):
     takes 1 from each of its old groups and adds 1 to each of its new ones.
     """
 
-    appended = {"counted_titles": _newest_versions}
+    appended = {COUNTED_TITLES.table: NEWEST_VERSION}
+    lookups = [COUNTED_TITLES]
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         columns = ("show_id", *VERSION_ORDER, "release_year", "listed_in")
         arrived = materialize(current_titles(batch).select(*columns), "titles")
-        if "counted_titles" in draft:
-            known = draft["counted_titles"].join(arrived, "show_id", "left_semi")
+        if COUNTED_TITLES.table in draft:
+            known = materialize(COUNTED_TITLES.matching(draft, arrived), "titles")
             moves = [
                 draft["genre_year_counts"],
-                self._groups(_newest_versions(known), -1),
-                self._groups(_newest_versions(union_all([known, arrived])), 1),
+                self._groups(merged(NEWEST_VERSION, known), -1),
+                self._groups(merged(NEWEST_VERSION, union_all([known, arrived])), 1),
             ]
         else:
             moves = [self._groups(arrived, 1)]
@@ -106,7 +112,7 @@ class CountGenreYears(StreamJob):
             .agg(F.sum("num_shows").alias("num_shows"))
         )
         draft.write("genre_year_counts", counts.where(F.col("num_shows") > 0))
-        draft.append("counted_titles", arrived)
+        draft.append(COUNTED_TITLES.table, COUNTED_TITLES.laid_out(draft, arrived))
 
     @staticmethod
     def _groups(titles: DataFrame, move: int) -> DataFrame:

@@ -8,11 +8,12 @@ import pytest
 
 from showloom import Store, TableFolder
 from showloom.model import SCHEMAS
+from showloom.sources.scratch import materialize
 from showloom.sql_specs import sql_spec
 from showloom.streaming import intake, monitors, queries, upkeep
 from showloom.streaming.feeds import follow_folder, replay
 from tests.odd_catalog import odd_catalog
-from tests.support import assert_rows, connect, document, fetch, frame, write_table
+from tests.support import assert_rows, connect, document, fetch, frame, plan_of, write_table
 
 # For each query: its job, and the table that holds its result.
 JOBS = {
@@ -44,8 +45,8 @@ def _run_with_crashes(spark, new_job, table, landing):
             setattr(job, crash_after, _crashing_after(getattr(job, crash_after)))
             with pytest.raises(Exception, match="planted failure"):
                 job.catch_up(feed)
-        tables = new_job().catch_up(feed)
-    return tables
+        new_job().catch_up(feed)
+    return Store(spark, job.store.root).current()
 
 
 @pytest.fixture(scope="module")
@@ -100,9 +101,9 @@ def test_keys_stay_while_links_follow_the_newest_version(spark, store):
     ]
     for batch_id, (version, linked) in enumerate(batches):
         job.process(frame(spark, "raw_titles", [version]), batch_id)
-        assert_rows(job.tables()["rt_show_casting"].select("actor_id"), zip(linked))
+        assert_rows(store.current()["rt_show_casting"].select("actor_id"), zip(linked))
     members = [("dt000000", "Bo"), ("dt000001", "Cy"), ("dt000002", "Ann")]
-    assert_rows(job.tables()["casting"], members)
+    assert_rows(store.current()["casting"], members)
 
 
 def test_appends_are_merged_in_generations(spark, store):
@@ -112,7 +113,7 @@ def test_appends_are_merged_in_generations(spark, store):
         job.process(frame(spark, "raw_titles", [document(batch_id, show_id="s")]), batch_id)
         folders.append(len(store.current().paths("show_versions")))
     assert folders == [1, 1, 2, 1, 2]
-    assert_rows(job.tables()["shows"].select("raw_id"), [(4,)])
+    assert_rows(store.current()["shows"].select("raw_id"), [(4,)])
 
 
 def test_a_table_of_many_files_is_replayed_in_several_batches(spark, store, tmp_path):
@@ -120,4 +121,35 @@ def test_a_table_of_many_files_is_replayed_in_several_batches(spark, store, tmp_
         write_table(tmp_path / "table" / f"{raw_id}.parquet", "raw_titles", [document(raw_id)])
     feed = replay(spark, str(tmp_path / "table"), SCHEMAS["raw_titles"])
     assert upkeep.UpsertShows(store).catch_up(feed)["shows"].count() == 5
-    assert store.current().notes["batch_id"] == 2
+    assert store.current().notes["UpsertShows.batch_id"] == 2
+
+
+def test_jobs_that_take_turns_on_a_store_each_process_every_row(spark, store, tmp_path):
+    for raw_id in range(2):
+        write_table(tmp_path / "in" / f"{raw_id}.parquet", "raw_titles", [document(raw_id)] * 2)
+        for job in (upkeep.UpsertShows, intake.CleanTitles):
+            job(store).catch_up(follow_folder(spark, str(tmp_path / "in"), SCHEMAS["raw_titles"]))
+    Store(spark, store.root).current().register_views()
+    assert [spark.table(name).count() for name in ("shows", "clean_titles")] == [2, 4]
+
+
+def test_a_small_batch_reads_only_its_parts_of_a_table_and_shuffles_none(spark, store, folders):
+    titles = frame(spark, "raw_titles", [document(n, cast_list=f"Actor {n}") for n in range(60)])
+    for batch_id in range(2):
+        upkeep.MaintainCasting(store, appends_per_merge=2).process(titles, batch_id)
+        upkeep.CountGenreYears(store, appends_per_merge=2).process(titles, batch_id)
+    known = monitors.UnknownNames(store, TableFolder(spark, folders["small"])).known
+    lookups = dict.fromkeys([upkeep.ACTORS, upkeep.COUNTED_TITLES], store.current())
+    for lookup, release in (lookups | {monitors.KNOWN_NAMES: known}).items():
+        stored = release[lookup.table]
+        found = lookup.matching(release, materialize(stored.limit(1), "keys"))
+        assert len(found.collect()) == 1
+        files = set(stored.inputFiles())
+        assert len(files.intersection(found.inputFiles())) == 1 < len(files)
+        assert "Exchange hashpartitioning" not in plan_of(found)
+
+
+def test_redeliveries_are_recognised_without_reading_the_deliveries(spark, store, tmp_path):
+    feed = follow_folder(spark, str(tmp_path), SCHEMAS["raw_titles"])
+    plan = plan_of(intake.DropRedeliveries(store).prepare(feed))
+    assert "StreamingDeduplicate [fingerprint" in plan and "Join" not in plan
