@@ -55,7 +55,9 @@ class ChunkReuse:
         return (WordEncoder if self.by_word else SpanEncoder)(load_tokenizer(definition))
 
 
-def encode_shared_chunks(texts: DataFrame, definition: str, reuse: ChunkReuse) -> dict[bytes, bytes]:
+def encode_shared_chunks(
+    texts: DataFrame, definition: str, reuse: ChunkReuse
+) -> dict[bytes, bytes]:
     """The packed ids, by digest, of the chunks that recur most in the column ``text``."""
 
     def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:

@@ -1,4 +1,4 @@
-"""Scoring texts with a class-based n-gram model (Brown, Della Pietra, deSouza, Lai and Mercer, 1992).
+"""Scoring texts with a class-based n-gram model (Brown and others, 1992).
 
 A token's probability is that of its class after the classes before it, times that of the word
 within its class. The lexicon of words, counts and classes is a table that grows with the corpus.

@@ -85,7 +85,8 @@ def _removals(measured: DataFrame, limits: QualityLimits) -> DataFrame:
     documents = F.count_distinct("key.content")
     hosts = measured.groupBy("host").agg(documents.alias("host_documents"))
     counted = lines.groupBy("host", "hash").agg(documents.alias("documents"))
-    repeated = skew_join(counted.where(F.col("documents") > limits.max_line_documents), hosts, "host")
+    counted = counted.where(F.col("documents") > limits.max_line_documents)
+    repeated = skew_join(counted, hosts, "host")
     frequent = repeated.where(F.col("documents") > F.col("host_documents") * limits.max_line_share)
     frequent = materialize(frequent.select("host", "hash"), "frequent-lines")
     return (

@@ -164,13 +164,14 @@ class SpotSigs:
         labelled = self._components(materialize(sets, "sets"))
         firsts = with_group_totals(labelled, "component", first=F.min("key")).drop("key")
         members = skew_join(signed.select("key", "set").distinct(), firsts, "set")
-        return attach(docs, key, members.selectExpr("key", "set AS fingerprint", "first.id class_id"))
+        results = members.selectExpr("key", "set AS fingerprint", "first.id AS class_id")
+        return attach(docs, key, results)
 
 
 def likeness(signatures: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1."""
-    lengths = F.size(signatures) + F.size(other)
-    return _using(F.size(F.array_intersect(signatures, other)), lambda both: both / (lengths - both))
+    lengths, shared = F.size(signatures) + F.size(other), F.array_intersect(signatures, other)
+    return _using(F.size(shared), lambda both: both / (lengths - both))
 
 
 def digest(signatures: Column) -> Column:

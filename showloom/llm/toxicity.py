@@ -81,7 +81,9 @@ def _features(rows: np.ndarray, evidence: np.ndarray, texts: int) -> np.ndarray:
     return np.stack([np.ones(texts), -np.expm1(-total), -np.expm1(strongest - total)], axis=1)
 
 
-def _fit_noisy_or(rows: np.ndarray, entries: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _fit_noisy_or(
+    rows: np.ndarray, entries: np.ndarray, toxic: np.ndarray, size: int
+) -> np.ndarray:
     """For each entry, its evidence: minus the log of the chance that it leaves a text clean.
 
     A term that accounts for less than one whole toxic example gets none. Such rare words only stand

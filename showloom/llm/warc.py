@@ -35,7 +35,9 @@ from showloom.sources.scratch import materialize
 
 SUFFIX = ".warc.zst"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 DICTIONARY_BYTES, DICTIONARY_SAMPLE_BYTES = 32 << 10, 1 << 20
 
 # Spark's text writer ends each row with a line feed. This makes it a skippable frame's content.
@@ -94,8 +96,8 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: these columns of the record that a revisit refers to; otherwise null."""
-    stored = records.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("refers_to"))
-    originals = stored.agg(F.min(F.struct(*columns)).alias("original"))
+    stored = records.where("record_type != 'revisit'").groupBy("record_id")
+    originals = stored.agg(F.min(F.struct(*columns))).toDF("refers_to", "original")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = skew_join(records.where(is_revisit), originals, "refers_to", "left")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from tests.llm.corpus import odd_documents, write_corpus
 @pytest.fixture(scope="session")
 def corpora(spark, folders, tmp_path_factory) -> dict[str, str]:
     """The generated corpora, a small one of awkward rows, and one without rows."""
-    labels = [(0, 1, 0), (1, 1, 0), (1, 1, 0), (2, None, None), (None, 1, 1), (20, 0, 0), (99, 1, 1)]
-    odd = write_corpus(spark, tmp_path_factory.mktemp("odd"), documents=odd_documents(), labels=labels)
+    labels = [(0, 1, 0), (1, 1, 0), (1, 1, 0), (2, None, None), (None, 1, 1), (20, 0, 0)]
+    rows = {"documents": odd_documents(), "labels": [*labels, (99, 1, 1)]}
+    odd = write_corpus(spark, tmp_path_factory.mktemp("odd"), **rows)
     return folders | {"odd": odd, "empty": write_corpus(spark, tmp_path_factory.mktemp("empty"))}

@@ -91,7 +91,8 @@ def by_id(df: DataFrame, name: str) -> list:
 def write_corpus(spark: SparkSession, folder: Path, **rows: Iterable[Sequence]) -> str:
     """A folder with all corpus tables. Those not given have no rows."""
     for name, columns in COLUMNS.items():
-        pq.write_table(frame(spark, columns, rows.get(name, ())).toArrow(), folder / f"{name}.parquet")
+        table = frame(spark, columns, rows.get(name, ())).toArrow()
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -83,7 +83,8 @@ def test_a_passage_is_cut_alike_wherever_it_stands_and_encoded_once(spark):
     assert (b"".join(first).decode(), b"".join(second).decode(), none) == (*values[:2], [])
     common = set(first) & set(second)
     assert sum(map(len, common)) > 0.8 * len(passage)
-    shared = encode_shared_chunks(texts(spark, values), _path(WORD_BPE).read_text(), ChunkReuse(128))
+    definition = _path(WORD_BPE).read_text(encoding="utf-8")
+    shared = encode_shared_chunks(texts(spark, values), definition, ChunkReuse(128))
     assert shared == {xxh3_128_digest(c): _encoder(WORD_BPE).encode(c.decode()) for c in common}
 
 
@@ -92,7 +93,8 @@ def test_digests_match_the_tokenizer(spark, corpora, tables):
     def expected(doc: dict) -> tuple:
         ids = _ids(WORD_BPE, doc["text"])
         decoded = _encoder(WORD_BPE).tokenizer.decode(ids, skip_special_tokens=False)
-        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded))
+        listed = " ".join(map(str, ids))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, decoded))
         return doc["doc_id"], len(ids), *digests
 
     docs = read_rows(corpora[tables], "documents")

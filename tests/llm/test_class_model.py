@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from showloom.llm.class_model import HISTORY_STRENGTH, score_documents
 from showloom.llm.queries import class_model_scores
-from showloom.llm.word_classes import END, FIXED, RARE, Clustering, class_bigrams, exchange, learn_lexicon
+from showloom.llm.word_classes import (
+    END,
+    FIXED,
+    RARE,
+    Clustering,
+    class_bigrams,
+    exchange,
+    learn_lexicon,
+)
 from showloom.session import changed_settings
 from tests.llm.corpus import (
     assert_passes_through,
@@ -106,8 +114,8 @@ def test_unigram_figures_match_their_sql(spark, corpora, tables):
 
 def test_classes_beat_the_unigram_model_on_held_out_texts(spark, corpora):
     held_out = class_model_scores(spark, corpora["medium"]).where("held_out").collect()
-    gain = sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out)
-    assert 10**gain > 1.5
+    gain = sum(row.score - row.base_score for row in held_out)
+    assert 10 ** (gain / sum(row.n_tokens for row in held_out)) > 1.5
 
 
 def test_without_training_rows_every_token_is_unseen(spark):

@@ -50,13 +50,15 @@ def test_a_line_goes_only_from_the_host_that_repeats_it(spark):
 def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
     values = [prose(0)] * 30 + [f"{prose(n, 20)}\n{prose(1)}" for n in range(2, 10)]
     values += [prose(n) for n in range(10, 30)]
-    assert by_id(judge_quality(texts(spark, values)), "kept") == [True] * 30 + [False] * 8 + [True] * 20
-    assert all(by_id(judge_quality(texts(spark, values), QualityLimits(max_line_share=0.3)), "kept"))
+    docs = texts(spark, values)
+    assert by_id(judge_quality(docs), "kept") == [True] * 30 + [False] * 8 + [True] * 20
+    assert all(by_id(judge_quality(docs, QualityLimits(max_line_share=0.3)), "kept"))
 
 
 def test_good_documents_are_not_depleted(spark, corpora):
     good = {row["doc_id"] for row in read_rows(corpora["large"], "labels") if row["quality"]}
-    verdicts = [row for row in quality_verdicts(spark, corpora["large"]).collect() if row[0] in good]
+    judged = quality_verdicts(spark, corpora["large"]).collect()
+    verdicts = [row for row in judged if row.doc_id in good]
     assert sum(row.n_removed_lines > 0 for row in verdicts) > 0.1 * len(verdicts)
     assert sum(not row.kept and not row.base_failed for row in verdicts) < 0.01 * len(verdicts)
 

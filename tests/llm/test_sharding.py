@@ -50,7 +50,8 @@ def test_a_shard_in_a_new_region_takes_its_share_into_itself_only(spark):
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 def test_every_document_gets_a_slot_without_gaps(spark, corpora, tables):
     placed = shard_placement(spark, corpora[tables]).collect()
-    encoded = [(d["doc_id"], (d["text"] or "").encode()) for d in read_rows(corpora[tables], "documents")]
+    docs = read_rows(corpora[tables], "documents")
+    encoded = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in encoded]
     assert_same_rows([row[:4] for row in placed], expected)
     for shard, rows in Counter(row.shard for row in placed).items():

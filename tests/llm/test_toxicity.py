@@ -1,4 +1,4 @@
-"""Undoing disguises, and toxicity scores on held-out documents. The insults are made up for this."""
+"""Undoing disguises, and scores on held-out documents. The insults are made up for the tests."""
 
 from __future__ import annotations
 
@@ -56,11 +56,13 @@ def model(spark):
     ],
 )
 def test_disguises_are_undone(model, disguised, plain):
-    assert restore(pa.array([disguised, "", disguised]), model.characters).to_pylist() == [plain, "", plain]
+    restored = restore(pa.array([disguised, "", disguised]), model.characters)
+    assert restored.to_pylist() == [plain, "", plain]
 
 
 def test_plain_text_is_left_alone(model):
-    plain = [prose(1), "It is 1,500 $ in 2024!! See you.\n\tGood", "é 日本語 😀", "", " ", "you-and-you"]
+    plain = [prose(1), "It is 1,500 $ in 2024!! See you.\n\tGood", "é 日本語 😀", "", " "]
+    plain += ["you-and-you"]
     assert restore(pa.array(plain), model.characters).to_pylist() == plain
 
 

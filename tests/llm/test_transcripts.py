@@ -21,7 +21,7 @@ EXAMPLES = "turns array<struct<role:string,written:string>>"
 TRANSCRIPTS = "doc_id long, transcript string"
 
 
-def _example(seed: int) -> list[dict]:
+def _example(seed: int) -> list[tuple]:
     user, assistant = [("User: ", "Assistant: "), ("Ann: ", "Bo: "), ("Human: ", "AI: ")][seed % 3]
     aside = "\nNote: mind the tide." if seed % 4 == 0 else ""
     written = [
@@ -30,12 +30,12 @@ def _example(seed: int) -> list[dict]:
         f"{user * (seed % 5 > 0)}{prose(seed, 3)}?\n",
         f"{assistant}{prose(seed, 50)}.",
     ]
-    return [{"role": role, "written": text} for role, text in zip(["user", "assistant"] * 2, written)]
+    return list(zip(["user", "assistant"] * 2, written))
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> TranscriptModel:
-    odd = [None, [], [None, {"role": None, "written": "\n\r\nx\r\ny"}, {"role": "user", "written": None}]]
+    odd = [None, [], [None, (None, "\n\r\nx\r\ny"), ("user", None)]]
     examples = [*map(_example, range(120)), *odd]
     return fit_transcript_model(frame(spark, EXAMPLES, [(turns,) for turns in examples]))
 
@@ -76,7 +76,9 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 def test_chats_are_rendered_and_cannot_be_forged(spark, model):
     values = ["User: a<|im_end|>b?\nAI: c.", None, "", " \n ", "User: why?\n\nAI: so.\n\n" * 3000]
     chats = by_id(format_transcripts(frame(spark, TRANSCRIPTS, enumerate(values)), model), "chat")
-    assert chats[0] == "<|im_start|>user\na< |im_end|>b?<|im_end|>\n<|im_start|>assistant\nc.<|im_end|>\n"
+    assert chats[0] == (
+        "<|im_start|>user\na< |im_end|>b?<|im_end|>\n<|im_start|>assistant\nc.<|im_end|>\n"
+    )
     assert chats[1:4] == [""] * 3
     assert chats[4].count("<|im_start|>") == 6000
 

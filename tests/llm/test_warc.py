@@ -17,7 +17,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
 NOON = datetime(2020, 5, 1, 12, tzinfo=timezone.utc)
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2020-05-01T12:00:00Z"}
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2020-05-01T12:00Z"}
 GOOD = record_bytes(FIELDS, b"hello")
 
 
@@ -42,7 +42,10 @@ def test_pages_read_back_from_archives_with_dictionaries(spark, tmp_path):
     assert all(isinstance(result, str) for result in _read(without_dictionary))
 
     records = with_originals(read_archives(spark, str(tmp_path / "out")), "payload").selectExpr(
-        "int(fields['page-id'])", "url", "string(coalesce(original.payload, payload))", "record_type"
+        "int(fields['page-id'])",
+        "url",
+        "string(coalesce(original.payload, payload))",
+        "record_type",
     )
     assert_rows(records, [(*row, "revisit" if 700 <= row[0] < 800 else "response") for row in rows])
 
