@@ -3,7 +3,7 @@
 Every show starts as a circle of its own, and two steps alternate. In a *vote* (label propagation),
 actors and then shows adopt the circle that prevails around them. That alone stops at small
 fragments, so in a *merge* whole circles join the neighbour to which they are most tightly tied.
-Draws are settled by hash, so runs are repeatable.
+Passes of both go on until the circles have settled. Draws go by hash, so runs are repeatable.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.operators.frames import union_all
-from showloom.operators.graphs import relabel
+from showloom.operators.graphs import follow_pointers, relabel
 from showloom.operators.joins import skew_join, with_group_totals
 from showloom.operators.ranking import top_per_group
 from showloom.sources.scratch import materialize, materialize_measuring
@@ -27,14 +27,14 @@ _FULL_VOTE = 100_000
 class CircleSettings:
     """How circles are found.
 
-    Each of the ``passes`` is a vote and a merge. An actor with more than ``regular_shows`` shows
-    has no more say in all than one with that many, or stars would pull everyone into one circle.
-    Two circles merge if the votes between them exceed both what chance would give them and
-    ``min_tie`` times the geometric mean of all votes of each. The first bar is the gain in
-    modularity, which sinks as the catalogue grows; the second holds at any size.
+    An actor with more than ``regular_shows`` shows has no more say in all than one with that many,
+    or stars would pull everyone into one circle. Two circles merge if the votes between them exceed
+    both what chance would give them and ``min_tie`` times the geometric mean of all votes of each.
+    The first bar is the gain in modularity, which sinks as the catalogue grows; the second holds at
+    any size. The circles have settled when no more than ``settled_share`` of them merge in a pass.
     """
 
-    passes: int = 3
+    settled_share: float = 0.005
     regular_shows: int = 4
     min_tie: float = 0.025
 
@@ -70,8 +70,8 @@ def _ties(credits: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
-def _merge(credits: DataFrame, shows: DataFrame, all_votes: int, min_tie: float) -> DataFrame:
-    """Each show's circle once every circle has joined the larger one that it is closest to."""
+def _mergers(credits: DataFrame, shows: DataFrame, all_votes: int, min_tie: float) -> DataFrame:
+    """Every ``circle`` with the larger ``other`` that it is closest to; null if none is close."""
     ties = materialize(_ties(credits, shows), "ties")
     volumes = ties.groupBy("circle").agg(F.sum("votes").alias("volume"))
     sized = skew_join(skew_join(ties, volumes, "circle"), volumes.toDF("other", "larger"), "other")
@@ -79,10 +79,15 @@ def _merge(credits: DataFrame, shows: DataFrame, all_votes: int, min_tie: float)
     tightness = F.col("votes") / mean_volume
     by_chance = mean_volume / (2 * all_votes)
     upwards = F.array("volume", "circle") < F.array("larger", "other")
-    offers = sized.where(upwards & (tightness > min_tie) & (tightness > by_chance))
-    chosen = top_per_group(offers, ["circle"], [tightness.desc(), "other"], 1)
-    moves = chosen.select("circle", "other")
-    return relabel(shows, "circle", relabel(moves, "other", moves))
+    is_close = upwards & (tightness > min_tie) & (tightness > by_chance)
+    offer = F.when(is_close, F.struct((-tightness).alias("looseness"), "other"))
+    return sized.groupBy("circle").agg(F.min(offer)["other"].alias("other"))
+
+
+def merge_circles(shows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Give each show the circle in which the moves from a ``circle`` to an ``other`` end."""
+    ends = follow_pointers(moves.select("circle", "other").toDF("node", "target"))
+    return relabel(shows, "circle", ends.select("node", "end"))
 
 
 def find_circles(
@@ -95,7 +100,16 @@ def find_circles(
         counted.withColumn("vote", F.ceil(say * _FULL_VOTE)), "credits", votes=F.sum("vote")
     )
     shows = credits.select("show_id").distinct().withColumn("circle", F.xxhash64("show_id"))
-    for _ in range(settings.passes if totals["votes"] else 0):
+    settled = not totals["votes"]
+    while not settled:
         shows = materialize(_vote(credits, shows), "circles")
-        shows = materialize(_merge(credits, shows, totals["votes"], settings.min_tie), "circles")
+        mergers, counts = materialize_measuring(
+            _mergers(credits, shows, totals["votes"], settings.min_tie),
+            "mergers",
+            circles=F.count("*"),
+            merging=F.count("other"),
+        )
+        if counts["merging"]:
+            shows = materialize(merge_circles(shows, mergers.dropna()), "circles")
+        settled = counts["merging"] <= settings.settled_share * counts["circles"]
     return shows, _actor_circles(credits, shows).withColumnRenamed("votes", "shows")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +10,9 @@ from showloom.operators.graphs import with_components
 from showloom.operators.joins import join_aggregate, key_spreads, skew_join, with_group_totals
 from showloom.sources.scratch import materialize, materialize_counting
 
-# The most credits that the last steps of a search may hand to a single task.
-MAX_TAIL_CREDITS = 500_000
+# How many steps of a search run as one query, and after how many such passes their results merge.
+STEPS_PER_PASS = 4
+PASSES_PER_MERGE = 8
 
 # How many passes of the influence score run between two saves.
 PASSES_PER_SAVE = 4
@@ -37,63 +35,45 @@ def connected_groups(credits: DataFrame) -> DataFrame:
     return label_by_first_actor(actors, "component")
 
 
-def _search_tail(credits: DataFrame, frontier: DataFrame, steps: int) -> DataFrame:
-    """The ``distance`` of all actors beyond a frontier that is ``steps`` away, in one task."""
-
-    def search(tail: pa.Table) -> pa.Table:
-        shows_of, cast_of, distance = defaultdict(list), defaultdict(list), {}
-        for show, actor, on_frontier in zip(*tail.to_pydict().values()):
-            shows_of[actor].append(show)
-            cast_of[show].append(actor)
-            if on_frontier:
-                distance[actor] = steps
-        queue = deque(distance)
-        while queue:
-            actor = queue.popleft()
-            for costar in [other for show in shows_of[actor] for other in cast_of.pop(show, ())]:
-                if costar not in distance:
-                    distance[costar] = distance[actor] + 1
-                    queue.append(costar)
-        actors = pa.array(distance, tail["actor_id"].type)
-        return pa.table({"actor_id": actors, "distance": pa.array(distance.values(), pa.int32())})
-
-    marked = credits.join(frontier.withColumn("on_frontier", F.lit(True)), "actor_id", "left")
-    tail = marked.select("show_id", "actor_id", "on_frontier").groupBy()
-    return tail.applyInArrow(search, "actor_id string, distance int").where(f"distance > {steps}")
-
-
-def degrees_of_separation(credits: DataFrame, max_tail: int = MAX_TAIL_CREDITS) -> DataFrame:
+def _nearest(reached: DataFrame, node: str) -> DataFrame:
+    return reached.groupBy(node).agg(F.min("distance").alias("distance"))
+
+
+def _within_a_pass(credits: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``distance`` of the frontier's actors and of all that the steps of one pass reach."""
+    reached = frontier
+    for _ in range(STEPS_PER_PASS):
+        shows = _nearest(skew_join(credits, reached, "actor_id"), "show_id")
+        costars = skew_join(credits, shows, "show_id").selectExpr("actor_id", "distance + 1")
+        reached = _nearest(frontier.union(costars), "actor_id")
+    return reached
+
+
+def degrees_of_separation(credits: DataFrame) -> DataFrame:
     """Each actor's fewest steps from the most credited one; null if there is no path.
 
-    This is a breadth-first search with one pass per step. Whenever half of the actors in play have
-    been reached, their credits are set aside. Once the search is past its widest step, what is
-    left are thin chains: if no more than ``max_tail`` credits are in play by then, one task
-    follows the chains to their ends, rather than the whole cluster taking a pass for each link.
+    This is a breadth-first search. A pass takes several steps in one query, in which Spark shuffles
+    the credits once by actor and once by show and reuses both. The credits of the actors that a
+    pass leaves behind are dropped, so later passes read only what is still to be reached.
     """
-    credits, credits_in_play = materialize_counting(credits, "credits")
-    actors, in_play = materialize_counting(count_copies(credits.select("actor_id")), "actors")
-    source = actors.orderBy(F.desc("copies"), "actor_id").limit(1).select("actor_id")
-    frontier, found = materialize_counting(source, "frontier")
-    levels, reached, widening = [frontier], found, True
-
-    def without(rows: DataFrame, seen: list[DataFrame]) -> DataFrame:
-        return skew_join(rows, union_all(seen), "actor_id", "left_anti")
-
-    while found and (widening or credits_in_play > max_tail):
-        shows = skew_join(credits, frontier, "actor_id", "left_semi").select("show_id")
-        costars = skew_join(credits, shows.distinct(), "show_id", "left_semi").select("actor_id")
-        # A co-star of the frontier is new, or else at most one step nearer to the source.
-        frontier, new = materialize_counting(without(costars.distinct(), levels[-2:]), "frontier")
-        if new and 2 * reached >= in_play:
-            credits, credits_in_play = materialize_counting(without(credits, levels), "credits")
-            in_play, reached = in_play - reached, 0
-        levels.append(frontier)
-        reached, widening, found = reached + new, new > found, new
-
-    distances = [level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)]
-    if found:
-        distances.append(_search_tail(without(credits, levels[:-1]), frontier, len(levels) - 1))
-    return actors.select("actor_id").join(union_all(distances), "actor_id", "left")
+    credits = materialize(credits.select("show_id", "actor_id"), "credits")
+    actors = count_copies(credits.select("actor_id"))
+    source = actors.orderBy(F.desc("copies"), "actor_id").limit(1)
+    frontier, found = materialize_counting(source.selectExpr("actor_id", "0 distance"), "reached")
+    passes, horizon = [frontier], 0
+    while found:
+        horizon += STEPS_PER_PASS
+        is_farthest = F.col("distance") == horizon
+        reached, found = materialize_counting(
+            _within_a_pass(credits, frontier), "reached", is_farthest
+        )
+        passes.append(reached)
+        if len(passes) > PASSES_PER_MERGE:
+            passes = [materialize(union_all(passes), "reached")]
+        if found:
+            frontier, behind = reached.where(is_farthest), reached.where(~is_farthest)
+            credits = materialize(skew_join(credits, behind, "actor_id", "left_anti"), "credits")
+    return _nearest(union_all([actors, *passes]), "actor_id")
 
 
 def influence(credits: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.network.circles import CircleSettings, find_circles
+from showloom.network.circles import find_circles
 from showloom.operators.flatten import count_up_to
 from showloom.operators.frames import count_copies, union_all
 from showloom.operators.joins import skew_join, with_group_totals
@@ -22,9 +22,6 @@ from showloom.sources.scratch import materialize
 # Circles are labelled by 64-bit hashes; this label stands for the whole catalogue.
 _EVERYONE = 0
 
-# Slightly fragmented circles predict a cast nearly as well as finished ones, in fewer passes.
-_POOL_CIRCLES = CircleSettings(passes=2)
-
 
 def _in_catalogue(rows: DataFrame) -> DataFrame:
     return rows.withColumn("circle", F.lit(_EVERYONE))
@@ -62,7 +59,7 @@ def suggest_actors(
     ``score`` comes from the pool in which they are likeliest to be picked.
     """
     credits = materialize(credits, "credits")
-    shows, actors = find_circles(credits, _POOL_CIRCLES)
+    shows, actors = find_circles(credits)
     pools = materialize(_ranked_pools(credits, shows, actors), "pools")
     directed = directing.select("show_id", "director_id").dropna().distinct()
     known = skew_join(directed, credits, "show_id").select("director_id", "actor_id").distinct()

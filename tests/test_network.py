@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from showloom.network import queries, reach
+from showloom.network import circles, queries, reach
 from showloom.network.suggestions import suggest_actors
 from tests.support import (
     assert_rows,
@@ -75,11 +75,10 @@ def test_distances(rows_of, folders, tables):
     assert_same_rows(rows_of(queries.costar_distance, tables), expected)
 
 
-@pytest.mark.parametrize(("links", "max_tail"), [(6, 0), (8, 10), (2000, 10_000)])
-def test_a_chain_is_followed_to_its_end_by_the_cluster_or_one_task(spark, links, max_tail):
-    credits = [(f"s{link}", f"a{link + side}") for link in range(links) for side in (0, 1)]
+def test_a_long_chain_is_followed_to_its_end(spark):
+    credits = [(f"s{link}", f"a{link + side}") for link in range(41) for side in (0, 1)]
     credits += [("apart", "hermit"), ("solo", "a0"), ("duo", "a0"), ("duo", "friend")]
-    found = reach.degrees_of_separation(frame(spark, "rt_show_casting", credits), max_tail)
+    found = reach.degrees_of_separation(frame(spark, "rt_show_casting", credits))
     assert_rows(found, Network(credits).distances())
 
 
@@ -129,6 +128,12 @@ def test_communities_recover_planted_troupes_however_rows_are_split(spark, tmp_p
         assert_rows(queries.costar_communities(spark, folder), found)
 
 
+def test_a_chain_of_five_merging_circles_becomes_one(spark):
+    shows = frame(spark, "show_id string, circle long", [(f"s{n}", n) for n in range(6)])
+    moves = frame(spark, "circle long, other long", [(n, n + 1) for n in range(4)])
+    assert_rows(circles.merge_circles(shows, moves).select("circle"), zip([4, 4, 4, 4, 4, 5]))
+
+
 @pytest.mark.parametrize("tables", ["small", "empty"])
 def test_communities_place_every_actor_once_within_their_component(rows_of, folders, tables):
     network = Network(fetch(folders[tables], "FROM credits"))
