@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showloom.model import SCHEMAS, WAREHOUSE_TABLES
 from showloom.operators.constraints import expect_schema
-from showloom.plans import delivery, end_to_end, ingest, normalize, views
+from showloom.plans import delivery, end_to_end, ingest, normalize, serving, views
 from showloom.query_index import all_queries
 from showloom.sources.csv_files import write_csv
 from showloom.sources.database import Database
 from showloom.sources.documents import Source
 from showloom.sources.folder import TableFolder
-from showloom.sources.store import Store
+from showloom.sources.store import Release, Store
 from showloom.streaming import intake, monitors, upkeep
 from showloom.streaming.feeds import follow_folder
-from showloom.warehouse import cascades, corrections, integrity, merging, repair
+from showloom.warehouse import integrity, merging, repair, replay
 
 STREAM_JOBS = {
     "stage": intake.StageRecords,
@@ -89,12 +89,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
-    """Apply a Parquet log of corrections: field edits, then deletes, then key changes."""
+    """Apply a Parquet log of field edits, deletes and key changes, in the order they were made."""
     warehouse = Store(spark, args.warehouse)
     log = expect_schema(spark.read.parquet(args.corrections), SCHEMAS["corrections"])
-    corrections.apply_corrections(warehouse.current()["shows"], log, warehouse)
-    cascades.delete_cascading(warehouse.current(), log, warehouse)
-    cascades.rekey_cascading(warehouse.current(), log, warehouse)
+    replay.replay_log(warehouse.current(), log, warehouse)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -116,18 +114,31 @@ def _views(spark: SparkSession, args: Namespace) -> None:
     save(views.ALL_VIEWS, Store(spark, args.warehouse).current(), Store(spark, args.views))
 
 
+def _print_paths(release: Release) -> None:
+    for name in sorted(release):
+        print(name, *release.paths(name))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the nine tables and the all-join view as CSV, and print where the files are."""
     warehouse = Store(spark, args.warehouse).current()
-    exports = delivery.export_csv(warehouse, Store(spark, args.exports))
-    for name in sorted(exports):
-        print(name, *exports.paths(name))
+    _print_paths(delivery.export_csv(warehouse, Store(spark, args.exports)))
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Refresh <root>/views from the warehouse, and publish its CSV exports in <root>/exports."""
+    serving.serve(spark, Store(spark, args.warehouse).current(), args.root)
+
+
+def _paths(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that hold the current tables or exports of a store."""
+    _print_paths(Store(spark, args.store).current())
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the nine tables in a database. The connection is a JSON file with url and options."""
+    """Replace tables in a database. The connection is a JSON file with url and options."""
     database = Database(**_settings(args.connection))
-    delivery.load_database(spark, Store(spark, args.warehouse).current(), database)
+    delivery.load_database(spark, Store(spark, args.store).current(), database, args.tables)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     saving = command("views", _views, "warehouse", "views")
     saving.add_argument("--if-absent", action="store_true", help="leave existing views untouched")
     command("export", _export, "warehouse", "exports")
-    command("load", _load, "warehouse", "connection")
+    command("serve", _serve, "warehouse", "root")
+    command("paths", _paths, "store")
+    sending = command("load", _load, "store", "connection")
+    sending.add_argument("--tables", nargs="+", default=WAREHOUSE_TABLES, help="default: the nine")
 
     streaming = command("stream", _stream, "folder", "store")
     streaming.add_argument("--job", required=True, choices=STREAM_JOBS)

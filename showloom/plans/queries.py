@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showloom.model import CASTING, DIMENSIONS, SCHEMAS, WAREHOUSE_TABLES
 from showloom.operators.frames import empty_frame, union_all
-from showloom.plans import delivery, end_to_end, ingest, normalize, views
+from showloom.plans import delivery, end_to_end, ingest, normalize, serving, views
 from showloom.reports.business import shows_per_genre_and_year, top_actors
 from showloom.sources.database import Database, in_process_database
 from showloom.sources.documents import Source
@@ -15,7 +15,7 @@ from showloom.sources.folder import TableFolder
 from showloom.sources.scratch import materialize, scratch_path
 from showloom.sources.store import Release, Store
 from showloom.staging.titles import current_titles
-from showloom.warehouse.cascades import delete_requests, without_deleted
+from showloom.warehouse.cascades import delete_cascading, delete_requests, without_deleted
 from showloom.warehouse.links import show_names_with, with_name_lists
 
 
@@ -104,6 +104,27 @@ def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.control_totals(exports).withColumnRenamed("table_name", "export_name")
 
 
+def _served_totals(spark: SparkSession, root: str, moment: str) -> DataFrame:
+    def totals(name: str, output: DataFrame) -> DataFrame:
+        counts = [column for column in output.columns if column.startswith("num_shows")]
+        shows = F.zeroifnull(F.sum(counts[0])) if counts else F.lit(None).cast("long")
+        figures = output.agg(F.lit(name), F.count("*"), shows)
+        return figures.toDF("output_name", f"rows_{moment}", f"shows_{moment}")
+
+    return union_all(totals(*named) for named in serving.served_outputs(spark, root).items())
+
+
+def refresh_served_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the warehouse to one place before and after the logged deletes; total each output."""
+    tables, root = TableFolder(spark, data_dir), scratch_path(spark, "served")
+    serving.serve(spark, tables, root)
+    before = _served_totals(spark, root, "before")
+    remaining = delete_cascading(tables, tables["corrections"], Store.scratch(spark, "warehouse"))
+    serving.serve(spark, remaining, root)
+    both = before.join(_served_totals(spark, root, "after"), "output_name")
+    return both.select("output_name", "rows_before", "rows_after", "shows_before", "shows_after")
+
+
 def load_warehouse_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

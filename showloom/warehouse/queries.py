@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 
 from showloom.functions.keys import hash_key
 from showloom.functions.lists import names_where
-from showloom.model import CASTING, DIMENSIONS, DIRECTORS, Dimension, Tables
+from showloom.model import (
+    CASTING,
+    DIMENSIONS,
+    DIRECTORS,
+    FOREIGN_KEYS,
+    PARENT_KEYS,
+    Dimension,
+    Tables,
+)
 from showloom.operators.bridges import KeyLookup, build_bridge
 from showloom.operators.flatten import distinct_items
+from showloom.operators.frames import count_copies, union_all
+from showloom.operators.joins import matching, skew_join
 from showloom.sources.folder import TableFolder
 from showloom.sources.store import Store
 from showloom.staging.titles import current_titles, identified, items_of, people
 from showloom.warehouse import cascades, corrections, dimensions, integrity, merging, repair
 from showloom.warehouse.links import with_name_lists
+from showloom.warehouse.replay import replay_log
+from showloom.warehouse.stacked import parent_ids
 
 
 def _staged_items(tables: Tables, dim: Dimension) -> DataFrame:
@@ -128,6 +140,29 @@ def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.final_keys(TableFolder(spark, data_dir)["corrections"])
 
 
+def replay_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the whole log in order; list the surviving rows with both their ids and their links."""
+    tables = TableFolder(spark, data_dir)
+    replayed = replay_log(tables, tables["corrections"], Store.scratch(spark, "warehouse"))
+
+    def keyed(table: str, parent: str, *columns: str) -> DataFrame:
+        key = f"{PARENT_KEYS[parent]} AS final_key"
+        return replayed[table].selectExpr(f"'{parent}' AS table_name", key, *columns)
+
+    fields, key = corrections.EDITABLE_FIELDS, ["table_name", "final_key"]
+    rows = [keyed("shows", "shows", *fields), *(keyed(dim.table, dim.table) for dim in DIMENSIONS)]
+    links = count_copies(union_all(keyed(fk.table, fk.parent) for fk in FOREIGN_KEYS), "links")
+    moves = replayed["key_fates"].toDF("table_name", "first_key", "final_key")
+    moves = matching(moves, parent_ids(tables).toDF(*moves.columns[:2]), moves.columns[:2])
+    return skew_join(skew_join(union_all(rows), moves, key, "left"), links, key, "left").select(
+        "table_name",
+        F.coalesce("first_key", "final_key").alias("first_key"),
+        "final_key",
+        *fields,
+        F.zeroifnull("links").alias("links"),
+    )
+
+
 def reconcile_staging_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored shows with the current titles, column by column."""
     tables = TableFolder(spark, data_dir)

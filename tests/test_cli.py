@@ -29,7 +29,7 @@ def test_from_csv_files_to_a_queried_report(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [("Ann", 2), ("Bo", 1)])
 
 
-def test_the_stages_one_by_one(run, tmp_path):
+def test_the_stages_one_by_one(spark, run, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "titles.csv").write_text(f"{HEADER_LINE}\n{record('s1')}\n")
     run("ingest", tmp_path / "csv", tmp_path / "staging")
@@ -39,6 +39,11 @@ def test_the_stages_one_by_one(run, tmp_path):
     run("sql", tmp_path / "views", statement, "--output", tmp_path / "out", "--csv")
     (exported,) = (tmp_path / "out").glob("*.csv")
     assert exported.read_text() == "director,num_shows\nDee,1\n"
+    with in_process_database(spark) as database:
+        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+        report = "q1_top_actors_per_num_shows"
+        run("load", tmp_path / "views", tmp_path / "connection.json", "--tables", report)
+        assert_rows(database.read(spark, report), [("Ann", 1), ("Bo", 1)])
 
 
 def test_keeping_an_existing_warehouse(spark, run, tmp_path, capsys):
@@ -57,7 +62,9 @@ def test_keeping_an_existing_warehouse(spark, run, tmp_path, capsys):
 
     capsys.readouterr()
     run("export", warehouse, tmp_path / "exports")
-    assert len(capsys.readouterr().out.splitlines()) == 10
+    exported = capsys.readouterr().out
+    run("paths", tmp_path / "exports")
+    assert len(exported.splitlines()) == 10 and capsys.readouterr().out == exported
     with in_process_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("load", warehouse, tmp_path / "connection.json")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from showloom import TableFolder
 from showloom.model import WAREHOUSE_TABLES
 from showloom.operators.constraints import SchemaMismatch
-from showloom.plans import delivery, end_to_end, ingest, normalize, views
+from showloom.plans import delivery, end_to_end, ingest, normalize, queries, serving, views
 from showloom.plans.ingest import HEADER_LINE
 from showloom.sources.database import Database, in_process_database
 from showloom.sources.documents import Source
@@ -78,6 +79,19 @@ def test_ingest_takes_a_folder_of_files(store, tmp_path, line_end):
     assert_rows(store.current()["quarantine"].select("record_text"), zip(damaged))
 
 
+def test_a_record_cut_off_inside_quotes_takes_no_other_with_it(store, tmp_path):
+    # The damage is made up for the test.
+    cut, wide, cut_at_a_quote = 's0,Movie,"Tide', ",".join(["x"] * 251), 's0,Movie,"'
+    good = [record(f"s{n}", cast_list="Ann", date_added="2019") for n in range(1000)]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("\n".join([HEADER_LINE, cut, *good, wide]))
+    (tmp_path / "csv" / "b.csv").write_text("\n".join([HEADER_LINE, cut, *good, cut_at_a_quote]))
+    assert ingest.ingest(str(tmp_path / "csv"), store)
+    assert store.current()["staging"].count() == 2000
+    quarantined = store.current()["quarantine"].select("record_text")
+    assert_rows(quarantined, zip([cut, wide, cut, cut_at_a_quote]))
+
+
 def test_a_file_with_another_header_stops_the_ingest(store, tmp_path):
     (tmp_path / "csv").mkdir()
     swapped = HEADER_LINE.replace("director,cast", "cast,director")
@@ -157,6 +171,23 @@ def test_a_failed_export_leaves_the_previous_set(store, warehouse):
     assert all(current.paths(name) == first.paths(name) for name in first)
 
 
+def test_serving_again_leaves_no_earlier_row_in_any_output(spark, tmp_path):
+    deletes = [(1, datetime(2022, 1, 1), "shows", "delete", "s1")]
+    folder = write_tables(tmp_path, **sound_warehouse(), corrections=deletes)
+    totals = {row[0]: row[1:] for row in queries.refresh_served_catalog(spark, folder).collect()}
+    assert len(totals) == 15
+    assert totals["q1_top_actors_per_num_shows"] == (2, 1, 3, 1)
+    assert totals["q3_movie_dur_per_content_rating"] == (1, 1, None, None)
+    assert totals["mat_view_all_join"] == totals["rt_show_casting"] == (3, 1, None, None)
+
+
+def test_serving_loads_the_named_tables_and_reports(spark, tmp_path, warehouse):
+    names = ["casting", "q4_top_directors_per_num_shows"]
+    with in_process_database(spark) as database:
+        serving.serve(spark, warehouse, str(tmp_path / "served"), database, names)
+        assert [database.count(spark, name) for name in names] == [2, 1]
+
+
 def test_rows_that_a_retried_task_inserted_twice_cause_a_reload(spark, warehouse, monkeypatch):
     write, doubled = Database.write, []
 
