@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from showloom.matching import listings, names
+from showloom.matching import linking, listings, names
+from showloom.model import CASTING, DIRECTORS
 from showloom.operators.flatten import distinct_items
+from showloom.operators.joins import flag_matching
 from showloom.sources.folder import TableFolder
-from showloom.staging.titles import current_titles, items_of, people
+from showloom.staging.titles import current_titles, items_of, newest_documents, people
+from showloom.warehouse.links import with_name_lists
 
 
 def unify_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +41,16 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of current titles with nearly the same cast, such as sequels and second listings."""
     return listings.similar_casts(current_titles(TableFolder(spark, data_dir)["raw_titles"]))
+
+
+def link_titles_across_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged title, the stored show that is the same work, found without using ids."""
+    tables = TableFolder(spark, data_dir)
+    titles = newest_documents(tables["raw_titles"])
+    stored = with_name_lists(tables["shows"], tables, (DIRECTORS, CASTING))
+    links = linking.link_titles(
+        titles.withColumn("people", people()),
+        stored.withColumn("people", F.concat(DIRECTORS.array_column, CASTING.array_column)),
+    )
+    ids = flag_matching(titles.select("show_id"), tables["shows"], "show_id", "is_stored")
+    return ids.join(links, "show_id", "left")
