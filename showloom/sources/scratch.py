@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -72,6 +72,15 @@ def materialize(df: DataFrame, label: str, split_by: str | None = None) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and clear the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        df = build()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize_measuring(df: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and compute aggregates over all rows on the way."""
     observation = Observation()
