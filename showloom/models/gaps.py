@@ -132,13 +132,13 @@ def predict_minutes(titles: DataFrame) -> DataFrame:
 def _home_countries(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Each person's ``evidence`` for their home countries: their share above that of everyone.
 
-    The share is taken over one title more than the person has, so short records count for less.
+    The share is taken over two titles more than the person has, so short records count for less.
     """
     records = count_copies(training.select(F.explode("tokens").alias("person"), "label"), "titles")
     career = F.sum("titles").over(Window.partitionBy("person"))
     homes = records.withColumn("career", career).where(f"titles / career >= {MIN_HOME_SHARE}")
     return skew_join(homes, priors, "label").selectExpr(
-        "person", "label", "prior", "(titles - career * prior) / (career + 1) AS evidence"
+        "person", "label", "prior", "(titles - career * prior) / (career + 2) AS evidence"
     )
 
 
