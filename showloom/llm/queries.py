@@ -12,6 +12,7 @@ from showloom.llm.near_duplicates import find_near_duplicates
 from showloom.llm.quality import MEASURES, judge_quality
 from showloom.llm.rows import fold_of, text_of
 from showloom.llm.sharding import assign_shards, even_topology, shard_of
+from showloom.llm.spot_signatures import SpotSigs
 from showloom.llm.tables import read_table
 
 
@@ -50,6 +51,12 @@ def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *figures)
 
 
+def fingerprint_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spot signature fingerprint, and its class among those that match."""
+    classed = SpotSigs().classes(read_table(spark, sf_dir, "documents"))
+    return classed.select("doc_id", "fingerprint", "class_id")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component among those that share 85% of their five-word shingles."""
     grouped = find_near_duplicates(read_table(spark, sf_dir, "documents"), Search(threshold=0.85))

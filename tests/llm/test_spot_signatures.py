@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from showloom.llm.queries import fingerprint_classes
 from showloom.llm.spot_signatures import COMMON_WORDS, SpotSigs, likeness
 from tests.llm.corpus import (
     assert_passes_through,
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     edited,
     odd_documents,
     prose,
+    read_rows,
     texts,
     with_clashing_columns,
 )
@@ -38,6 +40,16 @@ def _jaccard(first: set, second: set) -> float:
     return len(first & second) / len(first | second)
 
 
+def _classes(values: list[str | None], threshold: float) -> list[int]:
+    sets = [_signatures(text) for text in values]
+
+    def matching(n: int) -> list[int]:
+        return [m for m, other in enumerate(sets) if _jaccard(sets[n], other) >= threshold]
+
+    firsts = {n: min(group) for group in components_of(range(len(sets)), matching) for n in group}
+    return [firsts[n] for n in range(len(sets))]
+
+
 def test_chains_skip_common_words_and_stop_at_the_end(spark):
     spots = SpotSigs(spot_distance=1, chain_length=2)
     chains = ["ships ships sail", "to old port", "the old port", "of tarn"]
@@ -67,14 +79,14 @@ def test_classes_match_brute_force(spark, threshold):
         edited(base, *draw.sample(range(60), draw.randrange(6)))[: draw.randrange(150, 900)]
         for base in bases * 14
     ] + [None, ""]
-    sets = [_signatures(text) for text in values]
+    found = SpotSigs(threshold=threshold).classes(texts(spark, values).coalesce(2))
+    assert by_id(found, "class_id") == _classes(values, threshold)
 
-    def matching(n: int) -> list[int]:
-        return [m for m, other in enumerate(sets) if _jaccard(sets[n], other) >= threshold]
 
-    classes = {n: min(group) for group in components_of(range(len(sets)), matching) for n in group}
-    found = SpotSigs(threshold=threshold).classes(texts(spark, values).coalesce(2))
-    assert by_id(found, "class_id") == [classes[n] for n in range(len(sets))]
+def test_the_classes_of_a_corpus_match_brute_force(spark, corpora):
+    docs = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(corpora["small"], "documents"))
+    expected = [docs[first][0] for first in _classes([text for _, text in docs], 0.8)]
+    assert by_id(fingerprint_classes(spark, corpora["small"]), "class_id") == expected
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
