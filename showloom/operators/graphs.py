@@ -6,6 +6,7 @@ executor costs no more than the pass in progress.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,7 +20,7 @@ from showloom.operators.joins import skew_join
 from showloom.sources.scratch import materialize_counting
 
 # How many Arrow batches of edges a task holds at once: a million edges at Spark's batch size.
-BATCHES_PER_BLOCK = 100
+BATCHES_PER_BLOCK, EDGES_PER_BLOCK = 100, 1_000_000
 
 
 def follow_pointers(steps: DataFrame) -> DataFrame:
@@ -68,12 +69,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ends.toDF("a", "b").distinct()
 
 
-def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+def _as_stars(edges: DataFrame, seed: int, most_edges: int | None) -> DataFrame:
     """Edges that connect the same nodes, without repeats, loops or detours within a task.
 
     Each task takes its edges a bounded block at a time, and ties every node directly to the one
-    with the lowest draw that the block connects it to. The function is nested in order to be
-    shipped by value: executors do not need this package installed.
+    with the lowest draw that the block connects it to. Full blocks connect more, so no more tasks
+    are used than ``most_edges`` fill. The function is nested in order to be shipped by value:
+    executors do not need this package installed.
     """
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +97,8 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["a", "b"])
 
     simple = _simple(edges)
+    if most_edges:
+        simple = simple.coalesce(math.ceil(most_edges / EDGES_PER_BLOCK))
     drawn = simple.withColumns({"a_draw": _draw("a", seed), "b_draw": _draw("b", seed)})
     return drawn.mapInArrow(connect, simple.schema)
 
@@ -119,15 +123,15 @@ def with_components(
     """
     contractions: list[DataFrame] = []
 
-    def saved(edges: DataFrame) -> tuple[DataFrame, int]:
-        fewer = _simple(edges) if jvm_only else _as_stars(edges, seed=len(contractions))
+    def saved(edges: DataFrame, most_edges: int | None = None) -> tuple[DataFrame, int]:
+        fewer = _simple(edges) if jvm_only else _as_stars(edges, len(contractions), most_edges)
         return materialize_counting(fewer, "edges")
 
     edges, remaining = saved(edges)
     while remaining:
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
-        edges, remaining = saved(relabel(relabel(edges, "a", leaders), "b", leaders))
+        edges, remaining = saved(relabel(relabel(edges, "a", leaders), "b", leaders), remaining)
 
     # Composed from the smallest graph outwards, so that each one is joined only once.
     levels = [nodes.withColumn("component", F.col(column)), *contractions]
