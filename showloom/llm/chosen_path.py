@@ -1,14 +1,14 @@
 """The trees of the chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
 
-A node picks 1/threshold places of the sketches on average, and has a child for each minwise token
-found there. Two sets at the threshold therefore expect to share one child, and a less similar pair
-fewer, so only similar sets stay together for long. A small node becomes a leaf, whose members are
-compared exhaustively. Independent trees are grown until the chance of missing a pair is low enough
-for the depths that they reached.
-
-Branching never breaks up a large group of near copies. So the most central member of each crowded
-node, its pivot, is compared with all the others. Those linked to it are connected already and need
-not meet each other; the few left over meet them in tiles of the size of a leaf.
+A node picks 1/threshold of the minwise hash functions on average, and has a child for each token
+that they give. Two sets at the threshold therefore expect to share one child, and a less similar
+pair fewer, so only similar sets stay together for long. A small node becomes a leaf, whose members
+are compared exhaustively. Independent trees are grown until the chance of missing a pair is low
+enough for the depths that they reached.
+
+Branching never breaks up a large group of near copies. So if a crowded node holds over half of its
+parent, its most central member, the pivot, is compared with all the others. Those linked to it are
+connected already and need not meet each other; the few left over meet them in leaf-sized tiles.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from showloom.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from showloom.operators.frames import union_all
 from showloom.operators.joins import flag_matching, skew_join, with_group_totals
-from showloom.sources.scratch import materialize, materialize_counting, materialize_measuring
+from showloom.sources.scratch import materialize, materialize_measuring
 
 # The depth that the first trees are planned for. More are grown if they turn out deeper.
 EXPECTED_DEPTH = 3
@@ -82,7 +82,7 @@ class Search:
 
 @dataclass
 class Forest:
-    """The trees over a table of sets, each with its ``set`` key, ``sketch`` and ``weight``.
+    """The trees over a table of sets, each with its ``set`` key, ``tokens`` and ``weight``.
 
     ``confirm`` takes groups of sorted ``members``, and returns edges ``a`` < ``b`` that connect
     what is linked within each group.
@@ -108,27 +108,39 @@ class Forest:
         trees = F.explode(F.sequence(F.lit(first_tree), F.lit(last_tree)))
         root = F.xxhash64(F.lit(self.search.seed), "tree")
         nodes = self.sets.withColumn("tree", trees).withColumn("node", root)
+        nodes = nodes.withColumn("load", F.lit(math.inf))
         is_crowded = F.col("load") > self.search.node_limit
+        is_stubborn = is_crowded & (2 * F.col("load") > F.col("parent_load"))
+        splits_well = is_crowded & ~is_stubborn
         while True:
-            placed, crowded = materialize_counting(self._children(nodes), "nodes", is_crowded)
+            placed, figures = materialize_measuring(
+                self._children(nodes),
+                "nodes",
+                stubborn=F.count_if(is_stubborn),
+                trees=F.collect_set(F.when(splits_well, F.col("tree"))),
+            )
             self.leaves.append(placed.where(~is_crowded).select("node", "set"))
-            if not crowded:
-                return
-            unsettled, deeper_trees = self._settle(placed.where(is_crowded))
+            onward, deeper_trees = [placed.where(splits_well)], set(figures["trees"])
+            if figures["stubborn"]:
+                unsettled, their_trees = self._settle(placed.where(is_stubborn))
+                onward.append(unsettled)
+                deeper_trees.update(their_trees)
             if not deeper_trees:
                 return
             for tree in deeper_trees:
                 self.depths[tree] += 1
-            nodes = skew_join(unsettled.select("tree", "node", "set"), self.sets, "set")
+            members = union_all(onward).select("tree", "node", "load", "set")
+            nodes = skew_join(members, self.sets, "set")
 
     def _children(self, nodes: DataFrame) -> DataFrame:
         """The members of the children that hold two sets or more, with each child's ``load``."""
         chance = F.pmod(F.xxhash64("node"), 2**20) / 2**20
         branches = F.sequence(F.lit(1), F.floor(chance + 1 / self.search.threshold))
         place = F.pmod(F.xxhash64("node", "branch"), SKETCH_TOKENS).cast("int")
-        token = F.substring("sketch", place * TOKEN_BYTES + 1, TOKEN_BYTES)
+        token = F.substring("tokens", place * TOKEN_BYTES + 1, TOKEN_BYTES)
+        child = F.xxhash64("node", "branch", token, F.substring("sketch", place + 1, 1))
         children = nodes.withColumn("branch", F.explode(branches)).select(
-            "tree", F.xxhash64("node", "branch", token).alias("node"), "set", "weight"
+            "tree", child.alias("node"), F.col("load").alias("parent_load"), "set", "weight"
         )
         sizes = children.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
         return skew_join(children, sizes.where("n > 1").drop("n"), "node")
@@ -139,7 +151,7 @@ class Forest:
         pivots = reached.groupBy("node").agg(F.max(F.struct("reach", "set"))["set"].alias("pivot"))
         pair = {"a": F.least("set", "pivot"), "b": F.greatest("set", "pivot")}
         others = skew_join(crowded, pivots, "node").withColumns(pair).where("a != b")
-        others = materialize(others.select("tree", "node", "set", "weight", "a", "b"), "nodes")
+        others = materialize(others.drop("parent_load", "pivot"), "nodes")
         links = self.confirm(others.select(F.array("a", "b").alias("members")))
         self.pivot_links.append(links)
 

@@ -30,34 +30,41 @@ from showloom.llm.blocks import (
     with_computed,
 )
 from showloom.llm.chosen_path import Forest, Search
-from showloom.llm.rows import attach, row_key, text_of
+from showloom.llm.rows import attach, put_back, row_key, set_aside, text_of
 from showloom.llm.shingles import (
     SKETCH_TOKENS,
     clusters_of,
+    minwise_tokens,
     reach_threshold,
     shingle_sets,
     sketch_agreements,
-    sketches_of,
 )
+from showloom.operators.frames import count_copies
 from showloom.operators.graphs import with_components
 from showloom.operators.joins import skew_join, with_group_totals
-from showloom.sources.scratch import materialize, materialize_counting
+from showloom.operators.ranking import top_per_group
+from showloom.sources.scratch import materialize, materialize_alone, materialize_measuring
 
 SHINGLES_PER_WEIGHT = 1000
 
+# The most texts that are picked out by a broadcast of their hashes, before the join by key.
+MAX_PICKED_TEXTS = 4_000_000
+
 
 def _describe(blocks: Iterator[pa.Array], width: int) -> Iterator[Columns]:
     for texts in blocks:
         sets = shingle_sets(texts, width)
+        tokens, sketches = minwise_tokens(sets)
         yield {
             "set": [xxh3_128_digest(members) for members in sets],
             "n_shingles": [len(members) for members in sets],
-            "sketch": [sketch.tobytes() for sketch in sketches_of(sets)],
+            "tokens": map(np.ndarray.tobytes, tokens),
+            "sketch": map(np.ndarray.tobytes, sketches),
         }
 
 
 def _by_sketch(members: pa.StructArray, bounds: list[int], search: Search) -> Iterator[np.ndarray]:
-    sketches = bytes_of(members.field("sketch"))[0].view(np.uint16).reshape(-1, SKETCH_TOKENS)
+    sketches = bytes_of(members.field("sketch"))[0].reshape(-1, SKETCH_TOKENS)
     least = search.least_agreement()
     return (sketch_agreements(sketches[start:end]) >= least for start, end in pairwise(bounds))
 
@@ -96,45 +103,66 @@ def _confirm(groups: DataFrame, sets: DataFrame, texts: DataFrame, search: Searc
     """Edges that connect the sets which are linked within each of the groups."""
     sketched = skew_join(_listed(groups), sets.select("set", "sketch"), "set")
     by_sketch = _split_up(sketched, "sketch", partial(_by_sketch, search=search))
-    close, any_close = materialize_counting(by_sketch, "groups")
-    if any_close:
+    close, listed = materialize_measuring(by_sketch, "groups", sets=F.sum(F.size("members")))
+    if listed["sets"]:
         keyed = skew_join(_listed(close), sets.select("set", "key"), "set")
-        by_text = _split_up(skew_join(keyed, texts, "key"), "text", partial(_by_text, search=search))
+        if listed["sets"] <= MAX_PICKED_TEXTS:
+            wanted = F.broadcast(keyed.select(F.col("key.content").alias("wanted")))
+            texts = texts.join(wanted, F.col("key.content") == F.col("wanted"), "left_semi")
+        with_texts = skew_join(keyed, texts, "key")
+        by_text = _split_up(with_texts, "text", partial(_by_text, search=search))
         close = materialize(by_text, "groups")
     return close.selectExpr("members[0] AS a", "explode(members) AS b").where("a != b")
 
 
-def find_near_duplicates(
-    docs: DataFrame, search: Search = Search(), *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Add each document's ``n_shingles``, its ``component_id``, and whether it is ``kept``.
-
-    Two documents are linked if the Jaccard similarity of their whole shingle sets reaches the
-    threshold. Every link is confirmed on the full sets. A component is named after its smallest id,
-    null being the smallest, and that document is kept; of rows that share the id, those with one
-    and the same text are. A null, empty or blank text has no shingles, is linked with nothing and
-    is kept.
-    """
-    key = row_key(id_col, text_col)
-    texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
+def _verdicts(texts: DataFrame, search: Search) -> DataFrame:
     describe = partial(_describe, width=search.shingle_words)
-    columns = "set binary, n_shingles long, sketch binary"
+    columns = "set binary, n_shingles long, tokens binary, sketch binary"
     described = with_computed(texts, F.col("text"), describe, columns).drop("text")
     described = materialize(described, "sketches")
 
-    distinct = described.where("n_shingles > 0").groupBy("set", "n_shingles", "sketch")
+    distinct = described.where("n_shingles > 0").groupBy("set", "n_shingles", "tokens", "sketch")
     weight = 1 + F.col("n_shingles") / SHINGLES_PER_WEIGHT
     sets = materialize(distinct.agg(F.min("key").alias("key")).withColumn("weight", weight), "sets")
     links = Forest(sets, search, partial(_confirm, sets=sets, texts=texts, search=search)).links()
 
     labelled = materialize(with_components(sets.select("set", "key"), "set", links), "components")
     firsts = with_group_totals(labelled, "component", first=F.min("key")).select("set", "first")
-    rows = described.select("key", "set", "n_shingles").distinct()
+    rows = count_copies(described.select("key", "set", "n_shingles"), "n_rows")
     first = F.coalesce("first", "key")
-    verdicts = skew_join(rows, firsts, "set", "left").select(
+    return skew_join(rows, firsts, "set", "left").select(
         "key",
         "n_shingles",
         first["id"].alias("component_id"),
         (first == F.col("key")).alias("kept"),
+        "n_rows",
     )
+
+
+def find_near_duplicates(
+    docs: DataFrame, search: Search = Search(), *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Add each document's ``n_shingles``, its ``component_id``, and whether it is ``kept``.
+
+    Two documents are linked if the Jaccard similarity of their whole shingle sets reaches the
+    threshold. Every link is confirmed on the full sets. A component is named after its smallest id,
+    null being the smallest, and that document is kept; of rows that share the id, those with one
+    and the same text are. ``n_rows`` counts the rows equal in id and text. A null, empty or blank
+    text has no shingles, is linked with nothing and is kept.
+    """
+    key = row_key(id_col, text_col)
+    texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
+    verdicts = materialize_alone(docs.sparkSession, partial(_verdicts, texts, search), "components")
     return attach(docs, key, verdicts)
+
+
+def keep_one_each(grouped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of each component of ``find_near_duplicates``, also if rows are repeated."""
+    kept = grouped.where("kept")
+    repeated = set_aside(
+        kept.where("n_rows > 1"),
+        key=row_key(id_col, text_col),
+        tie_break=F.xxhash64(F.struct("*").cast("string")),
+    )
+    once = put_back(top_per_group(repeated, ["key"], ["tie_break"], 1), kept, [])
+    return kept.where("n_rows = 1").union(once)

@@ -14,8 +14,9 @@ import xxhash
 from showloom.llm.blocks import offsets_of
 from showloom.llm.words import hashes_of, split_words
 
-# A sketch holds this many minwise tokens of two bytes each.
-SKETCH_TOKENS, TOKEN_BYTES = 128, 2
+# A set has this many minwise tokens, wide enough for unrelated sets not to share one by chance.
+# Its sketch has one more byte of each, which is all that comparing two sets needs.
+SKETCH_TOKENS, TOKEN_BYTES = 128, 4
 
 # How many cells a temporary matrix may have.
 MATRIX_CELLS = 1 << 22
@@ -41,15 +42,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def sketches_of(sets: list[np.ndarray]) -> np.ndarray:
-    """A row for each set: the low bits of its least member under each of many permutations."""
+def minwise_tokens(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's tokens and sketch: low bits of its least member under many permutations."""
     sizes = np.array([len(members) for members in sets])
-    members, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
-    multipliers = hashes_of(pa.array(map(str, range(SKETCH_TOKENS)))).astype(np.uint32) | 1
-    sketches = np.zeros((len(sets), SKETCH_TOKENS), np.uint16)
-    least = [np.minimum.reduceat(members * multiplier, starts) for multiplier in multipliers]
-    sketches[sizes > 0] = np.stack(least, axis=1).astype(np.uint16)
-    return sketches
+    members, starts = np.concatenate(sets), offsets_of(sizes)[:-1][sizes > 0]
+    multipliers = hashes_of(pa.array(map(str, range(SKETCH_TOKENS)))) | np.uint64(1)
+    least, permuted = np.zeros((len(sets), SKETCH_TOKENS), np.uint64), np.empty_like(members)
+    for place, multiplier in enumerate(multipliers):
+        np.multiply(members, multiplier, out=permuted)
+        least[sizes > 0, place] = np.minimum.reduceat(permuted, starts)
+    return (least >> np.uint64(8)).astype(np.uint32), least.astype(np.uint8)
 
 
 def sketch_agreements(sketches: np.ndarray) -> np.ndarray:
