@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showloom.llm import recipe
 from showloom.llm.mixing import take_mix
-from showloom.llm.near_duplicates import find_near_duplicates
+from showloom.llm.near_duplicates import find_near_duplicates, keep_one_each
 from showloom.llm.quality import judge_quality, keep_clean
 from showloom.llm.tables import read_table, sparing_extra_columns
 from showloom.sources.scratch import materialize
@@ -32,7 +32,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 @sparing_extra_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return find_near_duplicates(docs).where("kept")
+    return keep_one_each(find_near_duplicates(docs))
 
 
 @sparing_extra_columns
