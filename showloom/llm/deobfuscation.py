@@ -34,8 +34,9 @@ LEET_COST, STRAY_COST, SEPARATOR_COST, GAP_COST, REPEAT_COST = 1.5, 3.0, 3.0, 0.
 ALPHABET, ORDER, HISTORY_STRENGTH = 32, 4, 4.0
 HISTORIES = ALPHABET ** (ORDER - 1)
 
-# A longer run without white space is decoded in stretches of this length.
-STRETCH_BYTES = 64
+# A longer run without white space is decoded in stretches of this length, and so many stretches
+# are decoded at once, which bounds the paths that are held.
+STRETCH_BYTES, STRETCHES_AT_ONCE = 64, 4096
 
 # A byte that UTF-8 never uses, which stands between texts, and the reading of a dropped byte.
 BETWEEN, DROPPED = 0xFF, 0xFE
@@ -165,7 +166,10 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     places, steps = lattice.doubtful_bytes()
     starts = np.flatnonzero(steps % STRETCH_BYTES == 0)
     data = lattice.data.copy()
-    data[places] = viterbi(*lattice.arcs(places), starts, model)
+    for first in range(0, len(starts), STRETCHES_AT_ONCE):
+        bounds = np.append(starts, len(places))[first : first + STRETCHES_AT_ONCE + 1]
+        some = places[bounds[0] : bounds[-1]]
+        data[some] = viterbi(*lattice.arcs(some), bounds[:-1] - bounds[0], model)
     data = data[data != DROPPED]
     offsets = np.flatnonzero(data == BETWEEN) - np.arange(len(texts) + 1)
     return binary_of(data[data != BETWEEN], offsets).cast(pa.large_string())

@@ -60,6 +60,11 @@ def test_disguises_are_undone(model, disguised, plain):
     assert restored.to_pylist() == [plain, "", plain]
 
 
+def test_a_text_of_nothing_but_disguises_is_restored_to_its_end(model):
+    restored = restore(pa.array(["l0$3r " * 10_000, "a1" * 5000]), model.characters).to_pylist()
+    assert restored[0] == "loser " * 10_000 and len(restored[1]) == 10_000
+
+
 def test_plain_text_is_left_alone(model):
     plain = [prose(1), "It is 1,500 $ in 2024!! See you.\n\tGood", "é 日本語 😀", "", " "]
     plain += ["you-and-you"]
