@@ -25,7 +25,7 @@ from showloom.sources.scratch import materialize, materialize_measuring
 from showloom.staging.titles import people
 
 # The part of a label's tokens that naive Bayes takes to be drawn from those of all labels.
-BACKGROUND_SHARE = 0.2
+BACKGROUND_SHARE = 0.05
 
 # Log probabilities are whole numbers of this unit, so that no sum depends on its order.
 LOG_UNIT = 1e-6
