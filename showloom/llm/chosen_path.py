@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showloom.llm.rows import look_up
 from showloom.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from showloom.operators.frames import union_all
 from showloom.operators.joins import flag_matching, skew_join, with_group_totals
@@ -116,6 +117,7 @@ class Forest:
             placed, figures = materialize_measuring(
                 self._children(nodes),
                 "nodes",
+                crowded=F.count_if(is_crowded),
                 stubborn=F.count_if(is_stubborn),
                 trees=F.collect_set(F.when(splits_well, F.col("tree"))),
             )
@@ -130,7 +132,7 @@ class Forest:
             for tree in deeper_trees:
                 self.depths[tree] += 1
             members = union_all(onward).select("tree", "node", "load", "set")
-            nodes = skew_join(members, self.sets, "set")
+            nodes = look_up(members, self.sets, "set", figures["crowded"])
 
     def _children(self, nodes: DataFrame) -> DataFrame:
         """The members of the children that hold two sets or more, with each child's ``load``."""

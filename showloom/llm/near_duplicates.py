@@ -30,7 +30,7 @@ from showloom.llm.blocks import (
     with_computed,
 )
 from showloom.llm.chosen_path import Forest, Search
-from showloom.llm.rows import attach, put_back, row_key, set_aside, text_of
+from showloom.llm.rows import attach, look_up, put_back, row_key, set_aside, text_of
 from showloom.llm.shingles import (
     SKETCH_TOKENS,
     clusters_of,
@@ -47,9 +47,6 @@ from showloom.sources.scratch import materialize, materialize_alone, materialize
 
 SHINGLES_PER_WEIGHT = 1000
 
-# The most texts that are picked out by a broadcast of their hashes, before the join by key.
-MAX_PICKED_TEXTS = 4_000_000
-
 
 def _describe(blocks: Iterator[pa.Array], width: int) -> Iterator[Columns]:
     for texts in blocks:
@@ -106,10 +103,7 @@ def _confirm(groups: DataFrame, sets: DataFrame, texts: DataFrame, search: Searc
     close, listed = materialize_measuring(by_sketch, "groups", sets=F.sum(F.size("members")))
     if listed["sets"]:
         keyed = skew_join(_listed(close), sets.select("set", "key"), "set")
-        if listed["sets"] <= MAX_PICKED_TEXTS:
-            wanted = F.broadcast(keyed.select(F.col("key.content").alias("wanted")))
-            texts = texts.join(wanted, F.col("key.content") == F.col("wanted"), "left_semi")
-        with_texts = skew_join(keyed, texts, "key")
+        with_texts = look_up(keyed, texts, "key", listed["sets"])
         by_text = _split_up(with_texts, "text", partial(_by_text, search=search))
         close = materialize(by_text, "groups")
     return close.selectExpr("members[0] AS a", "explode(members) AS b").where("a != b")

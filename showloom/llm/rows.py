@@ -13,6 +13,9 @@ from showloom.operators.joins import skew_join
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most 64-bit hashes that are broadcast to spare a table its shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def column(name: str) -> Column:
     """The column of this name, whatever characters the name holds."""
@@ -66,6 +69,18 @@ def attach(df: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return put_back(joined, df, [name for name in results.columns if name != "key"])
 
 
+def look_up(wanted: DataFrame, table: DataFrame, on: str, wanted_rows: int) -> DataFrame:
+    """An inner join with a wide table, of which few rows may be needed.
+
+    If the measured ``wanted_rows`` are few enough, the table is cut down to the hashes of their
+    keys before it is shuffled.
+    """
+    if wanted_rows <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(on).alias("wanted")))
+        table = table.join(hashes, F.xxhash64(on) == F.col("wanted"), "left_semi")
+    return skew_join(wanted, table, on)
+
+
 def commonest(df: DataFrame, count: str, size: Column, budget: int) -> DataFrame:
     """The rows with the highest counts whose sizes add up to ``budget`` at most.
 
