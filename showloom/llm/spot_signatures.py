@@ -12,11 +12,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.llm.rows import attach, column, row_key
-from showloom.operators.graphs import with_components
+from showloom.operators.graphs import relabel, with_components
 from showloom.operators.joins import fan_out_join, skew_join, with_group_totals
 from showloom.sources.scratch import materialize
 
@@ -109,22 +109,30 @@ class SpotSigs:
         """Each set in the ``bucket`` of each of its rarest signatures, in two length partitions.
 
         A set lists as many signatures as it could lack in a match, plus one, so two sets that
-        match share a bucket. Signatures that all documents have come last, and are left out.
+        match meet in the bucket of the rarest signature that they share. There the partner lacks
+        all ``rarer`` ones, which leaves a ``longest`` length that it can have.
         """
         postings = sets.select("set", "length", F.explode("signatures").alias("signature"))
-        counted = with_group_totals(postings, "signature", holders=F.count("*"))
-        rank = F.row_number().over(Window.partitionBy("set").orderBy("holders", "signature"))
-        spare = F.col("length") - F.ceil(F.col("length") * (self.threshold - SLACK))
-        rarest = counted.withColumn("rank", rank).where(F.col("rank") <= spare + 1)
-        own = self.partition(F.col("length"))
-        buckets = F.array(F.xxhash64("signature", own), F.xxhash64("signature", own + 1))
-        listed = rarest.where("holders > 1")
-        return listed.select("set", "length", F.explode(buckets).alias("bucket"))
+        holders = postings.groupBy("signature").agg(F.count("*").alias("holders"))
+        holders = materialize(holders.where("holders > 1"), "holders")
+        shared = skew_join(postings, holders, "signature")
+        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "signature")))["signature"]
+        ranked = shared.groupBy("set", "length").agg(by_rarity.alias("shared"))
+
+        length, rarer, least = F.col("length"), F.col("rarer"), self.threshold - SLACK
+        unshared = (length - F.size("shared")).alias("unshared")
+        ranked = ranked.select("*", unshared)
+        listed = ranked.select("set", length, "unshared", F.posexplode("shared"))
+        listed = listed.withColumn("rarer", F.col("unshared") + F.col("pos"))
+        longest = F.floor((length - rarer) / least - rarer).alias("longest")
+        own = self.partition(length)
+        bucket = F.explode(F.array(F.xxhash64("col", own), F.xxhash64("col", own + 1)))
+        rarest = listed.where(length - rarer >= length * least)
+        return rarest.select(bucket.alias("bucket"), "set", length, rarer, longest)
 
     def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of ``a`` and ``b``, each a set with its length, that match."""
-        pairs = pairs.where(self._lengths_allow(F.col("a.length"), F.col("b.length")))
-        pairs = pairs.selectExpr("a.set AS a", "b.set AS b").where("a != b").distinct()
+        """The pairs of sets ``a`` and ``b`` that match."""
+        pairs = pairs.select("a", "b").where("a != b").distinct()
         for end in "ab":
             pairs = skew_join(pairs, sets.select("set", "signatures").toDF(end, f"of_{end}"), end)
         matching = pairs.where(self.matches(F.col("of_a"), F.col("of_b")))
@@ -133,23 +141,23 @@ class SpotSigs:
     def _components(self, sets: DataFrame) -> DataFrame:
         """Each ``set`` with its ``key`` and the ``component`` that matches connect it to.
 
-        Comparing every member of a bucket with its first one connects a group of near copies in
-        linear time. Only members that this leaves in different classes are then paired.
+        A bucket's pivot is its most typical member, the one with the fewest rarer signatures.
+        Comparing every member with it connects a group of near copies in linear time.
         """
-        index = self._index(sets).withColumn("b", F.struct("set", "length")).drop("length")
-        index, nodes = materialize(index, "index"), sets.select("set", "key")
-        links = self._confirmed(with_group_totals(index, "bucket", a=F.min("b")), sets)
-        classed = skew_join(index, with_components(nodes, "set", links, jvm_only=True), "set")
-        classed = materialize(classed.select("bucket", "component", "b"), "index")
-
-        cells = classed.select("bucket", "component").distinct()
-        cells = with_group_totals(cells, "bucket", classes=F.count("*")).where("classes > 1")
-        others = cells.withColumnRenamed("component", "other")
-        apart = fan_out_join(cells, others, "bucket", "classes").where("component < other")
-        halves = skew_join(apart, classed, ["bucket", "component"])
-        pairs = skew_join(halves, classed.toDF("bucket", "other", "a"), ["bucket", "other"])
-        links = links.unionByName(self._confirmed(pairs, sets))
-        return materialize(with_components(nodes, "set", links, jvm_only=True), "components")
+        index, nodes = materialize(self._index(sets), "index"), sets.select("set", "key")
+        most_typical = F.min(F.struct("rarer", "set", "length"))
+        pivoted = with_group_totals(index, "bucket", pivot=most_typical)
+        pivoted = pivoted.where(self._lengths_allow(F.col("length"), F.col("pivot.length")))
+        links = self._confirmed(pivoted.selectExpr("pivot.set AS a", "set AS b"), sets)
+        classes = materialize(with_components(nodes, "set", links, jvm_only=True), "components")
+
+        labels = classes.select("set", "component")
+        classed = materialize(skew_join(index, labels, "set"), "index")
+        links = self._confirmed(_undecided_pairs(classed), sets)
+        bridges = relabel(relabel(links, "a", labels), "b", labels)
+        parts = classes.withColumnRenamed("component", "part")
+        joined = with_components(parts, "part", bridges, jvm_only=True)
+        return materialize(joined.drop("part"), "components")
 
     def classes(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add each document's ``fingerprint`` and ``class_id``: the least id that matches lead to.
@@ -168,6 +176,26 @@ class SpotSigs:
         return attach(docs, key, results)
 
 
+def _undecided_pairs(classed: DataFrame) -> DataFrame:
+    """The sets ``a`` and ``b`` of a bucket that lie in different components, yet could match.
+
+    Members that are alike in component and bounds form a cell, and cells are pruned before their
+    members are paired. The shorter of two sets must allow a partner of its own length, which rules
+    out a whole group whose members each differ a little too much from a common template.
+    """
+    members = classed.select("bucket", F.struct("length", "component", "longest").alias("x"), "set")
+    cells = materialize(members.select("bucket", "x").distinct(), "cells")
+    is_split = F.min("x.component") != F.max("x.component")
+    cells = with_group_totals(cells, "bucket", cells=F.count("*"), is_split=is_split)
+    cells = cells.where("is_split").drop("is_split")
+    shorter, longer = cells.where("x.length <= x.longest"), cells.withColumnRenamed("x", "y")
+    possible = fan_out_join(shorter, longer, "bucket", "cells").where(
+        "x < y AND x.component != y.component AND y.length <= x.longest AND x.length <= y.longest"
+    )
+    halves = skew_join(possible, members.toDF("bucket", "x", "a"), ["bucket", "x"])
+    return skew_join(halves, members.toDF("bucket", "y", "b"), ["bucket", "y"])
+
+
 def likeness(signatures: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1."""
     lengths, shared = F.size(signatures) + F.size(other), F.array_intersect(signatures, other)

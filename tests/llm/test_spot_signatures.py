@@ -83,6 +83,23 @@ def test_classes_match_brute_force(spark, threshold):
     assert by_id(found, "class_id") == _classes(values, threshold)
 
 
+@pytest.mark.parametrize(("own_words", "classes"), [(6, 1), (24, 300)])
+def test_a_large_group_is_not_paired_up_on_either_side_of_the_threshold(
+    spark, monkeypatch, own_words, classes
+):
+    compared, confirm = [], SpotSigs._confirmed
+
+    def counting(spots, pairs, sets):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return confirm(spots, pairs, sets)
+
+    monkeypatch.setattr(SpotSigs, "_confirmed", counting)
+    values = [f"{prose(0, 180)} {prose(n, own_words)}" for n in range(1, 301)]
+    found = by_id(SpotSigs().classes(texts(spark, values).coalesce(2)), "class_id")
+    assert found == _classes(values, 0.8) and len(set(found)) == classes
+    assert sum(compared) < 3 * len(values)
+
+
 def test_the_classes_of_a_corpus_match_brute_force(spark, corpora):
     docs = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(corpora["small"], "documents"))
     expected = [docs[first][0] for first in _classes([text for _, text in docs], 0.8)]
