@@ -161,12 +161,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _suspects(examples: DataFrame, max_terms: int) -> pa.Array:
+def _suspects(examples: DataFrame) -> pa.Array:
     """The terms found in two toxic examples or more, and in toxic ones at least half the time."""
     per_block = map_batches(examples, _count_terms, "term long, documents int, toxic int")
     counts = per_block.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("documents", "toxic")))
-    ranked = counts.where("toxic >= 2 AND 2 * toxic >= documents").orderBy(F.desc("toxic"), "term")
-    return ranked.limit(max_terms).toArrow()["term"].combine_chunks()
+    suspects = counts.where("toxic >= 2 AND 2 * toxic >= documents").select("term")
+    return suspects.toArrow()["term"].combine_chunks().sort()
+
+
+def _at_most(examples: DataFrame, count: int) -> DataFrame:
+    """The examples with the lowest ``draw``. Only the draws are sorted, never the texts."""
+    lowest = examples.select("draw").orderBy("draw").limit(count)
+    return examples.where(F.col("draw") <= F.lit(lowest.agg(F.max("draw")).first()[0]))
 
 
 def fit_toxicity(
@@ -174,7 +180,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 50_000,
-    max_terms: int = 200_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -182,7 +187,7 @@ def fit_toxicity(
     """Learn the characters from all documents, and the classifier from the labelled ones.
 
     ``labels`` has the id and a label of 0 or 1. The classifier is fitted on a pseudo-random sample
-    of ``max_examples`` labelled texts at most, and has ``max_terms`` terms at most. Null ids and
+    of ``max_examples`` labelled texts at most, and weighs every term of that sample. Null ids and
     labels are ignored. Equal texts are one example, toxic if half of their labels or more say so.
     Without any example, nothing is predicted to be toxic.
     """
@@ -193,18 +198,18 @@ def fit_toxicity(
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     distinct = texts.join(F.broadcast(sample), "id").groupBy("text")
     examples = restore_texts(distinct.agg((F.avg("label") >= 0.5).alias("toxic")), characters)
-    examples = materialize(examples.drop("text"), "examples")
-    lexicon = _suspects(examples, max_terms)
+    drawn = materialize(examples.withColumn("draw", F.xxhash64("text")).drop("text"), "examples")
+    # An id may stand for several texts, so the bound is applied once more.
+    examples = _at_most(drawn, max_examples)
+    lexicon = _suspects(examples)
 
     def look_up(blocks: Iterator[pa.Array]) -> Iterator[Columns]:
         for restored in blocks:
             rows, entries = Terms.of(restored).found_in(lexicon)
             yield {"entries": lists_of(entries, np.bincount(rows, minlength=len(restored)))}
 
-    # An id may stand for several texts, so the bound is applied once more.
-    drawn = examples.withColumn("draw", F.xxhash64("restored"))
-    described = with_computed(drawn, F.col("restored"), look_up, "entries array<int>")
-    table = described.drop("restored").orderBy("draw", "toxic").limit(max_examples).toArrow()
+    described = with_computed(examples, F.col("restored"), look_up, "entries array<int>")
+    table = described.drop("restored").toArrow().sort_by("draw")
     rows = pc.list_parent_indices(table["entries"]).to_numpy()
     entries, toxic = pc.list_flatten(table["entries"]).to_numpy(), table["toxic"].to_numpy()
     evidence = _fit_noisy_or(rows, entries, toxic, len(lexicon))

@@ -97,6 +97,14 @@ def test_disguised_insults_score_like_plain_ones_also_at_the_end_of_a_long_text(
     assert by_id(scored, "predicted") == [1, 1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize(("max_examples", "learns"), [(2, False), (80, True)])
+def test_the_sample_is_bounded_also_when_texts_share_an_id(spark, max_examples, learns):
+    rows = [(n % 2, f"{prose(n, 5)} {'idiot' if n % 2 else 'friend'}") for n in range(80)]
+    labels = frame(spark, COLUMNS["labels"], [(0, 1, 0), (1, 1, 1)])
+    fitted = fit_toxicity(documents(spark, rows).coalesce(2), labels, max_examples=max_examples)
+    assert (len(fitted.lexicon) > 0) == learns
+
+
 def test_held_out_documents_are_told_apart(spark, corpora):
     scored = toxicity_scores(spark, corpora["large"]).where("held_out")
     rows = scored.join(read_table(spark, corpora["large"], "labels"), "doc_id").collect()
