@@ -4,6 +4,7 @@ Menus, footers and licence lines recur in many documents of one host. Lines are
 hashed, and the distinct documents that hold each hash are counted per host. A line above the
 limits is removed, and a document that loses too much is rejected. Only hashes are counted and
 joined; counts are added up inside each task first, so a hot host or line fills no single task.
+Near copies repeat each other's lines, so one of each group is spared the loss of them.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.llm.blocks import Columns, with_computed
-from showloom.llm.rows import attach, column, row_key, text_of
+from showloom.llm.near_duplicates import find_near_duplicates
+from showloom.llm.rows import attach, column, look_up, row_key, text_of
 from showloom.llm.words import Words, combined, split_words
-from showloom.operators.joins import skew_join
-from showloom.sources.scratch import materialize
+from showloom.operators.joins import skew_join, with_group_totals
+from showloom.sources.scratch import materialize, materialize_counting
 
 # The characters that mark markup and spam.
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
+# A line of no more words than this recurs by chance, the more often the larger its host is.
+SHORT_LINE_WORDS = 2
 DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -35,8 +39,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class QualityLimits:
     """When a line is removed, and when a document is rejected."""
 
-    # A line goes if it is in more documents of its host than both of these allow.
+    # A line goes if it is in more documents of its host than this, however large the host is.
     max_line_documents: int = 5
+    # A line of up to ``SHORT_LINE_WORDS`` must also be in more than this share of them.
     max_line_share: float = 0.005
     # A document needs this many words, before and after its lines are removed.
     min_words: int = 10
@@ -79,26 +84,67 @@ def _measure(blocks: Iterator[pa.Array]) -> Iterator[Columns]:
         }
 
 
-def _removals(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each ``key`` that loses any, its ``removed_lines`` and their ``removed_words``."""
-    lines = measured.select("key", "host", F.inline("lines"))
+def _repeated_lines(measured: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each use of a line that is in more ``documents`` of its host than are ``allowed``."""
+    lines = measured.select("key", "host", "n_words", "base_failed", F.inline("lines"))
     documents = F.count_distinct("key.content")
     hosts = measured.groupBy("host").agg(documents.alias("host_documents"))
-    counted = lines.groupBy("host", "hash").agg(documents.alias("documents"))
+    counted = lines.groupBy("host", "hash", "words").agg(documents.alias("documents"))
     counted = counted.where(F.col("documents") > limits.max_line_documents)
-    repeated = skew_join(counted, hosts, "host")
-    frequent = repeated.where(F.col("documents") > F.col("host_documents") * limits.max_line_share)
-    frequent = materialize(frequent.select("host", "hash"), "frequent-lines")
-    return (
-        skew_join(lines, frequent, ["host", "hash"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("gone"))
-        .selectExpr(
-            "key",
-            "gone.number AS removed_lines",
-            "aggregate(gone, 0L, (total, line) -> total + line.words) AS removed_words",
-        )
+    is_short = F.col("words") <= SHORT_LINE_WORDS
+    by_chance = F.when(is_short, F.col("host_documents") * limits.max_line_share)
+    allowed = F.greatest(F.lit(limits.max_line_documents), by_chance).alias("allowed")
+    frequent = skew_join(counted, hosts, "host").select("host", "hash", "documents", allowed)
+    frequent = materialize(frequent.where("documents > allowed"), "frequent-lines")
+    return materialize(skew_join(lines, frequent, ["host", "hash"]), "repeated-lines")
+
+
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["words"])
+
+
+def _depleted_by(lines: Column, limits: QualityLimits) -> Column:
+    words, removed = F.col("n_words"), _words_in(lines)
+    too_much = 100 * removed > limits.max_removed_percent * words
+    return (removed > 0) & ((words - removed < limits.min_words) | too_much)
+
+
+def _depleted_copies(rows: DataFrame, repeated: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each ``content`` that only its lost lines reject, and the ``first`` of its near copies."""
+    gone = F.collect_set(F.struct("number", "words")).alias("gone")
+    texts = repeated.where("NOT base_failed").groupBy("key.content", "n_words")
+    depleted = texts.agg(F.min("key").alias("key"), gone).where(_depleted_by(F.col("gone"), limits))
+    wanted, count = materialize_counting(depleted.select("key"), "depleted")
+    found = look_up(wanted, rows, "key", count).dropDuplicates(["key"])
+    found = materialize(found.select("*", F.col("key.content").alias("doc_id")), "depleted-texts")
+    grouped = find_near_duplicates(found).select("key", "host", "component_id")
+    copies = with_group_totals(
+        materialize(grouped, "copies"), ["host", "component_id"], first=F.min("key")["content"]
     )
+    return copies.select("key.content", "first")
+
+
+def _removals(repeated: DataFrame, copies: DataFrame) -> DataFrame:
+    """For each ``key`` that loses any, the lines that are ``gone``, in order.
+
+    The first of a group of copies keeps a line that is within its limit once each group counts as
+    one document. Any other line is ``mostly_own`` to it if its group has most of the line's uses.
+    """
+    repeated = repeated.withColumn("content", F.col("key.content"))
+    held = skew_join(repeated, copies, "content")
+    held = held.groupBy("host", "hash", "documents", "allowed", "first")
+    held = held.agg(F.count_distinct("content").alias("copies")).where("copies > 1")
+    held = materialize(held, "copied-lines")
+    claims = with_group_totals(held, ["host", "hash"], surplus=F.sum(F.col("copies") - 1))
+    claims = claims.selectExpr(
+        "first AS content",
+        "hash",
+        "documents - surplus <= allowed AS own",
+        "2 * copies > documents AS mostly_own",
+    )
+    line = F.struct("number", "words", F.expr("mostly_own IS TRUE").alias("mostly_own"))
+    lost = skew_join(repeated, claims, ["content", "hash"], "left").where("own IS NOT TRUE")
+    return lost.groupBy("key").agg(F.sort_array(F.collect_set(line)).alias("gone"))
 
 
 def judge_quality(
@@ -119,7 +165,8 @@ def judge_quality(
 
     Lines are compared in lower case, with white space collapsed and all digits alike; those without
     a word stay. Equal texts count as one document of their host, so that copies and repeated rows
-    do not wipe each other out. Null is a host of its own.
+    do not wipe each other out. Of near copies that would deplete each other, the one with the
+    lowest id in each host keeps the lines that are the group's own. Null is a host of its own.
     """
     key = row_key(id_col, host_col, text_col)
     host = F.xxhash64(column(host_col))
@@ -127,21 +174,26 @@ def judge_quality(
     columns = ", ".join(f"{name} long" for name in MEASURES)
     columns += ", lines array<struct<number:int,hash:bigint,words:int>>"
     measured = with_computed(rows, F.col("text"), _measure, columns).drop("text")
+    words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeated_percent * words
+    measured = measured.withColumn("base_failed", (words < limits.min_words) | repetitive)
     measured = materialize(measured, "measures")
 
-    words, removed = F.col("n_words"), F.zeroifnull("removed_words")
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeated_percent * words
-    base_failed = (words < limits.min_words) | repetitive
-    too_much = 100 * removed > limits.max_removed_percent * words
-    depleted = (removed > 0) & ((words - removed < limits.min_words) | too_much)
-    documents = measured.select("key", *MEASURES).dropDuplicates(["key"])
-    verdicts = documents.join(_removals(measured, limits), "key", "left").select(
+    repeated = _repeated_lines(measured, limits)
+    removals = _removals(repeated, _depleted_copies(rows, repeated, limits))
+    documents = measured.select("key", *MEASURES, "base_failed").dropDuplicates(["key"])
+    gone = F.coalesce("gone", F.array())
+    foreign = F.filter(gone, lambda line: ~line["mostly_own"])
+    judged = documents.join(removals, "key", "left")
+    judged = judged.withColumn("gone", F.when(_depleted_by(gone, limits), foreign).otherwise(gone))
+    depleted = _depleted_by(F.col("gone"), limits)
+    verdicts = judged.select(
         "key",
         *MEASURES,
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
-        F.coalesce("removed_lines", F.array()).alias("removed_lines"),
-        removed.alias("removed_words"),
+        "base_failed",
+        (~F.col("base_failed") & ~depleted).alias("kept"),
+        F.col("gone.number").alias("removed_lines"),
+        _words_in(F.col("gone")).alias("removed_words"),
         depleted.alias("depleted"),
     )
     return attach(docs, key, verdicts)

@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     assert_passes_through,
     by_id,
     documents,
+    edited,
     odd_documents,
     prose,
     read_rows,
@@ -47,12 +48,38 @@ def test_a_line_goes_only_from_the_host_that_repeats_it(spark):
     assert by_id(keep_clean(judged), "text") == cleaned
 
 
-def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
+def test_copies_count_once_and_no_share_of_the_host_saves_a_passage(spark):
     values = [prose(0)] * 30 + [f"{prose(n, 20)}\n{prose(1)}" for n in range(2, 10)]
     values += [prose(n) for n in range(10, 30)]
     docs = texts(spark, values)
     assert by_id(judge_quality(docs), "kept") == [True] * 30 + [False] * 8 + [True] * 20
-    assert all(by_id(judge_quality(docs, QualityLimits(max_line_share=0.3)), "kept"))
+    lenient = judge_quality(docs, QualityLimits(max_line_share=0.3))
+    assert by_id(lenient, "kept") == [True] * 30 + [False] * 8 + [True] * 20
+
+
+def test_a_large_host_loses_its_footer_and_keeps_one_of_its_near_copies(spark):
+    # The footer and the short lines are made up for the test.
+    footer, article = "All rights reserved", "\n".join(prose(n) for n in range(30_000, 30_005))
+    values = [f"{prose(n)}\n{footer}" for n in range(50)]
+    values += [f"{prose(n, 20)}\n{prose(40_000)}" for n in range(50, 56)]
+    values += [f"{edited(article, 7 * n, 7 * n + 1)}\n{footer}" for n in range(20)]
+    values += [f"{prose(n)}\nThank you" for n in range(76, 176)]
+    values += [f"{prose(n)}\nHome" for n in range(176, 277)]
+    values += [prose(n, 12) for n in range(277, 20_000)]
+    judged = judge_quality(texts(spark, values)).select("doc_id", "kept", "removed_lines")
+    verdicts = [row[1:] for row in sorted(judged.collect())]
+    assert verdicts[:56] == [(True, [1])] * 50 + [(False, [1])] * 6
+    assert verdicts[56] == (True, [5]) and not any(kept for kept, _ in verdicts[57:76])
+    assert verdicts[76:] == [(True, [])] * 100 + [(True, [1])] * 101 + [(True, [])] * 19_723
+
+
+def test_one_near_copy_stays_in_each_host_also_when_others_quote_it(spark):
+    passage, ending = prose(100, 200), prose(101)
+    rows = [(n, f"{passage}\n{edited(ending, n)}", "en", f"s{n % 2}") for n in range(20)]
+    rows += [(n, f"{passage}\n{prose(n, 300)}", "en", "s0") for n in range(20, 26)]
+    cleaned = keep_clean(judge_quality(documents(spark, rows)))
+    quoting = [prose(n, 300) for n in range(20, 26)]
+    assert by_id(cleaned, "text") == [rows[0][1], rows[1][1], *quoting]
 
 
 def test_good_documents_are_not_depleted(spark, corpora):
