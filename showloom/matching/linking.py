@@ -1,52 +1,72 @@
 """Linking the titles of two catalogues that share no ids.
 
-A *clue* is a combination of fields, such as a person and a year. Every clue that only one stored
-show has nominates that show for the titles that have it too, so a title gets no more candidates
-than it has clues, and a misspelled field spoils only some of them. Candidates are scored on all
-fields. Each title claims its best one, and a show goes to the title with the best claim.
+Shows of one catalogue with equal fields are copies of one *work*, and are compared once. A *clue*
+is a title, or a person and a year. Any two works that share a clue are candidates, however many
+others have it; only a pair whose sketches prove that it cannot reach ``MIN_SCORE`` is not scored on
+all fields. Copies are then paired off one to one, best scores first, until no pair is left open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.operators.joins import skew_join
-from showloom.operators.ranking import top_per_group
-from showloom.sources.scratch import materialize
+from showloom.operators.frames import union_all
+from showloom.operators.joins import product_join, skew_join
+from showloom.operators.ordered import number_rows
+from showloom.sources.scratch import materialize, materialize_counting
 
 # What agreement in a field adds to the score, and what disagreement takes off. Gaps do neither.
 WEIGHTS = {"title": (3, 3), "people": (3, 3), "year": (2, 2), "duration": (1, 0), "kind": (0, 1)}
 MIN_SCORE = 3
 
+# The fields that are sets and can agree in part. The others are equal or not.
+SETS = ("title", "people")
+
 
 def _plain(text: Column) -> Column:
     """The letters and digits of a text in lower case; null if it has none."""
     return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
-def _listings(titles: DataFrame) -> DataFrame:
+def _shows(titles: DataFrame, side: str) -> DataFrame:
+    """Each ``show_id`` with the ``versions`` of its fields, and the ``work`` that they make."""
+    people = F.array_distinct(F.array_compact(F.transform("people", _plain)))
     fields = F.struct(
         _plain(F.col("title")).alias("title"),
-        F.array_distinct(F.array_compact(F.transform("people", _plain))).alias("people"),
+        F.sort_array(people).alias("people"),
         F.col("release_year").cast("string").alias("year"),
         _plain(F.col("duration")).alias("duration"),
         _plain(F.col("show_type")).alias("kind"),
     )
-    return materialize(titles.select("show_id", fields.alias("fields")).distinct(), "listings")
+    shows = titles.groupBy("show_id").agg(F.sort_array(F.collect_set(fields)).alias("versions"))
+    work = F.xxhash64(F.lit(side), F.to_json("versions"))
+    return shows.withColumns({"side": F.lit(side), "work": work})
 
 
-def _clues(listings: DataFrame) -> DataFrame:
-    def clue(*parts: Column) -> Column:
-        return F.concat(*(F.concat(part, F.lit("|")) for part in parts))
+def _sketch(members: Column) -> Column:
+    """A set's size, and 64 bits of which each member sets one."""
+
+    def with_member(bits: Column, member: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(member)))
+
+    bits = F.aggregate(members, F.lit(0).cast("long"), with_member)
+    return F.struct(F.size(members).alias("size"), bits.alias("bits"))
 
-    title, year, duration = (F.col("fields")[name] for name in ("title", "year", "duration"))
-    by_person = F.transform(
-        "fields.people", lambda person: F.array(clue(person, title), clue(person, year))
-    )
-    by_title = F.array(clue(title), clue(title, year), clue(title, duration))
-    clues = F.explode(F.array_compact(F.concat(by_title, F.flatten(by_person)))).alias("clue")
-    return listings.select("show_id", clues).withColumn("clue", F.xxhash64("clue"))
+
+def _listings(shows: DataFrame) -> DataFrame:
+    """Each version of each work, with the work's ``copies``, and what is needed to compare it."""
+    works = shows.groupBy("side", "work", "versions").agg(F.count("*").alias("copies"))
+    versions = works.select("side", "work", "copies", F.inline("versions"))
+    by_person = F.transform("people", lambda person: F.concat(person, F.lit("|"), "year"))
+    clues = F.array_compact(F.array_append(by_person, F.col("title")))
+    letter_pairs = F.array_distinct(F.regexp_extract_all("title", F.lit("(?=(..?))")))
+    versions = versions.withColumns({"clues": clues, "title": letter_pairs})
+    sketch = [_sketch(F.col(name)).alias(name) if name in SETS else name for name in WEIGHTS]
+    described = {"fields": F.struct(*WEIGHTS), "sketch": F.struct(*sketch)}
+    return materialize(versions.withColumns(described).drop(*WEIGHTS), "listings")
 
 
 def _share_in_common(first: Column, second: Column) -> Column:
@@ -56,36 +76,94 @@ def _share_in_common(first: Column, second: Column) -> Column:
     return F.when(any_in_each, both / (F.size(first) + F.size(second)))
 
 
-def _score(ours: Column, theirs: Column) -> Column:
-    def letter_pairs(fields: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(fields["title"], F.lit("(?=(..?))")))
+def _most_in_common(first: Column, second: Column) -> Column:
+    """Its upper bound from two sketches: each bit that differs is a member of one set only."""
+    sizes, apart = first["size"] + second["size"], first["bits"].bitwiseXOR(second["bits"])
+    any_in_each = (first["size"] > 0) & (second["size"] > 0)
+    return F.when(any_in_each, (sizes - F.bit_count(apart)) / sizes)
+
 
+def _score(ours: Column, theirs: Column, share: Callable[[Column, Column], Column]) -> Column:
     agreement = {name: (ours[name] == theirs[name]).cast("int") for name in WEIGHTS}
-    agreement["title"] = _share_in_common(letter_pairs(ours), letter_pairs(theirs))
-    agreement["people"] = _share_in_common(ours["people"], theirs["people"])
+    agreement |= {name: share(ours[name], theirs[name]) for name in SETS}
     return sum(
         F.zeroifnull(agreement[name] * (gain + loss) - loss)
         for name, (gain, loss) in WEIGHTS.items()
     )
 
 
+def _scored_pairs(listings: DataFrame) -> DataFrame:
+    """The works that share a clue and reach ``MIN_SCORE``, and how many copies each has free."""
+
+    def side(name: str, **columns: Column) -> DataFrame:
+        named = (value.alias(f"{name}_{label}") for label, value in columns.items())
+        return listings.where(F.col("side") == name).select(F.col("work").alias(name), *named)
+
+    def clues(name: str) -> DataFrame:
+        held = side(name, sketch=F.col("sketch"), clue=F.explode("clues"))
+        return held.select(name, f"{name}_sketch", F.xxhash64(f"{name}_clue").alias("clue"))
+
+    bound = _score(F.col("our_sketch"), F.col("their_sketch"), _most_in_common)
+    pairs = product_join([clues("our"), clues("their")], "clue").where(bound >= MIN_SCORE)
+    pairs = pairs.select("our", "their").distinct()
+    for name in ("our", "their"):
+        pairs = skew_join(pairs, side(name, fields=F.col("fields"), free=F.col("copies")), name)
+    score = _score(F.col("our_fields"), F.col("their_fields"), _share_in_common)
+    scored = pairs.withColumn("score", score).where(F.col("score") >= MIN_SCORE)
+    best = F.max("score").alias("score")
+    return scored.groupBy("our", "their", "our_free", "their_free").agg(best)
+
+
+def _deal(pairs: DataFrame) -> DataFrame:
+    """Our works offer their free copies to their best matches, which take their best offers.
+
+    A pair has ``taken`` the copies ranked from each side's ``top`` downwards.
+    """
+    # Ties go by hash, since the order of the ids is no evidence.
+    best_first = [F.desc("score"), F.hash("our", "their"), "our", "their"]
+
+    def left(side: str, spent: str, up_to: int = -1) -> Column:
+        in_order = Window.partitionBy(side).orderBy(*best_first)
+        total = F.sum(spent).over(in_order.rowsBetween(Window.unboundedPreceding, up_to))
+        return F.greatest(F.col(f"{side}_free") - F.zeroifnull(total), F.lit(0))
+
+    pairs = pairs.withColumn("offered", F.least("their_free", left("our", "their_free")))
+    pairs = pairs.withColumn("taken", F.least("offered", left("their", "offered")))
+    for side in ("their", "our"):
+        free = left(side, "taken", Window.unboundedFollowing)
+        pairs = pairs.withColumns({f"{side}_top": left(side, "taken"), f"{side}_free": free})
+    return pairs
+
+
+def _paired_copies(pairs: DataFrame) -> DataFrame:
+    """The work and rank of both copies of each link. Every deal settles the best open pair."""
+    is_open = (F.col("our_free") > 0) & (F.col("their_free") > 0)
+    deals, any_open = [], True
+    while any_open:
+        dealt, any_open = materialize_counting(_deal(pairs), "links", is_open)
+        deals.append(dealt.where("taken > 0"))
+        pairs = dealt.where(is_open).select(pairs.columns)
+    links = union_all(deals).withColumn("n", F.expr("explode(sequence(0, taken - 1))"))
+    return links.selectExpr(
+        "our", "their", "our_top - n AS our_rank", "their_top - n AS their_rank"
+    )
+
+
 def link_titles(titles: DataFrame, stored: DataFrame) -> DataFrame:
     """Each ``show_id`` of the titles with the ``matched_show_id`` of the same work, if it has one.
 
     Both sides have ``show_id``, ``title``, ``show_type``, ``release_year``, ``duration`` and an
-    array of ``people``. Rows with one id are one show, and no id is linked twice.
+    array of ``people``. Rows with one id are one show, and no id is linked twice. Nothing tells
+    equal copies apart, so which of them meet is arbitrary, though alike on every run.
     """
-    ours, theirs = _listings(titles), _listings(stored)
-    holders = _clues(theirs).groupBy("clue").agg(F.min("show_id"), F.max("show_id"))
-    telling = holders.toDF("clue", "matched_show_id", "last").where("matched_show_id = last")
-    pair = ["show_id", "matched_show_id"]
-    pairs = skew_join(_clues(ours), telling, "clue").select(pair).distinct()
-    pairs = skew_join(pairs, ours.toDF("show_id", "ours"), "show_id")
-    pairs = skew_join(pairs, theirs.toDF("matched_show_id", "theirs"), "matched_show_id")
-    scored = pairs.groupBy(pair).agg(F.max(_score(F.col("ours"), F.col("theirs"))).alias("score"))
-
-    # Ties go by hash, since the order of the ids is no evidence.
-    links, best_first = scored.where(F.col("score") >= MIN_SCORE), [F.desc("score"), F.hash(*pair)]
-    for side in pair:
-        links = top_per_group(links, [side], [*best_first, *pair], 1)
-    return links.select(pair)
+    shows = _shows(titles, "our").unionByName(_shows(stored, "their"))
+    shows = materialize(shows.where(F.isnotnull("show_id")), "shows")
+    links = _paired_copies(_scored_pairs(_listings(shows)))
+
+    # Each side draws its own order, or equal ids would tend to get equal ranks.
+    drawn = shows.select("work", "show_id", F.xxhash64("side", "show_id").alias("draw"))
+    ranked = number_rows(drawn, ["work"], ["draw", "show_id"], "rank")
+    ranked = materialize(ranked.select("work", "rank", "show_id"), "ranks")
+    for side, id_name in (("our", "show_id"), ("their", "matched_show_id")):
+        links = skew_join(links, ranked.toDF(side, f"{side}_rank", id_name), [side, f"{side}_rank"])
+    return links.select("show_id", "matched_show_id")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from statistics import mean
 
+from showloom.matching.linking import link_titles
 from showloom.matching.queries import link_titles_across_catalogs
-from tests.support import assert_rows, document, fetch, sound_warehouse, write_tables
+from tests.support import assert_rows, document, fetch, frame, sound_warehouse, write_tables
 
 
 def test_nearly_all_stored_titles_are_found_also_under_another_spelling(spark, folders):
@@ -34,3 +35,23 @@ def test_a_show_goes_to_one_title_and_equal_ids_count_for_nothing(spark, folders
     expected = [("s7", False, "s1"), ("s8", False, None), ("s2", True, None), ("s9", False, None)]
     assert_rows(link_titles_across_catalogs(spark, folder), expected)
     assert_rows(link_titles_across_catalogs(spark, folders["empty"]), [])
+
+
+def test_shows_whose_clues_are_all_shared_are_linked_one_to_one(spark):
+    def catalog(shows: list[tuple]):
+        columns = "show_id string, title string, people array<string>, "
+        columns += "show_type string, release_year int, duration string"
+        return frame(spark, columns, [(*show, "Movie", 2018, "95 min") for show in shows])
+
+    cast = ["Ann", "Bo", "Cy", "Dee"]
+    copies = [(f"copy{n}", "Tide", ["Eve"]) for n in range(300)]
+    stored = [*copies, ("three", "Reef", cast[:3]), ("four", "Reef", cast)]
+    stored += [("first", "Dunes", ["Fay", "Gus"]), ("second", "Dunes", ["Fay"])]
+    titles = [*copies[:290], *((f"typo{n}", "Tyde", ["Eve"]) for n in range(15))]
+    titles += [("a", "Reef", cast[:3]), ("b", "Reef", cast)]
+    titles += [("c", "Dunes", ["Fay", "Gus"]), ("d", "Dunez", ["Fay", "Gus"])]
+    rows = link_titles(catalog(titles), catalog(stored)).collect()
+    links = dict(rows)
+    assert len(links) == len(rows) and sorted(links.values()) == sorted(row[0] for row in stored)
+    assert [links[key] for key in "abcd"] == ["three", "four", "first", "second"]
+    assert sum(links[key] == key for key, *_ in copies[:290]) < 10
