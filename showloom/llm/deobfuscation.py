@@ -3,7 +3,8 @@
 A disguised word is a lattice. Each byte may stand for itself, for a letter that it resembles, or
 for nothing, each at a cost. Viterbi decoding finds the reading with the lowest sum of those costs
 and the cost under a character 4-gram model of the corpus's plain words. Words with one reading
-only are left as they are, and all other words of a block are decoded together, a byte at a time.
+only are left as they are, and the other distinct words of a block are decoded together, a byte at a
+time. A gap between single letters is one step, however wide it is.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from showloom.llm.blocks import binary_of, bytes_of, count_cells, with_computed
+from showloom.llm.blocks import binary_of, bytes_of, count_cells, offsets_of, with_computed
 from showloom.llm.ngrams import ngram_cells, smoothed
 from showloom.llm.rows import text_of
 
@@ -29,6 +30,8 @@ SEPARATORS = ".-_*"
 # The channel's costs in nats: a sign read as a letter, a sign that is meant before a letter,
 # and a dropped separator, gap between single letters, or repeated letter.
 LEET_COST, STRAY_COST, SEPARATOR_COST, GAP_COST, REPEAT_COST = 1.5, 3.0, 3.0, 0.2, 1.0
+# Dropping costs more where plain text has the same: a gap of several bytes, or a doubled letter.
+WIDE_GAP_COST, DOUBLE_COST = 0.5, 6.0
 
 # The model's symbols are the word boundary 0, the 26 letters, and 5 groups of non-ASCII bytes.
 ALPHABET, ORDER, HISTORY_STRENGTH = 32, 4, 4.0
@@ -67,15 +70,34 @@ READINGS = [
 ]
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of these spans, and how far each lies into its span."""
+    steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(starts, lengths) + steps, steps
+
+
+def _gaps(single: np.ndarray, filler: np.ndarray) -> np.ndarray:
+    """Which bytes lie in the runs of filler that join three single characters or more."""
+    edges = np.flatnonzero(np.diff(filler)) + 1
+    starts, ends = edges[::2], edges[1::2]
+    between = single[starts - 1] & single[ends]
+    starts, ends = starts[between], ends[between]
+    chained = (starts == np.roll(ends, 1) + 1) | (ends + 1 == np.roll(starts, -1))
+    gap = np.zeros(len(single), bool)
+    gap[_spans(starts[chained], (ends - starts)[chained])[0]] = True
+    return gap
+
+
 class Lattice(NamedTuple):
     """The bytes of a block's texts, and what else each byte could stand for."""
 
     data: np.ndarray
     in_word: np.ndarray  # part of a word, or of what could be one
-    is_gap: np.ndarray  # a space or separator between two single characters
+    is_gap: np.ndarray  # one of the spaces or separators between two single characters
     is_joint: np.ndarray  # a separator or sign with word characters on both sides
     is_repeat: np.ndarray  # a further letter in a run of three or more
-    is_doubtful: np.ndarray  # a reason to decode the word
+    is_double: np.ndarray  # the second letter in a run of two
+    is_odd: np.ndarray  # a mark of disguise that plain words lack
 
     @classmethod
     def of(cls, texts: pa.Array) -> Lattice:
@@ -86,34 +108,49 @@ class Lattice(NamedTuple):
         letter, sign, separator = kind == LETTER, kind == SIGN, kind == SEPARATOR
         character = letter | sign
         single = character & ~np.roll(character, 1) & ~np.roll(character, -1)
-        gap = (separator | (kind == SPACE)) & np.roll(single, 1) & np.roll(single, -1)
-        gap &= np.roll(gap, 2) | np.roll(gap, -2)
+        gap = _gaps(single, separator | (kind == SPACE))
         joint = (separator | sign) & np.roll(character, 1) & np.roll(character, -1)
-        repeat = letter & (data < 0x80) & (symbol == np.roll(symbol, 1))
-        repeat &= np.roll(repeat, 1) | np.roll(repeat, -1)
+        again = letter & (data < 0x80) & (symbol == np.roll(symbol, 1))
+        repeat = again & (np.roll(again, 1) | np.roll(again, -1))
         leet = sign & (np.roll(letter, -1) | (np.roll(letter, 1) & (data != ord("!"))))
-        doubtful = leet | repeat | ((gap | joint) & np.roll(letter, -1))
-        return cls(data, character | gap | joint, gap, joint, repeat, doubtful)
+        odd = leet | repeat | ((gap | joint) & np.roll(letter, -1))
+        return cls(data, character | gap | joint, gap, joint, repeat, again & ~repeat, odd)
 
-    def doubtful_bytes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all bytes of the words to decode, and how far each lies into its word."""
+    def words_with(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all bytes of the words with a marked byte, and how far each lies in."""
         edges = np.flatnonzero(np.diff(self.in_word)) + 1
         starts, ends = edges[::2], edges[1::2]
-        words = np.unique(np.searchsorted(starts, np.flatnonzero(self.is_doubtful), "right") - 1)
-        lengths = (ends - starts)[words]
-        steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return np.repeat(starts[words], lengths) + steps, steps
+        words = np.searchsorted(starts, np.flatnonzero(marked), "right") - 1
+        words = words[np.diff(words, prepend=-1) != 0]
+        return _spans(starts[words], (ends - starts)[words])
+
+    def gap_tails(self) -> np.ndarray:
+        """Which bytes follow the first of a gap. They stay or go with it."""
+        return self.is_gap & np.roll(self.is_gap, 1)
+
+    def doubtful_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the bytes to decode, and how many steps each lies into its word."""
+        places, steps = self.words_with(self.is_odd | self.is_double)
+        decided = ~self.gap_tails()[places]
+        firsts = np.flatnonzero(steps[decided] == 0)
+        return places[decided], _spans(firsts, np.diff(firsts, append=decided.sum()))[1]
+
+    def traits(self, places: np.ndarray) -> np.ndarray:
+        """All that the arcs of each place depend on: its byte, the next kind, and why it may go."""
+        seen, gap = self.data[places], self.is_gap[places]
+        separator = self.is_joint[places] & (KIND[seen] == SEPARATOR)
+        wide = gap & self.is_gap[places + 1]
+        reasons = [wide, gap, self.is_repeat[places], self.is_double[places], separator]
+        reason = np.select(reasons, range(len(reasons)), len(reasons)).astype(np.uint8)
+        return np.stack([seen, KIND[self.data[places + 1]], reason], axis=1)
 
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place, the bytes that it may be read as and their costs; infinite if barred."""
-        seen, joint = self.data[places], self.is_joint[places]
+        seen, following, reason = self.traits(places).T
         letters = [table[seen] for table in READINGS]
-        stray = (KIND[seen] == SIGN) & (KIND[self.data[places + 1]] == LETTER)
-        dropping = np.select(
-            [self.is_gap[places], self.is_repeat[places], joint & (KIND[seen] == SEPARATOR)],
-            [GAP_COST, REPEAT_COST, SEPARATOR_COST],
-            np.inf,
-        )
+        stray = (KIND[seen] == SIGN) & (following == LETTER)
+        by_reason = [WIDE_GAP_COST, GAP_COST, REPEAT_COST, DOUBLE_COST, SEPARATOR_COST, np.inf]
+        dropping = np.take(by_reason, reason)
         readings = [seen, *letters, np.full_like(seen, DROPPED)]
         costs = [stray * STRAY_COST, *(np.where(x, LEET_COST, np.inf) for x in letters), dropping]
         return np.stack(readings, axis=1), np.stack(costs, axis=1)
@@ -165,11 +202,19 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     lattice = Lattice.of(texts)
     places, steps = lattice.doubtful_bytes()
     starts = np.flatnonzero(steps % STRETCH_BYTES == 0)
+    lengths, traits = np.diff(starts, append=len(places)), lattice.traits(places)
+    stretches = binary_of(traits.ravel(), offsets_of(lengths) * traits.shape[1])
+    codes = stretches.dictionary_encode().indices.to_numpy()
+    distinct = np.unique(codes, return_index=True)[1]
     data = lattice.data.copy()
-    for first in range(0, len(starts), STRETCHES_AT_ONCE):
-        bounds = np.append(starts, len(places))[first : first + STRETCHES_AT_ONCE + 1]
-        some = places[bounds[0] : bounds[-1]]
-        data[some] = viterbi(*lattice.arcs(some), bounds[:-1] - bounds[0], model)
+    for first in range(0, len(distinct), STRETCHES_AT_ONCE):
+        batch = distinct[first : first + STRETCHES_AT_ONCE]
+        some = places[_spans(starts[batch], lengths[batch])[0]]
+        data[some] = viterbi(*lattice.arcs(some), offsets_of(lengths[batch])[:-1], model)
+    data[places] = data[places[_spans(starts[distinct[codes]], lengths)[0]]]
+    tails = np.flatnonzero(lattice.gap_tails())
+    heads = np.maximum.accumulate(np.where(np.diff(tails, prepend=-1) > 1, tails - 1, 0))
+    data[tails[data[heads] == DROPPED]] = DROPPED
     data = data[data != DROPPED]
     offsets = np.flatnonzero(data == BETWEEN) - np.arange(len(texts) + 1)
     return binary_of(data[data != BETWEEN], offsets).cast(pa.large_string())
@@ -181,7 +226,7 @@ def learn_characters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def cells_of(block: pa.RecordBatch) -> np.ndarray:
         lattice = Lattice.of(block["text"])
         symbols = SYMBOL[lattice.data]
-        symbols[lattice.doubtful_bytes()[0]] = 0
+        symbols[lattice.words_with(lattice.is_odd)[0]] = 0
         return ngram_cells(symbols, ALPHABET, ORDER)
 
     counts = count_cells(docs.select(text_of(text_col).alias("text")), cells_of, ALPHABET**ORDER)

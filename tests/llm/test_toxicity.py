@@ -53,6 +53,10 @@ def model(spark):
         ("L.O.S.E.R and i-d-1-0-t", "LOSER and idiot"),
         ("stu.pid", "stupid"),
         ("stuuuuupid fooooool worthlessss", "stupid fool worthless"),
+        ("stuupid iddiot, good fool, stuupid", "stupid idiot, good fool, stupid"),
+        ("you s. t. u. p. i. d fool", "you stupid fool"),
+        ("you  i  d  i  o  t,  go", "you  idiot,  go"),
+        ((" " * 40).join("l0ser"), "loser"),
     ],
 )
 def test_disguises_are_undone(model, disguised, plain):
