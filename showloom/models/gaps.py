@@ -16,20 +16,14 @@ from showloom.functions.lists import list_items
 from showloom.functions.numbers import captured_int
 from showloom.functions.text import words
 from showloom.model import MOVIE
+from showloom.models.bayes import likeliest_labels
 from showloom.models.examples import is_training, split_examples, tagged_tokens
 from showloom.operators.frames import count_copies, union_all
-from showloom.operators.joins import skew_join, with_group_totals
+from showloom.operators.joins import skew_join
 from showloom.operators.ranking import top_per_group
-from showloom.session import shuffle_partitions
-from showloom.sources.scratch import materialize, materialize_measuring
+from showloom.sources.scratch import materialize
 from showloom.staging.titles import people
 
-# The part of a label's tokens that naive Bayes takes to be drawn from those of all labels.
-BACKGROUND_SHARE = 0.05
-
-# Log probabilities are whole numbers of this unit, so that no sum depends on its order.
-LOG_UNIT = 1e-6
-
 # While the regression is fitted, a task holds half the square of this many numbers.
 HASHED_FEATURES = 2048
 
@@ -45,51 +39,13 @@ def _genre_tokens() -> dict[str, Column]:
     return {"genre": genres, "main_genre": F.slice(genres, 1, 1)}
 
 
-def _in_log_units(value: Column) -> Column:
-    return F.round(F.log(value) / LOG_UNIT).cast("long")
-
-
-def _likeliest_labels(
-    examples: DataFrame, training_size: int, labels: Column, places: int
-) -> DataFrame:
-    """Add ``likeliest``, the best labels by naive Bayes. ``labels`` is an example's own array.
-
-    The model is a table of the tokens and labels seen together. With Jelinek-Mercer smoothing, a
-    label that shares no token with a title scores its prior, and only the commonest such can win.
-    """
-    if not training_size:
-        return examples.withColumn("likeliest", F.array().cast("array<string>"))
-    training = examples.where(is_training()).select(F.explode(labels).alias("name"), "tokens")
-    per_label = training.groupBy("name").agg(
-        _in_log_units(F.count("*")).alias("prior"), F.sum(F.size("tokens")).alias("label_uses")
-    )
-    priors, totals = materialize_measuring(per_label, "priors", uses=F.sum("label_uses"))
-    uses = count_copies(training.select("name", F.explode("tokens").alias("token")), "uses")
-    uses = with_group_totals(uses, "token", token_uses=F.sum("uses"))
-    lift = F.col("uses") / F.col("label_uses") * totals["uses"] / F.col("token_uses")
-    evidence = _in_log_units(1 + lift * (1 / BACKGROUND_SHARE - 1)).alias("evidence")
-    model = skew_join(uses, priors, "name").select("token", "name", "prior", evidence)
-
-    # Every title is given the empty token, by which the commonest labels are always in the running.
-    commonest = priors.select("name", "prior").orderBy(F.desc("prior"), "name").limit(places)
-    fallback = commonest.withColumns({"token": F.lit(""), "evidence": F.lit(0)})
-    model = materialize(union_all([model, fallback]), "model")
-    titles = examples.repartition(shuffle_partitions(examples.sparkSession), "show_id")
-    tokens = titles.select("show_id", F.explode(F.array_append("tokens", "")).alias("token"))
-    score = (F.max("prior") + F.sum("evidence")).alias("score")
-    scores = skew_join(tokens, model, "token").groupBy("show_id", "name").agg(score)
-    best = top_per_group(scores, ["show_id"], [F.desc("score"), "name"], places)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
-    return examples.join(best.groupBy("show_id").agg(in_order.alias("likeliest")), "show_id")
-
-
 def predict_ratings(titles: DataFrame) -> DataFrame:
     """Each title's rating as its description, genres and type suggest it."""
     tokens = tagged_tokens(
         word=words(F.col("description")), kind=F.array("show_type"), **_genre_tokens()
     )
     examples, training_size = split_examples(titles, F.col("rating"), tokens)
-    return _likeliest_labels(examples, training_size, F.array("label"), 1).select(
+    return likeliest_labels(examples, training_size, F.array("label"), 1).select(
         "show_id",
         F.col("label").alias("rating"),
         "split_name",
@@ -102,7 +58,7 @@ def predict_genres(titles: DataFrame, places: int = 3) -> DataFrame:
     genres = list_items(F.col("listed_in"))
     tokens = tagged_tokens(word=words(F.concat_ws(" ", "title", "description")))
     examples, training_size = split_examples(titles, F.when(F.size(genres) > 0, genres), tokens)
-    return _likeliest_labels(examples, training_size, F.col("label"), places).select(
+    return likeliest_labels(examples, training_size, F.col("label"), places).select(
         "show_id", "split_name", F.col("likeliest").alias("suggested_genres")
     )
 

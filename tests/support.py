@@ -6,7 +6,7 @@ import csv
 import io
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -149,6 +149,23 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def run_plan_metrics(df: DataFrame, metric: str) -> list[int]:
+    """Collect the frame, and return a metric of every step of its plan that has it."""
+
+    def values(step) -> Iterator[int]:
+        if step.metrics().contains(metric):
+            yield step.metrics().apply(metric).value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from values(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from values(step.plan())
+        for index in range(step.children().size()):
+            yield from values(step.children().apply(index))
+
+    df.collect()
+    return list(values(df._jdf.queryExecution().executedPlan()))
+
+
 def grouped(pairs: Iterable[Sequence]) -> dict[Hashable, set]:
     """The set of second values for each first value."""
     groups = defaultdict(set)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from showloom import TableFolder
 from showloom.models import gaps, queries, themes
 from showloom.staging.titles import newest_documents
-from tests.support import assert_rows, document, fetch, frame, grouped
+from tests.support import assert_rows, document, fetch, frame, grouped, run_plan_metrics
 
 RUNS = {
     queries.cluster_titles_by_theme: ["small", "odd", "empty"],
@@ -102,6 +102,13 @@ def test_each_of_many_labels_is_predicted_from_a_word_rarer_than_thousands_of_ot
     assert_rows(predicted.select("show_id", "predicted_rating"), expected)
 
 
+def test_common_words_give_no_row_per_title_and_label(spark):
+    text = " ".join(f"word{n}" for n in range(10))
+    rows = [document(n, rating=f"r{n % 100}", description=text) for n in range(300)]
+    predicted = gaps.predict_ratings(frame(spark, "raw_titles", rows))
+    assert max(run_plan_metrics(predicted, "numOutputRows")) <= 20 * len(rows)
+
+
 def test_a_rare_word_among_thousands_moves_the_predicted_minutes(spark):
     draw = random.Random(2)
     fillers = [" ".join(f"w{w}" for w in draw.sample(range(1000), 80)) for _ in range(800)]
