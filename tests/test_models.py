@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showloom import TableFolder
-from showloom.models import gaps, queries, themes
+from showloom.models import bayes, gaps, queries, themes
 from showloom.staging.titles import newest_documents
 from tests.support import assert_rows, document, fetch, frame, grouped, run_plan_metrics
 
@@ -109,6 +109,21 @@ def test_common_words_give_no_row_per_title_and_label(spark):
     assert max(run_plan_metrics(predicted, "numOutputRows")) <= 20 * len(rows)
 
 
+def test_genres_are_ranked_in_place_and_alike_however_few_words_are_broadcast(spark, monkeypatch):
+    def title(n: int) -> dict:
+        text = f"the tale of w{n % 7} and v{n % 31} in u{n}"
+        genres = f"g{n % 40}, g{n % 9}" if n % 4 else None
+        return document(n, listed_in=genres, description=text if n % 50 else None)
+
+    titles = frame(spark, "raw_titles", map(title, range(300)))
+    suggested = gaps.predict_genres(titles)
+    assert max(run_plan_metrics(suggested, "numOutputRows")) <= 20 * 300
+    for entries in (0, 400):
+        monkeypatch.setattr(bayes, "BROADCAST_ENTRIES", entries)
+        monkeypatch.setattr(bayes, "NUMBERS_PER_BLOCK", 500)
+        assert_rows(gaps.predict_genres(titles), suggested.collect())
+
+
 def test_a_rare_word_among_thousands_moves_the_predicted_minutes(spark):
     draw = random.Random(2)
     fillers = [" ".join(f"w{w}" for w in draw.sample(range(1000), 80)) for _ in range(800)]
