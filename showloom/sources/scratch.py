@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from showloom.session import is_local
 from showloom.sources import files
 
+# Tables of names and text take about a third less room than with Spark's default, Snappy.
+COMPACT_CODEC = "zstd"
+
 _session_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -62,13 +65,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
-def materialize(df: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, label: str, split_by: str | None = None, compact: bool = False
+) -> DataFrame:
     """Compute the frame once, into a scratch table, and return that table.
 
     ``split_by`` names a column of a few plain names whose rows will be read separately.
+    ``compact`` spends some time to save disk, which pays for large tables of text.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, partitionBy=split_by)
+    df.write.parquet(path, partitionBy=split_by, compression=COMPACT_CODEC if compact else None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,7 +28,7 @@ from showloom.concurrency import run_side_by_side
 from showloom.model import Tables
 from showloom.sources import files
 from showloom.sources.csv_files import LINE_END, read_csv, write_csv
-from showloom.sources.scratch import scratch_path
+from showloom.sources.scratch import COMPACT_CODEC, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +145,8 @@ class Draft(Release):
             write_csv(df, f"{self.root}/{folder}")
         elif file_format == "parquet":
             partitioning = [PART] if PART in df.columns else None
-            df.write.parquet(f"{self.root}/{folder}", partitionBy=partitioning)
+            writer = df.write.option("compression", COMPACT_CODEC)
+            writer.parquet(f"{self.root}/{folder}", partitionBy=partitioning)
         else:
             raise ValueError(f"a store holds parquet or csv tables, not {file_format!r}")
         schema = df.drop(PART).schema.jsonValue()

@@ -58,8 +58,8 @@ def clean_titles(documents: DataFrame) -> DataFrame:
 
 def current_titles(documents: DataFrame, version: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """The current version of each title, tidied."""
-    complete = documents.where(is_complete()).withColumn("show_id", F.trim("show_id"))
-    return tidy(latest_per_key(complete, ["show_id"], version))
+    # Tidied first, so that the titles stay partitioned by their id for a join that follows.
+    return latest_per_key(clean_titles(documents), ["show_id"], version)
 
 
 def newest_documents(documents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model import Dimension, Tables
+from showloom.model import DIMENSIONS, Dimension, Tables
 from showloom.operators.frames import union_all
 from showloom.operators.joins import matching, skew_join
 
@@ -47,15 +47,37 @@ def names_by_dimension(tables: Tables, dimensions: Sequence[Dimension]) -> DataF
     )
 
 
-def with_name_lists(shows: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add to each show one sorted array of distinct names per dimension; empty if it has none."""
-    arrays = [
-        F.sort_array(F.collect_set(F.when(F.col("dimension") == dim.table, F.col("name")))).alias(
-            dim.array_column
-        )
-        for dim in dimensions
-    ]
-    lists = names_by_dimension(tables, dimensions).groupBy("show_id").agg(*arrays)
-    return skew_join(shows, lists, "show_id", "left").withColumns(
+def _name_lists(tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Per linked ``show_id``, one sorted array of distinct names for each dimension."""
+    links = union_all(
+        _resolve(tables, dim).toDF("show_id", "name").withColumn("list", F.lit(number))
+        for number, dim in enumerate(dimensions)
+    )
+    arrays = (
+        F.expr(f"sort_array(collect_set(IF(list = {number}, name, NULL))) AS {dim.array_column}")
+        for number, dim in enumerate(dimensions)
+    )
+    # The links lie by member, so gathering before the shuffle would wrap each in sets of its own.
+    return links.repartition("show_id").groupBy("show_id").agg(*arrays)
+
+
+def _without_null_lists(shows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    return shows.withColumns(
         {dim.array_column: F.coalesce(dim.array_column, F.array()) for dim in dimensions}
     )
+
+
+def with_name_lists(shows: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add to each show one sorted array of distinct names per dimension; empty if it has none."""
+    lists = _name_lists(tables, dimensions)
+    return _without_null_lists(skew_join(shows, lists, "show_id", "left"), dimensions)
+
+
+def distinct_shows_with_names(tables: Tables) -> DataFrame:
+    """Each distinct shows row with the name lists of all four dimensions.
+
+    Rows are made distinct where their id's names are gathered, so neither is shuffled twice.
+    """
+    shows = tables["shows"].repartition("show_id").distinct()
+    lists = _name_lists(tables, DIMENSIONS)
+    return _without_null_lists(shows.join(lists, "show_id", "left"), DIMENSIONS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions.lists import names_where
+from showloom.functions.lists import list_items, names_where
 from showloom.model import DIMENSIONS, LIST_FIELDS, SHOW_COLUMNS, TITLE_FIELDS, Dimension, Tables
 from showloom.operators.frames import union_all
 from showloom.operators.joins import new_keys, skew_join, with_group_totals
@@ -35,7 +35,7 @@ def _against_stored(titles: DataFrame, shows: DataFrame, how: str) -> DataFrame:
     differing = names_where(
         {column: ~F.equal_null(column, f"stored_{column}") for column in COMPARED_COLUMNS}
     )
-    staged = titles.select(*SHOW_COLUMNS, F.lit(True).alias("staged"))
+    staged = titles.withColumn("staged", F.lit(True))
     return staged.join(stored, "show_id", how).withColumn("differing_columns", differing)
 
 
@@ -48,7 +48,7 @@ def reconcile(titles: DataFrame, shows: DataFrame) -> DataFrame:
         .when(F.size(differing) > 0, "different")
         .otherwise("equal")
     )
-    return _against_stored(titles, shows, "full").select(
+    return _against_stored(titles.select(*SHOW_COLUMNS), shows, "full").select(
         "show_id",
         status.alias("status"),
         F.when(status == "different", differing).otherwise(F.array()).alias("differing_columns"),
@@ -60,14 +60,18 @@ def _of_other_shows(rows: DataFrame, titles: DataFrame) -> DataFrame:
     return skew_join(rows, titles.select("show_id"), "show_id", "left_anti")
 
 
-def _write_shows(titles: DataFrame, shows: DataFrame, draft: Draft) -> None:
+def _with_outcomes(titles: DataFrame, shows: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnull("stored_rows"), "inserted")
         .when((F.col("stored_rows") == 1) & (F.size("differing_columns") == 0), "unchanged")
         .otherwise("updated")
     )
     compared = _against_stored(titles, shows, "left")
-    draft.write("upserts", compared.select(*SHOW_COLUMNS, outcome.alias("outcome")))
+    return compared.select(*titles.columns, outcome.alias("outcome"))
+
+
+def _write_shows(titles: DataFrame, shows: DataFrame, draft: Draft) -> None:
+    draft.write("upserts", titles.select(*SHOW_COLUMNS, "outcome"))
     upserts = draft["upserts"].drop("outcome")
     draft.write("shows", union_all([upserts, _of_other_shows(shows, upserts)]))
 
@@ -78,7 +82,7 @@ def upsert(titles: DataFrame, shows: DataFrame, target: Store) -> Release:
     The table ``upserts`` says of each title whether it was inserted, updated or unchanged.
     """
     with target.transaction() as draft:
-        _write_shows(titles, shows, draft)
+        _write_shows(_with_outcomes(titles.select(*SHOW_COLUMNS), shows), shows, draft)
     return draft
 
 
@@ -118,20 +122,26 @@ def _in_dimension(stacked: DataFrame, dim: Dimension) -> DataFrame:
     return stacked.where(F.col("dimension") == dim.table).drop("dimension")
 
 
+def _saved_titles(titles: DataFrame, tables: Tables) -> DataFrame:
+    """The titles, saved, with whether any bridge ``has_links`` of theirs."""
+    linked = union_all(tables[dim.bridge].select("show_id") for dim in DIMENSIONS).distinct()
+    flagged = titles.join(linked.withColumn("has_links", F.lit(True)), "show_id", "left")
+    return materialize(flagged.fillna({"has_links": False}), "titles", compact=True)
+
+
 def _compared_links(titles: DataFrame, tables: Tables, members: DataFrame) -> DataFrame:
     """Per title and name: whether it is ``listed`` and ``stored``, and any ``member_id`` to keep.
 
     Bridges are joined one by one, so that Spark can broadcast the dimensions that are small.
     """
-    resolved = union_all(
-        skew_join(
-            tables[dim.bridge].withColumnRenamed(dim.id_column, "member_id"),
-            _in_dimension(members, dim),
-            "member_id",
-        ).withColumn("dimension", F.lit(dim.table))
-        for dim in DIMENSIONS
-    )
-    stored = skew_join(resolved, titles.select("show_id"), "show_id", "left_semi")
+
+    def resolved(dim: Dimension) -> DataFrame:
+        own = skew_join(tables[dim.bridge], titles.select("show_id"), "show_id", "left_semi")
+        own = own.withColumnRenamed(dim.id_column, "member_id")
+        named = skew_join(own, _in_dimension(members, dim), "member_id")
+        return named.withColumn("dimension", F.lit(dim.table))
+
+    stored = union_all(map(resolved, DIMENSIONS))
     return (
         union_all([listed_names(titles, keep=["show_id"]), stored])
         .groupBy("dimension", "show_id", "name")
@@ -143,13 +153,26 @@ def _compared_links(titles: DataFrame, tables: Tables, members: DataFrame) -> Da
     )
 
 
+def _first_links(titles: DataFrame, dim: Dimension) -> DataFrame:
+    """The compared links of titles that have none stored, straight from one of their lists."""
+    names = titles.select("show_id", F.explode(list_items(F.col(dim.list_field))).alias("name"))
+    return names.withColumns(
+        {"dimension": F.lit(dim.table), "listed": F.lit(True), "stored": F.lit(False)}
+    )
+
+
 def _write_links(titles: DataFrame, tables: Tables, draft: Draft) -> None:
     # A link to an id with several ``names`` would reach all of them, so no such id is used.
     counted = with_group_totals(
         all_members(tables).distinct(), ["dimension", "member_id"], names=F.count("*")
     )
-    members = materialize(counted, "members", split_by="dimension")
-    links = materialize(_compared_links(titles, tables, members), "links", split_by="dimension")
+    members = materialize(counted, "members", split_by="dimension", compact=True)
+
+    # A title without stored links has nothing to compare: all its names are to be added.
+    relinked, fresh = titles.where("has_links"), titles.where("NOT has_links")
+    compared = _compared_links(relinked, tables, members)
+    compared = materialize(compared, "links", split_by="dimension", compact=True)
+    links = union_all([compared, *(_first_links(fresh, dim) for dim in DIMENSIONS)])
 
     linkable = members.where("names = 1")
     unlinked = links.where("listed AND member_id IS NULL").drop("member_id")
@@ -161,7 +184,7 @@ def _write_links(titles: DataFrame, tables: Tables, draft: Draft) -> None:
         made = skew_join(_in_dimension(unlinked, dim), _in_dimension(ids, dim), "name", "left")
         kept = _in_dimension(links, dim).where("listed AND member_id IS NOT NULL")
         renewed = union_all([kept, made]).selectExpr("show_id", f"member_id AS {dim.id_column}")
-        return union_all([renewed, _of_other_shows(tables[dim.bridge], titles)])
+        return union_all([renewed, _of_other_shows(tables[dim.bridge], relinked)])
 
     changes = links.where("listed != stored").selectExpr(
         "dimension", "show_id", "name", "IF(listed, 'add', 'remove') AS change"
@@ -176,7 +199,7 @@ def sync_links(titles: DataFrame, tables: Tables, target: Store) -> Release:
     A link that is still right keeps its id, and links of other shows stay as they are. The table
     ``link_changes`` records each name that a title gained or lost.
     """
-    lists = materialize(titles.select("show_id", *LIST_FIELDS), "titles")
+    lists = _saved_titles(titles.select("show_id", *LIST_FIELDS), tables)
     with target.transaction() as draft:
         _write_links(lists, tables, draft)
     return draft
@@ -184,7 +207,7 @@ def sync_links(titles: DataFrame, tables: Tables, target: Store) -> Release:
 
 def merge_titles(titles: DataFrame, tables: Tables, target: Store) -> Release:
     """Do ``upsert`` and ``sync_links`` in one release: an incremental load of all nine tables."""
-    titles = materialize(titles.select(*TITLE_FIELDS), "titles")
+    titles = _saved_titles(_with_outcomes(titles.select(*TITLE_FIELDS), tables["shows"]), tables)
     with target.transaction() as draft:
         _write_shows(titles, tables["shows"], draft)
         _write_links(titles, tables, draft)

@@ -24,7 +24,7 @@ from showloom.sources.folder import TableFolder
 from showloom.sources.store import Store
 from showloom.staging.titles import current_titles, identified, items_of, people
 from showloom.warehouse import cascades, corrections, dimensions, integrity, merging, repair
-from showloom.warehouse.links import with_name_lists
+from showloom.warehouse.links import distinct_shows_with_names
 from showloom.warehouse.replay import replay_log
 from showloom.warehouse.stacked import parent_ids
 
@@ -193,4 +193,4 @@ def merge_staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current titles into all nine existing tables; read each show back with its names."""
     tables, target = TableFolder(spark, data_dir), Store.scratch(spark, "warehouse")
     merged = merging.merge_titles(current_titles(tables["raw_titles"]), tables, target)
-    return with_name_lists(merged["shows"].distinct(), merged, DIMENSIONS)
+    return distinct_shows_with_names(merged)
