@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showloom.concurrency import run_side_by_side
 from showloom.model import (
     BRIDGE_TABLES,
     DIMENSIONS,
@@ -30,6 +31,8 @@ from showloom.warehouse.stacked import (
     members_of,
 )
 
+QUARANTINE_COLUMNS = (*SHOW_COLUMNS, "copies", "member_id", "name", "reason", "table_name")
+
 
 def _unusable_ids(tables: Tables) -> DataFrame:
     """Each (``parent``, ``id``) that has differing rows or none at all, with that ``fault``."""
@@ -42,13 +45,21 @@ def _unusable_ids(tables: Tables) -> DataFrame:
     return conflicting.union(unknown).toDF("parent", "id", "fault")
 
 
-def _judged_rows(tables: Tables) -> DataFrame:
-    """The distinct rows of all nine tables, with their ``copies`` and any ``reason`` to go."""
+def _stacked_rows(tables: Tables, name: str) -> DataFrame:
+    """One table's rows, with its key and any name in the columns that suit all nine tables."""
+    if name in BRIDGE_TABLES:
+        return all_keys(tables, [name])
+    nothing = F.lit(None).cast("string")
+    if name == "shows":
+        shows = tables[name].select(*SHOW_COLUMNS)
+        return shows.withColumns({"table_name": F.lit(name), "member_id": nothing})
     members = all_members(tables).withColumnRenamed("dimension", "table_name")
-    shows = tables["shows"].select(F.lit("shows").alias("table_name"), *SHOW_COLUMNS)
-    rows = union_all(map(count_copies, (shows, members, all_keys(tables, BRIDGE_TABLES))))
+    return members.where(F.col("table_name") == name).withColumn("show_id", nothing)
 
-    unusable = materialize(_unusable_ids(tables), "unusable-ids")
+
+def _judge(rows: DataFrame, unusable: DataFrame) -> DataFrame:
+    """The distinct stacked rows, with their ``copies`` and any ``reason`` to go."""
+    rows = count_copies(rows)
     bad_shows = unusable.where("parent = 'shows'").selectExpr("id AS show_id", "fault AS of_show")
     bad_members = unusable.toDF("dimension", "member_id", "of_member")
     judged = skew_join(rows, bad_shows, "show_id", "left")
@@ -62,6 +73,20 @@ def _judged_rows(tables: Tables) -> DataFrame:
     return judged.select(*rows.columns, reason.alias("reason"))
 
 
+def _judged_tables(tables: Tables) -> dict[str, DataFrame]:
+    """Each table's judged rows, saved.
+
+    Every table is a job of its own. In a single job the largest bridge would get only a share of
+    the tasks, and each would have to sort its rows, padded to the columns of all nine tables.
+    """
+    unusable = materialize(_unusable_ids(tables), "unusable-ids")
+
+    def save(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(_judge(_stacked_rows(tables, name), unusable), "judged")
+
+    return dict(run_side_by_side(unusable.sparkSession, save, WAREHOUSE_TABLES))
+
+
 def _summary(judged: DataFrame) -> DataFrame:
     """Per table, how many rows went in, were repeats, were quarantined and came out."""
     names = ({"table_name": name} for name in WAREHOUSE_TABLES)
@@ -85,16 +110,18 @@ def repair(tables: Tables, target: Store) -> Release:
     Plain repeats become one row. Rows that disagree about one key cannot be told apart, so all of
     them go to the table ``quarantine``, as do the links that then refer to nothing.
     """
-    judged = materialize(_judged_rows(tables), "judged", split_by="table_name")
-    sound = judged.where("reason IS NULL")
+    judged = _judged_tables(tables)
+    sound = {name: rows.where("reason IS NULL") for name, rows in judged.items()}
+    stacked = union_all(judged.values()).select(*QUARANTINE_COLUMNS)
     with target.transaction() as draft:
+        members = {dim.table: members_of(sound[dim.table], dim, "table_name") for dim in DIMENSIONS}
         draft.write_all(
             {
-                "shows": sound.where("table_name = 'shows'").select(*SHOW_COLUMNS),
-                **{dim.table: members_of(sound, dim, "table_name") for dim in DIMENSIONS},
-                **{dim.bridge: links_of(sound, dim) for dim in DIMENSIONS},
-                "quarantine": judged.where("reason IS NOT NULL"),
-                "repair_summary": _summary(judged),
+                "shows": sound["shows"].select(*SHOW_COLUMNS),
+                **members,
+                **{dim.bridge: links_of(sound[dim.bridge], dim) for dim in DIMENSIONS},
+                "quarantine": stacked.where("reason IS NOT NULL"),
+                "repair_summary": _summary(stacked),
             }
         )
         check_constraints(draft).enforce()
