@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.operators.frames import union_all
+from showloom.operators.frames import count_copies, union_all
 from showloom.operators.graphs import follow_pointers, relabel
 from showloom.operators.joins import skew_join, with_group_totals
 from showloom.operators.ranking import top_per_group
@@ -60,8 +60,16 @@ def _vote(credits: DataFrame, shows: DataFrame) -> DataFrame:
 
 def _ties(credits: DataFrame, shows: DataFrame) -> DataFrame:
     """The ``votes`` between the shows of a ``circle`` and the actors of an ``other``, both ways."""
-    homes = _actor_circles(credits, shows).selectExpr("actor_id", "circle AS other")
-    placed = skew_join(skew_join(credits, shows, "show_id"), homes, "actor_id")
+    # An actor with a single show is at home in its circle, so only a sum per show has to travel.
+    one_offs = credits.where("shows = 1").groupBy("show_id").agg(F.sum("vote").alias("vote"))
+    at_home = one_offs.join(shows, "show_id").selectExpr("circle", "circle AS other", "vote")
+
+    # An actor's vote is the same in all their shows, so one tally gives both homes and ties.
+    ballots = skew_join(credits.where("shows > 1"), shows, "show_id")
+    tally = count_copies(ballots.select("actor_id", "vote", "circle"))
+    home = F.min(F.struct(-F.col("copies"), "circle"))["circle"]
+    visits = with_group_totals(tally, "actor_id", other=home)
+    placed = union_all([at_home, visits.selectExpr("circle", "other", "vote * copies AS vote")])
     mirrored = F.struct(F.col("other").alias("circle"), F.col("circle").alias("other"))
     return (
         placed.select(F.inline(F.array(F.struct("circle", "other"), mirrored)), "vote")

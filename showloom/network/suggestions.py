@@ -65,10 +65,12 @@ def suggest_actors(
     known = skew_join(directed, credits, "show_id").select("director_id", "actor_id").distinct()
 
     ranks_taken = skew_join(known, pools, "actor_id")
+    # A director who knows none of a pool's best actors needs no others from it.
+    passed_over = F.when(F.min("rank") <= places, F.count("rank")).otherwise(0)
     depths = (
         union_all([_leanings(directed, shows, loyalty), ranks_taken])
         .groupBy("director_id", "circle")
-        .agg(F.max("leaning").alias("leaning"), (F.count("rank") + places).alias("depth"))
+        .agg(F.max("leaning").alias("leaning"), (passed_over + places).alias("depth"))
         .dropna(subset="leaning")
     )
     scores = (

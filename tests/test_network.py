@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     grouped,
     many_tasks,
+    run_plan_metrics,
     steps_from,
     write_tables,
 )
@@ -128,6 +129,17 @@ def test_communities_recover_planted_troupes_however_rows_are_split(spark, tmp_p
         assert_rows(queries.costar_communities(spark, folder), found)
 
 
+def test_actors_with_one_show_are_summed_before_ties_are_shuffled(spark):
+    credits = [(f"s{n % 2}", f"extra{n}", 1, 10) for n in range(2000)]
+    credits += [(f"s{n}", "lead", 3, 7) for n in range(3)]
+    shows = frame(spark, "show_id string, circle long", [("s0", 1), ("s1", 2), ("s2", 2)])
+    columns = "show_id string, actor_id string, shows long, vote long"
+    with many_tasks(spark):
+        ties = circles._ties(frame(spark, columns, credits), shows)
+        assert sum(run_plan_metrics(ties, "shuffleRecordsWritten")) < 200
+    assert_rows(ties, [(1, 1, 20_000), (1, 2, 7), (2, 1, 7), (2, 2, 20_028)])
+
+
 def test_a_chain_of_five_merging_circles_becomes_one(spark):
     shows = frame(spark, "show_id string, circle long", [(f"s{n}", n) for n in range(6)])
     moves = frame(spark, "circle long, other long", [(n, n + 1) for n in range(4)])
