@@ -4,16 +4,19 @@ Shows of one catalogue with equal fields are copies of one *work*, and are compa
 is a title, or a person and a year. Any two works that share a clue are candidates, however many
 others have it; only a pair whose sketches prove that it cannot reach ``MIN_SCORE`` is not scored on
 all fields. Copies are then paired off one to one, best scores first, until no pair is left open.
+
+The holders of a *busy* clue, such as a star's year or a stock title, are not all paired. They meet
+on finer keys, of which any two that can reach ``MIN_SCORE`` share one, so no match is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.operators.frames import union_all
+from showloom.operators.frames import count_copies, union_all
 from showloom.operators.joins import product_join, skew_join
 from showloom.operators.ordered import number_rows
 from showloom.sources.scratch import materialize, materialize_counting
@@ -24,6 +27,27 @@ MIN_SCORE = 3
 
 # The fields that are sets and can agree in part. The others are equal or not.
 SETS = ("title", "people")
+SCALARS = tuple(name for name in WEIGHTS if name not in SETS)
+
+SIDES = ("our", "their")
+
+# A clue is busy if it would make more pairs than this for each of its holders.
+PAIRS_PER_HOLDER = 32
+
+# The clues that both sides have are marked in a broadcast filter of this many words of 64 bits.
+FILTER_WORDS = 2**20
+
+# The holders of a busy person meet in classes, which start at these numbers of people.
+CAST_CLASSES = (1, 2, 4, 8)
+
+# How many words of 64 bits sketch their titles, on which nearly all of their score depends.
+TITLE_WORDS = 3
+
+# One work in this many is counted to find the finer keys that must be spread over tasks.
+WORKS_PER_COUNTED = 16
+
+# Bounds are loosened by this much, so that rounding cannot rule out a pair right at the limit.
+SLACK = 1e-9
 
 
 def _plain(text: Column) -> Column:
@@ -31,7 +55,7 @@ def _plain(text: Column) -> Column:
     return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
-def _shows(titles: DataFrame, side: str) -> DataFrame:
+def _shows(titles: DataFrame, side: str, one_per_id: bool = False) -> DataFrame:
     """Each ``show_id`` with the ``versions`` of its fields, and the ``work`` that they make."""
     people = F.array_distinct(F.array_compact(F.transform("people", _plain)))
     fields = F.struct(
@@ -41,74 +65,225 @@ def _shows(titles: DataFrame, side: str) -> DataFrame:
         _plain(F.col("duration")).alias("duration"),
         _plain(F.col("show_type")).alias("kind"),
     )
-    shows = titles.groupBy("show_id").agg(F.sort_array(F.collect_set(fields)).alias("versions"))
+    if one_per_id:
+        shows = titles.select("show_id", F.array(fields).alias("versions"))
+    else:
+        shows = titles.groupBy("show_id").agg(F.sort_array(F.collect_set(fields)).alias("versions"))
     work = F.xxhash64(F.lit(side), F.to_json("versions"))
     return shows.withColumns({"side": F.lit(side), "work": work})
 
 
-def _sketch(members: Column) -> Column:
-    """A set's size, and 64 bits of which each member sets one."""
+def _letter_pairs(title: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(title, F.lit("(?=(..?))")))
 
-    def with_member(bits: Column, member: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(member)))
 
-    bits = F.aggregate(members, F.lit(0).cast("long"), with_member)
-    return F.struct(F.size(members).alias("size"), bits.alias("bits"))
+def _bit(member: Column | str) -> Column:
+    """The one of 64 bits that a member sets in the sketch of its set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(member))
 
 
 def _listings(shows: DataFrame) -> DataFrame:
-    """Each version of each work, with the work's ``copies``, and what is needed to compare it."""
+    """Each version of each work, with the work's ``copies`` and a ``sketch`` of its fields."""
     works = shows.groupBy("side", "work", "versions").agg(F.count("*").alias("copies"))
     versions = works.select("side", "work", "copies", F.inline("versions"))
-    by_person = F.transform("people", lambda person: F.concat(person, F.lit("|"), "year"))
-    clues = F.array_compact(F.array_append(by_person, F.col("title")))
-    letter_pairs = F.array_distinct(F.regexp_extract_all("title", F.lit("(?=(..?))")))
-    versions = versions.withColumns({"clues": clues, "title": letter_pairs})
-    sketch = [_sketch(F.col(name)).alias(name) if name in SETS else name for name in WEIGHTS]
-    described = {"fields": F.struct(*WEIGHTS), "sketch": F.struct(*sketch)}
-    return materialize(versions.withColumns(described).drop(*WEIGHTS), "listings")
+    sketch = [F.when(F.isnotnull(name), F.hash(name)).alias(f"{name}_hash") for name in SCALARS]
+    for name, members in (("title", "letters"), ("people", "people")):
+        bits = F.aggregate(members, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(_bit(b)))
+        sketch += [F.size(members).alias(f"{name}_size"), bits.alias(f"{name}_bits0")]
+    lettered = versions.withColumn("letters", _letter_pairs("title"))
+    sketched = lettered.select(*versions.columns, F.struct(*sketch).alias("sketch"))
+    return materialize(sketched, "listings", compact=True)
+
+
+def _both(column: str) -> list[Column]:
+    return [F.col(f"{side}_{column}") for side in SIDES]
 
 
-def _share_in_common(first: Column, second: Column) -> Column:
-    """The Dice coefficient of two sets; null if one is null or empty."""
+def _equal(column: str) -> Column:
+    ours, theirs = _both(column)
+    return (ours == theirs).cast("int")
+
+
+def _share_in_common(name: str, first: Column, second: Column) -> Column:
+    """The Dice coefficient of a field's two sets; null if one is null or empty."""
+    ours, theirs = _both(f"{name}_size")
     both = 2 * F.size(F.array_intersect(first, second))
-    any_in_each = (F.size(first) > 0) & (F.size(second) > 0)
-    return F.when(any_in_each, both / (F.size(first) + F.size(second)))
+    return F.when((ours > 0) & (theirs > 0), both / (ours + theirs))
 
 
-def _most_in_common(first: Column, second: Column) -> Column:
-    """Its upper bound from two sketches: each bit that differs is a member of one set only."""
-    sizes, apart = first["size"] + second["size"], first["bits"].bitwiseXOR(second["bits"])
-    any_in_each = (first["size"] > 0) & (second["size"] > 0)
-    return F.when(any_in_each, (sizes - F.bit_count(apart)) / sizes)
+def _most_in_common(name: str, words: int = 1) -> Column:
+    """An upper bound on that share: each bit in which two sketches differ is in one set only."""
+    ours, theirs = _both(f"{name}_size")
+    bits = (_both(f"{name}_bits{word}") for word in range(words))
+    apart = sum(F.bit_count(first.bitwiseXOR(second)) for first, second in bits)
+    return F.when((ours > 0) & (theirs > 0), (ours + theirs - apart) / (ours + theirs))
 
 
-def _score(ours: Column, theirs: Column, share: Callable[[Column, Column], Column]) -> Column:
-    agreement = {name: (ours[name] == theirs[name]).cast("int") for name in WEIGHTS}
-    agreement |= {name: share(ours[name], theirs[name]) for name in SETS}
+def _score(**agreement: Column) -> Column:
     return sum(
         F.zeroifnull(agreement[name] * (gain + loss) - loss)
         for name, (gain, loss) in WEIGHTS.items()
+        if name in agreement
     )
 
 
-def _scored_pairs(listings: DataFrame) -> DataFrame:
-    """The works that share a clue and reach ``MIN_SCORE``, and how many copies each has free."""
+def _may_match(title: Column, people: Column) -> Column:
+    """Whether a pair of sketches reaches ``MIN_SCORE`` if its sets have these shares in common."""
+    scalars = {name: _equal(f"{name}_hash") for name in SCALARS}
+    return _score(title=title, people=people, **scalars) >= MIN_SCORE - SLACK
+
 
-    def side(name: str, **columns: Column) -> DataFrame:
-        named = (value.alias(f"{name}_{label}") for label, value in columns.items())
-        return listings.where(F.col("side") == name).select(F.col("work").alias(name), *named)
+def _of_side(rows: DataFrame, side: str) -> DataFrame:
+    """One side's rows, with the work and every column but the ``clue`` named after the side."""
+    own = rows.where(F.col("side") == side).drop("side")
+    names = {"work": side, "clue": "clue"}
+    return own.toDF(*(names.get(column, f"{side}_{column}") for column in own.columns))
 
-    def clues(name: str) -> DataFrame:
-        held = side(name, sketch=F.col("sketch"), clue=F.explode("clues"))
-        return held.select(name, f"{name}_sketch", F.xxhash64(f"{name}_clue").alias("clue"))
 
-    bound = _score(F.col("our_sketch"), F.col("their_sketch"), _most_in_common)
-    pairs = product_join([clues("our"), clues("their")], "clue").where(bound >= MIN_SCORE)
-    pairs = pairs.select("our", "their").distinct()
-    for name in ("our", "their"):
-        pairs = skew_join(pairs, side(name, fields=F.col("fields"), free=F.col("copies")), name)
-    score = _score(F.col("our_fields"), F.col("their_fields"), _share_in_common)
+def _ours_first(own: Column, partner: Column) -> Column:
+    """A value of a listing and one of its partner, in an order on which both of them agree."""
+    return F.when(F.col("side") == "our", F.array(own, partner)).otherwise(F.array(partner, own))
+
+
+def _clues(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings with the ``clue`` of their title, and with that of each person and the year."""
+    credits = listings.dropna(subset="year").withColumn("person", F.explode("people"))
+    return (
+        listings.dropna(subset="title").withColumn("clue", F.xxhash64("title")),
+        credits.withColumn("clue", F.xxhash64("person", "year")).drop("person"),
+    )
+
+
+def _shared_clues(clues: DataFrame) -> DataFrame:
+    """Each ``clue`` that both sides have, and whether it ``is_busy``."""
+    ours, theirs = (F.count_if(F.col("side") == side) for side in SIDES)
+    counts = clues.groupBy("clue").agg(ours.alias("ours"), theirs.alias("theirs"))
+    is_busy = f"ours * theirs > {PAIRS_PER_HOLDER} * (ours + theirs) AS is_busy"
+    return counts.where("ours > 0 AND theirs > 0").selectExpr("clue", is_busy)
+
+
+def _likely_shared(clues: DataFrame, shared: DataFrame) -> DataFrame:
+    """All rows with a shared clue and a few others, picked without shuffling any of them."""
+    word = F.pmod("clue", F.lit(FILTER_WORDS)).alias("word")
+    marks = shared.groupBy(word).agg(F.bit_or(_bit("clue")).alias("marks"))
+    marked = clues.select("*", word).join(F.broadcast(marks), "word")
+    return marked.where(F.col("marks").bitwiseAND(_bit("clue")) != 0).select(clues.columns)
+
+
+def _finer_title_clues(holders: DataFrame) -> DataFrame:
+    """Sketches under the keys on which the holders of a busy title meet.
+
+    If both name people, a match takes one in common, or else the same year and duration. If one
+    names nobody, it takes the same year, unless one of them has none.
+    """
+    has_people, has_year = F.coalesce(F.size("people") > 0, F.lit(False)), F.isnotnull("year")
+    keys = [F.when(has_year & F.isnotnull("duration"), F.xxhash64("year", "duration"))]
+    for people, year in product(map(F.lit, (False, True)), repeat=2):
+        gaps = _ours_first(F.array(has_people, has_year), F.array(people, year))
+        shared_year = F.when(has_year & year, F.col("year"))
+        keys.append(F.when(~(has_people & people), F.xxhash64(gaps, shared_year)))
+    by_person = F.coalesce(F.transform("people", lambda person: F.xxhash64(person)), F.array())
+    keyed = holders.withColumn("key", F.explode(F.concat(F.array(*keys), by_person)))
+    clue = F.xxhash64("clue", "key").alias("clue")
+    return keyed.dropna(subset="key").select("side", "work", "sketch.*", clue)
+
+
+def _with_rarest_letters(holders: DataFrame) -> DataFrame:
+    """Per listing, its busy ``clues``, its ``letters`` from the rarest on, and a wider sketch."""
+    listing = ["side", "work", "title", "sketch"]
+    held = holders.groupBy(listing).agg(F.collect_set("clue").alias("clues"))
+    letters = F.explode(F.coalesce(_letter_pairs("title"), F.array(F.lit(""))))
+    spelled = materialize(held, "holders").withColumn("letters", letters)
+    uses = materialize(count_copies(spelled.select("letters"), "uses"), "letter-uses")
+    word = F.pmod(F.xxhash64("letters"), F.lit(TITLE_WORDS))
+    bits = (F.zeroifnull(F.bit_or(F.when(word == n, _bit("letters")))) for n in range(TITLE_WORDS))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "letters")))["letters"]
+    ordered = (
+        skew_join(spelled, uses, "letters")
+        .withColumn("sketch", F.col("sketch").dropFields("title_bits0", "people_bits0"))
+        .groupBy(*listing, "clues")
+        .agg(
+            F.array_distinct(rarest_first).alias("letters"),
+            *(value.alias(f"title_bits{n}") for n, value in enumerate(bits)),
+        )
+    )
+    return materialize(ordered.select("*", "sketch.*").drop("sketch", "title"), "letters")
+
+
+def _finer_person_clues(holders: DataFrame) -> DataFrame:
+    """Sketches under the keys on which listings meet that share none but ``busy`` people.
+
+    For each class of partner, with the same duration or not, that leaves a least share of letter
+    pairs that the titles need in common. Titles with that share have one of their rarest few in
+    common (prefix filtering). Listings that can match without a title's help get keys for that.
+    """
+    listings = _with_rarest_letters(holders).withColumn("busy", F.size("clues"))
+    cases = (
+        listings.withColumn("partner", F.explode(F.lit(list(CAST_CLASSES))))
+        .withColumn("timed", F.explode(F.lit([False, True])))
+        .where("NOT timed OR duration_hash IS NOT NULL")
+    )
+    cast, busy, size, timed = map(F.col, ("people_size", "busy", "title_size", "timed"))
+    people = 2 * busy / (cast + F.greatest("partner", busy))
+    lacking = MIN_SCORE - SLACK - _score(people=people, year=F.lit(1), duration=timed.cast("int"))
+    gain, loss = WEIGHTS["title"]
+    share = (lacking + loss) / (gain + loss)
+    rarest = F.greatest(size - F.ceil(size * share / (2 - share)) + 1, F.lit(0)).cast("int")
+    titled = F.coalesce(size > 0, F.lit(False))
+    unaided = [F.when(share <= 0, "any title")] + [
+        F.when((lacking <= 0) & ~(titled & (F.col("side") == side)), f"{side} title is missing")
+        for side in SIDES
+    ]
+    keys = F.concat(F.slice("letters", 1, F.when(titled, rarest).otherwise(0)), F.array(*unaided))
+    own_class = F.greatest(*(F.when(cast >= least, least) for least in CAST_CLASSES))
+    case = [_ours_first(own_class, F.col("partner")), timed, F.when(timed, F.col("duration_hash"))]
+    keyed = cases.withColumns({"case": F.xxhash64(*case), "key": F.explode(keys)})
+    keyed = keyed.dropna(subset="key").withColumn("clue", F.explode("clues"))
+    sketch = listings.drop("clues", "letters").columns
+    return keyed.select(*sketch, F.xxhash64("clue", "case", "key").alias("clue"))
+
+
+def _candidates(listings: DataFrame) -> DataFrame:
+    """The pairs of works that share a clue, but for some that cannot reach ``MIN_SCORE``."""
+
+    def sides(sketches: DataFrame) -> list[DataFrame]:
+        return [_of_side(sketches, side) for side in SIDES]
+
+    def spread_pairs(sketches: DataFrame) -> DataFrame:
+        counted = sketches.where(F.col("work") % WORKS_PER_COUNTED == 0)
+        return product_join(sides(sketches), "clue", sides(counted))
+
+    by_title, by_person = _clues(listings)
+    clues = union_all([by_title, by_person]).select("side", "work", "sketch.*", "clue")
+    shared = materialize(_shared_clues(clues), "shared-clues")
+    busy, any_busy = materialize_counting(shared.where("is_busy").select("clue"), "busy-clues")
+    may_match = _may_match(*map(_most_in_common, SETS))
+    quiet = skew_join(_likely_shared(clues, shared), busy, "clue", "left_anti")
+    found = [skew_join(*sides(quiet), "clue").where(may_match)]
+    if any_busy:
+        titles = _finer_title_clues(skew_join(by_title, busy, "clue", "left_semi"))
+        found.append(spread_pairs(titles).where(may_match))
+
+        # A pair that has any other person in common meets on that person's clue.
+        people = _finer_person_clues(skew_join(by_person, busy, "clue", "left_semi"))
+        busy_share = 2 * F.least(*_both("busy")) / sum(_both("people_size"))
+        may_match = _may_match(_most_in_common("title", TITLE_WORDS), busy_share)
+        found.append(spread_pairs(people).where(may_match))
+    return union_all(pairs.select(*SIDES) for pairs in found).distinct()
+
+
+def _scored_pairs(listings: DataFrame) -> DataFrame:
+    """The works that share a clue and reach ``MIN_SCORE``, and how many copies each has free."""
+    pairs = _candidates(listings)
+    sizes = (f"sketch.{name}_size" for name in SETS)
+    fields = listings.select("side", "work", *WEIGHTS, *sizes, F.col("copies").alias("free"))
+    for side in SIDES:
+        pairs = skew_join(pairs, _of_side(fields, side), side)
+    score = _score(
+        title=_share_in_common("title", *map(_letter_pairs, _both("title"))),
+        people=_share_in_common("people", *_both("people")),
+        **{name: _equal(name) for name in SCALARS},
+    )
     scored = pairs.withColumn("score", score).where(F.col("score") >= MIN_SCORE)
     best = F.max("score").alias("score")
     return scored.groupBy("our", "their", "our_free", "their_free").agg(best)
@@ -149,15 +324,16 @@ def _paired_copies(pairs: DataFrame) -> DataFrame:
     )
 
 
-def link_titles(titles: DataFrame, stored: DataFrame) -> DataFrame:
+def link_titles(titles: DataFrame, stored: DataFrame, one_per_id: bool = False) -> DataFrame:
     """Each ``show_id`` of the titles with the ``matched_show_id`` of the same work, if it has one.
 
     Both sides have ``show_id``, ``title``, ``show_type``, ``release_year``, ``duration`` and an
     array of ``people``. Rows with one id are one show, and no id is linked twice. Nothing tells
     equal copies apart, so which of them meet is arbitrary, though alike on every run.
+    ``one_per_id`` promises that no id repeats among the titles, which saves shuffling them by it.
     """
-    shows = _shows(titles, "our").unionByName(_shows(stored, "their"))
-    shows = materialize(shows.where(F.isnotnull("show_id")), "shows")
+    shows = _shows(titles, "our", one_per_id).unionByName(_shows(stored, "their"))
+    shows = materialize(shows.where(F.isnotnull("show_id")), "shows", compact=True)
     links = _paired_copies(_scored_pairs(_listings(shows)))
 
     # Each side draws its own order, or equal ids would tend to get equal ranks.

@@ -51,6 +51,7 @@ def link_titles_across_catalogs(spark: SparkSession, data_dir: str) -> DataFrame
     links = linking.link_titles(
         titles.withColumn("people", people()),
         stored.withColumn("people", F.concat(DIRECTORS.array_column, CASTING.array_column)),
+        one_per_id=True,
     )
     ids = flag_matching(titles.select("show_id"), tables["shows"], "show_id", "is_stored")
     return ids.join(links, "show_id", "left")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
+import string
 from statistics import mean
 
+from showloom.matching import linking
 from showloom.matching.linking import link_titles
 from showloom.matching.queries import link_titles_across_catalogs
 from tests.support import assert_rows, document, fetch, frame, sound_warehouse, write_tables
 
+COLUMNS = """show_id string, title string, people array<string>, show_type string,
+             release_year int, duration string"""
+
 
 def test_nearly_all_stored_titles_are_found_also_under_another_spelling(spark, folders):
     rows = link_titles_across_catalogs(spark, folders["large"]).collect()
@@ -55,3 +61,44 @@ def test_shows_whose_clues_are_all_shared_are_linked_one_to_one(spark):
     assert len(links) == len(rows) and sorted(links.values()) == sorted(row[0] for row in stored)
     assert [links[key] for key in "abcd"] == ["three", "four", "first", "second"]
     assert sum(links[key] == key for key, *_ in copies[:290]) < 10
+
+
+def test_the_shows_of_a_star_or_of_a_stock_title_are_not_all_paired(spark, monkeypatch):
+    draw, meetings, join = random.Random(4), [], linking.product_join
+
+    def counting(*arguments):
+        met = join(*arguments)
+        meetings.append(met.count())
+        return met
+
+    def word() -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=14))
+
+    shows = [(word(), ["Star", *(word() for _ in range(5))]) for _ in range(500)]
+    shows += [("Untitled", [word(), word()]) for _ in range(500)]
+    rows = [(f"s{n}", *show, "Movie", 2018, f"{n % 90} min") for n, show in enumerate(shows)]
+    catalog = frame(spark, COLUMNS, rows)
+    monkeypatch.setattr(linking, "product_join", counting)
+    assert_rows(link_titles(catalog, catalog), [(row[0], row[0]) for row in rows])
+    assert 0 < sum(meetings) < 40 * len(rows)
+
+
+def test_finer_keys_lose_no_pair_whatever_fields_are_missing(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def show(n: int) -> tuple:
+        title = "".join(draw.choices(["sea", "sky", "war", "x", "tide"], k=draw.randrange(5)))
+        people = draw.sample("ABCD", draw.randrange(4))
+        people += [f"p{draw.randrange(400)}" for _ in range(draw.choice([0, 0, 1, 3, 8]))]
+        others = (["Movie", "TV Show", None], [2018, 2018, 2019, None], ["9 min", "8 min", None])
+        return f"s{n}", title, people or draw.choice([[], None]), *map(draw.choice, others)
+
+    ours, theirs = (
+        linking._shows(frame(spark, COLUMNS, map(show, range(600))), side) for side in linking.SIDES
+    )
+    listings = linking._listings(ours.unionByName(theirs))
+    monkeypatch.setattr(linking, "PAIRS_PER_HOLDER", 600)
+    all_compared = linking._scored_pairs(listings).collect()
+    assert len(all_compared) > 1000
+    monkeypatch.setattr(linking, "PAIRS_PER_HOLDER", 1)
+    assert_rows(linking._scored_pairs(listings), all_compared)
