@@ -4,23 +4,27 @@ The model is a table with a row per token, whose *entries* are the labels seen w
 token has an entry for nearly every label, so joining it to the titles would give a row per title,
 token and label. The commonest tokens are therefore broadcast, and only the others are joined. Each
 title's entries from both are added up where the title lies, so the split changes no score.
+
+Even a rare token meets more labels as the catalogue grows, and its entries travel to each of its
+titles. So an entry is a single small number, ``uses * number of labels + label``, which is weighed
+only on arrival, and a title takes its common tokens along as their numbers in the broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.models.examples import is_training
-from showloom.operators.frames import count_copies, union_all
+from showloom.operators.frames import count_copies
 from showloom.operators.joins import skew_join
 from showloom.session import shuffle_partitions
-from showloom.sources.scratch import materialize, materialize_measuring
+from showloom.sources.scratch import materialize
 
 # The part of a label's tokens that naive Bayes takes to be drawn from those of all labels.
 BACKGROUND_SHARE = 0.05
@@ -35,31 +39,23 @@ BROADCAST_ENTRIES = 500_000
 NUMBERS_PER_BLOCK = 250_000
 
 
-def _in_log_units(value: Column) -> Column:
-    return F.round(F.log(value) / LOG_UNIT).cast("long")
-
+def _train(training: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """Each label's ``prior`` and ``label_uses``, and each token's ``entries``.
 
-def _train(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each label's ``prior``, and each token's ``entries`` of (name, prior, evidence)."""
+    Labels are numbered in the order of their names, by which ties are broken.
+    """
+    prior = F.round(F.log(F.count("*")) / LOG_UNIT).cast("long")
     per_label = training.groupBy("name").agg(
-        _in_log_units(F.count("*")).alias("prior"), F.sum(F.size("tokens")).alias("label_uses")
+        prior.alias("prior"), F.sum(F.size("tokens")).alias("label_uses")
     )
-    priors, totals = materialize_measuring(per_label, "priors", uses=F.sum("label_uses"))
-    uses = count_copies(training.select("name", F.explode("tokens").alias("token")), "uses")
-    seen = F.struct("name", "prior", (F.col("uses") / F.col("label_uses")).alias("share"))
-    per_token = (
-        skew_join(uses, priors, "name")
-        .groupBy("token")
-        .agg(F.sum("uses").alias("token_uses"), F.collect_list(seen).alias("entries"))
-    )
-
-    def weighed(entry: Column) -> Column:
-        lift = entry["share"] * totals["uses"] / F.col("token_uses")
-        evidence = _in_log_units(1 + lift * (1 / BACKGROUND_SHARE - 1))
-        return entry.withField("evidence", evidence).dropFields("share")
-
-    model = per_token.withColumn("entries", F.transform("entries", weighed))
-    return priors, materialize(model, "model")
+    labels = per_label.toArrow().sort_by("name")
+    numbers = pa.table({"name": labels["name"], "label": np.arange(len(labels))})
+    numbered = training.join(F.broadcast(training.sparkSession.createDataFrame(numbers)), "name")
+    uses = count_copies(numbered.select("label", F.explode("tokens").alias("token")), "uses")
+    # Sorted, so that the lists of different tokens look alike and compress well.
+    entries = F.sort_array(F.collect_list(F.col("uses") * len(labels) + F.col("label")))
+    model = uses.groupBy("token").agg(F.sum("uses").alias("token_uses"), entries.alias("entries"))
+    return labels, materialize(model, "model")
 
 
 def _is_common(model: DataFrame) -> Column:
@@ -73,47 +69,69 @@ def _is_common(model: DataFrame) -> Column:
     return F.lit(True)
 
 
-def _with_rare_entries(examples: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add the ``entries`` of each example's rare tokens; null if it has none."""
+def _with_common_numbers(examples: DataFrame, kept: list[str], vocabulary: pa.Array) -> DataFrame:
+    """The ``kept`` columns, and as ``common`` the places of the tokens that the vocabulary has."""
+    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places = pc.index_in(batch["tokens"].flatten(), shared.value)
+            rows = pc.list_parent_indices(batch["tokens"]).filter(places.is_valid()).to_numpy()
+            bounds = pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32())
+            common = pa.ListArray.from_arrays(bounds, places.drop_null())
+            yield batch.select(kept).append_column("common", common)
+
+    schema = examples.select(*kept, F.lit(None).cast("array<int>").alias("common")).schema
+    return examples.select(*kept, "tokens").mapInArrow(number, schema)
+
+
+def _rare_entries(examples: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """A row of ``show_id`` and ``entries`` for each example and each of its rare tokens."""
     tokens = examples.select("show_id", F.explode("tokens").alias("token"))
     tokens = tokens.join(F.broadcast(common.select("token")), "token", "left_anti")
-    entries = F.flatten(F.collect_list("entries")).alias("entries")
-    found = skew_join(tokens, rare, "token").groupBy("show_id").agg(entries)
-    titles = examples.repartition(shuffle_partitions(examples.sparkSession), "show_id")
-    return titles.join(found, "show_id", "left")
+    return skew_join(tokens, rare, "token").select("show_id", "entries")
+
+
+def _with_rare_entries(titles: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``rare``, a list of entries for each of a title's rare tokens; null if it has none."""
+    tasks = shuffle_partitions(titles.sparkSession)
+    # The entries lie by token, so gathering them before the shuffle would only sort them twice.
+    by_title = entries.repartition(tasks, "show_id").groupBy("show_id")
+    found = by_title.agg(F.collect_list("entries").alias("rare"))
+    return titles.repartition(tasks, "show_id").join(found, "show_id", "left")
 
 
-def _scorer(common: DataFrame, kept: list[str], places: int) -> Callable:
-    """What turns batches with ``tokens`` and rare ``entries`` into ``kept`` and the best labels.
+def _scorer(
+    spark: SparkSession, labels: pa.Table, common: pa.ListArray, kept: list[str], places: int
+) -> Callable:
+    """What turns batches with ``common`` and ``rare`` into ``kept`` and the best labels.
 
-    The function is nested in order to be shipped by value: executors do not need this package.
+    The functions are nested in order to be shipped by value: executors do not need this package.
     """
-    table = common.select("token", "entries").toArrow()
-    lists = table["entries"].combine_chunks()
-    name, prior, weight = lists.flatten().flatten()
-    coded = name.dictionary_encode()
-    _, first_seen = np.unique(coded.indices.to_numpy(), return_index=True)
-    parts = (table["token"].combine_chunks(), coded.dictionary, prior.take(first_seen))
-    numbers = (part.to_numpy() for part in (lists.offsets, coded.indices, weight))
-    shared = common.sparkSession.sparkContext.broadcast((*parts, *numbers))
+
+    def weigh(lists: pa.ListArray, label_uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The label and the evidence of every entry in the lists of some tokens."""
+        uses, label = np.divmod(lists.flatten().to_numpy(), len(label_uses))
+        token = pc.list_parent_indices(lists).to_numpy()
+        lift = uses / label_uses[label] * label_uses.sum() / np.bincount(token, uses)[token]
+        evidence = np.log(1 + lift * (1 / BACKGROUND_SHARE - 1))
+        return label, np.floor(evidence / LOG_UNIT + 0.5).astype(np.int64)
+
+    weighed = weigh(common, labels["label_uses"].to_numpy())
+    shared = spark.sparkContext.broadcast((labels, common.offsets.to_numpy(), *weighed))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, common_names, common_priors, offsets, codes, evidence = shared.value
+        per_label, offsets, common_labels, evidence = shared.value
+        names, priors = per_label["name"].combine_chunks(), per_label["prior"].to_numpy()
+        label_uses = per_label["label_uses"].to_numpy()
         for batch in filter(len, batches):
-            rare_names, rare_priors, rare_evidence = batch["entries"].flatten().flatten()
-            rare_rows = pc.list_parent_indices(batch["entries"]).to_numpy()
-
-            # Labels are numbered in the order of their names, by which ties are broken.
-            named = pa.concat_arrays([common_names, rare_names])
-            names = named.unique().sort()
-            labels = pc.index_in(named, names).to_numpy()
-            common_labels, rare_labels = labels[codes], labels[len(common_names) :]
-            priors = np.zeros(len(names), np.int64)
-            priors[labels] = pa.concat_arrays([common_priors, rare_priors]).to_numpy()
-
-            tokens = pc.index_in(batch["tokens"].flatten(), vocabulary)
-            rows = pc.list_parent_indices(batch["tokens"]).filter(tokens.is_valid()).to_numpy()
-            tokens = tokens.drop_null().to_numpy()
+            lists = batch["rare"].flatten()
+            rare_labels, rare_evidence = weigh(lists, label_uses)
+            owners = pc.list_parent_indices(batch["rare"])
+            rare_rows = owners.take(pc.list_parent_indices(lists)).to_numpy()
+
+            tokens = batch["common"].flatten().to_numpy()
+            rows = pc.list_parent_indices(batch["common"]).to_numpy()
             ends, sizes = offsets[tokens + 1], offsets[tokens + 1] - offsets[tokens]
 
             held = np.cumsum(np.bincount(rows, sizes, len(batch)) + len(names))
@@ -128,7 +146,7 @@ def _scorer(common: DataFrame, kept: list[str], places: int) -> Callable:
                 np.add.at(scores, cells + common_labels[entries], evidence[entries])
                 own = slice(*np.searchsorted(rare_rows, [start, stop]))
                 cells = (rare_rows[own] - start) * len(names) + rare_labels[own]
-                np.add.at(scores, cells, rare_evidence.to_numpy()[own])
+                np.add.at(scores, cells, rare_evidence[own])
                 ranking = np.argsort(-scores.reshape(-1, len(names)), kind="stable")
                 best[start:stop] = ranking[:, :places]
 
@@ -140,26 +158,26 @@ def _scorer(common: DataFrame, kept: list[str], places: int) -> Callable:
 
 
 def likeliest_labels(
-    examples: DataFrame, training_size: int, labels: Column, places: int
+    examples: DataFrame, training_size: int, labels: Column, places: int, drop: Sequence[str] = ()
 ) -> DataFrame:
     """Put ``likeliest``, the best labels, in place of ``tokens``. ``labels`` is an example's own.
 
-    With Jelinek-Mercer smoothing, a label that shares no token with a title scores its prior, and
-    only the commonest such can win.
+    The columns in ``drop`` are left out before the examples are shuffled. With Jelinek-Mercer
+    smoothing, a label that shares no token with a title scores its prior.
     """
-    unscored = examples.drop("tokens").withColumn("likeliest", F.array().cast("array<string>"))
+    kept = examples.drop("tokens", *drop).columns
+    unscored = examples.select(*kept, F.array().cast("array<string>").alias("likeliest"))
     if not training_size:
         return unscored
     training = examples.where(is_training()).select(F.explode(labels).alias("name"), "tokens")
-    priors, model = _train(training)
+    per_label, model = _train(training)
     is_common = _is_common(model)
     common, rare = model.where(is_common), model.where(~is_common)
+    sent = common.select("token", "entries").toArrow()
+    vocabulary, entries = (column.combine_chunks() for column in sent.columns)
 
-    # No title has the empty token. It only keeps the commonest labels in the running.
-    commonest = priors.orderBy(F.desc("prior"), "name").limit(places)
-    fallback = commonest.selectExpr(
-        "'' AS token", "array(struct(name, prior, 0L AS evidence)) AS entries"
-    )
-    score = _scorer(union_all([common, fallback]), unscored.columns[:-1], places)
-    titles = _with_rare_entries(examples.dropna(subset="show_id"), common, rare)
+    examples = examples.dropna(subset="show_id")
+    numbered = _with_common_numbers(examples, kept, vocabulary)
+    titles = _with_rare_entries(numbered, _rare_entries(examples, common, rare))
+    score = _scorer(examples.sparkSession, per_label, entries, kept, places)
     return titles.mapInArrow(score, unscored.schema)

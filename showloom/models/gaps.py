@@ -58,9 +58,8 @@ def predict_genres(titles: DataFrame, places: int = 3) -> DataFrame:
     genres = list_items(F.col("listed_in"))
     tokens = tagged_tokens(word=words(F.concat_ws(" ", "title", "description")))
     examples, training_size = split_examples(titles, F.when(F.size(genres) > 0, genres), tokens)
-    return likeliest_labels(examples, training_size, F.col("label"), places).select(
-        "show_id", "split_name", F.col("likeliest").alias("suggested_genres")
-    )
+    ranked = likeliest_labels(examples, training_size, F.col("label"), places, drop=["label"])
+    return ranked.select("show_id", "split_name", F.col("likeliest").alias("suggested_genres"))
 
 
 def predict_minutes(titles: DataFrame) -> DataFrame:

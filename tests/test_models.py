@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from showloom import TableFolder
 from showloom.models import bayes, gaps, queries, themes
 from showloom.staging.titles import newest_documents
-from tests.support import assert_rows, document, fetch, frame, grouped, run_plan_metrics
+from tests.support import assert_rows, document, fetch, frame, grouped, many_tasks, run_plan_metrics
 
 RUNS = {
     queries.cluster_titles_by_theme: ["small", "odd", "empty"],
@@ -124,6 +124,21 @@ def test_genres_are_ranked_in_place_and_alike_however_few_words_are_broadcast(sp
         assert_rows(gaps.predict_genres(titles), suggested.collect())
 
 
+def test_rare_words_bring_their_titles_one_number_for_each_genre(spark, monkeypatch):
+    titles, words, genres = 2000, 10, 50
+    text = " ".join(f"word{n}" for n in range(words))
+    rows = [
+        document(n, title=None, description=text, listed_in=f"Genre {n % genres:02d}")
+        for n in range(titles)
+    ]
+    monkeypatch.setattr(bayes, "BROADCAST_ENTRIES", 0)
+    with many_tasks(spark):
+        suggested = gaps.predict_genres(frame(spark, "raw_titles", rows))
+        assert max(run_plan_metrics(suggested, "dataSize")) <= 10 * titles * words * genres
+    tied = ["Genre 00", "Genre 01", "Genre 02"]
+    assert_rows(suggested, [(row["show_id"], "train", tied) for row in rows])
+
+
 def test_a_rare_word_among_thousands_moves_the_predicted_minutes(spark):
     draw = random.Random(2)
     fillers = [" ".join(f"w{w}" for w in draw.sample(range(1000), 80)) for _ in range(800)]
